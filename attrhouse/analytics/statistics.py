@@ -14,7 +14,7 @@ from attrhouse.functions.values import AMOUNT, as_text, signed_log
 from attrhouse.operators.eav import fan_out
 from attrhouse.operators.feeds import winners
 from attrhouse.operators.frames import inline_table
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
 
 # Bins of the drift measure: null, negative, zero, then one for each number of whole digits.
@@ -133,7 +133,7 @@ def plausible_ranges(feeds: Sequence[Feed], deviations: float) -> DataFrame:
     returns one row per unsettled amount column.
     """
     positive = amounts(feeds).where("amount > 0")
-    values = checkpoint(positive.select("attribute_name", "amount", F.log("amount").alias("log")))
+    values = materialize(positive.select("attribute_name", "amount", F.log("amount").alias("log")))
     limits = {name: (-math.inf, math.inf) for feed in feeds for name in feed.source.amount_columns}
     totals: dict[str, int] = {}
     ranges = []

@@ -17,7 +17,6 @@ Day = dt.date | str
 OPEN_END = "9999-12-31"
 
 _DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FORM = r"\A[0-9]{4}-[01][0-9]"
 _SECONDS_PER_DAY = 86_400
 _SECONDS_PER_HOUR = 3_600
 
@@ -58,8 +57,8 @@ def end_before(next_start: ColumnOrName) -> Column:
 
 def month_label(day: ColumnOrName) -> Column:
     """``yyyy-MM`` of a date or a period text, and ``undated`` for anything else."""
-    text = as_column(day).cast("string")
-    return F.when(text.rlike(_MONTH_FORM), F.substring(text, 1, 7)).otherwise("undated")
+    month = F.substring(as_column(day).cast("string"), 1, 7)
+    return F.when(month.contains("-") & F.isnotnull(as_date(month)), month).otherwise("undated")
 
 
 def utc_date(moment: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ class TableSpec:
         return replace(self, checked=False)
 
 
+class ForeignKey(NamedTuple):
+    """An integer column whose values must occur in a column of a parent table."""
+
+    table: str
+    column: str
+    parent: str
+    parent_column: str
+
+
 BY_REPORT_MONTH = {"month": lambda: month_label("report_dt")}
 BY_START_MONTH = {"month": lambda: month_label("row_actual_from")}
 BY_SOURCE = {"source": lambda: F.col("source_id")}
@@ -89,6 +99,21 @@ CLIENT_KEYS = TableSpec(
     key=("raw_client_id",),
 )
 
+FOREIGN_KEYS = (
+    ForeignKey(DIM_ATTRIBUTES.name, "source_id", DIM_SOURCES.name, "source_id"),
+    ForeignKey(LOAD_LOG.name, "source_id", DIM_SOURCES.name, "source_id"),
+    *(
+        ForeignKey(facts.name, column, parent.name, parent_column)
+        for facts in (MONTHLY_FACTS, DAILY_FACTS)
+        for column, parent, parent_column in (
+            ("source_id", DIM_SOURCES, "source_id"),
+            ("attribute_id", DIM_ATTRIBUTES, "attribute_id"),
+            ("client_id", CLIENT_KEYS, "client_id"),
+            ("row_loading_id", LOAD_LOG, "load_id"),
+        )
+    ),
+)
+
 ATTRIBUTE_HISTORY = TableSpec(
     "dim_attributes_history",
     f"""source_id BIGINT, attribute_name VARCHAR({MAX_NAME_LENGTH}), start_date DATE, end_date DATE,

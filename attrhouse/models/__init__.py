@@ -1 +1 @@
-"""Models learnt from clients' attributes with Spark's MLlib. Training and scoring are distributed."""
+"""Models learnt from clients' attributes. Both training and scoring are distributed."""

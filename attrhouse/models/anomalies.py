@@ -1,69 +1,115 @@
-"""Ranking client months by how unusual their amounts, and the changes in them, are."""
+"""Ranking client months by how unusual their amounts, and the changes in them, are.
+
+The matrix arithmetic runs in NumPy on Arrow batches. The functions that do it are nested and use
+nothing of this package, so executors need not have it installed.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import quoted
 from attrhouse.functions.values import signed_log
-from attrhouse.models.features import as_vector, standardized
 from attrhouse.operators.numbering import number_rows
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 
-# Added to the variance in every direction, so that exact dependencies do not magnify rounding noise.
+# Added to the variance in every direction, so that exact dependencies do not magnify tiny errors.
 VARIANCE_FLOOR = 0.05
+# On the logarithmic scale: differences of a percent are never unusual.
+LEAST_DEVIATION = 0.01
+
+
+class UsualMonth(NamedTuple):
+    """A Gaussian model of the signals, with the ``precision`` matrix of their standard scores."""
+
+    rows: int
+    means: np.ndarray
+    deviations: np.ndarray
+    precision: np.ndarray
 
 
-def rank_anomalies(mart: DataFrame, amounts: Sequence[str], review_share: float) -> DataFrame:
+def rank_anomalies(mart: DataFrame, amounts: Sequence[str], flagged_share: float) -> DataFrame:
     """Score each row of a monthly mart by its Mahalanobis distance from the usual client month.
 
     Each amount gives two signals: its ``level`` on a signed logarithmic scale, and its ``change``
     since the client's previous month. Zero and null are everyday values and give no signal. The
-    principal components learn which signals move together, so a plausible income that does not fit
-    the client's other figures stands out as well as a huge or a negative one.
+    model learns which signals move together, so a plausible income that does not fit the client's
+    other figures stands out as well as a huge or a negative one.
 
     Returns:
-        ``id``, ``report_dt``, ``anomaly_score``, its ``place`` from 1 for the most unusual, the
-        ``main_signal`` behind it, and ``needs_review`` for the top ``review_share`` of all rows.
+        ``id``, ``report_dt``, ``anomaly_score``, the ``main_signal`` behind it, its ``place`` from
+        1 for the most unusual, and ``needs_review`` for the top ``flagged_share`` of all rows.
     """
-    observed = checkpoint(_signals(mart, amounts))
-    names = observed.columns[2:]
-    total, *known = observed.selectExpr("count(*)", *(f"count({quoted(n)})" for n in names)).first()
-    signals = standardized(observed, names)
-
-    # Unknown signals count as 0, so the variance of each is the share of rows in which it is known.
-    scored = _with_distance(signals, names, total_variance=sum(known) / total if total > 1 else 0.0)
-    sizes = F.array(*(F.abs(quoted(name)) for name in names))
-    main_signal = F.element_at(F.lit(names), F.array_position(sizes, F.array_max(sizes)).cast("int"))
-    explained = scored.select("id", "report_dt", "anomaly_score", main_signal.alias("main_signal"))
-    ranked = number_rows(explained, [F.desc("anomaly_score"), "id", "report_dt"], "place")
-    return ranked.withColumn("needs_review", F.col("place") <= math.ceil(review_share * total))
+    signals = materialize(_signals(mart, amounts))
+    model = _fit(signals.drop("id", "report_dt"))
+    scored = materialize(_score(signals, model))
+    ranked = number_rows(scored, [F.desc("anomaly_score"), "id", "report_dt"], "place")
+    flagged = math.ceil(flagged_share * model.rows)
+    return ranked.withColumn("needs_review", F.col("place") <= flagged)
 
 
 def _signals(mart: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    levels = {f"{name} level": signed_log(F.nullif(quoted(name), F.lit(0))) for name in amounts}
     by_month = Window.partitionBy("id").orderBy("report_dt")
-    signals = []
-    for name in amounts:
-        level = signed_log(F.nullif(quoted(name), F.lit(0)))
-        change = level - F.lag(level).over(by_month)
-        signals += [level.alias(f"{name} level"), change.alias(f"{name} change")]
-    return mart.select("id", "report_dt", *signals)
-
-
-def _with_distance(signals: DataFrame, names: Sequence[str], total_variance: float) -> DataFrame:
-    if not total_variance:
-        return signals.withColumn("anomaly_score", F.lit(0.0))
-    vectors = signals.select("*", as_vector([quoted(name) for name in names]))
-    model = PCA(k=len(names), inputCol="features", outputCol="components").fit(vectors)
-    # The shares of the variance are undefined if all signals are constant.
-    shares = [share if math.isfinite(share) else 0.0 for share in model.explainedVariance.tolist()]
-    squares = [
-        f"pow(components[{place}], 2) / {share * total_variance + VARIANCE_FLOOR!r}D"
-        for place, share in enumerate(shares)
-    ]
-    projected = model.transform(vectors).withColumn("components", vector_to_array("components"))
-    return projected.withColumn("anomaly_score", F.expr(f"round(sqrt({' + '.join(squares)}), 6)"))
+    changes = {
+        f"{name} change": F.col(quoted(level)) - F.lag(quoted(level)).over(by_month)
+        for name, level in zip(amounts, levels)
+    }
+    narrow = mart.withColumns(levels).select("id", "report_dt", *map(quoted, levels))
+    return narrow.withColumns(changes)
+
+
+def _fit(signals: DataFrame) -> UsualMonth:
+    """Learn the model in one pass, an unknown signal counting as its mean."""
+    width = len(signals.columns)
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of the signals, of flags for the known ones, and of a constant that counts the rows."""
+        total = np.zeros((2 * width + 1, 2 * width + 1))
+        for batch in batches:
+            values = batch.to_tensor(null_to_nan=True).to_numpy()
+            terms = np.hstack([np.nan_to_num(values), ~np.isnan(values), np.ones((len(values), 1))])
+            total += terms.T @ terms
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = signals.mapInArrow(cross_products, "cell BIGINT, part DOUBLE")
+    moments = np.zeros((2 * width + 1, 2 * width + 1))
+    for cell, value in parts.groupBy("cell").sum("part").collect():
+        moments.flat[cell] = value
+
+    products, sums = moments[:width, :width], moments[:width, width:-1]
+    counts, rows = moments[width:-1, width:-1], int(moments[-1, -1])
+    known = np.maximum(counts.diagonal(), 1)
+    means = sums.diagonal() / known
+    scatter = products - sums * means - (sums * means).T + counts * np.outer(means, means)
+    covariance = scatter / np.sqrt(np.outer(known, known))
+    deviations = np.sqrt(np.maximum(covariance.diagonal(), LEAST_DEVIATION**2))
+    correlation = covariance / np.outer(deviations, deviations)
+    precision = np.linalg.inv(correlation + VARIANCE_FLOOR * np.eye(width))
+    return UsualMonth(rows, means, deviations, precision)
+
+
+def _score(signals: DataFrame, model: UsualMonth) -> DataFrame:
+    names = signals.columns[2:]
+    _, means, deviations, precision = model
+
+    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.select(names).to_tensor(null_to_nan=True).to_numpy()
+            scores = np.nan_to_num((values - means) / deviations)
+            shares = scores * (scores @ precision)
+            distance = np.sqrt(np.maximum(shares.sum(axis=1), 0)).round(6)
+            main = pa.array(shares.argmax(axis=1), mask=distance == 0)
+            yield (
+                batch.select(["id", "report_dt"])
+                .append_column("anomaly_score", pa.array(distance))
+                .append_column("main_signal", pa.array(names).take(main))
+            )
+
+    schema = "id STRING, report_dt STRING, anomaly_score DOUBLE, main_signal STRING"
+    return signals.mapInArrow(distances, schema)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from attrhouse.functions.columns import quoted
-from attrhouse.functions.values import signed_log
 
 
 def numeric_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -16,33 +15,22 @@ def numeric_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
 
 
-def magnitude_features(columns: Sequence[str]) -> list[Column]:
-    """For each numeric column its signed logarithm, whether it is zero and whether it is null.
+def magnitude_features(columns: Sequence[str]) -> list[str]:
+    """SQL for each numeric column's signed logarithm, whether it is zero and whether it is null.
 
     The two flags let a linear model treat "none" and "unknown" apart from "little".
     """
-    features = []
-    for name in map(quoted, columns):
-        size = F.coalesce(signed_log(name), F.lit(0.0))
-        features += [size, F.expr(f"DOUBLE({name} <=> 0)"), F.expr(f"DOUBLE({name} IS NULL)")]
-    return features
-
-
-def as_vector(features: Sequence[Column | str]) -> Column:
-    """Non-null doubles as the ``features`` column that MLlib expects."""
-    return array_to_vector(F.array(*features)).alias("features")
-
-
-def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale columns to mean 0 and population deviation 1. Nulls and constant columns become 0."""
-    moments = rows.selectExpr(
-        *(f"struct(avg({each}), IF(min({each}) < max({each}), stddev_pop({each}), NULL))"
-          for each in map(quoted, columns))
-    ).first()
-    scaled = {
-        name: F.coalesce((F.col(quoted(name)) - mean) / deviation, F.lit(0.0))
-        if deviation
-        else F.lit(0.0)
-        for name, (mean, deviation) in zip(columns, moments)
-    }
-    return rows.withColumns(scaled)
+    return [
+        feature
+        for name in map(quoted, columns)
+        for feature in (
+            f"coalesce(signum({name}) * log1p(abs(DOUBLE({name}))), 0)",
+            f"DOUBLE({name} <=> 0)",
+            f"DOUBLE({name} IS NULL)",
+        )
+    ]
+
+
+def as_vector(features: Sequence[str]) -> Column:
+    """SQL expressions for non-null doubles as the ``features`` column that MLlib expects."""
+    return array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")

@@ -11,7 +11,7 @@ from attrhouse.functions.dates import Day, iso_day
 from attrhouse.functions.values import signed_log
 from attrhouse.models.features import as_vector, magnitude_features, numeric_columns
 from attrhouse.operators.feeds import winners
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
 
 # On the logarithmic scale: the error at which a row counts half in the second fit, and the largest
@@ -31,7 +31,7 @@ def estimate_amount(feed: Feed, target: str, estimate_from: Day) -> DataFrame:
         was nothing to learn from.
     """
     inputs = numeric_columns(feed.rows, [name for name in feed.source.columns if name != target])
-    snapshots = checkpoint(
+    snapshots = materialize(
         winners(feed).select(
             "id", "report_dt", signed_log(quoted(target)).alias("label"), *map(quoted, inputs)
         )

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +13,13 @@ from attrhouse.models.features import as_vector, magnitude_features, numeric_col
 from attrhouse.operators.asof import CHANGE_DAY
 from attrhouse.operators.frames import keep_last
 from attrhouse.operators.skew import HotKeys
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
 
 # Codes are hashed into this many indicator features, so that free text needs no vocabulary.
 CODE_BUCKETS = 32
 # The weight of the ridge penalty, in training rows; it fades as the training set grows.
-PENALTY_ROWS = 100
+PENALTY_ROWS = 500
 
 
 def default_risk(requests: DataFrame, feeds: Sequence[Feed], score_from: Day) -> DataFrame:
@@ -36,18 +35,20 @@ def default_risk(requests: DataFrame, feeds: Sequence[Feed], score_from: Day) ->
     known = attach_states(
         dated.distinct(), F.col("as_of_dt"), list(map(_as_delivered, feeds)), HotKeys(dated, ["id"])
     )
-    cases = checkpoint(known)
     is_scored = F.col("as_of_dt") >= date_literal(score_from)
-    training, scored = cases.where(~is_scored & F.col("defaulted").isin(0, 1)), cases.where(is_scored)
+    label = F.when(~is_scored & F.col("defaulted").isin(0, 1), F.col("defaulted"))
+    columns = [name for feed in feeds for name in feed.source.columns]
+    featured = _with_features(known.where(is_scored | label.isNotNull()), columns)
+    cases = materialize(featured.select("request_id", label.alias("label"), "features"))
+    training, scored = cases.where("label IS NOT NULL"), cases.where("label IS NULL")
 
-    size, defaults = training.selectExpr("count(*)", "count_if(defaulted = 1)").first()
+    size, defaults = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if not 0 < defaults < size:
         return scored.select("request_id", F.lit((defaults + 1) / (size + 2)).alias("risk_score"))
-    features = _features(cases, [name for feed in feeds for name in feed.source.columns])
-    learner = LogisticRegression(labelCol="defaulted", regParam=PENALTY_ROWS / size, tol=1e-4)
-    model = learner.fit(training.select("defaulted", features))
-    predicted = model.transform(scored.select("request_id", features))
-    return predicted.select("request_id", vector_to_array("probability")[1].alias("risk_score"))
+    # Newton's method needs a handful of passes over the data where gradient methods need dozens.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY_ROWS / size, tol=0.01)
+    predicted = learner.fit(training).transform(scored)
+    return predicted.select("request_id", F.col("prediction").alias("risk_score"))
 
 
 def _as_delivered(feed: Feed) -> DataFrame:
@@ -59,10 +60,13 @@ def _as_delivered(feed: Feed) -> DataFrame:
     return latest.select("id", CHANGE_DAY, values)
 
 
-def _features(cases: DataFrame, columns: Sequence[str]) -> Column:
+def _with_features(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``features``: the magnitudes of numeric columns, and indicators of hashed codes."""
     features = magnitude_features(numeric_columns(cases, columns))
-    for name, data_type in cases.select(*map(quoted, columns)).dtypes:
-        if data_type == "string":
-            bucket = f"pmod(hash(upper(trim({quoted(name)}))), {CODE_BUCKETS})"
-            features += [F.expr(f"DOUBLE({bucket} = {each})") for each in range(CODE_BUCKETS)]
-    return as_vector(features)
+    codes = [name for name, data_type in cases.dtypes if name in columns and data_type == "string"]
+    buckets = {
+        f"_code_{place}": F.pmod(F.hash(F.upper(F.trim(quoted(name)))), F.lit(CODE_BUCKETS))
+        for place, name in enumerate(codes)
+    }
+    features += [f"DOUBLE({name} = {each})" for name in buckets for each in range(CODE_BUCKETS)]
+    return cases.withColumns(buckets).select("*", as_vector(features))

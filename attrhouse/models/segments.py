@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import quoted
-from attrhouse.models.features import as_vector, standardized
+from attrhouse.models.features import as_vector
 from attrhouse.operators.feeds import accepted
 from attrhouse.operators.frames import keep_last
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
 
 Point = Sequence[float]
@@ -33,7 +33,7 @@ def segment_clients(feed: Feed, columns: Sequence[str], segments: int) -> DataFr
     axes = [f"x{place}" for place in range(len(columns))]
     latest = keep_last(accepted(feed), ["id"], ["report_dt", "arrival_seq"])
     logs = [f"log1p(greatest({quoted(name)}, 0)) AS {axis}" for name, axis in zip(columns, axes)]
-    points = standardized(checkpoint(latest.selectExpr("id", *logs)), axes)
+    points = _standardized(materialize(latest.selectExpr("id", *logs)), axes)
     if points.isEmpty():
         return points.selectExpr("id", "0 AS segment", "0D AS distance")
 
@@ -51,6 +51,16 @@ def segment_clients(feed: Feed, columns: Sequence[str], segments: int) -> DataFr
     return assigned.select("id", "segment", "distance")
 
 
+def _standardized(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Scale each axis to mean 0 and population deviation 1, and a constant one to 0."""
+    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    scaled = {
+        axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
+        for axis, (mean, deviation, varies) in zip(axes, points.agg(*summaries).first())
+    }
+    return points.withColumns(scaled)
+
+
 def _assign(
     points: DataFrame, axes: Sequence[str], centres: Sequence[Point]
 ) -> tuple[DataFrame, list[Point]]:

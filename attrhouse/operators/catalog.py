@@ -16,7 +16,7 @@ from attrhouse.operators.components import connected_components
 from attrhouse.operators.frames import conform, highest_id
 from attrhouse.operators.numbering import number_rows
 from attrhouse.operators.skew import HotKeys, salted_join
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 
 ATTRIBUTE = ["source_id", "attribute_name"]
 
@@ -95,7 +95,7 @@ def linked_sources(registry: DataFrame) -> DataFrame:
         .where("users > 1")
     )
     shared = salted_join(names, first_users, ["attribute_name"], "inner")
-    links = checkpoint(shared.select("source_id", "first_user"))
+    links = materialize(shared.select("source_id", "first_user"))
     groups = connected_components(links).toDF("source_id", "group_id", "group_size")
     shared_names = links.groupBy("source_id").agg(F.count("*").alias("shared_names"))
     return (

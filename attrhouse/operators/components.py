@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.operators.skew import HotKeys, salted_join
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,21 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of the same type; their direction does not matter.
     """
     pairs = edges.toDF("node", "other").where("node != other")
-    links = checkpoint(pairs.union(pairs.select("other", "node")).distinct())
+    links = materialize(pairs.union(pairs.select("other", "node")).distinct())
     steps: list[tuple[DataFrame, HotKeys]] = []
     while not links.isEmpty():
         hubs = HotKeys(links, ["node"])
-        leaders = checkpoint(_leaders(links, seed=len(steps)))
-        links = checkpoint(_contract(links, leaders, hubs))
+        leaders = _leaders(links, seed=len(steps))
+        links = materialize(_contract(links, leaders, hubs))
         steps.append((leaders, hubs))
 
+    # Undoing the steps from the last keeps each join as small as the graph was at that step.
     roots = links.toDF("node", "root")
     for leaders, hubs in reversed(steps):
-        followers = leaders.toDF("follower", "node")
-        roots = salted_join(followers, roots, ["node"], hot=hubs).selectExpr(
-            "follower AS node", "coalesce(root, node) AS root"
-        )
-    roots = checkpoint(roots)
+        followed = salted_join(leaders.toDF("follower", "node"), roots, ["node"], hot=hubs)
+        roots = materialize(followed.selectExpr("follower AS node", "coalesce(root, node) AS root"))
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, summary, ["root"], "inner").select("node", "component", "size")
 

@@ -1,26 +1,17 @@
 """Checks of the keys that Parquet cannot enforce. They report violations and never fail a job."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrhouse.model import ForeignKey
 from attrhouse.operators.frames import union_all
 
 Tables = Mapping[str, DataFrame]
 ColumnsByTable = Mapping[str, Sequence[str]]
 
 
-class ForeignKey(NamedTuple):
-    """An integer column whose values must occur in a column of a parent table."""
-
-    table: str
-    column: str
-    parent: str
-    parent_column: str
-
-
 def duplicate_keys(tables: Tables, keys: ColumnsByTable) -> DataFrame:
     """The key values that several rows of a table hold, as text in ``key_1``, ``key_2`` and so on.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from attrhouse.functions.columns import differs, quoted
 from attrhouse.functions.dates import parse_date
 from attrhouse.operators.frames import inline_table, keep_last, union_all
-from attrhouse.operators.skew import salted_join, with_previous
+from attrhouse.operators.skew import with_last, with_previous
 from attrhouse.sources.registry import DAILY, Feed, Source
 
 _SAMPLING_BUCKETS = 1_000_000
@@ -59,26 +59,18 @@ def superseded(feed: Feed) -> DataFrame:
     """Each accepted row that lost, and whether other values or a newer update time went with it."""
     source = feed.source
     keys = ["id", source.period]
-    rows = accepted(feed).select(
-        *keys,
-        F.struct(*precedence(source)).alias("rank"),
-        F.struct("arrival_seq", "row_update_dtime", _business_values(source)).alias("own"),
-    )
-    contested = (
-        rows.groupBy(*keys)
-        .agg(F.max_by("own", "rank").alias("winner"), F.count("*").alias("rivals"))
-        .where("rivals > 1")
-    )
-    newer = F.col("own.row_update_dtime") > F.col("winner.row_update_dtime")
+    compared = ["arrival_seq", "row_update_dtime"]
+    rows = accepted(feed).select("id", *source.period_columns, *compared, _business_values(source))
+    newer = F.col("row_update_dtime") > F.col("last.row_update_dtime")
     return (
-        salted_join(rows, contested, keys, "inner")
-        .where("own.arrival_seq != winner.arrival_seq")
+        with_last(rows, keys, precedence(source), F.struct(*compared, "values"))
+        .where("arrival_seq != last.arrival_seq")
         .select(
             source.tag(),
-            "own.arrival_seq",
+            "arrival_seq",
             "id",
-            F.col("winner.arrival_seq").alias("winner_seq"),
-            differs("own.values", "winner.values").alias("values_differ"),
+            F.col("last.arrival_seq").alias("winner_seq"),
+            differs("values", "last.values").alias("values_differ"),
             F.coalesce(newer, F.lit(False)).alias("newer_than_winner"),
         )
     )

@@ -73,6 +73,11 @@ def conform(rows: DataFrame, schema: str, *, enforce_limits: bool = True) -> Dat
     return rows.select(*columns)
 
 
+def required_columns(schema: str) -> list[str]:
+    """The ``NOT NULL`` columns of a DDL schema."""
+    return [each.name for each in _parse_schema(schema) if not each.nullable]
+
+
 @cache
 def storage_schema(schema: str) -> StructType:
     """A DDL schema as Parquet holds it: every column nullable, texts of any length."""

@@ -42,7 +42,10 @@ def attach_keys(
         strict: Fail on an id without a key, instead of leaving its key null.
     """
     lookup = keys.selectExpr("raw_client_id AS id", "client_id")
-    keyed = salted_join(rows, lookup, ["id"], hot=hot) if hot else rows.join(lookup, "id", "left")
+    if hot is None:
+        keyed = rows.join(lookup, "id", "left")
+    else:
+        keyed = salted_join(rows, lookup, ["id"], hot=hot)
     if not strict:
         return keyed
     message = F.format_string("No client key for id %s", "id")

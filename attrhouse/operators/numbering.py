@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import ColumnOrName
-from attrhouse.session import checkpoint
+from attrhouse.session import materialize
 
 
 def number_rows(
@@ -16,9 +16,9 @@ def number_rows(
 
     A distributed sort leaves each task with one range of the rows, which it numbers by itself.
     Shifting every range by the size of the ranges before it closes the gaps. The ranges are
-    checkpointed, since their bounds are sampled and could differ in a second evaluation.
+    stored, since their bounds are sampled and could differ in a second evaluation.
     """
-    ranges = checkpoint(
+    ranges = materialize(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )

@@ -8,12 +8,14 @@ The sample decides only where rows go, never what the result is.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrhouse.functions.columns import quoted
-from attrhouse.operators.frames import union_all
+from attrhouse.functions.columns import ColumnOrName, quoted
+from attrhouse.operators.frames import keep_last, union_all
+from attrhouse.session import materialize
 
 SALT = "_salt"
 
@@ -26,14 +28,13 @@ class HotKeys:
     """The values of some key columns that are too frequent in ``rows`` for one task.
 
     At most ``MAX_HOT_KEYS`` are tracked, so any other key holds under a thousandth of the rows.
+    The sample is taken only when something depends on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Hashes depend on types, so both sides of a join hash their keys in the types of ``rows``.
-        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        self._hashes_by_salts = self._measure(rows)
+        self._rows = rows
 
     def __bool__(self) -> bool:
         return bool(self._hashes_by_salts)
@@ -68,8 +69,15 @@ class HotKeys:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts() - 1)))
 
-    def _measure(self, rows: DataFrame) -> dict[int, list[int]]:
-        sample = rows.select(self._hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    @cached_property
+    def _hash(self) -> Column:
+        """Hashes depend on types, so both sides of a join hash their keys in the measured ones."""
+        schema = self._rows.schema
+        return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+
+    @cached_property
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        sample = self._rows.select(self._hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
         frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         sampled = frequent.pop(None, 0)
@@ -82,6 +90,12 @@ class HotKeys:
         return dict(tiers)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size of some rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -92,15 +106,35 @@ def salted_join(
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a ``lookup`` that has one row per key.
 
-    Neither side has to be small. Pass ``hot`` if the keys can be measured on something cheaper than
-    ``rows``, such as the scan that they are derived from.
+    A lookup that is small enough is broadcast, and the rows stay where they are. Otherwise hot keys
+    are salted. Pass ``hot`` if they can be measured on something cheaper than ``rows``, such as the
+    scan that those are derived from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows of hot keys")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys(rows, keys) if hot is None else hot
     return hot.scatter(rows).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
 
 
+def with_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column
+) -> DataFrame:
+    """Add ``last``: the ``value`` of the row that ``keep_last`` would keep for the non-null key.
+
+    Ordinary keys take a window. Hot keys are reduced to their last row, which is joined back.
+    """
+    hot = HotKeys(rows, keys)
+    in_window = F.first(value).over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    if not hot:
+        return rows.withColumn("last", in_window)
+    crowded, ordinary = rows.where(hot.salts() > 1), rows.where(hot.salts() == 1)
+    lasts = materialize(keep_last(crowded, keys, order).select(*keys, value.alias("last")))
+    joined = salted_join(crowded, lasts, keys, hot=hot)
+    return union_all([ordinary.withColumn("last", in_window), joined])
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: Column) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the preceding row of the same key.
 

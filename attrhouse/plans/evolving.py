@@ -16,7 +16,7 @@ from attrhouse.operators.frames import inline_table, union_all
 from attrhouse.operators.history import from_listings
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.plans.dimensions import extend_attributes, extend_client_keys
-from attrhouse.plans.facts import winning_facts
+from attrhouse.plans.facts import clustered_facts, keyed_winners
 from attrhouse.session import run_together
 from attrhouse.sources.registry import MONTHLY, Feed, Source, SourceError, numbered, registry_table
 from attrhouse.sources.slices import find_slices, read_slices, slice_schema
@@ -74,7 +74,7 @@ def load_evolving_feed(
     run_together(
         spark,
         lambda: facts.overwrite(
-            winning_facts(feeds, keys, clustered=True), own_partitions, clustered=True
+            clustered_facts(facts, keyed_winners(feeds, keys)), own_partitions, clustered=True
         ),
         lambda: history.overwrite(of_others.unionByName(from_listings(listings))),
         lambda: warehouse.set_aside(source.name, refused),

@@ -1,17 +1,22 @@
-"""The steps that all loaders of the fact tables share."""
+"""The steps that all loaders of the fact tables share.
+
+Rows are deduplicated, keyed, compared and clustered while they are still wide. They fan out into
+facts only in the task that writes them, so new facts never pass through a shuffle.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from attrhouse.functions.dates import month_label
 from attrhouse.operators.eav import to_facts
 from attrhouse.operators.feeds import accepted, rejected, winners
-from attrhouse.operators.frames import union_all
+from attrhouse.operators.frames import conform, union_all
 from attrhouse.operators.keys import attach_keys
-from attrhouse.operators.scd1 import merge_by_precedence
-from attrhouse.session import run_together
+from attrhouse.operators.scd1 import OWNER, collisions, owning_source
+from attrhouse.operators.skew import fits_broadcast, salted_join
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
@@ -23,33 +28,31 @@ def by_fact_table(feeds: Sequence[Feed]) -> list[list[Feed]]:
     return [[feed for feed in feeds if feed.source.cadence == each] for each in cadences]
 
 
-def winning_facts(feeds: Sequence[Feed], keys: DataFrame, *, clustered: bool = False) -> DataFrame:
-    """The keyed facts of the winners of feeds that share a fact table.
+def keyed_winners(feeds: Sequence[Feed], keys: DataFrame) -> list[Feed]:
+    """The feeds reduced to their winners, each with its ``client_id``."""
+    return [Feed(feed.source, attach_keys(winners(feed), keys)) for feed in feeds]
 
-    ``clustered`` gathers each month for writing while the rows are still wide, when there are
-    several times fewer of them to shuffle.
-    """
+
+def clustered_facts(table: StoredTable, updates: Sequence[Feed]) -> DataFrame:
+    """Wide rows as rows of a fact table, clustered for writing."""
 
     def facts_of(feed: Feed) -> DataFrame:
-        wide = attach_keys(winners(feed), keys)
-        if clustered:
-            month = month_label(feed.source.period)
-            wide = wide.withColumn("_month", month).hint("rebalance", "_month")
-        return to_facts(wide, feed.source)
+        wide = table.cluster(feed.rows.withColumn("source_id", feed.source.tag()))
+        facts = to_facts(wide, feed.source, [_client_column(table), "arrival_seq"])
+        return conform(facts, table.spec.schema, enforce_limits=False)
 
-    return union_all(facts_of(feed) for feed in feeds)
+    return union_all(map(facts_of, updates))
 
 
-def touched_partitions(table: StoredTable, feeds: Sequence[Feed]) -> dict[str, list[str]]:
-    """The partitions of a fact table for which feeds bring rows."""
-    periods = (accepted(feed).select(feed.source.period, feed.source.tag()) for feed in feeds)
-    return table.partitions_of(union_all(periods))
+def set_aside_rejected(
+    warehouse: Warehouse, feeds: Sequence[Feed], batch: str | None = None
+) -> None:
+    """Quarantine the rows that cannot be keyed, under the names of their sources."""
 
+    def set_aside(feed: Feed) -> None:
+        warehouse.set_aside(feed.source.name, rejected(feed), batch)
 
-def set_aside_rejected(warehouse: Warehouse, feeds: Sequence[Feed], batch: str | None = None) -> None:
-    """Quarantine the rows that cannot be keyed, under the names of their sources."""
-    steps = [partial(warehouse.set_aside, feed.source.name, rejected(feed), batch) for feed in feeds]
-    run_together(warehouse.spark, *steps)
+    run_together(warehouse.spark, *(partial(set_aside, feed) for feed in feeds))
 
 
 def replace_facts(warehouse: Warehouse, feeds: Sequence[Feed], keys: DataFrame) -> StoredTable:
@@ -57,23 +60,60 @@ def replace_facts(warehouse: Warehouse, feeds: Sequence[Feed], keys: DataFrame)
     table = warehouse.table(feeds[0].source.target)
     run_together(
         warehouse.spark,
-        lambda: table.overwrite(winning_facts(feeds, keys, clustered=True), clustered=True),
+        lambda: table.overwrite(clustered_facts(table, keyed_winners(feeds, keys)), clustered=True),
         lambda: set_aside_rejected(warehouse, feeds),
     )
     return table
 
 
+def stored_rivals(table: StoredTable, feeds: Sequence[Feed]) -> DataFrame | None:
+    """The stored facts of the months for which feeds bring rows, or None if there are none."""
+    if not table.folders():
+        return None
+    periods = (accepted(feed).select(feed.source.period, feed.source.tag()) for feed in feeds)
+    months = {"month": table.partitions_of(union_all(periods))["month"]}
+    return table.read(months) if table.folders(months) else None
+
+
 def merge_facts(
-    table: StoredTable, feeds: Sequence[Feed], updates: DataFrame, tie_break: Sequence[str] = ()
-) -> None:
-    """Merge the facts of some feeds into their table, rewriting only the partitions they touch.
+    table: StoredTable,
+    rivals: DataFrame | None,
+    updates: Sequence[Feed],
+    tie_break: Sequence[str] = (),
+) -> StoredTable:
+    """Merge wide winners into a fact table, replacing the ``rivals`` that they overrule.
+
+    Only partitions that lose facts are rewritten; the others just gain files. Merging the same
+    updates again changes nothing. See ``collisions`` for who wins.
+    """
+    if rivals is None:
+        return table.append(clustered_facts(table, updates), clustered=True)
+    client = _client_column(table)
+    contested = materialize(collisions(rivals, updates, client, tie_break))
+
+    def unbeaten(feed: Feed) -> Feed:
+        lost = contested.where(~F.col("overrules") & (F.col(OWNER) == feed.source.source_id))
+        return Feed(feed.source, feed.rows.join(lost, [client, feed.source.period], "left_anti"))
+
+    return exchange_facts(table, contested.where("overrules"), list(map(unbeaten, updates)))
+
+
+def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Feed]) -> StoredTable:
+    """In one step, remove the facts of some wide rows and add those of others.
 
-    As among delivered rows, the later slice wins. Within a slice the greater ``tie_break`` columns
-    win, and failing that the update. Merging the same facts again changes nothing.
+    ``outdated`` has client, period and ``OWNER`` of each row, and the ``source_id`` it is kept under.
     """
-    source = feeds[0].source
-    partitions = touched_partitions(table, feeds)
-    key = list(dict.fromkeys([source.period, "source_id", *table.spec.key]))
-    order = [source.slice_value(), *tie_break]
-    merged = merge_by_precedence(table.read(partitions), updates, key, order)
-    table.overwrite(merged, partitions, clustered=True)
+    sources = [feed.source for feed in updates]
+    key = [_client_column(table), sources[0].period, OWNER]
+    partitions = table.partitions_of(outdated)
+    removed = outdated.select(*key)
+    stored = table.read(partitions).select("*", owning_source(sources))
+    kept = salted_join(stored, removed, key, "left_anti").drop(OWNER)
+    if not fits_broadcast(removed):
+        kept = table.cluster(kept)
+    facts = kept.unionByName(clustered_facts(table, updates))
+    return table.overwrite(facts, partitions, clustered=True)
+
+
+def _client_column(table: StoredTable) -> str:
+    return table.spec.key[0]

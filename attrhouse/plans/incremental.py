@@ -14,8 +14,14 @@ from attrhouse.operators.frames import highest_id
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import extend_client_keys
-from attrhouse.plans.facts import by_fact_table, merge_facts, set_aside_rejected, winning_facts
-from attrhouse.session import checkpoint, run_together
+from attrhouse.plans.facts import (
+    by_fact_table,
+    keyed_winners,
+    merge_facts,
+    set_aside_rejected,
+    stored_rivals,
+)
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
 
@@ -41,7 +47,7 @@ def load_new_deliveries(
     progress = log.properties()
     loaded, run = progress.get(LOADED_UP_TO, {}), progress.get(FINISHED_RUNS, 0) + 1
     unloaded = [_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
-    counts = checkpoint(slice_row_counts(unloaded))
+    counts = materialize(slice_row_counts(unloaded))
     reached = last_arrivals(counts)
     fresh = [feed for feed in unloaded if str(feed.source.source_id) in reached]
     if not fresh:
@@ -72,9 +78,14 @@ def _after(feed: Feed, last_seq: int | None) -> Feed:
 
 
 def _merge(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    keys = extend_client_keys(warehouse, distinct_clients(feed.rows for feed in feeds))
-
-    def merge_into_table(group: Sequence[Feed]) -> None:
-        merge_facts(warehouse.table(group[0].source.target), group, winning_facts(group, keys))
-
-    run_together(warehouse.spark, *(partial(merge_into_table, each) for each in by_fact_table(feeds)))
+    targets = [(warehouse.table(group[0].source.target), group) for group in by_fact_table(feeds)]
+    keys, *rivals = run_together(
+        warehouse.spark,
+        lambda: extend_client_keys(warehouse, distinct_clients(feed.rows for feed in feeds)),
+        *(partial(stored_rivals, table, group) for table, group in targets),
+    )
+    merges = [
+        partial(merge_facts, table, stored, keyed_winners(group, keys))
+        for (table, group), stored in zip(targets, rivals)
+    ]
+    run_together(warehouse.spark, *merges)

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import Day, iso_day
 from attrhouse.model import CLIENT_KEYS, MONTHLY_FACTS
-from attrhouse.operators.eav import to_facts
 from attrhouse.operators.feeds import accepted
-from attrhouse.operators.frames import conform, union_all
+from attrhouse.operators.frames import union_all
 from attrhouse.operators.keys import attach_keys, distinct_clients, rekey
 from attrhouse.operators.loads import withdrawn_winners
-from attrhouse.operators.scd1 import upsert
+from attrhouse.operators.scd1 import OWNER
 from attrhouse.plans.dimensions import extend_client_keys
-from attrhouse.plans.facts import touched_partitions, winning_facts
-from attrhouse.session import checkpoint, run_together
+from attrhouse.plans.facts import (
+    clustered_facts,
+    exchange_facts,
+    keyed_winners,
+    merge_facts,
+    stored_rivals,
+)
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
@@ -40,14 +45,12 @@ def upsert_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> StoredTable:
     A delivered value replaces all stored ones under its key, even if it is null or stamped earlier.
     """
     table = _fact_table(warehouse)
-    updates, touched = run_together(
+    updates, rivals = run_together(
         warehouse.spark,
         lambda: _keyed_updates(warehouse, feeds),
-        lambda: touched_partitions(table, feeds),
+        lambda: stored_rivals(table, feeds),
     )
-    # The source is not part of the key, so a stored row may sit under any source of its month.
-    months = {"month": touched["month"]}
-    return table.overwrite(upsert(table.read(months), updates, MONTHLY_FACTS.key), months)
+    return merge_facts(table, rivals, updates)
 
 
 def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTable:
@@ -55,8 +58,9 @@ def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTab
     table, day = _fact_table(warehouse), iso_day(report_dt)
     in_slice = F.col("report_dt") == day
     partition = {"month": [day[:7]], "source": [str(feed.source.source_id)]}
-    reloaded = _keyed_updates(warehouse, [feed.where(in_slice)])
-    return table.overwrite(table.read(partition).where(~in_slice).union(reloaded), partition)
+    reloaded = clustered_facts(table, _keyed_updates(warehouse, [feed.where(in_slice)]))
+    facts = table.read(partition).where(~in_slice).unionByName(reloaded)
+    return table.overwrite(facts, partition, clustered=True)
 
 
 def roll_back_failed_loads(
@@ -67,17 +71,15 @@ def roll_back_failed_loads(
     Returns one row for each withdrawn delivery, as ``withdrawn_winners`` describes.
     """
     table, keys = _fact_table(warehouse), warehouse.table(CLIENT_KEYS).read()
-    withdrawn = checkpoint(union_all(withdrawn_winners(feed, attempts) for feed in feeds))
+    withdrawn = materialize(union_all(withdrawn_winners(feed, attempts) for feed in feeds))
 
-    def restored_facts(feed: Feed) -> DataFrame:
+    def restored(feed: Feed) -> Feed:
         own = withdrawn.where(F.col("source_id") == feed.source.source_id)
         rows = feed.rows.join(own.selectExpr("restored_seq AS arrival_seq"), "arrival_seq", "semi")
-        return conform(to_facts(attach_keys(rows, keys), feed.source), MONTHLY_FACTS.schema)
+        return Feed(feed.source, attach_keys(rows, keys, strict=True))
 
-    partitions = table.partitions_of(withdrawn)
-    snapshot = ["source_id", "client_id", "report_dt"]
-    kept = table.read(partitions).join(attach_keys(withdrawn, keys), snapshot, "left_anti")
-    table.overwrite(union_all([kept, *map(restored_facts, feeds)]), partitions)
+    outdated = attach_keys(withdrawn, keys).withColumn(OWNER, F.col("source_id"))
+    exchange_facts(table, materialize(outdated), list(map(restored, feeds)))
     return withdrawn
 
 
@@ -88,7 +90,7 @@ def carry_over(
 
     Facts whose client has no fresh key are set aside. Returns all facts, as ``rekey`` describes.
     """
-    translated = checkpoint(rekey(facts, old_keys, fresh_keys))
+    translated = materialize(rekey(facts, old_keys, fresh_keys))
     is_mapped = F.col("status") == "mapped"
     run_together(
         warehouse.spark,
@@ -102,6 +104,6 @@ def _fact_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(MONTHLY_FACTS.unchecked())
 
 
-def _keyed_updates(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
+def _keyed_updates(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Feed]:
     keys = extend_client_keys(warehouse, distinct_clients(accepted(feed) for feed in feeds))
-    return conform(winning_facts(feeds, keys), MONTHLY_FACTS.schema)
+    return keyed_winners(feeds, keys)

@@ -13,7 +13,7 @@ from attrhouse.model import LOAD_ATTEMPTS, LOAD_LOG
 from attrhouse.operators import loads
 from attrhouse.operators.frames import conform
 from attrhouse.operators.skew import salted_join
-from attrhouse.session import checkpoint, run_together
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed, Source
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def resume_pending_loads(
     """
     attempts = warehouse.table(LOAD_ATTEMPTS)
     run = attempts.properties().get(_FINISHED_RESUMES, 0) + 1
-    pending = checkpoint(loads.pending_loads(feeds, attempts.read()))
+    pending = materialize(loads.pending_loads(feeds, attempts.read()))
 
     def deliver(feed: Feed) -> None:
         own = pending.where(F.col("source_id") == feed.source.source_id).select("loading_id")

@@ -8,18 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import CLIENT_KEYS, CORE_TABLES, LOAD_LOG
+from attrhouse.model import CLIENT_KEYS, LOAD_LOG
 from attrhouse.operators.feeds import slice_row_counts
-from attrhouse.operators.frames import count_rows, inline_table
+from attrhouse.operators.frames import inline_table
 from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
 from attrhouse.plans.facts import by_fact_table, replace_facts
 from attrhouse.plans.incremental import LOADED_UP_TO, last_arrivals
-from attrhouse.session import checkpoint, run_together
+from attrhouse.plans.reading import warehouse_summary
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.bank import BANK_SOURCES
-from attrhouse.sources.registry import FACT_TABLES, Feed, Source, registry_table
-from attrhouse.sources.slices import find_slices, read_slices
+from attrhouse.sources.registry import FACT_TABLES, Feed, Source, SourceError, registry_table
+from attrhouse.sources.slices import SliceFolder, find_slices, read_slices
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
 
@@ -54,25 +55,51 @@ def build_warehouse(
     Returns:
         ``table_name`` and ``row_count`` of the five tables as written.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    run_time = run_time or utc_now()
-    registry = registry_table(spark, sources) if registry is None else registry
     if unknown := set(slices or ()) - {source.name for source in sources}:
-        raise ValueError(f"Slices were named for unknown sources: {sorted(unknown)}")
+        raise SourceError(f"Slices were named for unknown sources: {sorted(unknown)}")
 
-    announced: list[tuple[int, str]] = []
-
-    def open_source(source: Source) -> Feed:
+    def open_source(source: Source) -> tuple[Feed, list[SliceFolder]]:
         values = None if slices is None else slices.get(source.name, ())
         folders = find_slices(spark, source_dir, source, values)
-        announced.extend([(source.source_id, each.value) for each in folders if each.value])
-        return read_slices(spark, source, folders)
+        return read_slices(spark, source, folders, allow_file_order=True), folders
+
+    deliveries = run_together(spark, *(partial(open_source, source) for source in sources))
+    announced = [
+        (feed.source.source_id, folder.value)
+        for feed, folders in deliveries
+        for folder in folders
+        if folder.value is not None
+    ]
+    warehouse = Warehouse(spark, warehouse_dir)
+    feeds = [feed for feed, _ in deliveries]
+    refresh_tables(
+        warehouse, feeds, run_time, registry=registry, announced=announced, complete=slices is None
+    )
+    return warehouse_summary(warehouse)
+
+
+def refresh_tables(
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    run_time: dt.datetime | None = None,
+    *,
+    registry: DataFrame | None = None,
+    announced: Sequence[tuple[int, str]] = (),
+    complete: bool = True,
+) -> None:
+    """``build_warehouse`` for feeds that are already open, wherever they come from.
+
+    The ``announced`` pairs of source id and slice are logged even if they are empty. If the feeds
+    are ``complete``, incremental loads will carry on after their last arrivals.
+    """
+    spark, sources = warehouse.spark, [feed.source for feed in feeds]
+    run_time = run_time or utc_now()
+    registry = registry_table(spark, sources) if registry is None else registry
 
     def prepare_log() -> tuple[DataFrame, dict[str, int]]:
-        counts = checkpoint(slice_row_counts(feeds, announced))
-        return log_entries(counts, sources, run_time), {} if slices is not None else last_arrivals(counts)
+        counts = materialize(slice_row_counts(feeds, announced))
+        return log_entries(counts, sources, run_time), last_arrivals(counts) if complete else {}
 
-    feeds = run_together(spark, *(partial(open_source, source) for source in sources))
     (entries, loaded_up_to), *_ = run_together(
         spark,
         prepare_log,
@@ -81,9 +108,8 @@ def build_warehouse(
         lambda: refresh_sources(warehouse, registry, run_time),
         lambda: _check_ids(refresh_attributes(warehouse, registry, run_time).read(), sources),
     )
-    # The log comes last: it vouches for the facts and tells incremental loads where to carry on.
+    # The log comes last, as it vouches for everything else.
     warehouse.table(LOAD_LOG).overwrite(entries, properties={LOADED_UP_TO: loaded_up_to})
-    return warehouse_summary(warehouse)
 
 
 def refresh_facts(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
@@ -102,11 +128,6 @@ def refresh_log(warehouse: Warehouse, feeds: Sequence[Feed], run_time: dt.dateti
     return warehouse.table(LOAD_LOG).overwrite(entries)
 
 
-def warehouse_summary(warehouse: Warehouse) -> DataFrame:
-    """``table_name`` and ``row_count`` of the five tables."""
-    return count_rows({spec.name: warehouse.table(spec).read() for spec in CORE_TABLES})
-
-
 def _empty_unfed_tables(warehouse: Warehouse, sources: Sequence[Source]) -> None:
     """Empty a fact table that no source feeds, as its rows would keep outdated client keys."""
     for cadence, spec in FACT_TABLES.items():

@@ -8,14 +8,27 @@ Where SQL can state a query's result, an independent DuckDB statement lies besid
 ``<query>.sql``. The tests compare the two.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def all_queries() -> dict[str, Query]:
+    """The public functions of all topics in this package, by name."""
+    topics = [import_module(each.name) for each in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB statement for what a query returns, over views named after the input tables."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrhouse.functions.dates import Day
 from attrhouse.operators import history
 from attrhouse.plans import history as jobs
-from attrhouse.sources.parquet import read_table
+from attrhouse.sources.inputs import read_table
 from attrhouse.sources.warehouse import Warehouse
 
 REPORTING_DAYS = ("2024-01-22", "2024-02-22", "2024-03-22")

@@ -10,7 +10,7 @@ from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.observations import resolve_keys
 from attrhouse.plans import dimensions
 from attrhouse.plans.monthly import carry_over
-from attrhouse.sources.parquet import read_feeds, read_table, read_tables
+from attrhouse.sources.inputs import read_feeds, read_table, read_tables
 from attrhouse.sources.warehouse import Warehouse
 
 

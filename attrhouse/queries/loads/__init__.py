@@ -9,7 +9,7 @@ from attrhouse.plans import recovery
 from attrhouse.plans.monthly import roll_back_failed_loads
 from attrhouse.plans.refresh import refresh_facts, refresh_log
 from attrhouse.sources.bank import MONTHLY_SOURCES
-from attrhouse.sources.parquet import read_feeds, read_table, read_tables
+from attrhouse.sources.inputs import read_feeds, read_table, read_tables
 from attrhouse.sources.warehouse import Warehouse
 
 

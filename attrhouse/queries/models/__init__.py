@@ -9,7 +9,7 @@ from attrhouse.models.imputation import estimate_amount
 from attrhouse.models.risk import default_risk
 from attrhouse.models.segments import segment_clients
 from attrhouse.sources.bank import BANK_SOURCES, CREDIT_CARDS, DEBIT_CARDS
-from attrhouse.sources.parquet import read_feed, read_feeds, read_table
+from attrhouse.sources.inputs import read_feed, read_feeds, read_table
 
 ACCOUNT_USE = ("cl_income_1m_amt", "wdr_cash_6m_amt", "lst_balance_amt", "auto_pay_active_qty")
 # Models learn from what is dated before this day and are applied to the rest.
@@ -38,10 +38,10 @@ def impute_client_income(
 
 
 def anomalous_client_months(
-    spark: SparkSession, data_dir: str, review_share: float = 0.01
+    spark: SparkSession, data_dir: str, flagged_share: float = 0.01
 ) -> DataFrame:
     """Rank all client months by how unusual they are, marking the top for a manual check."""
     daily, credit, debit = read_feeds(spark, data_dir)
     mart = monthly_mart({"has_credit": credit, "has_debit": debit}, daily)
     amounts = [name for source in BANK_SOURCES for name in source.amount_columns]
-    return rank_anomalies(mart, amounts, review_share)
+    return rank_anomalies(mart, amounts, flagged_share)

@@ -15,7 +15,7 @@ from attrhouse.operators.frames import union_all
 from attrhouse.operators.scd1 import latest_values
 from attrhouse.plans.monthly import adopt_facts, replace_month, upsert_feeds
 from attrhouse.sources.bank import CREDIT_CARDS, DEBIT_CARDS, MONTHLY_SOURCES
-from attrhouse.sources.parquet import read_feed, read_feeds, read_table, read_tables
+from attrhouse.sources.inputs import read_feed, read_feeds, read_table, read_tables
 from attrhouse.sources.registry import Source
 from attrhouse.sources.warehouse import Warehouse
 

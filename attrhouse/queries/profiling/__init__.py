@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrhouse.analytics import sketches, statistics
 from attrhouse.operators.frames import union_all
 from attrhouse.sources.bank import BANK_SOURCES, MONTHLY_SOURCES
-from attrhouse.sources.parquet import read_feeds, read_table, read_tables
+from attrhouse.sources.inputs import read_feeds, read_table, read_tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

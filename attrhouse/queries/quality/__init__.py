@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.analytics.reconciliation import compare_with_feeds
-from attrhouse.model import ATTRIBUTE_HISTORY, MONTHLY_FACTS
+from attrhouse.model import ATTRIBUTE_HISTORY, MONTHLY_FACTS, ForeignKey
 from attrhouse.operators import history
 from attrhouse.operators.catalog import attribute_catalog
-from attrhouse.operators.constraints import ForeignKey, duplicate_keys, null_counts, orphans
+from attrhouse.operators.constraints import duplicate_keys, null_counts, orphans
 from attrhouse.operators.feeds import misleading_hashes, winners
 from attrhouse.operators.frames import union_all
 from attrhouse.operators.intervals import interval_problems
 from attrhouse.session import run_together
 from attrhouse.sources.bank import BANK_SOURCES, CLIENT_CARDS, MONTHLY_SOURCES
-from attrhouse.sources.parquet import read_feed, read_feeds, read_table, read_tables
+from attrhouse.sources.inputs import read_feed, read_feeds, read_table, read_tables
 
 PRIMARY_KEYS = {
     "stored_monthly_attrs": MONTHLY_FACTS.key,

@@ -11,7 +11,7 @@ from attrhouse.operators.keys import assign_keys, attach_keys, distinct_clients
 from attrhouse.operators.skew import HotKeys
 from attrhouse.plans.staging import sample_feeds, validate_feeds
 from attrhouse.session import run_together, scratch_folder
-from attrhouse.sources.parquet import read_feeds
+from attrhouse.sources.inputs import read_feeds
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.slices import find_slices, read_slices, write_slices
 from attrhouse.sources.warehouse import Warehouse
@@ -50,16 +50,13 @@ def slice_preview(spark: SparkSession, data_dir: str, size: int = 3) -> DataFram
 def source_to_eav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row as facts with ids and audit columns, repeated and invalid rows included."""
     feeds = read_feeds(spark, data_dir)
-    keys, *hot_ids = run_together(
-        spark,
-        lambda: assign_keys(distinct_clients(feed.rows for feed in feeds)),
-        *(partial(HotKeys, feed.rows, ["id"]) for feed in feeds),
-    )
-    staged = [
-        to_facts(attach_keys(feed.rows, keys, hot=hot), feed.source, ["arrival_seq", "client_id"])
-        for feed, hot in zip(feeds, hot_ids)
-    ]
-    return union_all(staged, fill_missing=True).select(
+    keys = assign_keys(distinct_clients(feed.rows for feed in feeds))
+
+    def staged(feed: Feed) -> DataFrame:
+        keyed = attach_keys(feed.rows, keys, hot=HotKeys(feed.rows, ["id"]))
+        return to_facts(keyed, feed.source, ["arrival_seq", "client_id"])
+
+    return union_all(map(staged, feeds), fill_missing=True).select(
         "source_id",
         "arrival_seq",
         "attribute_id",

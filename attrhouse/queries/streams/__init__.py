@@ -10,7 +10,7 @@ from attrhouse.model import CLIENT_KEYS
 from attrhouse.operators.frames import highest_id
 from attrhouse.session import run_together
 from attrhouse.sources.bank import CLIENT_CARDS, MONTHLY_SOURCES
-from attrhouse.sources.parquet import read_feed, read_table, read_tables
+from attrhouse.sources.inputs import read_feed, read_table, read_tables
 from attrhouse.sources.registry import Feed, Source
 from attrhouse.sources.warehouse import Warehouse
 from attrhouse.streaming import observations

@@ -12,7 +12,7 @@ from attrhouse.operators.observations import known_then_and_now, of_source
 from attrhouse.operators.scd2 import wide_versions
 from attrhouse.plans import versions
 from attrhouse.sources.bank import CLIENT_CARDS
-from attrhouse.sources.parquet import read_feed, read_feeds, read_table
+from attrhouse.sources.inputs import read_feed, read_feeds, read_table
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrhouse.analytics.reconciliation import facts_per_client, slice_contributions
-from attrhouse.functions.dates import OPEN_END, utc_now
+from attrhouse.functions.dates import OPEN_END, Day, utc_now
 from attrhouse.model import CLIENT_KEYS, DAILY_FACTS, LOAD_LOG, MONTHLY_FACTS
 from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.skew import quantile_cuts
@@ -15,9 +15,10 @@ from attrhouse.plans import refresh
 from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
 from attrhouse.plans.facts import replace_facts
 from attrhouse.plans.incremental import load_new_deliveries
+from attrhouse.plans.reading import facts_on, integrity_report
 from attrhouse.session import run_together, scratch_folder
 from attrhouse.sources.bank import CLIENT_CARDS, CREDIT_CARDS, DEBIT_CARDS
-from attrhouse.sources.parquet import read_feed, read_feeds, read_table
+from attrhouse.sources.inputs import read_feed, read_feeds, read_table
 from attrhouse.sources.registry import MONTHLY, Source, numbered
 from attrhouse.sources.slices import write_slices
 from attrhouse.sources.warehouse import Warehouse
@@ -132,3 +133,19 @@ def register_new_source(spark: SparkSession, data_dir: str, source: Source = ORD
     keys = assign_keys(distinct_clients([feed.rows]))
     facts = replace_facts(Warehouse.scratch(spark), [feed], keys).read()
     return facts.select(*MONTHLY_FACTS.key, "attribute_value", "source_id")
+
+
+def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and count the rows that break each of its declared keys."""
+    return integrity_report(_built(spark, data_dir))
+
+
+def warehouse_facts_on_day(spark: SparkSession, data_dir: str, day: Day = "2023-03-31") -> DataFrame:
+    """Build the warehouse and read back what it says about a day, under raw ids and names."""
+    return facts_on(_built(spark, data_dir), day)
+
+
+def _built(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    refresh.refresh_tables(warehouse, read_feeds(spark, data_dir))
+    return warehouse

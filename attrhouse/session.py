@@ -10,6 +10,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from attrhouse.sources.files import literal_path
+from attrhouse.sources.parquet import write_parquet
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,10 +20,13 @@ MAX_CONCURRENT_JOBS = 8
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily feed has hundreds of slice folders; a task for each costs more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # One load compiles more than the default 100 classes, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -48,12 +54,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/attrhouse/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they survive the loss of executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they survive the loss of executors.
+
+    Unlike a checkpoint, Parquet lets later scans skip columns and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

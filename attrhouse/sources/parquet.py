@@ -1,21 +1,20 @@
-"""Reading input tables."""
+"""Reading and writing plain Parquet.
+
+In files, timestamps are microseconds without a zone and mean UTC. In DataFrames they are instants.
+Neither direction depends on the time zone of the session.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from attrhouse.session import run_together
-from attrhouse.sources.bank import BANK_SOURCES
-from attrhouse.sources.registry import Feed, Source
+from attrhouse.functions.columns import quoted
 
 
 def with_utc_times(schema: StructType) -> StructType:
-    """A read schema that takes timestamps without a zone as UTC.
-
-    Reading them this way is free, and unlike a cast it does not depend on the session's time zone.
-    """
+    """A read schema that takes timestamps without a zone as UTC, at no cost per row."""
     return StructType(
         [
             StructField(each.name, TimestampType()) if each.dataType == TimestampNTZType() else each
@@ -31,23 +30,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return rows if schema == rows.schema else spark.read.schema(schema).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several input tables, looking up their files and schemas at the same time."""
-    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
-
-
-def read_feed(spark: SparkSession, data_dir: str, source: Source) -> Feed:
-    """Read a source that is kept as one table."""
-    return Feed.of(source, read_table(spark, data_dir, source.name))
-
-
-def read_feeds(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = BANK_SOURCES
-) -> list[Feed]:
-    """Read several sources that are kept as one table each."""
-    return run_together(spark, *(partial(read_feed, spark, data_dir, each) for each in sources))
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Fails if it exists."""
+    # Spark would store instants as INT96, which is deprecated, slow to write and has no statistics.
+    zoneless = {
+        name: F.expr(f"timestampadd(MICROSECOND, unix_micros({quoted(name)}), TIMESTAMP_NTZ '1970')")
+        for name, data_type in rows.dtypes
+        if data_type == "timestamp"
+    }
+    rows.withColumns(zoneless).write.partitionBy(*partition_by).parquet(path)

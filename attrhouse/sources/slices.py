@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from attrhouse.operators.frames import inline_table
 from attrhouse.sources.files import Folder, literal_path
-from attrhouse.sources.parquet import with_utc_times
+from attrhouse.sources.parquet import with_utc_times, write_parquet
 from attrhouse.sources.registry import Feed, Source
 
 DATA_FILES = "*.parquet"
@@ -75,10 +75,17 @@ def slice_schema(spark: SparkSession, folder: SliceFolder) -> StructType:
     return with_utc_times(reader.parquet(literal_path(folder.path)).schema)
 
 
-def read_slices(spark: SparkSession, source: Source, folders: Sequence[SliceFolder]) -> Feed:
+def read_slices(
+    spark: SparkSession,
+    source: Source,
+    folders: Sequence[SliceFolder],
+    *,
+    allow_file_order: bool = False,
+) -> Feed:
     """Read slices of one schema in one scan. Fails if a folder holds no Parquet file.
 
-    Files that carry no ``arrival_seq`` get one from the order of their paths and of their rows.
+    With ``allow_file_order``, files that carry no ``arrival_seq`` get one from the order of their
+    paths and rows. It shifts when files are added, so it cannot serve incremental loads.
     """
     if not folders:
         columns = {**dict.fromkeys(source.columns, "string"), **source.standard_columns}
@@ -90,7 +97,7 @@ def read_slices(spark: SparkSession, source: Source, folders: Sequence[SliceFold
     filled = {unquote(name.split("/")[0]) for name in files}
     if empty := [folder.path for folder in folders if folder.name not in filled]:
         raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
-    if "arrival_seq" not in [*rows.columns, *source.derived]:
+    if allow_file_order and "arrival_seq" not in [*rows.columns, *source.derived]:
         rows = _in_file_order(rows, files)
     return Feed.of(source, rows)
 
@@ -105,14 +112,14 @@ def write_slices(feed: Feed, source_dir: str, values: Sequence[str] | None = Non
     rows = feed.rows if values is None else feed.rows.where(source.slice_value().isin(*values))
     labelled = rows.withColumn("_slice", _label(source.slice_value())).hint("rebalance", "_slice")
     staging = f"_staging-{uuid.uuid4().hex}"
-    labelled.write.partitionBy("_slice").parquet(f"{root.path}/{staging}")
+    write_parquet(labelled, f"{root.path}/{staging}", ["_slice"])
     # Spark escapes quotes in folder names, so the folders get their real names afterwards.
     for name in root.find(f"{staging}/_slice=*"):
         root.rename(name, f"{source.slice_column}={unquote(name.split('=', 1)[1])}")
     for value in values or ():
         name = f"{source.slice_column}='{quote_plus(value)}'"
         if not root.exists(name):
-            rows.limit(0).write.parquet(f"{root.path}/{name}")
+            write_parquet(rows.limit(0), f"{root.path}/{name}")
 
 
 def _label(value: Column) -> Column:

@@ -23,10 +23,13 @@ from pyspark.sql.types import StructType
 from attrhouse.model import TableSpec
 from attrhouse.operators.frames import conform, empty_table, storage_schema
 from attrhouse.sources.files import Folder, literal_path
+from attrhouse.sources.parquet import write_parquet
 
 # Chooses partitions by their labels, as in ``{"month": ["2023-02"]}``. None chooses all of them.
 Partitions = Mapping[str, Collection[str]] | None
 
+_MANIFESTS = "_manifest-*.json"
+
 
 @dataclass
 class _Manifest:
@@ -57,11 +60,15 @@ class StoredTable:
         chosen = [name for name in self._manifest().folders if _is_chosen(name, partitions)]
         return [f"{self._root.path}/{name}" for name in chosen]
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced and unfinished writes, which a retention job may remove."""
+    def labels(self, name: str) -> list[str]:
+        """The values that one part of the partitioning has in the table."""
+        return sorted({_labels_of(folder)[name] for folder in self._manifest().folders})
+
+    def obsolete_paths(self) -> list[str]:
+        """What replaced and unfinished writes left, for a retention job to remove between runs."""
         in_use = {name.split("/")[0] for name in self._manifest().folders}
         unused = [name for name in self._root.find("data-*") if name not in in_use]
-        return [f"{self._root.path}/{name}" for name in unused]
+        return [f"{self._root.path}/{name}" for name in unused + self._root.find(_MANIFESTS)[:-1]]
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as they are now; later writes do not change the DataFrame.
@@ -76,10 +83,18 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> dict[str, list[str]]:
         """The partitions that some rows belong to, at most as many as the table has folders."""
-        labels = self._labels()
+        labels = self._label_columns()
         found = rows.select(*labels.values()).distinct().collect()
         return {name: sorted({row[place] for row in found}) for place, name in enumerate(labels)}
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, so that a write makes few, large files.
+
+        A large partition is split over many tasks. The rows need only the partitioning's columns.
+        """
+        labels = self._label_columns()
+        return rows.withColumns(labels).hint("rebalance", *labels).drop(*labels) if labels else rows
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -90,8 +105,8 @@ class StoredTable:
     ) -> "StoredTable":
         """Replace the chosen partitions in one step, also those for which there are no new rows.
 
-        Rows of other partitions are added to them. ``clustered`` says that each task already holds
-        rows of few partitions, which saves the shuffle that keeps files large.
+        Rows of other partitions are added to them. ``clustered`` says that the rows need not be
+        passed through ``cluster``, because each task already holds rows of few partitions.
         """
         return self._write(rows, "", partitions, clustered, properties)
 
@@ -100,11 +115,16 @@ class StoredTable:
         rows: DataFrame,
         *,
         batch: str | None = None,
+        clustered: bool = False,
         properties: Mapping[str, Any] | None = None,
     ) -> "StoredTable":
         """Add rows in one step. A named ``batch`` replaces what an earlier try at it added."""
         batch = batch or uuid.uuid4().hex
-        return self._write(rows, f"/batch={batch}", {"batch": [batch]}, False, properties)
+        return self._write(rows, f"/batch={batch}", {"batch": [batch]}, clustered, properties)
+
+    def compact(self, partitions: Partitions = None) -> "StoredTable":
+        """Rewrite partitions that many small loads have left in many small files."""
+        return self.overwrite(self.read(partitions), partitions)
 
     def _write(
         self,
@@ -118,7 +138,7 @@ class StoredTable:
         if self.spec.schema:
             rows = conform(rows, self.spec.schema, enforce_limits=self.spec.checked)
         folder = f"data-{uuid.uuid4().hex}{subfolder}"
-        written = self._write_files(rows, folder, clustered)
+        written = self._write_files(rows if clustered else self.cluster(rows), folder)
         after = _Manifest(
             version=before.version + 1,
             schema=rows.schema.jsonValue(),
@@ -130,16 +150,12 @@ class StoredTable:
         self._root.rename(f"{folder}/_manifest.json", f"_manifest-{after.version:010}.json")
         return self
 
-    def _write_files(self, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
-        labels = self._labels()
-        labelled = rows.withColumns(labels)
-        if labels and not clustered:
-            # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            labelled = labelled.hint("rebalance", *labels)
-        labelled.write.partitionBy(*labels).parquet(f"{self._root.path}/{folder}")
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
+        labels = self._label_columns()
+        write_parquet(rows.withColumns(labels), f"{self._root.path}/{folder}", list(labels))
         return self._root.find("/".join([folder, *(f"{name}=*" for name in labels)]))
 
-    def _labels(self) -> dict[str, Column]:
+    def _label_columns(self) -> dict[str, Column]:
         return {
             name: F.coalesce(expression().cast("string"), F.lit("none"))
             for name, expression in self.spec.partitioning.items()
@@ -153,10 +169,14 @@ class StoredTable:
         raise FileNotFoundError(f"No table has been written to {self._root.path}")
 
     def _manifest(self) -> _Manifest:
-        names = self._root.find("_manifest-*.json")
+        names = self._root.find(_MANIFESTS)
         return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
 
 
+def _labels_of(folder: str) -> dict[str, str]:
+    return dict(level.split("=", 1) for level in folder.split("/")[1:])
+
+
 def _is_chosen(folder: str, partitions: Partitions) -> bool:
-    labels = dict(level.split("=", 1) for level in folder.split("/")[1:])
+    labels = _labels_of(folder)
     return all(labels.get(name) in wanted for name, wanted in (partitions or {}).items())

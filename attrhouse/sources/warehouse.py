@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.model import TableSpec
 from attrhouse.session import scratch_folder
+from attrhouse.sources.files import Folder
 from attrhouse.sources.tables import StoredTable
 
 
@@ -21,6 +22,10 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def exists(self) -> bool:
+        """Whether the warehouse's folder exists."""
+        return Folder(self.spark, self.root).exists()
+
     def table(self, spec: TableSpec | str) -> StoredTable:
         """A declared table, or by name one that keeps the schema of the rows written to it."""
         spec = TableSpec(spec) if isinstance(spec, str) else spec

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from attrhouse.model import DAILY_FACTS, MONTHLY_FACTS, TableSpec
-from attrhouse.operators.eav import to_facts
 from attrhouse.operators.feeds import winners
 from attrhouse.operators.frames import union_all
-from attrhouse.plans.facts import merge_facts, set_aside_rejected
+from attrhouse.plans.facts import merge_facts, set_aside_rejected, stored_rivals
 from attrhouse.session import run_together
 from attrhouse.sources.registry import DAILY, MONTHLY, Feed, SourceError
 from attrhouse.sources.warehouse import Warehouse
@@ -48,12 +47,10 @@ def maintain_facts(
             Feed(source, batch.where(F.isnotnull(slot)).select(f"{slot}.*"))
             for source, slot in zip(sources, slots)
         ]
-        updates = union_all(
-            to_facts(winners(feed), feed.source, ["id", "arrival_seq"]) for feed in feeds
-        )
+        updates = [Feed(feed.source, winners(feed)) for feed in feeds]
         run_together(
             warehouse.spark,
-            lambda: merge_facts(table, feeds, updates, tie_break=["arrival_seq"]),
+            lambda: merge_facts(table, stored_rivals(table, feeds), updates, ["arrival_seq"]),
             lambda: set_aside_rejected(warehouse, feeds, batch=f"stream-{batch_id}"),
         )
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from attrhouse.operators.skew import quantile_cuts, range_index
 from attrhouse.session import scratch_folder
 from attrhouse.sources.files import Folder
+from attrhouse.sources.parquet import write_parquet
 from attrhouse.sources.slices import DATA_FILES
 from attrhouse.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def replay(table: DataFrame, order: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     folder = scratch_folder(spark, "arrivals")
     wave = range_index(F.col(order), quantile_cuts(table, order, batches))
-    table.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+    write_parquet(table.withColumn("wave", wave), folder, ["wave"])
     files = len(Folder(spark, folder).find(f"wave=*/{DATA_FILES}"))
     return arriving_files(spark, folder, table.schema, max(1, math.ceil(files / batches)))
 
