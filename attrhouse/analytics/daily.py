@@ -20,7 +20,8 @@ def overdue_totals(versions: DataFrame, debt: str, year: int) -> DataFrame:
     """
     stretches = _stretches_of_year(versions, debt, year)
     moves = stretches.selectExpr(
-        "greatest(amount, 0) AS debt", "stack(2, first_dt, 1, date_add(last_dt, 1), -1) AS (day, sign)"
+        "greatest(amount, 0) AS debt",
+        "stack(2, first_dt, 1, date_add(last_dt, 1), -1) AS (day, sign)",
     ).selectExpr(
         "day AS as_of_dt",
         "sign AS clients",

@@ -18,7 +18,7 @@ from attrhouse.sources.registry import Feed
 
 
 def amounts(feeds: Sequence[Feed]) -> DataFrame:
-    """``id``, ``report_dt``, ``attribute_name`` and ``amount`` of all amount columns, nulls kept."""
+    """``id``, ``report_dt``, ``attribute_name`` and ``amount`` of all amounts, nulls kept."""
 
     def of_feed(feed: Feed) -> DataFrame:
         names = feed.source.amount_columns
@@ -103,8 +103,8 @@ def rolling_amounts(feed: Feed, months: int) -> DataFrame:
     so_far = Window.partitionBy("id", "_span").orderBy("report_dt")
     figures = {"value_count": F.count, "sum_amt": F.sum, "min_amt": F.min, "max_amt": F.max}
     totals = [
-        F.struct(*(figure(quoted(name)).over(so_far).alias(label) for label, figure in figures.items()))
-        for name in names
+        F.struct(*(figure(name).over(so_far).alias(label) for label, figure in figures.items()))
+        for name in map(quoted, names)
     ]
     spans = copies.withColumn("_totals", F.array(*totals)).where("_months_on = 0")
     series = fan_out(spans, ["id", "report_dt"], names, F.col("_totals"), "totals")
@@ -114,7 +114,7 @@ def rolling_amounts(feed: Feed, months: int) -> DataFrame:
 def top_clients(feeds: Sequence[Feed], places: int) -> DataFrame:
     """The clients with the highest value of each amount on each date, ties going to the lower id.
 
-    Every task keeps only its own best before the shuffle, so the few groups never gather their rows.
+    Every task keeps only its own best before the shuffle, so no group gathers all its rows.
     """
     ranking = Window.partitionBy("attribute_name", "report_dt").orderBy(F.desc("amount"), "id")
     place = F.row_number().over(ranking).alias("place")

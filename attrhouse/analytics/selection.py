@@ -55,7 +55,8 @@ def select_clients(
     if not required:
         raise ValueError("At least one condition must be required")
     shown = shown or {}
-    tested = {each for test in [*required, *excluded, *shown.values()] for each in test.attribute_ids}
+    tests = [*required, *excluded, *shown.values()]
+    tested = {attribute_id for test in tests for attribute_id in test.attribute_ids}
     verdicts = [F.count(test.passing_value()) > 0 for test in required]
     verdicts += [F.count(test.passing_value()) == 0 for test in excluded]
     values = [F.max(test.passing_value()).alias(name) for name, test in shown.items()]

@@ -59,7 +59,7 @@ def amount_quantiles(feeds: Sequence[Feed], quantiles: Mapping[str, float]) -> D
 
 
 def hot_ids(tables: Mapping[str, DataFrame], share: float) -> DataFrame:
-    """The ids that hold at least ``share`` of a table's rows, and none that holds under half that."""
+    """The ids that hold at least ``share`` of a table's rows, and none under half of that."""
     if share * TRACKED_IDS < 16:
         raise ValueError(f"A sketch of {TRACKED_IDS} ids cannot resolve a share of {share}")
     threshold = 0.75 * share

@@ -1,7 +1,7 @@
 """Exact statistics of monthly attributes, for catching broken deliveries."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -36,13 +36,15 @@ def profile(feed: Feed) -> DataFrame:
     slots = {each: f"slot_{place}" for place, each in enumerate(dict.fromkeys(types.values()))}
 
     def in_own_slot(name: str) -> Column:
-        cells = [f"{quoted(name) if each == types[name] else 'NULL'} {slots[each]}" for each in slots]
-        return F.expr(f"struct({', '.join(cells)})")
+        cells = dict.fromkeys(slots.values(), F.lit(None))
+        cells[slots[types[name]]] = F.col(quoted(name))
+        return F.struct(*(value.alias(slot) for slot, value in cells.items()))
 
-    def extreme(pick) -> Column:
+    def extreme(pick: Callable[[str], Column]) -> Column:
         return F.coalesce(*(as_text(pick(slot), each) for each, slot in slots.items()))
 
-    values = fan_out(winners(feed), ["report_dt"], names, F.array(*map(in_own_slot, names)), "value")
+    slotted = F.array(*map(in_own_slot, names))
+    values = fan_out(winners(feed), ["report_dt"], names, slotted, "value")
     group = ["attribute_name", "report_dt"]
     distinct_values = values.select(*group, "value.*").groupBy(*group, *slots.values()).count()
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))

@@ -74,7 +74,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sources(options: argparse.Namespace) -> Sequence[Source]:
-    return sources_from_json(options.sources.read_text("utf-8")) if options.sources else BANK_SOURCES
+    if options.sources is None:
+        return BANK_SOURCES
+    return sources_from_json(options.sources.read_text("utf-8"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     build.set_defaults(run=_build)
 
-    load = commands.add_parser("load", parents=[loading], help="load what is new since the last run")
+    load = commands.add_parser("load", parents=[loading], help="load new deliveries")
     load.set_defaults(run=_load)
 
     check = commands.add_parser("check", help="report broken keys")

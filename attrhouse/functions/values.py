@@ -36,8 +36,8 @@ def parse_amount(text: ColumnOrName) -> Column:
     """A number with optional sign, point and exponent, rounded to an amount, otherwise null."""
     text = as_column(text)
     # A decimal cast would expand ``1e-999999999`` digit by digit, and it refuses ``0e50``.
-    rounds_to_zero = F.abs(text.try_cast("double")) < 0.001
-    amount = F.when(rounds_to_zero, "0").otherwise(text).try_cast(AMOUNT)
+    negligible = F.abs(text.try_cast("double")) < 0.001
+    amount = F.when(negligible, "0").otherwise(text).try_cast(AMOUNT)
     return F.when(text.rlike(_NUMBER_FORM), amount)
 
 

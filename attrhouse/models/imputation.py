@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +42,7 @@ def estimate_amount(feed: Feed, target: str, estimate_from: Day) -> DataFrame:
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:
-        learner = LinearRegression(solver="normal", regParam=1e-6)
-        error = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_ERROR
-        weighted = learner.fit(training).transform(training).withColumn("weight", 1 / (1 + error**4))
-        predicted = learner.setWeightCol("weight").fit(weighted.drop("prediction")).transform(wanted)
-
+        predicted = _fit_robustly(training).transform(wanted)
     size = F.expm1(F.least(F.abs("prediction"), F.lit(LARGEST_AMOUNT)))
     return predicted.select(
         "id",
@@ -54,3 +50,11 @@ def estimate_amount(feed: Feed, target: str, estimate_from: Day) -> DataFrame:
         F.isnull("label").alias("was_missing"),
         (F.signum("prediction") * size).alias("estimated_amt"),
     )
+
+
+def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
+    learner = LinearRegression(solver="normal", regParam=1e-6)
+    fitted = learner.fit(training).transform(training)
+    error = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_ERROR
+    weighted = fitted.withColumn("weight", 1 / (1 + error**4)).drop("prediction")
+    return learner.setWeightCol("weight").fit(weighted)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import quoted
 from attrhouse.models.features import as_vector
-from attrhouse.operators.feeds import accepted
-from attrhouse.operators.frames import keep_last
+from attrhouse.operators.scd1 import latest_snapshots
 from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
 
@@ -31,19 +30,19 @@ def segment_clients(feed: Feed, columns: Sequence[str], segments: int) -> DataFr
         fewer segments than asked for only if there are fewer distinct points.
     """
     axes = [f"x{place}" for place in range(len(columns))]
-    latest = keep_last(accepted(feed), ["id"], ["report_dt", "arrival_seq"])
     logs = [f"log1p(greatest({quoted(name)}, 0)) AS {axis}" for name, axis in zip(columns, axes)]
-    points = _standardized(materialize(latest.selectExpr("id", *logs)), axes)
+    points = _standardized(materialize(latest_snapshots(feed).selectExpr("id", *logs)), axes)
     if points.isEmpty():
         return points.selectExpr("id", "0 AS segment", "0D AS distance")
 
     k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    centres = [each.tolist() for each in k_means.fit(points.select(as_vector(axes))).clusterCenters()]
+    model = k_means.fit(points.select(as_vector(axes)))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned, means = _assign(points, axes, centres)
         if len(means) == segments:
             break
-        # Few distinct points can leave a centre without members: restart it at the worst-served one.
+        # Few distinct points can leave a centre unused: restart it at the worst-served point.
         distance, *outlier = assigned.agg(F.max(F.struct("distance", *axes))).first()[0]
         if distance < 1e-9:
             break
@@ -53,7 +52,9 @@ def segment_clients(feed: Feed, columns: Sequence[str], segments: int) -> DataFr
 
 def _standardized(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Scale each axis to mean 0 and population deviation 1, and a constant one to 0."""
-    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    summaries = [
+        F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes
+    ]
     scaled = {
         axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
         for axis, (mean, deviation, varies) in zip(axes, points.agg(*summaries).first())

@@ -38,7 +38,7 @@ def source_dimension(registry: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def registered_attributes(registry: DataFrame) -> DataFrame:
-    """Each source's distinct non-null column names, with the ``position`` of their first mention."""
+    """Each source's distinct non-null column names, with their first ``position``."""
     names = F.array_distinct(F.array_compact("business_columns"))
     return registry.select(
         "source_id", "update_frequency", F.posexplode(names).alias("position", "attribute_name")
@@ -51,7 +51,7 @@ def attribute_catalog(registry: DataFrame) -> DataFrame:
 
 
 def new_attributes(catalog: DataFrame, registry: DataFrame, observations: DataFrame) -> DataFrame:
-    """Catalog entries for what registered sources send but never announced, after the highest id."""
+    """Entries, after the highest id, for what registered sources send but never announced."""
     unknown = (
         observations.select(*ATTRIBUTE).dropna().distinct().join(catalog, ATTRIBUTE, "left_anti")
     )

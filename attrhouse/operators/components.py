@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each step every node merges into the first of its neighbours, itself included, in a pseudo-random
-order. The graph shrinks by a constant factor, so even a long chain takes logarithmically many steps.
+order. The graph shrinks by a constant factor, so even a long chain needs only O(log n) steps.
 """
 
 from pyspark.sql import DataFrame
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders, hubs in reversed(steps):
         followed = salted_join(leaders.toDF("follower", "node"), roots, ["node"], hot=hubs)
         roots = materialize(followed.selectExpr("follower AS node", "coalesce(root, node) AS root"))
-    summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, summary, ["root"], "inner").select("node", "component", "size")
+    groups = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(roots, groups, ["root"], "inner").select("node", "component", "size")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

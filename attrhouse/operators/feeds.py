@@ -155,9 +155,9 @@ def client_sample(feed: Feed, fraction: float) -> Feed:
 
 
 def rows_per_client(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each non-null ``id``, its number of rows in every table, in a column of the given name."""
+    """For each non-null ``id``, its number of rows in every table, under the table's name."""
     ids = union_all(
-        rows.select("id", F.lit(place).alias("origin")) for place, rows in enumerate(tables.values())
+        rows.selectExpr("id", f"{place} AS origin") for place, rows in enumerate(tables.values())
     )
     counts = [F.count_if(F.col("origin") == place).alias(name) for place, name in enumerate(tables)]
     return ids.where("id IS NOT NULL").groupBy("id").agg(*counts)

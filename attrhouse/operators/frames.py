@@ -62,15 +62,15 @@ def conform(rows: DataFrame, schema: str, *, enforce_limits: bool = True) -> Dat
     fails the job that computes the rows.
     """
     types = {each.name: each.dataType for each in rows.schema}
-    columns: list[ColumnOrName] = []
-    for declared, stored in zip(_parse_schema(schema), storage_schema(schema)):
+
+    def conformed(declared: StructField, stored: StructField) -> ColumnOrName:
         limited = enforce_limits and declared != stored
-        if limited or types.get(stored.name) != stored.dataType:
-            value = F.col(quoted(stored.name)).cast(stored.dataType)
-            columns.append((_within_limits(value, declared) if limited else value).alias(stored.name))
-        else:
-            columns.append(quoted(stored.name))
-    return rows.select(*columns)
+        if not limited and types.get(stored.name) == stored.dataType:
+            return quoted(stored.name)
+        value = F.col(quoted(stored.name)).cast(stored.dataType)
+        return (_within_limits(value, declared) if limited else value).alias(stored.name)
+
+    return rows.select(*map(conformed, _parse_schema(schema), storage_schema(schema)))
 
 
 def required_columns(schema: str) -> list[str]:

@@ -19,7 +19,7 @@ from attrhouse.functions.dates import OPEN_END, Day, date_literal, end_before, i
 from attrhouse.operators.asof import CHANGE_DAY, as_of_join
 from attrhouse.operators.catalog import ATTRIBUTE
 from attrhouse.operators.frames import keep_last, union_all
-from attrhouse.operators.skew import HotKeys, salted_join
+from attrhouse.operators.skew import HotKeys, salted_join, sort_evenly
 
 ADD = "add"
 RETIRE = "retire"
@@ -144,13 +144,13 @@ def as_of(history: DataFrame, day: Day, source_id: int | None = None) -> DataFra
     rows = history.where(_active_on(day))
     if source_id is not None:
         rows = rows.where(F.col("source_id") == source_id)
-    return rows.orderBy(*ATTRIBUTE)
+    return sort_evenly(rows, ATTRIBUTE)
 
 
 def current_attributes(history: DataFrame) -> DataFrame:
     """Source and name of the attributes that exist today, sorted by name."""
     current = history.where("is_current = 1 AND is_deleted = 0")
-    return current.select(*ATTRIBUTE).orderBy("attribute_name", "source_id")
+    return sort_evenly(current.select(*ATTRIBUTE), ["attribute_name", "source_id"])
 
 
 def active_counts(history: DataFrame, days: Sequence[Day]) -> DataFrame:

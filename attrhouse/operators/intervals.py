@@ -68,7 +68,7 @@ def cut_overlaps(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_equal_neighbours(versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Join versions that follow each other seamlessly with the same value, counting ``versions``."""
+    """Join adjacent versions that have the same value, counting them in ``versions``."""
     by_start = _by_start(keys)
     seam = F.date_add(F.lag(END).over(by_start), 1)
     breaks = differs(START, seam) | differs(value, F.lag(value).over(by_start))

@@ -25,7 +25,7 @@ def assign_keys(clients: DataFrame, after: int = 0) -> DataFrame:
 
 
 def new_keys(saved: DataFrame, clients: DataFrame) -> DataFrame:
-    """Keys for the clients that a saved map lacks. They follow its highest key; gaps stay unused."""
+    """Keys for the clients that a saved map lacks, after its highest one. Gaps stay unused."""
     unknown = clients.join(saved, "raw_client_id", "left_anti")
     return assign_keys(unknown, after=highest_id(saved, "client_id"))
 

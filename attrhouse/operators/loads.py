@@ -42,7 +42,7 @@ def log_entries(
 
 
 def outcome_entries(log: DataFrame, attempts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Entries for the finished attempts that a log with an ``attempt_id`` column does not yet hold."""
+    """Entries for the finished attempts whose ``attempt_id`` the log does not yet hold."""
     finished = attempts.where(F.col("load_status").isin(SUCCESS, FAILED))
     logged = log.where("attempt_id IS NOT NULL").select("attempt_id")
     unlogged = finished.distinct().join(logged, "attempt_id", "left_anti")

@@ -56,7 +56,7 @@ def build_versions_with_evidence(days: DataFrame, keys: Sequence[str]) -> DataFr
 def apply_changes(open_versions: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What becomes of the open versions, one per key, once later values are applied to them.
 
-    A changed value closes the current version on its eve and opens another. Late values are ignored.
+    A changed value closes the current version on its eve and opens another. Late ones are ignored.
     """
     current = open_versions.select(
         *keys, VALUE, as_date(START).alias(DAY), F.lit(True).alias("_stored")
@@ -76,11 +76,11 @@ def late_changes(open_versions: DataFrame, days: DataFrame, keys: Sequence[str])
     A history forgets repeated values, so only a rebuild from all observations can place these.
     """
     paired = days.join(open_versions.select(*keys, START), list(keys))
-    return paired.where(F.col(DAY) <= as_date(START))
+    return paired.where(F.col(DAY) <= as_date(START)).drop(START)
 
 
 def wide_versions(observations: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One history per ``id`` with a column per attribute, and a version whenever any one changes."""
+    """One history per ``id``, with a column per attribute and a version for each change."""
     attribute, reading = F.col("attribute_name"), F.struct("observation_id", VALUE)
     readings = (
         observations.where(attribute.isin(*names))

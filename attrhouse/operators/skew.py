@@ -47,21 +47,17 @@ class HotKeys:
     def salts(self) -> Column:
         """Into how many parts the key of a row is split."""
         tiers = [
-            F.when(self._hash.isin(hashes), salts) for salts, hashes in self._hashes_by_salts.items()
+            F.when(self._hash.isin(hashes), salts)
+            for salts, hashes in self._hashes_by_salts.items()
         ]
         return F.coalesce(*tiers, F.lit(1))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of the salts of its key.
-
-        The salt follows from the row's content and input partition. That parts even exact copies,
-        and unlike a random salt it comes out the same when a lost task runs again.
-        """
+        """Give each row one of the salts of its key."""
         if not self:
             return rows
         salts = self.salts()
-        spread = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
-        return rows.withColumn(SALT, F.when(salts > 1, F.pmod(spread, salts)).otherwise(0))
+        return rows.withColumn(SALT, F.when(salts > 1, F.pmod(_spread(rows), salts)).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -91,7 +87,7 @@ class HotKeys:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of some rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the planned size of rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
@@ -162,6 +158,11 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: Colum
     return union_all([settled, stitched]).drop("_block", "_opens", "_closes")
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """``orderBy`` that may split rows of equal rank over tasks, leaving the order of ties open."""
+    return rows.withColumn(SALT, _spread(rows)).orderBy(*order, SALT).drop(SALT)
+
+
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
     """Ascending values that cut a numeric column into at most ``parts`` ranges of similar size."""
     shares = [part / parts for part in range(1, parts)]
@@ -176,3 +177,12 @@ def range_index(value: Column, cuts: Sequence[float], first: int = 0) -> Column:
     lower = range_index(value, cuts[:middle], first)
     upper = range_index(value, cuts[middle + 1 :], first + middle + 1)
     return F.when(value <= cuts[middle], lower).otherwise(upper)
+
+
+def _spread(rows: DataFrame) -> Column:
+    """A pseudo-random number from a row's content and its input partition.
+
+    It parts exact copies at least as widely as the input does, and unlike a random number it comes
+    out the same when a lost task runs again.
+    """
+    return F.hash(F.spark_partition_id(), *map(quoted, rows.columns))

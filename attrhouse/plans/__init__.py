@@ -1 +1 @@
-"""Batch jobs that change a warehouse. Each can be started again after a stop, with the same result."""
+"""Batch jobs that change a warehouse. Each can safely be started again after a stop."""

@@ -12,7 +12,9 @@ from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
 
 
-def refresh_sources(warehouse: Warehouse, registry: DataFrame, run_time: dt.datetime) -> StoredTable:
+def refresh_sources(
+    warehouse: Warehouse, registry: DataFrame, run_time: dt.datetime
+) -> StoredTable:
     """Replace the source dimension."""
     return warehouse.table(DIM_SOURCES).overwrite(catalog.source_dimension(registry, run_time))
 

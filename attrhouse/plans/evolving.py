@@ -15,6 +15,7 @@ from attrhouse.operators.feeds import rejected
 from attrhouse.operators.frames import inline_table, union_all
 from attrhouse.operators.history import from_listings
 from attrhouse.operators.keys import distinct_clients
+from attrhouse.operators.skew import salted_join
 from attrhouse.plans.dimensions import extend_attributes, extend_client_keys
 from attrhouse.plans.facts import clustered_facts, keyed_winners
 from attrhouse.session import run_together
@@ -82,7 +83,7 @@ def load_evolving_feed(
 
 
 def attribute_usage(warehouse: Warehouse) -> DataFrame:
-    """Each attribute history row, with its attribute's monthly ``fact_rows`` and ``null_values``."""
+    """Each history row, with its attribute's monthly ``fact_rows`` and ``null_values``."""
     counts = (
         warehouse.table(MONTHLY_FACTS)
         .read()
@@ -95,7 +96,7 @@ def attribute_usage(warehouse: Warehouse) -> DataFrame:
     names = warehouse.table(DIM_ATTRIBUTES).read().select("attribute_id", *ATTRIBUTE)
     usage = names.join(counts, "attribute_id").drop("attribute_id")
     history = warehouse.table(ATTRIBUTE_HISTORY).read()
-    return history.join(usage, ATTRIBUTE, "left").fillna({"fact_rows": 0, "null_values": 0})
+    return salted_join(history, usage, ATTRIBUTE).fillna({"fact_rows": 0, "null_values": 0})
 
 
 def _register(

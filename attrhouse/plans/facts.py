@@ -101,7 +101,7 @@ def merge_facts(
 def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Feed]) -> StoredTable:
     """In one step, remove the facts of some wide rows and add those of others.
 
-    ``outdated`` has client, period and ``OWNER`` of each row, and the ``source_id`` it is kept under.
+    ``outdated`` has client, period and ``OWNER`` of each row, and its stored ``source_id``.
     """
     sources = [feed.source for feed in updates]
     key = [_client_column(table), sources[0].period, OWNER]

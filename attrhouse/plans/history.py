@@ -45,7 +45,7 @@ def add_attributes(warehouse: Warehouse, requests: DataFrame) -> StoredTable:
     run_together(
         warehouse.spark,
         lambda: table.append(history.added_rows(table.read(), adds)),
-        lambda: warehouse.set_aside(REQUESTS, history.rejected_requests(adds)),
+        lambda: warehouse.add_to_quarantine(REQUESTS, history.rejected_requests(adds)),
     )
     return table
 

@@ -25,9 +25,11 @@ from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
 
-# Properties of the load log: the last loaded ``arrival_seq`` by source id, and the number of runs.
+# Properties of the load log: the last loaded ``arrival_seq`` by source id, the number of finished
+# runs, and whether a full refresh has begun to renumber the clients but not finished.
 LOADED_UP_TO = "loaded_up_to"
 FINISHED_RUNS = "finished_runs"
+REFRESHING = "refreshing"
 
 
 def load_new_deliveries(
@@ -45,6 +47,8 @@ def load_new_deliveries(
     """
     log = warehouse.table(LOAD_LOG)
     progress = log.properties()
+    if progress.get(REFRESHING):
+        raise RuntimeError(f"A full refresh of {warehouse.root} is unfinished; run it again first")
     loaded, run = progress.get(LOADED_UP_TO, {}), progress.get(FINISHED_RUNS, 0) + 1
     unloaded = [_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
     counts = materialize(slice_row_counts(unloaded))
@@ -55,7 +59,8 @@ def load_new_deliveries(
 
     def prepare_log() -> DataFrame:
         sources = [feed.source for feed in fresh]
-        return log_entries(counts, sources, run_time or utc_now(), highest_id(log.read(), "load_id"))
+        last_entry = highest_id(log.read(), "load_id")
+        return log_entries(counts, sources, run_time or utc_now(), after=last_entry)
 
     *_, entries = run_together(
         warehouse.spark,

@@ -12,6 +12,7 @@ from attrhouse.model import (
     FOREIGN_KEYS,
     MONTHLY_FACTS,
 )
+from attrhouse.operators.catalog import ATTRIBUTE
 from attrhouse.operators.constraints import duplicate_keys, null_counts, orphans
 from attrhouse.operators.frames import count_rows, keep_last, required_columns, union_all
 from attrhouse.operators.intervals import START, valid_on
@@ -49,9 +50,9 @@ def integrity_report(warehouse: Warehouse) -> DataFrame:
 def facts_on(warehouse: Warehouse, day: Day) -> DataFrame:
     """All that the warehouse says about a day, by raw client id and attribute name.
 
-    That is the monthly facts reported for the day and the daily facts in force on it, of overlapping
-    versions the one starting latest. ``since`` is the reporting date or the start of the version.
-    Only the partitions that can hold such facts are read.
+    That is the monthly facts reported for the day and the daily facts in force on it; where
+    versions overlap, the one starting latest. ``since`` is the reporting date or the start of the
+    version. Only the partitions that can hold such facts are read.
     """
     text = iso_day(day)
     monthly, daily = warehouse.table(MONTHLY_FACTS), warehouse.table(DAILY_FACTS)
@@ -62,10 +63,10 @@ def facts_on(warehouse: Warehouse, day: Day) -> DataFrame:
     in_force = keep_last(candidates, ["client_id", "attribute_id"], [START])
     facts = reported.selectExpr(*value, "report_dt AS since").union(in_force.select(*value, START))
 
-    names = warehouse.table(DIM_ATTRIBUTES).read().select("attribute_id", "source_id", "attribute_name")
+    names = warehouse.table(DIM_ATTRIBUTES).read().select("attribute_id", *ATTRIBUTE)
     hot = HotKeys(reported.select(*value).union(candidates.select(*value)), ["attribute_id"])
     return (
         salted_join(facts, names, ["attribute_id"], hot=hot)
         .join(warehouse.table(CLIENT_KEYS).read(), "client_id", "left")
-        .selectExpr("raw_client_id AS id", "source_id", "attribute_name", "attribute_value", "since")
+        .selectExpr("raw_client_id AS id", *ATTRIBUTE, "attribute_value", "since")
     )

@@ -15,7 +15,7 @@ from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
 from attrhouse.plans.facts import by_fact_table, replace_facts
-from attrhouse.plans.incremental import LOADED_UP_TO, last_arrivals
+from attrhouse.plans.incremental import LOADED_UP_TO, REFRESHING, last_arrivals
 from attrhouse.plans.reading import warehouse_summary
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.bank import BANK_SOURCES
@@ -95,6 +95,7 @@ def refresh_tables(
     spark, sources = warehouse.spark, [feed.source for feed in feeds]
     run_time = run_time or utc_now()
     registry = registry_table(spark, sources) if registry is None else registry
+    log = warehouse.table(LOAD_LOG).set_properties({REFRESHING: True})
 
     def prepare_log() -> tuple[DataFrame, dict[str, int]]:
         counts = materialize(slice_row_counts(feeds, announced))
@@ -109,7 +110,7 @@ def refresh_tables(
         lambda: _check_ids(refresh_attributes(warehouse, registry, run_time).read(), sources),
     )
     # The log comes last, as it vouches for everything else.
-    warehouse.table(LOAD_LOG).overwrite(entries, properties={LOADED_UP_TO: loaded_up_to})
+    log.overwrite(entries, properties={LOADED_UP_TO: loaded_up_to, REFRESHING: False})
 
 
 def refresh_facts(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:

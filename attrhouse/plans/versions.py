@@ -42,10 +42,11 @@ def apply_observations(warehouse: Warehouse, observations: DataFrame) -> StoredT
     open_versions = table.read(_OPEN_PARTITION)
     days = scd2.daily_values(observations, _SERIES)
     updated = scd2.apply_changes(open_versions, days, _SERIES)
+    late = scd2.late_changes(open_versions, days, _SERIES)
     run_together(
         warehouse.spark,
         lambda: table.overwrite(updated, _OPEN_PARTITION, clustered=True),
-        lambda: warehouse.set_aside(LATE_CHANGES, scd2.late_changes(open_versions, days, _SERIES)),
+        lambda: warehouse.add_to_quarantine(LATE_CHANGES, late),
     )
     return table
 
@@ -65,7 +66,7 @@ def compact_history(warehouse: Warehouse, feed: Feed) -> StoredTable:
 
 
 def repair_history(warehouse: Warehouse, feed: Feed) -> StoredTable:
-    """Store a daily feed with at most one version per client and day, setting reversed ones aside."""
+    """Store a daily feed without overlaps, setting reversed versions aside."""
     versions = winners(feed)
     repaired = intervals.cut_overlaps(versions, ["id"])
     table, _ = run_together(

@@ -7,7 +7,8 @@ mentions AS (
         WHERE source_id = own.source_id AND listed_dt > own.listed_dt
           AND NOT list_contains(attribute_names, own.attribute_name)
     ) AS missed_dt
-    FROM (SELECT source_id, listed_dt, unnest(attribute_names) AS attribute_name FROM counted) AS own
+    FROM (SELECT source_id, listed_dt, unnest(attribute_names) AS attribute_name
+        FROM counted) AS own
 )
 SELECT source_id, attribute_name, min(listed_dt) AS start_date,
     coalesce(missed_dt - 1, DATE '9999-12-31') AS end_date,

@@ -1,5 +1,6 @@
 WITH unknown AS (
-    SELECT source_id, attribute_name FROM attr_observations SEMI JOIN source_registry USING (source_id)
+    SELECT source_id, attribute_name FROM attr_observations
+    SEMI JOIN source_registry USING (source_id)
     WHERE attribute_name IS NOT NULL
     EXCEPT SELECT source_id, attribute_name FROM attribute_catalog
 )

@@ -24,7 +24,7 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Da
 def default_risk_scores(
     spark: SparkSession, data_dir: str, score_from: Day = HOLD_OUT_FROM
 ) -> DataFrame:
-    """The probability of default of each later request, learnt from the outcomes of earlier ones."""
+    """The probability of default of each later request, learnt from earlier outcomes."""
     requests = read_table(spark, data_dir, "lookup_requests")
     return default_risk(requests, read_feeds(spark, data_dir), score_from)
 
@@ -32,7 +32,7 @@ def default_risk_scores(
 def impute_client_income(
     spark: SparkSession, data_dir: str, estimate_from: Day = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Estimate stated income from the other credit attributes, where missing and in later months."""
+    """Estimate income from the other credit attributes, where missing and in later months."""
     feed = read_feed(spark, data_dir, CREDIT_CARDS)
     return estimate_amount(feed, "client_income_amt", estimate_from)
 

@@ -5,23 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.analytics import monthly, profiles
+from attrhouse.analytics import monthly
 from attrhouse.analytics.selection import Condition, at_least, equals, select_clients
 from attrhouse.functions.dates import Day
-from attrhouse.model import BY_REPORT_MONTH, MONTHLY_FACTS, TableSpec
+from attrhouse.model import MONTHLY_FACTS
 from attrhouse.operators.catalog import attribute_catalog
 from attrhouse.operators.eav import to_wide, with_typed_values
 from attrhouse.operators.frames import union_all
-from attrhouse.operators.scd1 import latest_values
+from attrhouse.plans.marts import publish_mart, update_latest_values
 from attrhouse.plans.monthly import adopt_facts, replace_month, upsert_feeds
 from attrhouse.sources.bank import CREDIT_CARDS, DEBIT_CARDS, MONTHLY_SOURCES
 from attrhouse.sources.inputs import read_feed, read_feeds, read_table, read_tables
 from attrhouse.sources.registry import Source
 from attrhouse.sources.warehouse import Warehouse
 
-CLIENT_MART = TableSpec("monthly_client_mart", key=("id", "report_dt"), partitioning=BY_REPORT_MONTH)
-LATEST_VALUES = TableSpec("client_latest_attrs", key=("id", "attribute_name"))
-
 _IDS = {**CREDIT_CARDS.attributes, **DEBIT_CARDS.attributes}
 
 # Prospects for a credit card: they earn well, use the bank, and never had one.
@@ -39,8 +36,8 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd1_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current state: only the newest value of each client's monthly attributes."""
-    values = union_all(map(latest_values, read_feeds(spark, data_dir, MONTHLY_SOURCES)))
-    return Warehouse.scratch(spark).table(LATEST_VALUES).overwrite(values).read()
+    feeds = read_feeds(spark, data_dir, MONTHLY_SOURCES)
+    return update_latest_values(Warehouse.scratch(spark), feeds).read().drop("arrival_seq")
 
 
 def replace_month_slice(
@@ -85,8 +82,8 @@ def select_clients_by_attributes(
 def monthly_client_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, month by month, one typed wide row per client that combines all three feeds."""
     daily, credit, debit = read_feeds(spark, data_dir)
-    mart = profiles.monthly_mart({"has_credit": credit, "has_debit": debit}, daily)
-    return Warehouse.scratch(spark).table(CLIENT_MART).overwrite(mart).read()
+    snapshots = {"has_credit": credit, "has_debit": debit}
+    return publish_mart(Warehouse.scratch(spark), snapshots, daily).read()
 
 
 def monthly_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:

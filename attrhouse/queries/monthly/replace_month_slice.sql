@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT source_id, report_dt, client_id::TEXT AS client, attribute_value FROM stored_monthly_attrs
+    SELECT source_id, report_dt, client_id::TEXT AS client, attribute_value
+    FROM stored_monthly_attrs
     WHERE (source_id = 2 AND report_dt = '2023-02-28') IS NOT TRUE
     UNION ALL
     SELECT source_id, report_dt, id, attribute_value FROM monthly_values

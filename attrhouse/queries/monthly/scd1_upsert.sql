@@ -2,7 +2,8 @@ WITH extended_keys AS (
     SELECT raw_client_id AS id, client_id FROM stored_client_keys
     UNION ALL
     SELECT id,
-        (SELECT coalesce(max(client_id), 0) FROM stored_client_keys) + row_number() OVER (ORDER BY id)
+        (SELECT coalesce(max(client_id), 0) FROM stored_client_keys)
+            + row_number() OVER (ORDER BY id)
     FROM (SELECT id FROM monthly_values EXCEPT SELECT raw_client_id FROM stored_client_keys)
 ),
 updates AS (

@@ -8,7 +8,8 @@ WITH missing (child_table, child_column, orphan_value) AS (
     UNION ALL SELECT 'stored_monthly_attrs', 'client_id', client_id
     FROM stored_monthly_attrs ANTI JOIN stored_client_keys USING (client_id)
     UNION ALL SELECT 'stored_monthly_attrs', 'attribute_id', attribute_id
-    FROM stored_monthly_attrs WHERE attribute_id NOT BETWEEN 1 AND (SELECT count(*) FROM registered_names)
+    FROM stored_monthly_attrs WHERE attribute_id NOT BETWEEN 1 AND (SELECT count(*)
+    FROM registered_names)
     UNION ALL SELECT 'stored_monthly_attrs', 'row_loading_id', row_loading_id
     FROM stored_monthly_attrs ANTI JOIN load_attempts ON loading_id = row_loading_id
     UNION ALL SELECT ['client_cards_daily', 'credit_cards_info', 'deb_cards_info'][source_id],

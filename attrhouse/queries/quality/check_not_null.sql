@@ -2,7 +2,8 @@ WITH cells (table_name, column_name, is_null) AS (
     SELECT 'stored_monthly_attrs', unnest(['client_id', 'attribute_id', 'report_dt']),
         unnest([client_id IS NULL, attribute_id IS NULL, report_dt IS NULL])
     FROM stored_monthly_attrs
-    UNION ALL SELECT 'dim_attributes_history', unnest(['source_id', 'attribute_name', 'start_date']),
+    UNION ALL SELECT 'dim_attributes_history', unnest(['source_id', 'attribute_name',
+        'start_date']),
         unnest([source_id IS NULL, attribute_name IS NULL, start_date IS NULL])
     FROM dim_attributes_history
     UNION ALL SELECT ['client_cards_daily', 'credit_cards_info', 'deb_cards_info'][source_id],

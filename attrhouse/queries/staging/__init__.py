@@ -18,7 +18,7 @@ from attrhouse.sources.warehouse import Warehouse
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feeds into accepted and quarantined rows, and list the latter with their reasons."""
+    """Split the feeds into accepted and quarantined rows, and list the latter with reasons."""
     return validate_feeds(Warehouse.scratch(spark), read_feeds(spark, data_dir))
 
 
@@ -48,7 +48,7 @@ def slice_preview(spark: SparkSession, data_dir: str, size: int = 3) -> DataFram
 
 
 def source_to_eav(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row as facts with ids and audit columns, repeated and invalid rows included."""
+    """Every delivered row as facts with ids and audit columns, even repeated and invalid ones."""
     feeds = read_feeds(spark, data_dir)
     keys = assign_keys(distinct_clients(feed.rows for feed in feeds))
 

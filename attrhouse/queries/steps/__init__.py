@@ -24,8 +24,10 @@ def scan_partition(spark: SparkSession, data_dir: str, source: Source = CREDIT_C
     return conform(scanned.rows, feed.rows.schema.toDDL())
 
 
-def normalize_audit_columns(spark: SparkSession, data_dir: str, source: Source = ORDERS) -> DataFrame:
-    """The source id and the standard columns that a registry entry derives for each delivered row."""
+def normalize_audit_columns(
+    spark: SparkSession, data_dir: str, source: Source = ORDERS
+) -> DataFrame:
+    """The source id and the standard columns that a registry entry derives for each row."""
     return read_feed(spark, data_dir, source).rows.select(source.tag(), *source.standard_columns)
 
 
@@ -44,7 +46,9 @@ def distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.distinct_clients(feed.rows for feed in read_feeds(spark, data_dir))
 
 
-def lookup_client_key(spark: SparkSession, data_dir: str, source: Source = CLIENT_CARDS) -> DataFrame:
+def lookup_client_key(
+    spark: SparkSession, data_dir: str, source: Source = CLIENT_CARDS
+) -> DataFrame:
     """The saved key of the client of each delivered row, null if there is none."""
     rows = read_feed(spark, data_dir, source).rows.select("id", "arrival_seq")
     saved = read_table(spark, data_dir, "stored_client_keys")

@@ -21,7 +21,7 @@ STOP_LIST = "cc_stoplist"
 
 
 def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the daily feed's open versions with observations: each change opens a new version."""
+    """Continue the daily feed's open versions with observations, one version per change."""
     warehouse = Warehouse.scratch(spark)
     versions.start_value_history(warehouse, read_feed(spark, data_dir, CLIENT_CARDS))
     observations = of_source(read_table(spark, data_dir, "attr_observations"), CLIENT_CARDS)

@@ -17,6 +17,7 @@ changes AS (
         lag([attribute_value]) OVER (PARTITION BY id, attribute_name ORDER BY day)
 )
 SELECT id, attribute_name, attribute_value, day::TEXT AS row_actual_from,
-    coalesce((lead(day) OVER (PARTITION BY id, attribute_name ORDER BY day) - 1)::TEXT, '9999-12-31')
+    coalesce((lead(day) OVER (PARTITION BY id, attribute_name ORDER BY day) - 1)::TEXT,
+        '9999-12-31')
         AS row_actual_to
 FROM changes

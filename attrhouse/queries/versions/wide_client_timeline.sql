@@ -9,11 +9,14 @@ cells AS (
 ),
 states AS (
     SELECT *,
-        [srv_mb_nflag, cc_stoplist, lne_tot_debt_int_ovrd_rub_amt, lne_tot_debt_ovrd_rub_amt] AS state
+        [srv_mb_nflag, cc_stoplist, lne_tot_debt_int_ovrd_rub_amt, lne_tot_debt_ovrd_rub_amt]
+            AS state
     FROM cells PIVOT (max(text) FOR attribute_name IN (
-        'srv_mb_nflag', 'cc_stoplist', 'lne_tot_debt_int_ovrd_rub_amt', 'lne_tot_debt_ovrd_rub_amt'))
+        'srv_mb_nflag', 'cc_stoplist', 'lne_tot_debt_int_ovrd_rub_amt',
+            'lne_tot_debt_ovrd_rub_amt'))
 )
 SELECT id, day::TEXT AS row_actual_from,
-    coalesce((lead(day) OVER (PARTITION BY id ORDER BY day) - 1)::TEXT, '9999-12-31') AS row_actual_to,
+    coalesce((lead(day) OVER (PARTITION BY id ORDER BY day) - 1)::TEXT, '9999-12-31')
+        AS row_actual_to,
     * EXCLUDE (id, day, state)
 FROM (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY day))

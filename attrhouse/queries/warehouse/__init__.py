@@ -90,7 +90,7 @@ def daily_attrs_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the source dimension. Its validity is shown as text, as pandas cannot hold year 9999."""
+    """Build the source dimension. Validity is shown as text: pandas cannot hold year 9999."""
     registry = read_table(spark, data_dir, "source_registry")
     stored = refresh_sources(Warehouse.scratch(spark), registry, utc_now()).read()
     bounds = ("valid_from", "valid_to")
@@ -140,7 +140,9 @@ def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(_built(spark, data_dir))
 
 
-def warehouse_facts_on_day(spark: SparkSession, data_dir: str, day: Day = "2023-03-31") -> DataFrame:
+def warehouse_facts_on_day(
+    spark: SparkSession, data_dir: str, day: Day = "2023-03-31"
+) -> DataFrame:
     """Build the warehouse and read back what it says about a day, under raw ids and names."""
     return facts_on(_built(spark, data_dir), day)
 

@@ -16,5 +16,6 @@ facts AS (
     GROUP BY ALL
 )
 SELECT load_id::BIGINT AS load_id, source_id::BIGINT AS source_id, slice_value AS source_report_dt,
-    coalesce(row_count, 0) AS rows_loaded, coalesce(fact_rows, 0)::BIGINT AS fact_rows, max_client_id
+    coalesce(row_count, 0) AS rows_loaded, coalesce(fact_rows, 0)::BIGINT AS fact_rows,
+        max_client_id
 FROM chosen LEFT JOIN slices USING (source_id, slice_value) LEFT JOIN facts USING (load_id)

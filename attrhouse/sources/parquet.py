@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from attrhouse.functions.columns import quoted
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def with_utc_times(schema: StructType) -> StructType:
     """A read schema that takes timestamps without a zone as UTC, at no cost per row."""
@@ -34,7 +36,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write a new folder. Fails if it exists."""
     # Spark would store instants as INT96, which is deprecated, slow to write and has no statistics.
     zoneless = {
-        name: F.expr(f"timestampadd(MICROSECOND, unix_micros({quoted(name)}), TIMESTAMP_NTZ '1970')")
+        name: F.expr(f"timestampadd(MICROSECOND, unix_micros({quoted(name)}), {_EPOCH})")
         for name, data_type in rows.dtypes
         if data_type == "timestamp"
     }

@@ -61,7 +61,7 @@ class Source:
         if self.cadence not in PERIOD_COLUMNS:
             raise SourceError(f"Source {self.name} has the unknown cadence {self.cadence!r}")
         if reserved := [name for name in self.attributes if name in self.standard_columns]:
-            raise SourceError(f"Source {self.name} lists standard columns as attributes: {reserved}")
+            raise SourceError(f"Source {self.name} lists standard columns: {reserved}")
 
     @property
     def columns(self) -> list[str]:
@@ -122,8 +122,9 @@ class Feed:
     @classmethod
     def of(cls, source: Source, delivered: DataFrame) -> "Feed":
         """Bring delivered rows into the standard layout. Fails if a required column is missing."""
+        derived = {name: F.expr(sql) for name, sql in source.derived.items()}
         try:
-            rows = delivered.withColumns({name: F.expr(sql) for name, sql in source.derived.items()})
+            rows = delivered.withColumns(derived)
         except AnalysisException as error:
             raise SourceError(f"Source {source.name} cannot derive a column: {error}") from error
         types = dict(rows.dtypes)

@@ -55,6 +55,13 @@ class StoredTable:
         """The bookkeeping that writers saved together with their rows."""
         return self._manifest().properties
 
+    def set_properties(self, properties: Mapping[str, Any]) -> "StoredTable":
+        """Save bookkeeping without changing any row."""
+        manifest = self._manifest()
+        manifest.version += 1
+        manifest.properties.update(properties)
+        return self._publish(manifest)
+
     def folders(self, partitions: Partitions = None) -> list[str]:
         """The folders of plain Parquet files that hold the table, for other tools to read."""
         chosen = [name for name in self._manifest().folders if _is_chosen(name, partitions)]
@@ -145,9 +152,13 @@ class StoredTable:
             folders=[name for name in before.folders if not _is_chosen(name, replaced)] + written,
             properties={**before.properties, **(properties or {})},
         )
-        # The rename fails if another writer finished in the meantime.
-        self._root.write_text(f"{folder}/_manifest.json", json.dumps(asdict(after)))
-        self._root.rename(f"{folder}/_manifest.json", f"_manifest-{after.version:010}.json")
+        return self._publish(after)
+
+    def _publish(self, manifest: _Manifest) -> "StoredTable":
+        """Switch to a new state. The rename fails if another writer finished in the meantime."""
+        draft = f"_draft-{uuid.uuid4().hex}.json"
+        self._root.write_text(draft, json.dumps(asdict(manifest)))
+        self._root.rename(draft, f"_manifest-{manifest.version:010}.json")
         return self
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:

@@ -36,8 +36,14 @@ class Warehouse:
         return self.table(f"quarantine/{name}")
 
     def set_aside(self, name: str, rows: DataFrame, batch: str | None = None) -> StoredTable:
-        """Keep refused rows for inspection: all there are, or those of one ``batch`` of a series."""
+        """Keep refused rows for inspection: all there are, or one ``batch`` of a series."""
         # Refused rows are thinly spread, and every scan task would write a tiny file of its own.
         gathered = rows.hint("rebalance")
         table = self.quarantine(name)
         return table.append(gathered, batch=batch) if batch else table.overwrite(gathered)
+
+    def add_to_quarantine(self, name: str, rows: DataFrame) -> StoredTable:
+        """Keep refused rows next to those of earlier runs. A repeated run adds none twice."""
+        table = self.quarantine(name)
+        unseen = rows.subtract(table.read()) if table.exists() else rows
+        return table.append(unseen.hint("rebalance"))

@@ -1,7 +1,7 @@
 """Fact tables that follow arriving feed rows.
 
-They hold raw client ids, so that they do not wait for keys, and each fact's ``arrival_seq``, so that
-a row that turns up late loses to a newer one that is already stored.
+They hold raw client ids, so that they do not wait for keys, and each fact's ``arrival_seq``, so
+that a row that turns up late loses to a newer one that is already stored.
 """
 
 from collections.abc import Sequence

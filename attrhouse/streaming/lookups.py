@@ -19,10 +19,10 @@ from attrhouse.streaming.runner import start_job
 def answers_table(warehouse: Warehouse, feed: Feed) -> StoredTable:
     """The table of answers from a feed: the request, the date of the row used, and its values."""
     source = feed.source
-    values = feed.rows.select(source.period, *map(quoted, source.columns)).schema.toNullable().toDDL()
+    values = feed.rows.select(source.period, *map(quoted, source.columns)).schema.toNullable()
     spec = TableSpec(
         f"answers/{source.name}",
-        f"request_id BIGINT NOT NULL, id STRING, as_of_dt DATE, {values}",
+        f"request_id BIGINT NOT NULL, id STRING, as_of_dt DATE, {values.toDDL()}",
         key=("request_id",),
         partitioning={"month": lambda: month_label("as_of_dt")},
     )

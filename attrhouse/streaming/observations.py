@@ -60,7 +60,7 @@ def maintain_versions(
     day_columns = "observed_dt DATE, attribute_value STRING, observation_id BIGINT"
     observed = warehouse.table(_by_client("observed_days", day_columns, buckets))
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
         arrived = scd2.daily_values(batch, SUBJECT)
         touched = arrived.select(*SUBJECT).distinct()
         partitions = history.partitions_of(batch)
@@ -71,7 +71,7 @@ def maintain_versions(
         run_together(
             warehouse.spark,
             lambda: history.overwrite(versions, partitions),
-            lambda: observed.append(arrived, batch=str(batch_id)),
+            lambda: observed.append(arrived),
         )
 
     return start_job(warehouse, history.spec.name, observations, load_batch, every)
@@ -98,11 +98,12 @@ def maintain_arrival_counts(
     """
     ledger, counts = warehouse.table(_COUNTED_OBSERVATIONS), warehouse.table(ARRIVAL_COUNTS)
     delay = F.datediff(utc_date("received_dtime"), "observed_dt")
+    lacks_field = F.isnull("id") | F.isnull("attribute_name") | F.isnull("observed_dt")
     entries = observations.select(
         "observation_id",
         utc_hour("received_dtime").alias("hour_start"),
         "source_id",
-        F.expr("id IS NULL OR attribute_name IS NULL OR observed_dt IS NULL").alias("is_incomplete"),
+        lacks_field.alias("is_incomplete"),
         (delay > grace_days).alias("is_late"),
     )
 

@@ -28,8 +28,8 @@ STATUS = Source(1, "status", "daily", {"status": 1})
 
 def income_feed(spark: SparkSession, rows: Iterable[Sequence]) -> Feed:
     """A monthly feed of ``(arrival_seq, id, report_dt, income_amt, city)``."""
-    schema = "arrival_seq BIGINT, id STRING, report_dt STRING, income_amt DECIMAL(18,2), city STRING"
-    return _with_audit_columns(INCOME, inline_table(spark, rows, schema))
+    schema = "arrival_seq BIGINT, id STRING, report_dt STRING, income_amt DECIMAL(18,2)"
+    return _with_audit_columns(INCOME, inline_table(spark, rows, f"{schema}, city STRING"))
 
 
 def status_feed(spark: SparkSession, rows: Iterable[Sequence]) -> Feed:

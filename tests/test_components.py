@@ -24,4 +24,5 @@ def test_components_equal_merged_sets(spark, as_if_large, shape):
             merged = groups.get(one, {one}) | groups.get(other, {other})
             groups.update(dict.fromkeys(merged, merged))
     found = connected_components(inline_table(spark, GRAPHS[shape], "a BIGINT, b BIGINT"))
-    assert rows_of(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
+    expected = [(node, min(group), len(group)) for node, group in groups.items()]
+    assert rows_of(found) == sorted(expected)

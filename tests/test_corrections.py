@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from attrhouse.model import CLIENT_KEYS, LOAD_ATTEMPTS, LOAD_LOG, MONTHLY_FACTS
 from attrhouse.operators.frames import inline_table
-from attrhouse.plans import monthly, recovery
+from attrhouse.plans import marts, monthly, recovery
 from attrhouse.plans.refresh import refresh_facts, refresh_log
 from attrhouse.plans.staging import validate_feeds
 from attrhouse.sources.inputs import read_feeds
 from attrhouse.sources.registry import registry_table
-from tests.helpers import INCOME, RUN_TIME, income_feed, rows_of, stopped_before_commit
+from tests.helpers import INCOME, RUN_TIME, income_feed, rows_of, status_feed, stopped_before_commit
 
 JANUARY, FEBRUARY = "2023-01-31", "2023-02-28"
 
@@ -84,7 +84,8 @@ def test_replacing_a_month_by_nothing_empties_it(adopted, delivery):
 
 def test_carried_over_facts_get_fresh_keys_or_are_set_aside(spark, adopted):
     facts, old_keys = adopted.table(MONTHLY_FACTS).read(), adopted.table(CLIENT_KEYS).read()
-    monthly.carry_over(adopted, facts, old_keys, inline_table(spark, [("m", 1)], CLIENT_KEYS.schema))
+    fresh_keys = inline_table(spark, [("m", 1)], CLIENT_KEYS.schema)
+    monthly.carry_over(adopted, facts, old_keys, fresh_keys)
     assert stored_facts(adopted) == [(1, *row[1:]) for row in STORED[1:]]
     assert rows_of(adopted.quarantine(MONTHLY_FACTS.name).read(), "status") == [("unknown_key",)]
 
@@ -105,7 +106,28 @@ def test_a_rollback_restores_or_deletes_only_the_facts_of_failed_loads(spark, wa
     for _ in range(2):
         report = monthly.roll_back_failed_loads(warehouse, [feed], outcomes)
         assert rows_of(report, "id", "outcome") == [("a", "restored"), ("c", "deleted")]
-        assert stored_values(warehouse) == ["1.00", "2.00", "5.00", "restored", "retried", "untouched"]
+        cities = ["restored", "retried", "untouched"]
+        assert stored_values(warehouse) == ["1.00", "2.00", "5.00", *cities]
+
+
+def test_one_month_of_the_mart_is_replaced_alone(spark, warehouse):
+    def publish(city, month=None):
+        feed = income_feed(spark, [(1, "a", JANUARY, 1, city), (2, "a", FEBRUARY, 1, city)])
+        return marts.publish_mart(warehouse, {"has_income": feed}, status_feed(spark, []), month)
+
+    january = publish("Omsk").folders({"month": ["2023-01"]})
+    mart = publish("Tver", "2023-02")
+    assert rows_of(mart.read(), "report_dt", "city") == [(JANUARY, "Omsk"), (FEBRUARY, "Tver")]
+    assert mart.folders({"month": ["2023-01"]}) == january
+
+
+def test_the_current_state_takes_newer_months_and_ignores_late_older_ones(spark, warehouse):
+    first = [(1, "a", FEBRUARY, 1, "stays"), (2, "b", JANUARY, 1, "goes")]
+    second = [(3, "a", JANUARY, 1, "late"), (4, "b", FEBRUARY, 1, None)]
+    for rows in (first, second, first):
+        table = marts.update_latest_values(warehouse, [income_feed(spark, rows)])
+    cities = table.read().where("attribute_name = 'city'")
+    assert rows_of(cities, "id", "attribute_value") == [("a", "stays"), ("b", None)]
 
 
 def test_each_finished_attempt_is_logged_once(spark, warehouse, delivery):

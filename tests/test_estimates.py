@@ -96,7 +96,8 @@ def test_clipping_equals_dropping_values_in_a_loop(spark, data_dir, all_amounts,
             if stays.all():
                 break
             kept, passes = kept[stays], passes + 1
-        expected.append((name, passes, len(kept), len(positive) - len(kept), kept.min(), kept.max()))
+        dropped = len(positive) - len(kept)
+        expected.append((name, passes, len(kept), dropped, kept.min(), kept.max()))
     assert rows_of(profiling.clip_amount_outliers(spark, data_dir, deviations)) == expected
 
 

@@ -45,7 +45,8 @@ def test_strict_key_lookup_fails_even_if_only_rows_are_counted(spark, unknown):
 
 def test_attributes_are_looked_up_by_source_and_name(spark):
     catalog = attribute_catalog(registry_table(spark, [INCOME, STATUS]))
-    rows = inline_table(spark, [(2, "city"), (1, "city")], "source_id BIGINT, attribute_name STRING")
+    schema = "source_id BIGINT, attribute_name STRING"
+    rows = inline_table(spark, [(2, "city"), (1, "city")], schema)
     assert rows_of(attach_attribute_ids(rows, catalog)) == [(1, "city", None), (2, "city", 3)]
     with pytest.raises(PySparkException, match="Source 1 has no attribute city"):
         attach_attribute_ids(rows, catalog, strict=True).count()

@@ -1,4 +1,4 @@
-"""Column expressions on the values that are easy to get wrong."""
+"""Column expressions on values that are easy to get wrong. The corrupted texts are made up."""
 
 import datetime as dt
 from decimal import Decimal
@@ -20,8 +20,8 @@ def applied(spark, function, inputs, data_type="STRING"):
 
 def test_only_exactly_written_real_dates_parse(spark):
     good = ["2024-02-29", "0001-01-01", "9999-12-31", "1582-10-10"]
-    bad = ["2023-02-29", "0000-01-01", "2023-1-01", "2023-01-1 ", "2023-01-01\n", "31.03.2023", None]
-    expected = {text: text for text in good} | dict.fromkeys(bad)
+    bad = ["2023-02-29", "0000-01-01", "2023-1-01", "2023-01-1 ", "2023-01-01\n", "31.03.2023"]
+    expected = {text: text for text in good} | dict.fromkeys([*bad, None])
     assert applied(spark, parse_date, expected) == expected
 
 
@@ -62,8 +62,9 @@ def test_doubles_are_written_as_amounts_without_exponent(spark):
 
 def test_run_time_is_cut_to_seconds_and_means_utc(spark, foreign_time_zone):
     zoned = RUN_TIME.replace(tzinfo=dt.timezone(dt.timedelta(hours=3)))
-    stamps = spark.range(1).select(time_literal(RUN_TIME).alias("a"), time_literal(zoned).alias("b"))
-    assert rows_of(stamps) == [(dt.datetime(2024, 5, 1, 12, 30, 45), dt.datetime(2024, 5, 1, 9, 30, 45))]
+    for moment, hour in ((RUN_TIME, 12), (zoned, 9)):
+        stamp = spark.range(1).select(time_literal(moment))
+        assert rows_of(stamp) == [(dt.datetime(2024, 5, 1, hour, 30, 45),)]
 
 
 def test_a_day_parameter_must_name_a_day():

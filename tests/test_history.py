@@ -1,6 +1,6 @@
 """The life of a source that has five attributes, then ten, then seven."""
 
-import itertools
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -90,7 +90,8 @@ def test_a_stopped_retirement_loses_no_rows(spark, warehouse, final):
 
 
 def test_overlong_names_are_set_aside_and_refused_by_the_table(spark, warehouse):
-    table = jobs.rebuild_from_requests(warehouse, requests(spark, ("add", ["x" * 251], "2024-01-22")))
+    overlong = requests(spark, ("add", ["x" * 251], "2024-01-22"))
+    table = jobs.rebuild_from_requests(warehouse, overlong)
     assert rows_of(warehouse.quarantine(jobs.REQUESTS).read(), "reason") == [("long_name",)]
     too_long = inline_table(spark, [(1, "x" * 256, *FINAL[0][2:])], ATTRIBUTE_HISTORY.schema)
     with pytest.raises(PySparkException, match="longer than 255"):
@@ -98,9 +99,9 @@ def test_overlong_names_are_set_aside_and_refused_by_the_table(spark, warehouse)
 
 
 def test_replay_equals_carrying_out_every_short_series_one_by_one(spark):
-    patterns = [kinds for size in range(4) for kinds in itertools.product(["add", "retire"], repeat=size)]
+    patterns = [kinds for size in range(4) for kinds in product(["add", "retire"], repeat=size)]
     steps, expected = [], []
-    for number, series in enumerate(itertools.product(patterns, repeat=3)):
+    for number, series in enumerate(product(patterns, repeat=3)):
         since = None
         for day, kinds in zip((11, 12, 13), series):
             for kind in kinds:

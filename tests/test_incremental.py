@@ -33,7 +33,8 @@ def arrived(spark, up_to):
 
 def assert_fully_loaded(warehouse):
     assert rows_of(warehouse.table(CLIENT_KEYS).read()) == [("a", 3), ("m", 1), ("z", 2)]
-    assert rows_of(warehouse.table(MONTHLY_FACTS).read(), *MONTHLY_FACTS.key, "attribute_value") == [
+    monthly = warehouse.table(MONTHLY_FACTS).read()
+    assert rows_of(monthly, *MONTHLY_FACTS.key, "attribute_value") == [
         (1, 2, "2023-01-31", "1.00"),
         (1, 2, "2023-02-28", "4.00"),
         (1, 3, "2023-01-31", "Tver"),
@@ -67,7 +68,11 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, warehouse, spec):
     assert_fully_loaded(warehouse)
 
 
-def test_incremental_loads_carry_on_after_a_full_refresh(spark, warehouse):
+def test_incremental_loads_carry_on_only_after_a_finished_refresh(spark, warehouse):
+    with stopped_before_commit(MONTHLY_FACTS.name):
+        refresh_tables(warehouse, arrived(spark, 9), RUN_TIME)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
     refresh_tables(warehouse, arrived(spark, 9), RUN_TIME)
     load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
     assert_fully_loaded(warehouse)
@@ -82,7 +87,8 @@ def test_changing_columns_keep_their_ids_and_enter_the_history(spark, warehouse,
     }
     for day, columns in layouts.items():
         rows = income_feed(spark, [(1, "m", day, 1, "Tver")]).rows
-        write_slices(Feed(INCOME, rows.selectExpr(*INCOME.standard_columns, *columns)), str(tmp_path))
+        delivered = rows.selectExpr(*INCOME.standard_columns, *columns)
+        write_slices(Feed(INCOME, delivered), str(tmp_path))
     for _ in range(2):
         load_evolving_feed(warehouse, str(tmp_path), INCOME, RUN_TIME)
 

@@ -53,10 +53,11 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, tables):
     assert (found["distance"] ** 2).sum() <= baseline
 
 
-@pytest.mark.parametrize(("incomes", "segments"), [([5], 1), ([5, 6, 5], 2), ([1, 1.01, 1.02, 9e9], 5)])
+@pytest.mark.parametrize(
+    ("incomes", "segments"), [([5], 1), ([5, 6, 5], 2), ([1, 1.01, 1.02, 9e9] + [None] * 200, 5)]
+)
 def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, incomes, segments):
-    values = incomes + [None] * 200 * (segments == 5)
-    feed = income_feed(spark, [(n, str(n), "2023-01-31", v, None) for n, v in enumerate(values)])
+    feed = income_feed(spark, [(n, str(n), "2023-01-31", v, None) for n, v in enumerate(incomes)])
     found = as_pandas(segment_clients(feed, ["income_amt"], 5))
     assert sorted(set(found["segment"])) == list(range(segments))
     assert np.allclose(found["distance"], 0)
@@ -66,10 +67,12 @@ def test_risk_scores_are_calibrated_and_beat_the_loan_balance(spark, large_dir):
     labels = read_table(spark, large_dir, "lookup_requests").select("request_id", "defaulted")
     balances = point_in_time_profile(spark, large_dir).select("request_id", "act_pl_os_rub_amt")
     scores = models.default_risk_scores(spark, large_dir)
-    cases = as_pandas(scores.join(labels.dropna().distinct(), "request_id").join(balances, "request_id"))
+    labelled = scores.join(labels.dropna().distinct(), "request_id")
+    cases = as_pandas(labelled.join(balances, "request_id"))
     outcome, balance = cases["defaulted"], cases["act_pl_os_rub_amt"].astype(float).fillna(0)
     assert abs(cases["risk_score"].mean() - outcome.mean()) <= 0.05
-    assert area_under_curve(cases["risk_score"], outcome) >= area_under_curve(balance, outcome) + 0.05
+    baseline = area_under_curve(balance, outcome)
+    assert area_under_curve(cases["risk_score"], outcome) >= baseline + 0.05
 
 
 def test_every_later_request_is_scored_without_regard_to_its_label_or_version_ends(spark, odd_dir):
@@ -81,7 +84,8 @@ def test_every_later_request_is_scored_without_regard_to_its_label_or_version_en
     scores = dict(rows_of(default_risk(requests, [daily, *monthly], CUT)))
     assert {(each,) for each in scores} == set(rows_of(requests.where(is_later), "request_id"))
     assert all(0 <= score <= 1 for score in scores.values())
-    assert dict(rows_of(default_risk(relabelled, [all_open, *monthly], CUT))) == pytest.approx(scores)
+    rescored = default_risk(relabelled, [all_open, *monthly], CUT)
+    assert dict(rows_of(rescored)) == pytest.approx(scores)
 
 
 def test_risk_without_a_known_default_is_a_small_constant(spark, odd_dir):
@@ -117,7 +121,8 @@ def test_income_is_estimated_from_next_to_nothing(spark, earlier, expected):
     wide = income_feed(spark, [*rows, (9, "new", CUT, None, None)]).rows
     source = Source(2, "income", "monthly", {"income_amt": 1, "age_qty": 2})
     feed = Feed(source, wide.withColumn("age_qty", F.lit(None).cast("int")))
-    assert rows_of(estimate_amount(feed, "income_amt", CUT)) == [("new", CUT, True, pytest.approx(expected))]
+    estimates = estimate_amount(feed, "income_amt", CUT)
+    assert rows_of(estimates) == [("new", CUT, True, pytest.approx(expected))]
 
 
 def test_planted_anomalies_come_first(spark):
@@ -127,7 +132,8 @@ def test_planted_anomalies_come_first(spark):
         level = rng.lognormvariate(10, 1)
         for month in range(1, 6):
             income, spending = level * rng.uniform(0.9, 1.1), level * rng.uniform(0.5, 0.7)
-            rows[str(client), f"2023-0{month}-28"] = [income, rng.choice([spending] * 30 + [0, None])]
+            reported = rng.choice([spending] * 30 + [0, None])
+            rows[str(client), f"2023-0{month}-28"] = [income, reported]
     rows["unit error", "2023-01-28"] = [22_000, 13_000]
     rows["unit error", "2023-02-28"] = [2_200_000, 13_000]
     rows["negative", "2023-01-28"] = [22_000, -13_000]
@@ -139,7 +145,8 @@ def test_planted_anomalies_come_first(spark):
     assert rows_of(ranked, "place") == [(place + 1,) for place in range(len(rows))]
     flagged = dict(rows_of(ranked.where("needs_review"), "id", "main_signal"))
     assert set(flagged) == {"unit error", "negative", "mismatch"}
-    assert (flagged["unit error"], flagged["negative"]) == ("income_amt change", "spending_amt level")
+    assert flagged["unit error"] == "income_amt change"
+    assert flagged["negative"] == "spending_amt level"
 
 
 def test_every_client_month_gets_a_finite_score(spark, odd_dir):

@@ -149,7 +149,7 @@ def test_a_run_after_an_earlier_and_a_stopped_one_gives_the_same(warehouse, sour
 def test_a_fact_table_that_loses_its_sources_is_emptied(warehouse, source_dir, caplog):
     build(warehouse, source_dir)
     assert "disagrees" not in caplog.text
-    build(warehouse, source_dir, sources=[INCOME], registry=registry_table(warehouse.spark, [INCOME]))
+    build(warehouse, source_dir, sources=[INCOME])
     assert warehouse.table(model.DAILY_FACTS).read().count() == 0
     assert "disagrees" in caplog.text
 

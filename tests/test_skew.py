@@ -25,7 +25,8 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join_even_across_key_types(spark, skewed, as_if_large, how):
     lookup = spark.range(0, 1000, 2).selectExpr("INT(id) AS key", "-id AS value")
-    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    plain = skewed.join(lookup, "key", how)
+    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(plain)
 
 
 def test_salting_spreads_exact_copies_and_is_repeatable(spark, skewed, as_if_large):
@@ -48,7 +49,8 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(skewed):
 
 
 def test_with_previous_equals_lag(skewed, as_if_large):
-    lagged = skewed.withColumn("previous", F.lag("seq").over(Window.partitionBy("key").orderBy("seq")))
+    by_seq = Window.partitionBy("key").orderBy("seq")
+    lagged = skewed.withColumn("previous", F.lag("seq").over(by_seq))
     result = with_previous(skewed, ["key"], "seq", F.col("seq"))
     assert rows_of(result) == rows_of(lagged)
     assert largest_task_share(result) < 1 / 4

@@ -76,8 +76,8 @@ def test_catalog(warehouse, odd_dir, run_with_restarts):
     run_with_restarts(
         "attribute_listings", lambda rows: maintain_catalog(warehouse, rows), LIVE_CATALOG.name
     )
-    catalog = warehouse.table(LIVE_CATALOG).read()
-    assert_matches_sql(catalog, odd_dir, expected_sql(streams.stream_attribute_catalog), ["listing"])
+    catalog = warehouse.table(LIVE_CATALOG).read().drop("listing")
+    assert_matches_sql(catalog, odd_dir, expected_sql(streams.stream_attribute_catalog))
 
 
 def test_answers(spark, warehouse, odd_dir, run_with_restarts):

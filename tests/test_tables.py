@@ -17,7 +17,9 @@ from attrhouse.session import run_together, shared_folder
 from attrhouse.sources.tables import StoredTable
 from tests.helpers import rows_of, stopped_before_commit
 
-NOTES = TableSpec("notes", "shelf STRING, n INT NOT NULL", partitioning={"part": lambda: F.col("shelf")})
+NOTES = TableSpec(
+    "notes", "shelf STRING, n INT NOT NULL", partitioning={"part": lambda: F.col("shelf")}
+)
 
 
 def notes(spark, *rows):

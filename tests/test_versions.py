@@ -25,18 +25,19 @@ def january(day):
 
 
 def test_a_change_closes_the_old_version_on_its_eve(spark, warehouse):
-    table = versions.start_value_history(warehouse, status_feed(spark, [(1, "a", january(1), None, "A")]))
+    feed = status_feed(spark, [(1, "a", january(1), None, "A")])
+    table = versions.start_value_history(warehouse, feed)
     changes = observations(
         spark, ("a", january(1), "too late"), ("a", january(9), "A"), ("a", "2023-03-02", "B")
     )
     with stopped_before_commit(VALUE_HISTORY.name):
         versions.apply_observations(warehouse, changes)
     assert rows_of(table.read(), *SHOWN) == [("a", january(1), OPEN, "A")]
-    late = warehouse.quarantine(versions.LATE_CHANGES).read()
-    assert rows_of(late, "attribute_value") == [("too late",)]
 
     expected = [("a", january(1), "2023-03-01", "A"), ("a", "2023-03-02", OPEN, "B")]
     assert rows_of(versions.apply_observations(warehouse, changes).read(), *SHOWN) == expected
+    late = warehouse.quarantine(versions.LATE_CHANGES).read()
+    assert rows_of(late, "attribute_value") == [("too late",)]
     closed = table.folders({"open": ["false"]})
     assert rows_of(versions.apply_observations(warehouse, changes).read(), *SHOWN) == expected
     assert table.folders({"open": ["false"]}) == closed
@@ -60,8 +61,8 @@ def tangled_feed(spark):
     """Forty clients whose versions nest, overlap, touch, stay open or run backwards."""
     rng = random.Random(5)
     rows = [
-        (0, str(client), january(start), rng.choice([None, *map(january, range(start - 2, 26))]), "")
-        for client in range(40)
+        (0, client, january(start), rng.choice([None, *map(january, range(start - 2, 26))]), "")
+        for client in map(str, range(40))
         for start in rng.sample(range(1, 22), rng.randrange(1, 9))
     ]
     return rows, status_feed(spark, rows)
@@ -75,7 +76,12 @@ def test_stretches_agree_with_a_search_on_every_day(spark):
         expected.update({(client, day): start for day in days if start <= day <= (end or OPEN)})
     stretches = intervals.stretches_in_force(feed.rows, ["id"], days[0], days[-1])
     found = rows_of(stretches, "id", "first_dt", "last_dt", "version.row_actual_from")
-    by_day = [((c, day), start) for c, first, last, start in found for day in days if first <= day <= last]
+    by_day = [
+        ((client, day), start)
+        for client, first, last, start in found
+        for day in days
+        if first <= day <= last
+    ]
     assert sorted(by_day) == sorted(expected.items())
 
 
