@@ -11,7 +11,7 @@ from attrhouse.functions.columns import quoted
 from attrhouse.functions.dates import Day, date_literal, parse_date
 from attrhouse.models.features import as_vector, magnitude_features, numeric_columns
 from attrhouse.operators.asof import CHANGE_DAY
-from attrhouse.operators.frames import keep_last
+from attrhouse.operators.frames import keep_last, union_all
 from attrhouse.operators.skew import HotKeys
 from attrhouse.session import materialize
 from attrhouse.sources.registry import Feed
@@ -31,18 +31,26 @@ def default_risk(requests: DataFrame, feeds: Sequence[Feed], score_from: Day) ->
     Returns:
         ``request_id`` and ``risk_score``, the probability of default.
     """
-    dated = requests.where("as_of_dt IS NOT NULL")
+    is_scored = F.col("as_of_dt") >= date_literal(score_from)
+    # Requests about one client and day have the same features, so together they make one example.
+    examples = (
+        requests.where(~is_scored & F.col("defaulted").isin(0, 1))
+        .distinct()
+        .groupBy("id", "as_of_dt")
+        .agg(F.avg("defaulted").alias("label"))
+    )
+    questions = requests.where(is_scored).select("request_id", "id", "as_of_dt").distinct()
     known = attach_states(
-        dated.distinct(), F.col("as_of_dt"), list(map(_as_delivered, feeds)), HotKeys(dated, ["id"])
+        union_all([examples, questions], fill_missing=True),
+        F.col("as_of_dt"),
+        [_as_delivered(feed) for feed in feeds],
+        HotKeys(requests.where(is_scored), ["id"]),
     )
-    is_scored = F.col("as_of_dt") >= date_literal(score_from)
-    label = F.when(~is_scored & F.col("defaulted").isin(0, 1), F.col("defaulted"))
-    columns = [name for feed in feeds for name in feed.source.columns]
-    featured = _with_features(known.where(is_scored | label.isNotNull()), columns)
-    cases = materialize(featured.select("request_id", label.alias("label"), "features"))
+    featured = _with_features(known, [name for feed in feeds for name in feed.source.columns])
+    cases = materialize(featured.select("request_id", "label", "features"))
     training, scored = cases.where("label IS NOT NULL"), cases.where("label IS NULL")
 
-    size, defaults = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    size, defaults = training.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
     if not 0 < defaults < size:
         return scored.select("request_id", F.lit((defaults + 1) / (size + 2)).alias("risk_score"))
     # Newton's method needs a handful of passes over the data where gradient methods need dozens.

@@ -35,7 +35,8 @@ def segment_clients(feed: Feed, columns: Sequence[str], segments: int) -> DataFr
     if points.isEmpty():
         return points.selectExpr("id", "0 AS segment", "0D AS distance")
 
-    k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     model = k_means.fit(points.select(as_vector(axes)))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:

@@ -58,7 +58,7 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, tables):
 )
 def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, incomes, segments):
     feed = income_feed(spark, [(n, str(n), "2023-01-31", v, None) for n, v in enumerate(incomes)])
-    found = as_pandas(segment_clients(feed, ["income_amt"], 5))
+    found = as_pandas(segment_clients(feed, ["income_amt"] * 4, 5))
     assert sorted(set(found["segment"])) == list(range(segments))
     assert np.allclose(found["distance"], 0)
 
