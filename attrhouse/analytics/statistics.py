@@ -1,16 +1,17 @@
 """Exact statistics of monthly attributes, for catching broken deliveries."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrhouse.analytics.monthly import amounts
 from attrhouse.analytics.profiles import monthly_snapshots
 from attrhouse.functions.columns import quoted
-from attrhouse.functions.values import AMOUNT, as_text, signed_log
+from attrhouse.functions.values import as_text, signed_log
 from attrhouse.operators.eav import fan_out
 from attrhouse.operators.feeds import winners
 from attrhouse.operators.frames import inline_table
@@ -21,8 +22,14 @@ from attrhouse.sources.registry import Feed
 _NULL_BIN, _NEGATIVE_BIN, _ZERO_BIN, _MAX_DIGITS = -2, -1, 0, 16
 _LEAST_SHARE = 0.0001
 
-_RANGE_SCHEMA = f"""attribute_name STRING, rounds INT, kept_count BIGINT, dropped_count BIGINT,
-    low_amt {AMOUNT}, high_amt {AMOUNT}"""
+
+class _Limits(NamedTuple):
+    """The logarithms of an amount column that are still kept after some passes of clipping."""
+
+    attribute_name: str
+    passes: int = 0
+    floor: float = -math.inf
+    ceiling: float = math.inf
 
 
 def profile(feed: Feed) -> DataFrame:
@@ -132,43 +139,39 @@ def plausible_ranges(feeds: Sequence[Feed], deviations: float) -> DataFrame:
 
     Values whose logarithm lies more than ``deviations`` standard deviations from the mean are
     dropped until none is. What remains is always an interval, so a pass is one filtered scan that
-    returns one row per unsettled amount column.
+    returns one row per unsettled amount column. ``rounds`` counts the passes that dropped values.
     """
     positive = amounts(feeds).where("amount > 0")
     values = materialize(positive.select("attribute_name", "amount", F.log("amount").alias("log")))
-    limits = {name: (-math.inf, math.inf) for feed in feeds for name in feed.source.amount_columns}
-    totals: dict[str, int] = {}
-    ranges = []
-    passes = 0
-    while limits:
-        survivors, limits = _within(values, limits), {}
-        for kept in survivors:
-            name, reach = kept.attribute_name, deviations * kept.deviation
-            low, high = max(kept.low, kept.mean - reach), min(kept.high, kept.mean + reach)
-            total = totals.setdefault(name, kept.size)
-            if kept.low < kept.high and (low, high) != (kept.low, kept.high):
-                limits[name] = (low, high)
-            else:
-                ranges.append((name, passes, kept.size, total - kept.size, kept.least, kept.most))
-        passes += 1
-    return inline_table(values.sparkSession, ranges, _RANGE_SCHEMA)
-
-
-def _within(values: DataFrame, limits: Mapping[str, tuple[float, float]]) -> list[Row]:
-    """Summarise the values of each named amount whose logarithm lies within its limits."""
-    bounds = inline_table(
-        values.sparkSession,
-        [(name, *limit) for name, limit in limits.items()],
-        "attribute_name STRING, floor DOUBLE, ceiling DOUBLE",
-    )
-    kept = values.join(F.broadcast(bounds), "attribute_name").where("log BETWEEN floor AND ceiling")
-    summary = kept.groupBy("attribute_name").agg(
-        F.count("*").alias("size"),
-        F.avg("log").alias("mean"),
-        F.stddev_pop("log").alias("deviation"),
-        F.min("log").alias("low"),
-        F.max("log").alias("high"),
-        F.min("amount").alias("least"),
-        F.max("amount").alias("most"),
+    limits = {name: _Limits(name) for feed in feeds for name in feed.source.amount_columns}
+    unsettled = list(limits.values())
+    while unsettled:
+        kept = _judged(values, unsettled).where("is_kept").groupBy("attribute_name", "rounds")
+        spreads = kept.agg(F.avg("log"), F.stddev_pop("log"), F.min("log"), F.max("log")).collect()
+        unsettled = []
+        for name, passes, mean, deviation, low, high in spreads:
+            reach = deviations * deviation
+            floor, ceiling = max(low, mean - reach), min(high, mean + reach)
+            if low < high and (floor, ceiling) != (low, high):
+                limits[name] = _Limits(name, passes + 1, floor, ceiling)
+                unsettled.append(limits[name])
+
+    kept_amount = F.when(F.col("is_kept"), F.col("amount"))
+    return (
+        _judged(values, limits.values())
+        .groupBy("attribute_name", "rounds")
+        .agg(
+            F.count_if("is_kept").alias("kept_count"),
+            F.count_if(~F.col("is_kept")).alias("dropped_count"),
+            F.min(kept_amount).alias("low_amt"),
+            F.max(kept_amount).alias("high_amt"),
+        )
     )
-    return summary.collect()
+
+
+def _judged(values: DataFrame, limits: Iterable[_Limits]) -> DataFrame:
+    """The values of some amount columns, with ``is_kept`` by the limits, one row per column."""
+    schema = "attribute_name STRING, rounds INT, floor DOUBLE, ceiling DOUBLE"
+    bounds = inline_table(values.sparkSession, limits, schema)
+    bounded = values.join(F.broadcast(bounds), "attribute_name")
+    return bounded.withColumn("is_kept", F.expr("log BETWEEN floor AND ceiling"))

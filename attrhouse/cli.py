@@ -108,8 +108,14 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("warehouse_dir")
     check.set_defaults(run=_check)
 
-    query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    queries = all_queries()
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query over a folder of tables",
+        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     query.add_argument("data_dir", help="holds <table>.parquet for each input table")
     query.add_argument("--output", help="a new folder for the whole result; else it is previewed")
     query.set_defaults(run=_query)

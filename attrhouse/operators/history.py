@@ -10,7 +10,7 @@ attributes that a source has on a day.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrhouse.functions.attributes import name_fits
@@ -18,16 +18,26 @@ from attrhouse.functions.columns import differs
 from attrhouse.functions.dates import OPEN_END, Day, date_literal, end_before, iso_day
 from attrhouse.operators.asof import CHANGE_DAY, as_of_join
 from attrhouse.operators.catalog import ATTRIBUTE
-from attrhouse.operators.frames import keep_last, union_all
+from attrhouse.operators.frames import inline_table, keep_last, union_all
 from attrhouse.operators.skew import HotKeys, salted_join, sort_evenly
 
 ADD = "add"
 RETIRE = "retire"
 
 HISTORY_COLUMNS = [*ATTRIBUTE, "start_date", "end_date", "is_current", "is_deleted"]
+REQUEST_SCHEMA = """change_id BIGINT, source_id BIGINT, attribute_name STRING, change_kind STRING,
+    effective_dt DATE"""
 _REQUEST_FIELDS = [*ATTRIBUTE, "change_kind", "effective_dt"]
 
 
+def change_requests(
+    spark: SparkSession, kind: str, source_id: int, names: Sequence[str], day: Day
+) -> DataFrame:
+    """Requests to ``add`` or ``retire`` some attributes of one source, effective from a day."""
+    rows = [(place, source_id, name, kind, iso_day(day)) for place, name in enumerate(names)]
+    return inline_table(spark, rows, REQUEST_SCHEMA)
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """The requests that cannot be carried out, with their ``reason``."""
     return requests.withColumn("reason", _request_problem()).where("reason IS NOT NULL")
@@ -124,10 +134,14 @@ def sync(history: DataFrame, listings: DataFrame) -> DataFrame:
 
 def from_listings(listings: DataFrame) -> DataFrame:
     """The whole history as listings tell it: one row per unbroken run of listings with a name."""
-    daily = keep_last(usable_listings(listings), ["source_id", "listed_dt"], ["listing_id"])
+    usable, day = usable_listings(listings), ["source_id", "listed_dt"]
+    # Only a source's dates meet in one task; its lists, which may be long, stay spread by day.
     next_listing = F.lead("listed_dt").over(Window.partitionBy("source_id").orderBy("listed_dt"))
-    mentions = daily.withColumn("next_dt", next_listing).select(
-        "source_id", "listed_dt", "next_dt", F.explode("attribute_names").alias("attribute_name")
+    calendar = usable.select(*day).distinct().withColumn("next_dt", next_listing)
+    mentions = (
+        keep_last(usable, day, ["listing_id"])
+        .join(calendar, day)
+        .select(*day, "next_dt", F.explode("attribute_names").alias("attribute_name"))
     )
     by_day = Window.partitionBy(*ATTRIBUTE).orderBy("listed_dt")
     runs = (

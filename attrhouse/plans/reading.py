@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import Day, iso_day
 from attrhouse.model import (
+    ATTRIBUTE_HISTORY,
     CLIENT_KEYS,
     CORE_TABLES,
     DAILY_FACTS,
@@ -25,6 +26,12 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     return count_rows({spec.name: warehouse.table(spec).read() for spec in CORE_TABLES})
 
 
+def create_views(warehouse: Warehouse) -> None:
+    """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+    for spec in (*CORE_TABLES, CLIENT_KEYS, ATTRIBUTE_HISTORY):
+        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+
+
 def integrity_report(warehouse: Warehouse) -> DataFrame:
     """For each declared constraint that is broken, the number of rows that break it.
 

@@ -9,6 +9,7 @@ from attrhouse.model import ATTRIBUTE_HISTORY
 from attrhouse.operators import history
 from attrhouse.operators.frames import inline_table
 from attrhouse.plans import history as jobs
+from attrhouse.plans.reading import create_views
 from tests.helpers import rows_of, stopped_before_commit
 
 OPEN = "9999-12-31"
@@ -27,9 +28,8 @@ FINAL = sorted(
 
 def requests(spark, *steps):
     orders = [(1, f"attr_{n}", kind, day) for kind, numbers, day in steps for n in numbers]
-    schema = "source_id BIGINT, attribute_name STRING, change_kind STRING, effective_dt DATE"
     rows = [(place, *order) for place, order in enumerate(orders)]
-    return inline_table(spark, rows, f"change_id BIGINT, {schema}")
+    return inline_table(spark, rows, history.REQUEST_SCHEMA)
 
 
 def listings(spark, *days):
@@ -47,11 +47,14 @@ def final(spark):
 def test_adding_and_retiring_step_by_step_and_twice_over(spark, warehouse):
     table = jobs.create_history(warehouse)
     assert table.exists() and table.read().columns == history.HISTORY_COLUMNS
-    for step in STEPS:
-        job = jobs.add_attributes if step[0] == "add" else jobs.retire_attributes
-        job(warehouse, requests(spark, step))
-        job(warehouse, requests(spark, step))
+    for kind, numbers, day in STEPS:
+        job = jobs.add_attributes if kind == "add" else jobs.retire_attributes
+        changes = history.change_requests(spark, kind, 1, [f"attr_{n}" for n in numbers], day)
+        job(warehouse, changes)
+        job(warehouse, changes)
     assert rows_of(jobs.create_history(warehouse).read()) == FINAL
+    create_views(warehouse)
+    assert rows_of(spark.sql("SELECT * FROM dim_attributes_history")) == FINAL
 
 
 def test_syncing_with_each_listing_and_twice_over(spark, warehouse):

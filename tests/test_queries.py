@@ -28,7 +28,7 @@ UNSTATED_COLUMNS = {
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 # Tiny jobs leave most cores idle, so the queries of a test are checked side by side.
-CONCURRENT_CHECKS = 4
+CONCURRENT_CHECKS = 6
 
 
 def check(spark, name, data_dir):
