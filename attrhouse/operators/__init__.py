@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or stored tables."""
+"""Transformations from DataFrames to DataFrames. They know nothing of warehouses."""

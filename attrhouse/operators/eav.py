@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from attrhouse.functions.columns import ColumnOrName, quoted
 from attrhouse.functions.dates import parse_date
 from attrhouse.functions.values import as_text, parse_amount, parse_int
-from attrhouse.operators.skew import salted_join
+from attrhouse.operators.skew import rows_in_use, salted_join
 from attrhouse.sources.registry import Source
 
 # The typed column and the parser of each catalog type that is not plain text.
@@ -93,8 +93,9 @@ def with_typed_values(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.expr(" AND ".join(f"{column} IS NULL" for column in typed)), "invalid")
         .otherwise("ok")
     )
+    types = rows_in_use(catalog.select("attribute_id", "data_type"), facts, ["attribute_id"])
     return (
-        salted_join(facts, catalog.select("attribute_id", "data_type"), ["attribute_id"])
+        salted_join(facts, types, ["attribute_id"])
         .select(*facts.columns, "data_type")
         .withColumns(typed)
         .withColumn("status", status)

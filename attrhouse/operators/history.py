@@ -20,6 +20,7 @@ from attrhouse.operators.asof import CHANGE_DAY, as_of_join
 from attrhouse.operators.catalog import ATTRIBUTE
 from attrhouse.operators.frames import inline_table, keep_last, union_all
 from attrhouse.operators.skew import HotKeys, salted_join, sort_evenly
+from attrhouse.session import materialize
 
 ADD = "add"
 RETIRE = "retire"
@@ -114,7 +115,8 @@ def sync(history: DataFrame, listings: DataFrame) -> DataFrame:
 
     Sources without a listing stay as they are.
     """
-    newest = keep_last(usable_listings(listings), ["source_id"], ["listed_dt", "listing_id"])
+    recency = ["listed_dt", "listing_id"]
+    newest = materialize(keep_last(usable_listings(listings), ["source_id"], recency))
     listed = newest.select(
         "source_id", "listed_dt", F.explode("attribute_names").alias("attribute_name")
     )

@@ -114,6 +114,16 @@ def salted_join(
     return hot.scatter(rows).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
 
 
+def rows_in_use(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large lookup cut down to the keys that some rows use.
+
+    When those are few, a narrow scan makes the lookup fit a broadcast, which saves a shuffle.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    return materialize(lookup.join(rows.select(*keys).distinct(), list(keys), "left_semi"))
+
+
 def with_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column
 ) -> DataFrame:

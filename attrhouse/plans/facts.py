@@ -28,9 +28,12 @@ def by_fact_table(feeds: Sequence[Feed]) -> list[list[Feed]]:
     return [[feed for feed in feeds if feed.source.cadence == each] for each in cadences]
 
 
-def keyed_winners(feeds: Sequence[Feed], keys: DataFrame) -> list[Feed]:
-    """The feeds reduced to their winners, each with its ``client_id``."""
-    return [Feed(feed.source, attach_keys(winners(feed), keys)) for feed in feeds]
+def keyed_winners(feeds: Sequence[Feed], keys: DataFrame | None) -> list[Feed]:
+    """The feeds reduced to their winners, each with its ``client_id`` if there is a key map."""
+    return [
+        Feed(feed.source, winners(feed) if keys is None else attach_keys(winners(feed), keys))
+        for feed in feeds
+    ]
 
 
 def clustered_facts(table: StoredTable, updates: Sequence[Feed]) -> DataFrame:
@@ -66,34 +69,40 @@ def replace_facts(warehouse: Warehouse, feeds: Sequence[Feed], keys: DataFrame)
     return table
 
 
-def stored_rivals(table: StoredTable, feeds: Sequence[Feed]) -> DataFrame | None:
-    """The stored facts of the months for which feeds bring rows, or None if there are none."""
+def find_collisions(
+    table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, tie_break: Sequence[str] = ()
+) -> DataFrame | None:
+    """The ``collisions`` of the feeds' winners with a table, or None if it lacks all their months.
+
+    Stored facts can only belong to clients that already have ``keys``, so this need not wait for
+    the keys of new ones.
+    """
     if not table.folders():
         return None
     periods = (accepted(feed).select(feed.source.period, feed.source.tag()) for feed in feeds)
     months = {"month": table.partitions_of(union_all(periods))["month"]}
-    return table.read(months) if table.folders(months) else None
+    if not table.folders(months):
+        return None
+    updates = keyed_winners(feeds, keys)
+    return materialize(collisions(table.read(months), updates, _client_column(table), tie_break))
 
 
 def merge_facts(
-    table: StoredTable,
-    rivals: DataFrame | None,
-    updates: Sequence[Feed],
-    tie_break: Sequence[str] = (),
+    table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, contested: DataFrame | None
 ) -> StoredTable:
-    """Merge wide winners into a fact table, replacing the ``rivals`` that they overrule.
+    """Merge the feeds' winners into a table, given what ``find_collisions`` found for them.
 
-    Only partitions that lose facts are rewritten; the others just gain files. Merging the same
-    updates again changes nothing. See ``collisions`` for who wins.
+    Only partitions that lose facts are rewritten; the others just gain files. Merging the same rows
+    again changes nothing.
     """
-    if rivals is None:
+    updates = keyed_winners(feeds, keys)
+    if contested is None:
         return table.append(clustered_facts(table, updates), clustered=True)
-    client = _client_column(table)
-    contested = materialize(collisions(rivals, updates, client, tie_break))
 
     def unbeaten(feed: Feed) -> Feed:
         lost = contested.where(~F.col("overrules") & (F.col(OWNER) == feed.source.source_id))
-        return Feed(feed.source, feed.rows.join(lost, [client, feed.source.period], "left_anti"))
+        key = [_client_column(table), feed.source.period]
+        return Feed(feed.source, feed.rows.join(lost, key, "left_anti"))
 
     return exchange_facts(table, contested.where("overrules"), list(map(unbeaten, updates)))
 

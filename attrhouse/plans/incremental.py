@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import LOAD_LOG
+from attrhouse.model import CLIENT_KEYS, LOAD_LOG
 from attrhouse.operators.feeds import slice_row_counts
 from attrhouse.operators.frames import highest_id
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import extend_client_keys
-from attrhouse.plans.facts import (
-    by_fact_table,
-    keyed_winners,
-    merge_facts,
-    set_aside_rejected,
-    stored_rivals,
-)
+from attrhouse.plans.facts import by_fact_table, find_collisions, merge_facts, set_aside_rejected
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
@@ -50,23 +44,21 @@ def load_new_deliveries(
     if progress.get(REFRESHING):
         raise RuntimeError(f"A full refresh of {warehouse.root} is unfinished; run it again first")
     loaded, run = progress.get(LOADED_UP_TO, {}), progress.get(FINISHED_RUNS, 0) + 1
-    unloaded = [_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
-    counts = materialize(slice_row_counts(unloaded))
-    reached = last_arrivals(counts)
-    fresh = [feed for feed in unloaded if str(feed.source.source_id) in reached]
-    if not fresh:
+    fresh = [_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
+    if all(feed.rows.isEmpty() for feed in fresh):
         return False
 
-    def prepare_log() -> DataFrame:
-        sources = [feed.source for feed in fresh]
+    def prepare_log() -> tuple[DataFrame, dict[str, int]]:
+        counts, sources = materialize(slice_row_counts(fresh)), [feed.source for feed in fresh]
         last_entry = highest_id(log.read(), "load_id")
-        return log_entries(counts, sources, run_time or utc_now(), after=last_entry)
+        entries = log_entries(counts, sources, run_time or utc_now(), after=last_entry)
+        return entries, last_arrivals(counts)
 
-    *_, entries = run_together(
+    (entries, reached), *_ = run_together(
         warehouse.spark,
+        prepare_log,
         lambda: _merge(warehouse, fresh),
         lambda: set_aside_rejected(warehouse, fresh, batch=f"run-{run}"),
-        prepare_log,
     )
     log.append(entries, properties={LOADED_UP_TO: loaded | reached, FINISHED_RUNS: run})
     return True
@@ -84,13 +76,14 @@ def _after(feed: Feed, last_seq: int | None) -> Feed:
 
 def _merge(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
     targets = [(warehouse.table(group[0].source.target), group) for group in by_fact_table(feeds)]
-    keys, *rivals = run_together(
+    saved_keys = warehouse.table(CLIENT_KEYS).read()
+    keys, *collisions = run_together(
         warehouse.spark,
         lambda: extend_client_keys(warehouse, distinct_clients(feed.rows for feed in feeds)),
-        *(partial(stored_rivals, table, group) for table, group in targets),
+        *(partial(find_collisions, table, group, saved_keys) for table, group in targets),
     )
     merges = [
-        partial(merge_facts, table, stored, keyed_winners(group, keys))
-        for (table, group), stored in zip(targets, rivals)
+        partial(merge_facts, table, group, keys, contested)
+        for (table, group), contested in zip(targets, collisions)
     ]
     run_together(warehouse.spark, *merges)

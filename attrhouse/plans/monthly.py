@@ -20,9 +20,9 @@ from attrhouse.plans.dimensions import extend_client_keys
 from attrhouse.plans.facts import (
     clustered_facts,
     exchange_facts,
+    find_collisions,
     keyed_winners,
     merge_facts,
-    stored_rivals,
 )
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
@@ -44,13 +44,13 @@ def upsert_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> StoredTable:
 
     A delivered value replaces all stored ones under its key, even if it is null or stamped earlier.
     """
-    table = _fact_table(warehouse)
-    updates, rivals = run_together(
+    table, saved_keys = _fact_table(warehouse), warehouse.table(CLIENT_KEYS).read()
+    keys, contested = run_together(
         warehouse.spark,
-        lambda: _keyed_updates(warehouse, feeds),
-        lambda: stored_rivals(table, feeds),
+        lambda: _extended_keys(warehouse, feeds),
+        lambda: find_collisions(table, feeds, saved_keys),
     )
-    return merge_facts(table, rivals, updates)
+    return merge_facts(table, feeds, keys, contested)
 
 
 def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTable:
@@ -58,7 +58,8 @@ def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTab
     table, day = _fact_table(warehouse), iso_day(report_dt)
     in_slice = F.col("report_dt") == day
     partition = {"month": [day[:7]], "source": [str(feed.source.source_id)]}
-    reloaded = clustered_facts(table, _keyed_updates(warehouse, [feed.where(in_slice)]))
+    delivery = [feed.where(in_slice)]
+    reloaded = clustered_facts(table, keyed_winners(delivery, _extended_keys(warehouse, delivery)))
     facts = table.read(partition).where(~in_slice).unionByName(reloaded)
     return table.overwrite(facts, partition, clustered=True)
 
@@ -104,6 +105,5 @@ def _fact_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(MONTHLY_FACTS.unchecked())
 
 
-def _keyed_updates(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Feed]:
-    keys = extend_client_keys(warehouse, distinct_clients(accepted(feed) for feed in feeds))
-    return keyed_winners(feeds, keys)
+def _extended_keys(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
+    return extend_client_keys(warehouse, distinct_clients(accepted(feed) for feed in feeds))

@@ -17,7 +17,7 @@ from attrhouse.operators.catalog import ATTRIBUTE
 from attrhouse.operators.constraints import duplicate_keys, null_counts, orphans
 from attrhouse.operators.frames import count_rows, keep_last, required_columns, union_all
 from attrhouse.operators.intervals import START, valid_on
-from attrhouse.operators.skew import HotKeys, salted_join
+from attrhouse.operators.skew import HotKeys, rows_in_use, salted_join
 from attrhouse.sources.warehouse import Warehouse
 
 
@@ -70,10 +70,11 @@ def facts_on(warehouse: Warehouse, day: Day) -> DataFrame:
     in_force = keep_last(candidates, ["client_id", "attribute_id"], [START])
     facts = reported.selectExpr(*value, "report_dt AS since").union(in_force.select(*value, START))
 
-    names = warehouse.table(DIM_ATTRIBUTES).read().select("attribute_id", *ATTRIBUTE)
-    hot = HotKeys(reported.select(*value).union(candidates.select(*value)), ["attribute_id"])
+    key = ["attribute_id"]
+    used = reported.select(*key).union(candidates.select(*key))
+    names = rows_in_use(warehouse.table(DIM_ATTRIBUTES).read().select(*key, *ATTRIBUTE), used, key)
     return (
-        salted_join(facts, names, ["attribute_id"], hot=hot)
+        salted_join(facts, names, key, hot=HotKeys(used, key))
         .join(warehouse.table(CLIENT_KEYS).read(), "client_id", "left")
         .selectExpr("raw_client_id AS id", *ATTRIBUTE, "attribute_value", "since")
     )

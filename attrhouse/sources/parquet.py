@@ -25,11 +25,12 @@ def with_utc_times(schema: StructType) -> StructType:
     )
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with the columns that it has."""
-    rows = spark.read.parquet(path)
+def read_parquet(spark: SparkSession, *paths: str, **options: str | bool) -> DataFrame:
+    """Read Parquet files or folders with the columns that they have."""
+    reader = spark.read.options(**options)
+    rows = reader.parquet(*paths)
     schema = with_utc_times(rows.schema)
-    return rows if schema == rows.schema else spark.read.schema(schema).parquet(path)
+    return rows if schema == rows.schema else reader.schema(schema).parquet(*paths)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

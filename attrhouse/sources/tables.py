@@ -13,7 +13,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from attrhouse.model import TableSpec
 from attrhouse.operators.frames import conform, empty_table, storage_schema
 from attrhouse.sources.files import Folder, literal_path
-from attrhouse.sources.parquet import write_parquet
+from attrhouse.sources.parquet import read_parquet, write_parquet
 
 # Chooses partitions by their labels, as in ``{"month": ["2023-02"]}``. None chooses all of them.
 Partitions = Mapping[str, Collection[str]] | None
@@ -73,9 +73,18 @@ class StoredTable:
 
     def obsolete_paths(self) -> list[str]:
         """What replaced and unfinished writes left, for a retention job to remove between runs."""
-        in_use = {name.split("/")[0] for name in self._manifest().folders}
-        unused = [name for name in self._root.find("data-*") if name not in in_use]
-        return [f"{self._root.path}/{name}" for name in unused + self._root.find(_MANIFESTS)[:-1]]
+        current = set(self._manifest().folders)
+        writes = self._root.find("data-*")
+        in_use = {name.split("/")[0] for name in current}
+        unused_writes = [name for name in writes if name not in in_use]
+        unused_partitions = [
+            name
+            for prefix in ("data-*", "data-*/batch=*")
+            for name in (self._find_partitions(prefix) if self.spec.partitioning else [])
+            if name.split("/")[0] in in_use and name not in current
+        ]
+        obsolete = unused_writes + unused_partitions + self._root.find(_MANIFESTS)[:-1]
+        return [f"{self._root.path}/{name}" for name in obsolete]
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as they are now; later writes do not change the DataFrame.
@@ -130,8 +139,11 @@ class StoredTable:
         return self._write(rows, f"/batch={batch}", {"batch": [batch]}, clustered, properties)
 
     def compact(self, partitions: Partitions = None) -> "StoredTable":
-        """Rewrite partitions that many small loads have left in many small files."""
-        return self.overwrite(self.read(partitions), partitions)
+        """Rewrite the small files of many small loads, keeping all their rows and columns."""
+        if paths := [literal_path(path) for path in self.folders(partitions)]:
+            as_found = StoredTable(self.spark, self._root.path, replace(self.spec, schema=None))
+            as_found.overwrite(read_parquet(self.spark, *paths, mergeSchema=True), partitions)
+        return self
 
     def _write(
         self,
@@ -164,7 +176,10 @@ class StoredTable:
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         labels = self._label_columns()
         write_parquet(rows.withColumns(labels), f"{self._root.path}/{folder}", list(labels))
-        return self._root.find("/".join([folder, *(f"{name}=*" for name in labels)]))
+        return self._find_partitions(folder)
+
+    def _find_partitions(self, folder: str) -> list[str]:
+        return self._root.find(folder + "".join(f"/{name}=*" for name in self.spec.partitioning))
 
     def _label_columns(self) -> dict[str, Column]:
         return {

@@ -10,9 +10,6 @@ from attrhouse import Warehouse, start_session
 from tests.helpers import FOREIGN_TIME_ZONE, paths_of_large_tables, settings
 from tests.odd_tables import write_tables
 
-# Tests run thousands of tiny jobs, which never repay the optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,7 +19,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """Stored tables change in whole steps and never lose files."""
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -60,10 +61,12 @@ def test_a_repeated_batch_replaces_itself(spark, table):
     assert rows_of(table.read({"part": ["a", "z"]})) == [("a", 1), ("a", 4), ("a", 4)]
 
 
-def test_compaction_leaves_one_folder_per_partition(spark, table):
-    table.append(notes(spark, ("a", 4))).compact({"part": ["a"]})
+def test_compaction_leaves_one_folder_per_partition_and_all_columns(spark, warehouse, table):
+    wider = warehouse.table(replace(NOTES, schema=f"{NOTES.schema}, mark INT"))
+    wider.append(notes(spark, ("a", 4)).withColumn("mark", F.lit(7)))
+    table.compact({"part": ["a"]})
     assert len(table.folders()) == 3
-    assert rows_of(table.read(), "n") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(wider.read(), "n", "mark") == [(1, None), (2, None), (3, None), (4, 7)]
 
 
 def test_stopped_and_failed_writes_change_nothing(spark, table):
@@ -83,6 +86,12 @@ def test_obsolete_paths_still_exist_and_exclude_those_in_use(spark, table):
     assert not any(folder.startswith(tuple(obsolete)) for folder in table.folders())
 
 
+def test_a_replaced_partition_is_obsolete_although_its_neighbours_are_not(spark, table):
+    (replaced,) = table.folders({"part": ["a"]})
+    table.overwrite(notes(spark, ("a", 9)), {"part": ["a"]})
+    assert [path for path in table.obsolete_paths() if "/data-" in path] == [replaced]
+
+
 def test_the_slower_of_two_writers_fails(spark, table):
     write_files = StoredTable._write_files
 
