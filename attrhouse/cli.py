@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from pathlib import Path
@@ -23,6 +24,8 @@ from attrhouse.sources.warehouse import Warehouse
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Faults in the input end the process with a message instead of a trace."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("attrhouse").setLevel(logging.INFO)
     try:
         options.run(start_session(), options)
     except (SourceError, FileNotFoundError) as error:

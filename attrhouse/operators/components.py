@@ -1,9 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the first of its neighbours, itself included, in a pseudo-random
-order. The graph shrinks by a constant factor, so even a long chain needs only O(log n) steps.
+In each step every node merges into the first node, in a pseudo-random order, that it is seen to be
+connected to. Looking at its neighbours alone would shrink the graph by a constant factor, so even a
+long chain needs only O(log n) steps. Following all links within a batch of rows saves the many last
+steps, in which the graph is too small to be worth a shuffle each.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +20,19 @@ from attrhouse.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``size`` for each node linked to another one.
 
-    ``edges`` has two columns of the same type; their direction does not matter.
+    ``edges`` has two bigint columns; their direction does not matter.
     """
     pairs = edges.toDF("node", "other").where("node != other")
     links = materialize(pairs.union(pairs.select("other", "node")).distinct())
-    steps: list[tuple[DataFrame, HotKeys]] = []
+    steps: list[DataFrame] = []
     while not links.isEmpty():
-        hubs = HotKeys(links, ["node"])
-        leaders = _leaders(links, seed=len(steps))
-        links = materialize(_contract(links, leaders, hubs))
-        steps.append((leaders, hubs))
+        steps.append(materialize(_leaders(links, seed=len(steps))))
+        links = materialize(_contract(links, steps[-1]))
 
     # Undoing the steps from the last keeps each join as small as the graph was at that step.
-    roots = links.toDF("node", "root")
-    for leaders, hubs in reversed(steps):
-        followed = salted_join(leaders.toDF("follower", "node"), roots, ["node"], hot=hubs)
+    roots = (steps.pop() if steps else links).toDF("node", "root")
+    for leaders in reversed(steps):
+        followed = salted_join(leaders.toDF("follower", "node"), roots, ["node"])
         roots = materialize(followed.selectExpr("follower AS node", "coalesce(root, node) AS root"))
     groups = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, groups, ["root"], "inner").select("node", "component", "size")
@@ -36,13 +40,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """``node`` and the ``leader`` that it merges into."""
-    own_rank, other_rank = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
-    first = F.when(other_rank < own_rank, F.col("other")).otherwise(F.col("node"))
-    return links.groupBy("node").agg(F.min_by(first, F.least(own_rank, other_rank)).alias("leader"))
+
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.to_tensor().to_numpy().reshape(-1, 2)
+            ranked, places = np.unique(ends, axis=0, return_inverse=True)
+            linked, first = places.reshape(-1, 2), np.arange(len(ranked))
+            while np.ptp(groups := first[linked], axis=1).any():
+                np.minimum.at(first, groups.max(axis=1), groups.min(axis=1))
+                while (first != first[first]).any():
+                    first = first[first]
+            ranks, nodes = ranked.T
+            yield pa.record_batch({"node": nodes, "leader": nodes[first], "rank": ranks[first]})
+
+    ranked_links = links.selectExpr(
+        f"xxhash64({seed}, node)", "node", f"xxhash64({seed}, other)", "other"
+    )
+    offers = ranked_links.mapInArrow(first_reachable, "node BIGINT, leader BIGINT, rank BIGINT")
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between leaders. Each pass renames one end and turns the link around."""
+    hubs = HotKeys(links, ["node"])
     for _ in range(2):
         renamed = salted_join(links, leaders, ["node"], "inner", hot=hubs)
         links = renamed.selectExpr("other AS node", "leader AS other")

@@ -1,6 +1,7 @@
 """The incremental load: merging what has arrived since the last run into the fact tables."""
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Properties of the load log: the last loaded ``arrival_seq`` by source id, the number of finished
 # runs, and whether a full refresh has begun to renumber the clients but not finished.
 LOADED_UP_TO = "loaded_up_to"
@@ -61,6 +64,7 @@ def load_new_deliveries(
         lambda: set_aside_rejected(warehouse, fresh, batch=f"run-{run}"),
     )
     log.append(entries, properties={LOADED_UP_TO: loaded | reached, FINISHED_RUNS: run})
+    logger.info("Run %d loaded arrivals up to %s, by source id", run, reached)
     return True
 
 

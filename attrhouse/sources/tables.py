@@ -11,6 +11,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -25,6 +26,8 @@ from attrhouse.operators.frames import conform, empty_table, storage_schema
 from attrhouse.sources.files import Folder, literal_path
 from attrhouse.sources.parquet import read_parquet, write_parquet
 
+logger = logging.getLogger(__name__)
+
 # Chooses partitions by their labels, as in ``{"month": ["2023-02"]}``. None chooses all of them.
 Partitions = Mapping[str, Collection[str]] | None
 
@@ -171,6 +174,7 @@ class StoredTable:
         draft = f"_draft-{uuid.uuid4().hex}.json"
         self._root.write_text(draft, json.dumps(asdict(manifest)))
         self._root.rename(draft, f"_manifest-{manifest.version:010}.json")
+        logger.info("%s is at version %d", self._root.path, manifest.version)
         return self
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:

@@ -43,7 +43,6 @@ class Warehouse:
         return table.append(gathered, batch=batch) if batch else table.overwrite(gathered)
 
     def add_to_quarantine(self, name: str, rows: DataFrame) -> StoredTable:
-        """Keep refused rows next to those of earlier runs. A repeated run adds none twice."""
-        table = self.quarantine(name)
-        unseen = rows.subtract(table.read()) if table.exists() else rows
-        return table.append(unseen.hint("rebalance"))
+        """Keep refused rows next to those of earlier runs, each distinct row once."""
+        table, distinct = self.quarantine(name), rows.distinct()
+        return table.append(distinct.subtract(table.read()) if table.exists() else distinct)

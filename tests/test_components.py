@@ -6,7 +6,7 @@ import pytest
 
 from attrhouse.operators.components import connected_components
 from attrhouse.operators.frames import inline_table
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 
 RNG = random.Random(3)
 GRAPHS = {
@@ -16,8 +16,15 @@ GRAPHS = {
 }
 
 
+@pytest.fixture
+def small_batches(spark):
+    """No batch holds a whole graph, so several steps are needed."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        yield
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_equal_merged_sets(spark, as_if_large, shape):
+def test_components_equal_merged_sets(spark, as_if_large, small_batches, shape):
     groups: dict[int, set[int]] = {}
     for one, other in GRAPHS[shape]:
         if one != other:
