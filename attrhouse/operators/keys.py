@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.operators.frames import highest_id, union_all
 from attrhouse.operators.numbering import number_rows
-from attrhouse.operators.skew import HotKeys, salted_join
+from attrhouse.operators.skew import HotKeys, fits_broadcast, salted_join
 
 
 def distinct_clients(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +26,11 @@ def assign_keys(clients: DataFrame, after: int = 0) -> DataFrame:
 
 def new_keys(saved: DataFrame, clients: DataFrame) -> DataFrame:
     """Keys for the clients that a saved map lacks, after its highest one. Gaps stay unused."""
-    unknown = clients.join(saved, "raw_client_id", "left_anti")
+    known = saved
+    if not fits_broadcast(saved) and fits_broadcast(clients):
+        # A small batch is looked up by scanning the map; an anti-join alone would shuffle it.
+        known = saved.join(F.broadcast(clients), "raw_client_id", "left_semi")
+    unknown = clients.join(known, "raw_client_id", "left_anti")
     return assign_keys(unknown, after=highest_id(saved, "client_id"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import differs, quoted
-from attrhouse.functions.dates import as_date, end_before
+from attrhouse.functions.dates import Day, as_date, date_literal, end_before
 from attrhouse.operators.frames import keep_last, union_all
 from attrhouse.operators.intervals import END, START, with_text_bounds
 
@@ -79,6 +79,24 @@ def late_changes(open_versions: DataFrame, days: DataFrame, keys: Sequence[str])
     return paired.where(F.col(DAY) <= as_date(START)).drop(START)
 
 
+def rebuild_since(
+    versions: DataFrame, days: DataFrame, keys: Sequence[str], since: Day
+) -> DataFrame:
+    """Versions with everything from ``since`` on derived anew, for the keys that occur in ``days``.
+
+    ``days`` must hold all values of those keys from ``since`` on. Of the time before, only the
+    version in force on its eve matters. The versions of other keys pass through.
+    """
+    first_day = date_literal(since)
+    is_recent = as_date(END) >= F.date_sub(first_day, 1)
+    recent, touched = versions.where(is_recent), days.select(*keys).distinct()
+    on_the_eve = recent.withColumn(DAY, as_date(START)).where(F.col(DAY) < first_day)
+    series = [on_the_eve.join(touched, list(keys), "left_semi"), days]
+    rebuilt = build_versions(union_all(part.select(*keys, VALUE, DAY) for part in series), keys)
+    untouched = recent.join(touched, list(keys), "left_anti")
+    return union_all([versions.where(~is_recent), untouched, rebuilt])
+
+
 def wide_versions(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     """One history per ``id``, with a column per attribute and a version for each change."""
     attribute, reading = F.col("attribute_name"), F.struct("observation_id", VALUE)

@@ -13,11 +13,13 @@ from attrhouse.sources.bank import CLIENT_CARDS, MONTHLY_SOURCES
 from attrhouse.sources.inputs import read_feed, read_table, read_tables
 from attrhouse.sources.registry import Feed, Source
 from attrhouse.sources.warehouse import Warehouse
-from attrhouse.streaming import observations
+from attrhouse.streaming.arrivals import ARRIVAL_COUNTS, maintain_arrival_counts
 from attrhouse.streaming.catalog import LIVE_CATALOG, maintain_catalog
 from attrhouse.streaming.facts import LIVE_FACTS, maintain_facts
+from attrhouse.streaming.keys import maintain_client_keys
 from attrhouse.streaming.lookups import answer_requests, answers_table
 from attrhouse.streaming.runner import replay
+from attrhouse.streaming.versions import LIVE_VERSIONS, maintain_versions
 
 
 def stream_monthly_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def stream_scd2_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dated versions of observed values, correcting them when late observations arrive."""
     warehouse = Warehouse.scratch(spark)
     stream = replay(read_table(spark, data_dir, "attr_observations"), "observation_id")
-    observations.maintain_versions(warehouse, stream).awaitTermination()
-    return warehouse.table(observations.live_versions()).read()
+    maintain_versions(warehouse, stream).awaitTermination()
+    return warehouse.table(LIVE_VERSIONS).read()
 
 
 def stream_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def stream_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: replay(observed, "observation_id"),
         lambda: highest_id(saved, "client_id"),
     )
-    observations.maintain_client_keys(warehouse, stream).awaitTermination()
+    maintain_client_keys(warehouse, stream).awaitTermination()
     return keys.read().withColumn("is_new", F.col("client_id") > last_saved)
 
 
@@ -56,8 +58,8 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving observations per source and hour, redeliveries only once."""
     warehouse = Warehouse.scratch(spark)
     stream = replay(read_table(spark, data_dir, "attr_observations"), "observation_id")
-    observations.maintain_arrival_counts(warehouse, stream).awaitTermination()
-    return warehouse.table(observations.ARRIVAL_COUNTS).read()
+    maintain_arrival_counts(warehouse, stream).awaitTermination()
+    return warehouse.table(ARRIVAL_COUNTS).read()
 
 
 def stream_attribute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

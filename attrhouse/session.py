@@ -25,8 +25,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily feed has hundreds of slice folders; a task for each costs more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Clustered facts reach a task in few partitions, so it need not sort them before writing.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load compiles more than the default 100 classes, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

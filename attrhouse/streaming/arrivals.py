@@ -1,21 +1,15 @@
-"""Jobs that follow a stream of observations."""
+"""Hourly counts that monitor a stream of observations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from attrhouse.functions.dates import month_label, utc_date, utc_hour
-from attrhouse.model import CLIENT_KEYS, TableSpec
-from attrhouse.operators import scd2
-from attrhouse.operators.keys import distinct_clients
-from attrhouse.operators.observations import SUBJECT
-from attrhouse.plans.dimensions import extend_client_keys
+from attrhouse.model import TableSpec
 from attrhouse.session import run_together
 from attrhouse.sources.warehouse import Warehouse
 from attrhouse.streaming.runner import start_job
 
-DEFAULT_CLIENT_BUCKETS = 8
-
 _BY_ARRIVAL_MONTH = {"month": lambda: month_label(utc_date("hour_start"))}
 
 ARRIVAL_COUNTS = TableSpec(
@@ -34,60 +28,6 @@ _COUNTED_OBSERVATIONS = TableSpec(
 )
 
 
-def live_versions(buckets: int = DEFAULT_CLIENT_BUCKETS) -> TableSpec:
-    """The table that ``maintain_versions`` keeps."""
-    return _by_client(
-        "live_value_history",
-        "attribute_value STRING, row_actual_from STRING NOT NULL, row_actual_to STRING NOT NULL",
-        buckets,
-    )
-
-
-def maintain_versions(
-    warehouse: Warehouse,
-    observations: DataFrame,
-    every: str | None = None,
-    buckets: int = DEFAULT_CLIENT_BUCKETS,
-) -> StreamingQuery:
-    """Keep dated versions of all observed values, correcting them when observations arrive late.
-
-    A late observation can split, merge or move versions, and versions alone do not tell how. So the
-    observed days are kept too, and each series that a batch touches is rebuilt from them. Both
-    tables are split by client into ``buckets``, a number that must not change between runs; a batch
-    reads and rewrites only the buckets of its clients.
-    """
-    history = warehouse.table(live_versions(buckets))
-    day_columns = "observed_dt DATE, attribute_value STRING, observation_id BIGINT"
-    observed = warehouse.table(_by_client("observed_days", day_columns, buckets))
-
-    def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = scd2.daily_values(batch, SUBJECT)
-        touched = arrived.select(*SUBJECT).distinct()
-        partitions = history.partitions_of(batch)
-        earlier = observed.read(partitions).join(touched, SUBJECT, "left_semi")
-        days = scd2.daily_values(earlier.unionByName(arrived), SUBJECT)
-        untouched = history.read(partitions).join(touched, SUBJECT, "left_anti")
-        versions = untouched.unionByName(scd2.build_versions(days, SUBJECT))
-        run_together(
-            warehouse.spark,
-            lambda: history.overwrite(versions, partitions),
-            lambda: observed.append(arrived),
-        )
-
-    return start_job(warehouse, history.spec.name, observations, load_batch, every)
-
-
-def maintain_client_keys(
-    warehouse: Warehouse, rows: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Give each ``id`` in a stream the next free key when it first appears."""
-
-    def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        extend_client_keys(warehouse, distinct_clients([batch]))
-
-    return start_job(warehouse, CLIENT_KEYS.name, rows, load_batch, every)
-
-
 def maintain_arrival_counts(
     warehouse: Warehouse, observations: DataFrame, every: str | None = None, grace_days: int = 2
 ) -> StreamingQuery:
@@ -137,9 +77,3 @@ def maintain_arrival_counts(
         )
 
     return start_job(warehouse, ARRIVAL_COUNTS.name, entries, load_batch, every)
-
-
-def _by_client(name: str, columns: str, buckets: int) -> TableSpec:
-    subject = "id STRING NOT NULL, source_id BIGINT NOT NULL, attribute_name STRING NOT NULL"
-    partitioning = {"bucket": lambda: F.pmod(F.xxhash64("id"), F.lit(buckets))}
-    return TableSpec(name, f"{subject}, {columns}", partitioning=partitioning)

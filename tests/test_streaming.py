@@ -8,14 +8,17 @@ import pytest
 from attrhouse import Feed
 from attrhouse.model import CLIENT_KEYS
 from attrhouse.operators.feeds import rejected
+from attrhouse.operators.frames import inline_table
 from attrhouse.queries import expected_sql, streams
 from attrhouse.sources.bank import CLIENT_CARDS
 from attrhouse.sources.inputs import read_feed, read_table
-from attrhouse.streaming import observations
+from attrhouse.streaming.arrivals import ARRIVAL_COUNTS, maintain_arrival_counts
 from attrhouse.streaming.catalog import LIVE_CATALOG, maintain_catalog
 from attrhouse.streaming.facts import LIVE_FACTS, maintain_facts
+from attrhouse.streaming.keys import maintain_client_keys
 from attrhouse.streaming.lookups import answer_requests, answers_table
 from attrhouse.streaming.runner import arriving_files
+from attrhouse.streaming.versions import LIVE_VERSIONS, maintain_versions
 from tests.helpers import assert_matches_sql, rows_of, stopped_after_commit
 
 
@@ -55,20 +58,38 @@ def test_facts(spark, warehouse, odd_dir, run_with_restarts):
 
 
 def test_versions(warehouse, odd_dir, run_with_restarts):
-    spec = observations.live_versions()
     run_with_restarts(
-        "attr_observations", lambda rows: observations.maintain_versions(warehouse, rows), spec.name
+        "attr_observations", lambda rows: maintain_versions(warehouse, rows), LIVE_VERSIONS.name
     )
-    versions = warehouse.table(spec).read()
+    versions = warehouse.table(LIVE_VERSIONS).read()
     assert_matches_sql(versions, odd_dir, expected_sql(streams.stream_scd2_changes))
 
 
+def test_late_values_split_and_merge_versions_but_spare_older_months(spark, warehouse, tmp_path):
+    schema = """observation_id BIGINT, id STRING, source_id BIGINT, attribute_name STRING,
+        observed_dt DATE, attribute_value STRING"""
+    inbox, history = str(tmp_path / "inbox"), warehouse.table(LIVE_VERSIONS)
+
+    def observe(sequence, values):
+        rows = [(sequence, "a", 1, "status", f"2024-{day}", value) for day, value in values.items()]
+        inline_table(spark, rows, schema).write.mode("append").parquet(inbox)
+        maintain_versions(warehouse, arriving_files(spark, inbox, schema)).awaitTermination()
+        return rows_of(history.read(), "row_actual_to", "attribute_value")
+
+    observe(1, {"01-01": "A", "01-20": "B", "03-10": "B"})
+    january = history.folders({"month": ["2024-01"]})
+    first, last = ("2024-01-19", "A"), ("9999-12-31", "B")
+    assert observe(2, {"03-01": "C"}) == [first, ("2024-02-29", "B"), ("2024-03-09", "C"), last]
+    assert observe(3, {"03-01": "B"}) == [first, last]
+    assert history.folders({"month": ["2024-01"]}) == january
+
+
 def test_arrival_counts(warehouse, odd_dir, run_with_restarts):
     def start(stream):
-        return observations.maintain_arrival_counts(warehouse, stream)
+        return maintain_arrival_counts(warehouse, stream)
 
-    run_with_restarts("attr_observations", start, observations.ARRIVAL_COUNTS.name)
-    counts = warehouse.table(observations.ARRIVAL_COUNTS).read()
+    run_with_restarts("attr_observations", start, ARRIVAL_COUNTS.name)
+    counts = warehouse.table(ARRIVAL_COUNTS).read()
     assert_matches_sql(counts, odd_dir, expected_sql(streams.stream_arrival_counts))
 
 
@@ -95,7 +116,7 @@ def test_client_keys_are_dense_and_never_change(spark, warehouse, odd_dir, run_w
 
     def start(stream):
         states.append(set(rows_of(keys.read())))
-        return observations.maintain_client_keys(warehouse, stream)
+        return maintain_client_keys(warehouse, stream)
 
     run_with_restarts("attr_observations", start, CLIENT_KEYS.name)
     final = rows_of(keys.read())
