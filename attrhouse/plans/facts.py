@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrhouse.functions.dates import month_label
 from attrhouse.operators.eav import to_facts
 from attrhouse.operators.feeds import accepted, rejected, winners
 from attrhouse.operators.frames import conform, union_all
 from attrhouse.operators.keys import attach_keys
 from attrhouse.operators.scd1 import OWNER, collisions, owning_source
-from attrhouse.operators.skew import fits_broadcast, salted_join
+from attrhouse.operators.skew import HotKeys, fits_broadcast, salted_join
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.tables import StoredTable
@@ -72,11 +73,7 @@ def replace_facts(warehouse: Warehouse, feeds: Sequence[Feed], keys: DataFrame)
 def find_collisions(
     table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, tie_break: Sequence[str] = ()
 ) -> DataFrame | None:
-    """The ``collisions`` of the feeds' winners with a table, or None if it lacks all their months.
-
-    Stored facts can only belong to clients that already have ``keys``, so this need not wait for
-    the keys of new ones.
-    """
+    """The ``collisions`` of the feeds' winners with a table; None if it lacks their months."""
     if not table.folders():
         return None
     periods = (accepted(feed).select(feed.source.period, feed.source.tag()) for feed in feeds)
@@ -113,14 +110,23 @@ def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Fe
     ``outdated`` has client, period and ``OWNER`` of each row, and its stored ``source_id``.
     """
     sources = [feed.source for feed in updates]
-    key = [_client_column(table), sources[0].period, OWNER]
-    partitions = table.partitions_of(outdated)
-    removed = outdated.select(*key)
-    stored = table.read(partitions).select("*", owning_source(sources))
-    kept = salted_join(stored, removed, key, "left_anti").drop(OWNER)
-    if not fits_broadcast(removed):
-        kept = table.cluster(kept)
-    facts = kept.unionByName(clustered_facts(table, updates))
+    period, owner = sources[0].period, owning_source(sources)
+    key = [_client_column(table), period, OWNER]
+    partitions, removed = table.partitions_of(outdated), outdated.select(*key)
+    stored = table.read(partitions).select("*", owner)
+    hot = HotKeys(stored, key)
+
+    def kept_of(month: str) -> DataFrame:
+        facts = table.read(partitions | {"month": [month]}).select("*", owner)
+        of_month = removed.where(month_label(period) == month)
+        return salted_join(facts, of_month, key, "left_anti", hot=hot)
+
+    # Either way the kept facts stay clustered: they do not move, or each month is shuffled alone.
+    if fits_broadcast(removed):
+        kept = [salted_join(stored, removed, key, "left_anti")]
+    else:
+        kept = [kept_of(month) for month in partitions["month"]]
+    facts = union_all([clustered_facts(table, updates), *(rows.drop(OWNER) for rows in kept)])
     return table.overwrite(facts, partitions, clustered=True)
 
 

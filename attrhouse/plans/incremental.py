@@ -80,6 +80,7 @@ def _after(feed: Feed, last_seq: int | None) -> Feed:
 
 def _merge(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
     targets = [(warehouse.table(group[0].source.target), group) for group in by_fact_table(feeds)]
+    # Loaded facts belong to clients with saved keys, so the search need not wait for new keys.
     saved_keys = warehouse.table(CLIENT_KEYS).read()
     keys, *collisions = run_together(
         warehouse.spark,

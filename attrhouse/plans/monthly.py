@@ -44,13 +44,9 @@ def upsert_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> StoredTable:
 
     A delivered value replaces all stored ones under its key, even if it is null or stamped earlier.
     """
-    table, saved_keys = _fact_table(warehouse), warehouse.table(CLIENT_KEYS).read()
-    keys, contested = run_together(
-        warehouse.spark,
-        lambda: _extended_keys(warehouse, feeds),
-        lambda: find_collisions(table, feeds, saved_keys),
-    )
-    return merge_facts(table, feeds, keys, contested)
+    # Keys come first, as an adopted table may hold orphans under a key that is only now given out.
+    table, keys = _fact_table(warehouse), _extended_keys(warehouse, feeds)
+    return merge_facts(table, feeds, keys, find_collisions(table, feeds, keys))
 
 
 def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTable:

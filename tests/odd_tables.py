@@ -106,7 +106,7 @@ def write_tables(folder: Path, rows: int, seed: int) -> str:
         None,
         2 * rows,
         copies=True,
-        client_id=(LONG, [3, 3, 3, 8, 20, 21, 40, 77, None]),
+        client_id=(LONG, [3, 3, 3, 8, 20, 21, 40, 41, 77, None]),
         attribute_id=(INT, [5, 5, 5, 8, 15, 19, 24, 2, 0, 999, None]),
         report_dt=(TEXT, MONTHS * 2 + BAD_PERIODS),
         attribute_value=(TEXT, TEXTS + ["1"] * 5),
