@@ -2,10 +2,11 @@
 
 import datetime as dt
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import parse_date, utc_now
@@ -20,7 +21,7 @@ from attrhouse.plans.dimensions import extend_attributes, extend_client_keys
 from attrhouse.plans.facts import clustered_facts, keyed_winners
 from attrhouse.session import run_together
 from attrhouse.sources.registry import MONTHLY, Feed, Source, SourceError, numbered, registry_table
-from attrhouse.sources.slices import find_slices, read_slices, slice_schema
+from attrhouse.sources.slices import SliceFolder, find_slices, read_slices, slice_schema
 from attrhouse.sources.warehouse import Warehouse
 
 
@@ -39,28 +40,7 @@ def load_evolving_feed(
     folders = find_slices(spark, source_dir, source)
     if not folders:
         return
-    schemas = run_together(spark, *(partial(slice_schema, spark, folder) for folder in folders))
-    layouts = [
-        tuple(name for name in schema.names if name not in source.standard_columns)
-        for schema in schemas
-    ]
-    listings = inline_table(
-        spark,
-        [
-            (place, source.source_id, folder.value, layout)
-            for place, (folder, layout) in enumerate(zip(folders, layouts))
-        ],
-        "listing_id BIGINT, source_id BIGINT, listed_dt STRING, attribute_names ARRAY<STRING>",
-    ).withColumn("listed_dt", parse_date("listed_dt"))
-
-    # Slices of one schema share a scan.
-    alike = defaultdict(list)
-    for folder, layout, schema in zip(folders, layouts, schemas):
-        alike[layout, schema.simpleString()].append(folder)
-    scans = [
-        read_slices(spark, replace(source, attributes=numbered(1, layout)), group)
-        for (layout, _), group in alike.items()
-    ]
+    scans, listings = _discover(spark, source, folders)
     registered, keys = run_together(
         spark,
         lambda: _register(warehouse, source, listings, run_time or utc_now()),
@@ -99,6 +79,25 @@ def attribute_usage(warehouse: Warehouse) -> DataFrame:
     return salted_join(history, usage, ATTRIBUTE).fillna({"fact_rows": 0, "null_values": 0})
 
 
+def _discover(
+    spark: SparkSession, source: Source, folders: Sequence[SliceFolder]
+) -> tuple[list[Feed], DataFrame]:
+    """One scan for each schema among the slices, and each slice's columns as a listing."""
+    schemas = run_together(spark, *(partial(slice_schema, spark, folder) for folder in folders))
+    alike = defaultdict(list)
+    for folder, schema in zip(folders, schemas):
+        alike[schema].append(folder)
+
+    scans, listed = [], []
+    for schema, group in alike.items():
+        columns = [name for name in schema.names if name not in source.standard_columns]
+        scans.append(read_slices(spark, replace(source, attributes=numbered(1, columns)), group))
+        listed += [(0, source.source_id, folder.value, columns) for folder in group]
+    fields = "listing_id BIGINT, source_id BIGINT, listed_dt STRING, attribute_names ARRAY<STRING>"
+    listings = inline_table(spark, listed, fields)
+    return scans, listings.withColumn("listed_dt", parse_date("listed_dt"))
+
+
 def _register(
     warehouse: Warehouse, source: Source, listings: DataFrame, run_time: dt.datetime
 ) -> Source:

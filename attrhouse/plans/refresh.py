@@ -144,5 +144,6 @@ def _check_ids(dimension: DataFrame, sources: Sequence[Source]) -> None:
         [(each.source_id, *attribute) for each in sources for attribute in each.attributes.items()],
         "source_id BIGINT, attribute_name STRING, attribute_id INT",
     )
-    if conflict := used.join(dimension, used.columns, "left_anti").first():
+    of_sources = dimension.where(dimension.source_id.isin([each.source_id for each in sources]))
+    if conflict := used.join(of_sources, used.columns, "left_anti").first():
         logger.warning("The registry disagrees with the source definitions, first on %s", conflict)
