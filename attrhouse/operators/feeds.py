@@ -33,8 +33,9 @@ def accepted(feed: Feed) -> DataFrame:
 
 
 def rejected(feed: Feed) -> DataFrame:
-    """All other rows, whole, with their ``reason``."""
-    return feed.rows.withColumn("reason", reject_reason(feed.source)).where("reason IS NOT NULL")
+    """All other rows, whole, with their ``reject_reason``."""
+    judged = feed.rows.withColumn("reject_reason", reject_reason(feed.source))
+    return judged.where("reject_reason IS NOT NULL")
 
 
 def precedence(source: Source) -> list[Column]:

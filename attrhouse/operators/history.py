@@ -40,8 +40,9 @@ def change_requests(
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The requests that cannot be carried out, with their ``reason``."""
-    return requests.withColumn("reason", _request_problem()).where("reason IS NOT NULL")
+    """The requests that cannot be carried out, with their ``reject_reason``."""
+    judged = requests.withColumn("reject_reason", _request_problem())
+    return judged.where("reject_reason IS NOT NULL")
 
 
 def added_rows(history: DataFrame, requests: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def new_keys(saved: DataFrame, clients: DataFrame) -> DataFrame:
 def attach_keys(
     rows: DataFrame, keys: DataFrame, *, hot: HotKeys | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the ``client_id`` of each row's raw ``id``.
+    """Set ``client_id`` to the key of each row's raw ``id``.
 
     Args:
         rows: Rows with an ``id``.
@@ -46,6 +46,7 @@ def attach_keys(
         strict: Fail on an id without a key, instead of leaving its key null.
     """
     lookup = keys.selectExpr("raw_client_id AS id", "client_id")
+    rows = rows.drop("client_id")
     if hot is None:
         keyed = rows.join(lookup, "id", "left")
     else:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from attrhouse.operators.feeds import accepted, client_sample
 from attrhouse.operators.frames import union_all
@@ -30,7 +31,7 @@ def validate_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     return union_all(
         warehouse.quarantine(feed.source.name)
         .read()
-        .select(feed.source.tag(), "arrival_seq", "id", "reason")
+        .select(feed.source.tag(), "arrival_seq", "id", F.col("reject_reason").alias("reason"))
         for feed in feeds
     )
 

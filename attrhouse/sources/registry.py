@@ -60,8 +60,9 @@ class Source:
     def __post_init__(self) -> None:
         if self.cadence not in PERIOD_COLUMNS:
             raise SourceError(f"Source {self.name} has the unknown cadence {self.cadence!r}")
-        if reserved := [name for name in self.attributes if name in self.standard_columns]:
-            raise SourceError(f"Source {self.name} lists standard columns: {reserved}")
+        reserved = [*self.standard_columns, "client_id", "source_id"]
+        if clashes := [name for name in self.attributes if name in reserved]:
+            raise SourceError(f"Source {self.name} lists standard columns: {clashes}")
 
     @property
     def columns(self) -> list[str]:

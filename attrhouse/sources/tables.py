@@ -101,7 +101,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> dict[str, list[str]]:
-        """The partitions that some rows belong to, at most as many as the table has folders."""
+        """The partitions that some rows belong to. Only their labels are collected."""
         labels = self._label_columns()
         found = rows.select(*labels.values()).distinct().collect()
         return {name: sorted({row[place] for row in found}) for place, name in enumerate(labels)}
@@ -111,7 +111,7 @@ class StoredTable:
 
         A large partition is split over many tasks. The rows need only the partitioning's columns.
         """
-        labels = self._label_columns()
+        labels = {f"_{name}": label for name, label in self._label_columns().items()}
         return rows.withColumns(labels).hint("rebalance", *labels).drop(*labels) if labels else rows
 
     def overwrite(
@@ -179,6 +179,8 @@ class StoredTable:
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         labels = self._label_columns()
+        if taken := sorted(labels.keys() & rows.columns):
+            raise ValueError(f"Table {self.spec.name} uses the names {taken} for its partitions")
         write_parquet(rows.withColumns(labels), f"{self._root.path}/{folder}", list(labels))
         return self._find_partitions(folder)
 

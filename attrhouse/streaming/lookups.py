@@ -9,7 +9,7 @@ from attrhouse.functions.columns import quoted
 from attrhouse.functions.dates import month_label
 from attrhouse.model import TableSpec
 from attrhouse.operators.skew import HotKeys
-from attrhouse.session import materialize, run_together
+from attrhouse.session import run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
@@ -38,7 +38,8 @@ def answer_requests(
     after a stop, is recognised among the stored answers of its month and not answered twice.
     """
     answers = answers_table(warehouse, feed)
-    changes = materialize(state_changes(feed, feed.source.period))
+    timeline = warehouse.table(f"timelines/{feed.source.name}")
+    changes = timeline.overwrite(state_changes(feed, feed.source.period)).read()
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         months, hot = run_together(

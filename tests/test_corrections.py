@@ -159,5 +159,5 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, warehouse,
     validate_feeds(warehouse, feeds)
     for feed in feeds:
         accepted = warehouse.table(f"accepted/{feed.source.name}").read()
-        refused = warehouse.quarantine(feed.source.name).read().drop("reason")
+        refused = warehouse.quarantine(feed.source.name).read().drop("reject_reason")
         assert rows_of(accepted.union(refused)) == rows_of(feed.rows)

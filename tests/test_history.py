@@ -95,7 +95,7 @@ def test_a_stopped_retirement_loses_no_rows(spark, warehouse, final):
 def test_overlong_names_are_set_aside_and_refused_by_the_table(spark, warehouse):
     overlong = requests(spark, ("add", ["x" * 251], "2024-01-22"))
     table = jobs.rebuild_from_requests(warehouse, overlong)
-    assert rows_of(warehouse.quarantine(jobs.REQUESTS).read(), "reason") == [("long_name",)]
+    assert rows_of(warehouse.quarantine(jobs.REQUESTS).read(), "reject_reason") == [("long_name",)]
     too_long = inline_table(spark, [(1, "x" * 256, *FINAL[0][2:])], ATTRIBUTE_HISTORY.schema)
     with pytest.raises(PySparkException, match="longer than 255"):
         table.append(too_long)

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from attrhouse import Feed, load_new_deliveries
+from attrhouse import Feed, Source, load_new_deliveries
 from attrhouse.model import ATTRIBUTE_HISTORY, CLIENT_KEYS, DAILY_FACTS, LOAD_LOG, MONTHLY_FACTS
 from attrhouse.plans.evolving import attribute_usage, load_evolving_feed
+from attrhouse.plans.reading import facts_on
 from attrhouse.plans.refresh import refresh_tables
+from attrhouse.sources.registry import numbered
 from attrhouse.sources.slices import write_slices
 from tests.helpers import INCOME, RUN_TIME, income_feed, rows_of, status_feed, stopped_before_commit
 
@@ -78,6 +80,20 @@ def test_incremental_loads_carry_on_only_after_a_finished_refresh(spark, warehou
     assert_fully_loaded(warehouse)
 
 
+def test_a_source_may_use_the_warehouses_own_words_for_its_columns(spark, warehouse):
+    names = ["attribute_name", "month", "net.amt", "reason", "source"]
+    source = Source(2, "awkward", "monthly", numbered(1, names), derived={"id": "client_id"})
+    rows = income_feed(spark, INCOMES).rows.withColumnRenamed("id", "client_id")
+    delivered = rows.withColumns({name: F.col("arrival_seq") for name in [*names, "source_id"]})
+    feed = Feed.of(source, delivered)
+    refresh_tables(warehouse, [feed.where(F.col("arrival_seq") < 10)], RUN_TIME)
+    load_new_deliveries(warehouse, [feed], RUN_TIME)
+    facts = rows_of(facts_on(warehouse, "2023-02-28"))
+    assert facts == [("m", 2, name, "12", "2023-02-28") for name in names]
+    refused = rows_of(warehouse.quarantine("awkward").read(), "reason", "reject_reason")
+    assert refused == [(3, "null_id"), (13, "bad_period")]
+
+
 def test_changing_columns_keep_their_ids_and_enter_the_history(spark, warehouse, tmp_path):
     refresh_tables(warehouse, arrived(spark, 9), RUN_TIME)
     layouts = {

@@ -123,7 +123,8 @@ def test_dimensions_describe_the_sources_and_carry_the_run_time(built):
 
 
 def test_rows_without_a_key_are_quarantined_whole(built):
-    assert rows_of(built.quarantine("income").read(), "income_amt", "reason") == [("4", "null_id")]
+    refused = built.quarantine("income").read()
+    assert rows_of(refused, "income_amt", "reject_reason") == [("4", "null_id")]
 
 
 def test_facts_are_read_back_by_name_from_few_partitions(built):
