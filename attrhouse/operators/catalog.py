@@ -6,17 +6,18 @@ An attribute is a pair of source and name, so a name that two sources use has tw
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrhouse.functions.attributes import attribute_description, attribute_type
 from attrhouse.functions.dates import OPEN_END, time_literal
 from attrhouse.model import DIM_ATTRIBUTES, DIM_SOURCES
 from attrhouse.operators.components import connected_components
-from attrhouse.operators.frames import conform, highest_id
+from attrhouse.operators.frames import conform, highest_id, inline_table
 from attrhouse.operators.numbering import number_rows
 from attrhouse.operators.skew import HotKeys, salted_join
 from attrhouse.session import materialize
+from attrhouse.sources.registry import Source
 
 ATTRIBUTE = ["source_id", "attribute_name"]
 
@@ -50,6 +51,18 @@ def attribute_catalog(registry: DataFrame) -> DataFrame:
     return _catalog_entries(registered_attributes(registry), ["source_id", "position"], after=0)
 
 
+def defined_attributes(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
+    """Catalog entries for the attributes of some sources, under the ids that those define."""
+    entries = [
+        (attribute_id, source.source_id, name, source.cadence)
+        for source in sources
+        for name, attribute_id in source.attributes.items()
+    ]
+    schema = "attribute_id INT, source_id BIGINT, attribute_name STRING, update_frequency STRING"
+    untyped = inline_table(spark, entries, schema)
+    return untyped.withColumn("data_type", attribute_type("attribute_name"))
+
+
 def new_attributes(catalog: DataFrame, registry: DataFrame, observations: DataFrame) -> DataFrame:
     """Entries, after the highest id, for what registered sources send but never announced."""
     unknown = (

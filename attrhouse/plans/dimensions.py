@@ -1,13 +1,18 @@
 """Keeping the key map and the two dimensions."""
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.model import CLIENT_KEYS, DIM_ATTRIBUTES, DIM_SOURCES
 from attrhouse.operators import catalog
+from attrhouse.operators.frames import highest_id
 from attrhouse.operators.keys import new_keys
+from attrhouse.session import run_together
+from attrhouse.sources.registry import Source, registry_table
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
 
@@ -27,6 +32,43 @@ def refresh_attributes(
     return warehouse.table(DIM_ATTRIBUTES).overwrite(dimension)
 
 
+def register_sources(
+    warehouse: Warehouse, sources: Sequence[Source], run_time: dt.datetime
+) -> list[Source]:
+    """Add what the dimensions lack of some source definitions, and return them with the saved ids.
+
+    A saved attribute keeps its id, even if a changed definition now gives it another. A new one
+    gets its defined id if that lies beyond all saved ones, and otherwise the next free one.
+    """
+    spark = warehouse.spark
+    attributes, registered = warehouse.table(DIM_ATTRIBUTES), warehouse.table(DIM_SOURCES)
+    # These reads return no more rows than the sources have ever had columns.
+    of_sources = F.col("source_id").isin([source.source_id for source in sources])
+    last_id, entries, listed = run_together(
+        spark,
+        lambda: highest_id(attributes.read(), "attribute_id"),
+        attributes.read().where(of_sources).collect,
+        registered.read().where(of_sources).select("source_id").collect,
+    )
+    saved = {(entry.source_id, entry.attribute_name): entry.attribute_id for entry in entries}
+
+    bound, additions = [], []
+    for source in sources:
+        ids = {name: saved.get((source.source_id, name)) for name in source.attributes}
+        unsaved = [name for name, attribute_id in ids.items() if attribute_id is None]
+        for name in unsaved:
+            ids[name] = last_id = max(source.attributes[name], last_id + 1)
+        bound.append(replace(source, attributes=ids))
+        additions += [bound[-1].narrowed(unsaved)] if unsaved else []
+
+    if unlisted := [source for source in sources if (source.source_id,) not in listed]:
+        registered.append(catalog.source_dimension(registry_table(spark, unlisted), run_time))
+    if additions:
+        added = catalog.defined_attributes(spark, additions)
+        attributes.append(catalog.attribute_dimension(added, run_time))
+    return bound
+
+
 def extend_attributes(
     warehouse: Warehouse, registry: DataFrame, observations: DataFrame, run_time: dt.datetime
 ) -> DataFrame:

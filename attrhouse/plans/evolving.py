@@ -17,10 +17,10 @@ from attrhouse.operators.frames import inline_table, union_all
 from attrhouse.operators.history import from_listings
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.skew import salted_join
-from attrhouse.plans.dimensions import extend_attributes, extend_client_keys
+from attrhouse.plans.dimensions import extend_client_keys, register_sources
 from attrhouse.plans.facts import clustered_facts, keyed_winners
 from attrhouse.session import run_together
-from attrhouse.sources.registry import MONTHLY, Feed, Source, SourceError, numbered, registry_table
+from attrhouse.sources.registry import MONTHLY, Feed, Source, SourceError, numbered
 from attrhouse.sources.slices import SliceFolder, find_slices, read_slices, slice_schema
 from attrhouse.sources.warehouse import Warehouse
 
@@ -41,9 +41,11 @@ def load_evolving_feed(
     if not folders:
         return
     scans, listings = _discover(spark, source, folders)
-    registered, keys = run_together(
+    columns = numbered(1, (name for scan in scans for name in scan.source.columns))
+    discovered = replace(source, attributes=columns)
+    (registered,), keys = run_together(
         spark,
-        lambda: _register(warehouse, source, listings, run_time or utc_now()),
+        lambda: register_sources(warehouse, [discovered], run_time or utc_now()),
         lambda: extend_client_keys(warehouse, distinct_clients(scan.rows for scan in scans)),
     )
     feeds = [Feed(registered.narrowed(scan.source.columns), scan.rows) for scan in scans]
@@ -96,15 +98,3 @@ def _discover(
     fields = "listing_id BIGINT, source_id BIGINT, listed_dt STRING, attribute_names ARRAY<STRING>"
     listings = inline_table(spark, listed, fields)
     return scans, listings.withColumn("listed_dt", parse_date("listed_dt"))
-
-
-def _register(
-    warehouse: Warehouse, source: Source, listings: DataFrame, run_time: dt.datetime
-) -> Source:
-    """The source with all listed columns as attributes, under the ids that the dimension gives."""
-    mentioned = listings.select("source_id", F.explode("attribute_names").alias("attribute_name"))
-    registry = registry_table(warehouse.spark, [source])
-    dimension = extend_attributes(warehouse, registry, mentioned, run_time)
-    # One row for each column of the feed.
-    own = dimension.join(mentioned, ATTRIBUTE, "left_semi").select("attribute_name", "attribute_id")
-    return replace(source, attributes=dict(own.collect()))

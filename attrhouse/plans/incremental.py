@@ -14,7 +14,7 @@ from attrhouse.operators.feeds import slice_row_counts
 from attrhouse.operators.frames import highest_id
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.loads import log_entries
-from attrhouse.plans.dimensions import extend_client_keys
+from attrhouse.plans.dimensions import extend_client_keys, register_sources
 from attrhouse.plans.facts import by_fact_table, find_collisions, merge_facts, set_aside_rejected
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
@@ -34,10 +34,12 @@ def load_new_deliveries(
 ) -> bool:
     """Load the rows whose ``arrival_seq`` lies beyond what earlier runs have loaded.
 
-    Any series of runs ends with the facts of one full refresh, except that clients keep the key
-    they were first given. A run is finished once its log entries are stored, together with how far
-    it got. Every step before that can be repeated without effect, so after a stop the next run
-    simply covers the same rows again.
+    Any series of runs ends with the facts of one full refresh, except that clients and attributes
+    keep the ids that they were first given. New sources and attributes join the dimensions.
+
+    A run is finished once its log entries are stored, together with how far it got. Every step
+    before that can be repeated without effect, so after a stop the next run simply covers the same
+    rows again.
 
     Returns:
         Whether there was anything to load.
@@ -47,14 +49,16 @@ def load_new_deliveries(
     if progress.get(REFRESHING):
         raise RuntimeError(f"A full refresh of {warehouse.root} is unfinished; run it again first")
     loaded, run = progress.get(LOADED_UP_TO, {}), progress.get(FINISHED_RUNS, 0) + 1
-    fresh = [_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
-    if all(feed.rows.isEmpty() for feed in fresh):
+    unloaded = [_rows_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
+    if all(rows.isEmpty() for rows in unloaded):
         return False
+    run_time = run_time or utc_now()
+    sources = register_sources(warehouse, [feed.source for feed in feeds], run_time)
+    fresh = [Feed(source, rows) for source, rows in zip(sources, unloaded)]
 
     def prepare_log() -> tuple[DataFrame, dict[str, int]]:
-        counts, sources = materialize(slice_row_counts(fresh)), [feed.source for feed in fresh]
-        last_entry = highest_id(log.read(), "load_id")
-        entries = log_entries(counts, sources, run_time or utc_now(), after=last_entry)
+        counts = materialize(slice_row_counts(fresh))
+        entries = log_entries(counts, sources, run_time, after=highest_id(log.read(), "load_id"))
         return entries, last_arrivals(counts)
 
     (entries, reached), *_ = run_together(
@@ -74,8 +78,8 @@ def last_arrivals(slice_counts: DataFrame) -> dict[str, int]:
     return {str(source_id): last_seq for source_id, last_seq in per_source.collect()}
 
 
-def _after(feed: Feed, last_seq: int | None) -> Feed:
-    return feed if last_seq is None else feed.where(F.col("arrival_seq") > last_seq)
+def _rows_after(feed: Feed, last_seq: int | None) -> DataFrame:
+    return feed.rows if last_seq is None else feed.rows.where(F.col("arrival_seq") > last_seq)
 
 
 def _merge(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:

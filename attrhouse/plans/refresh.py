@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import CLIENT_KEYS, LOAD_LOG
+from attrhouse.model import CLIENT_KEYS, DIM_ATTRIBUTES, LOAD_LOG
+from attrhouse.operators.catalog import ATTRIBUTE, attribute_dimension, defined_attributes
 from attrhouse.operators.feeds import slice_row_counts
-from attrhouse.operators.frames import inline_table
 from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
@@ -49,7 +49,7 @@ def build_warehouse(
         run_time: The time to stamp on dimensions and log; now by default.
         sources: The feeds to load.
         registry: The registry table behind the dimensions, which may list more sources than are
-            loaded. By default it lists just ``sources``.
+            loaded. By default they describe just ``sources``.
         slices: The slices to load, by source name. By default all slices of all sources.
 
     Returns:
@@ -94,7 +94,6 @@ def refresh_tables(
     """
     spark, sources = warehouse.spark, [feed.source for feed in feeds]
     run_time = run_time or utc_now()
-    registry = registry_table(spark, sources) if registry is None else registry
     log = warehouse.table(LOAD_LOG).set_properties({REFRESHING: True})
 
     def prepare_log() -> tuple[DataFrame, dict[str, int]]:
@@ -106,8 +105,7 @@ def refresh_tables(
         prepare_log,
         lambda: refresh_facts(warehouse, feeds),
         lambda: _empty_unfed_tables(warehouse, sources),
-        lambda: refresh_sources(warehouse, registry, run_time),
-        lambda: _check_ids(refresh_attributes(warehouse, registry, run_time).read(), sources),
+        lambda: _refresh_dimensions(warehouse, sources, registry, run_time),
     )
     # The log comes last, as it vouches for everything else.
     log.overwrite(entries, properties={LOADED_UP_TO: loaded_up_to, REFRESHING: False})
@@ -137,13 +135,20 @@ def _empty_unfed_tables(warehouse: Warehouse, sources: Sequence[Source]) -> None
             table.overwrite(table.read().limit(0))
 
 
-def _check_ids(dimension: DataFrame, sources: Sequence[Source]) -> None:
-    """Warn if the dimension numbers the loaded attributes differently from their facts."""
-    used = inline_table(
-        dimension.sparkSession,
-        [(each.source_id, *attribute) for each in sources for attribute in each.attributes.items()],
-        "source_id BIGINT, attribute_name STRING, attribute_id INT",
-    )
+def _refresh_dimensions(
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    registry: DataFrame | None,
+    run_time: dt.datetime,
+) -> None:
+    """Replace both dimensions. Warns if a registry numbers attributes unlike the facts."""
+    defined = defined_attributes(warehouse.spark, sources)
+    if registry is None:
+        refresh_sources(warehouse, registry_table(warehouse.spark, sources), run_time)
+        warehouse.table(DIM_ATTRIBUTES).overwrite(attribute_dimension(defined, run_time))
+        return
+    refresh_sources(warehouse, registry, run_time)
+    dimension = refresh_attributes(warehouse, registry, run_time).read()
     of_sources = dimension.where(dimension.source_id.isin([each.source_id for each in sources]))
-    if conflict := used.join(of_sources, used.columns, "left_anti").first():
+    if conflict := defined.join(of_sources, ["attribute_id", *ATTRIBUTE], "left_anti").first():
         logger.warning("The registry disagrees with the source definitions, first on %s", conflict)

@@ -1,5 +1,7 @@
 """Incremental loads end where a full refresh would, however they are cut, stopped or repeated."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,23 @@ def test_incremental_loads_carry_on_only_after_a_finished_refresh(spark, warehou
     assert_fully_loaded(warehouse)
 
 
+def test_a_new_column_in_the_definitions_shifts_no_saved_id(spark, warehouse):
+    load_new_deliveries(warehouse, arrived(spark, 9), RUN_TIME)
+    status, income = arrived(spark, 99)
+    wider = replace(status.source, attributes=numbered(1, ["status", "grade"]))
+    shifted = replace(income.source, attributes=numbered(3, income.source.columns))
+    feeds = [Feed(wider, status.rows.withColumn("grade", F.lit("A"))), Feed(shifted, income.rows)]
+    load_new_deliveries(warehouse, feeds, RUN_TIME)
+    facts = facts_on(warehouse, "2023-01-06")
+    assert rows_of(facts, "id", "attribute_name", "attribute_value") == [
+        ("m", "status", "open first"),
+        ("z", "grade", "A"),
+        ("z", "status", "longer"),
+    ]
+    monthly = warehouse.table(MONTHLY_FACTS).read()
+    assert set(rows_of(monthly, "attribute_id")) == {(2,), (3,)}
+
+
 def test_a_source_may_use_the_warehouses_own_words_for_its_columns(spark, warehouse):
     names = ["attribute_name", "month", "net.amt", "reason", "source"]
     source = Source(2, "awkward", "monthly", numbered(1, names), derived={"id": "client_id"})

@@ -147,12 +147,19 @@ def test_a_run_after_an_earlier_and_a_stopped_one_gives_the_same(warehouse, sour
     assert contents(warehouse) == contents(built)
 
 
-def test_a_fact_table_that_loses_its_sources_is_emptied(warehouse, source_dir, caplog):
+def test_a_fact_table_that_loses_its_sources_is_emptied(warehouse, source_dir):
     build(warehouse, source_dir)
-    assert "disagrees" not in caplog.text
     build(warehouse, source_dir, sources=[INCOME])
     assert warehouse.table(model.DAILY_FACTS).read().count() == 0
-    assert "disagrees" in caplog.text
+    dimension = warehouse.table(model.DIM_ATTRIBUTES).read()
+    assert dict(rows_of(dimension, "attribute_name", "attribute_id")) == INCOME.attributes
+
+
+@pytest.mark.parametrize(("registered", "warns"), [(SOURCES, False), ([INCOME], True)])
+def test_a_registry_with_other_ids_is_pointed_out(warehouse, source_dir, caplog, registered, warns):
+    registry = registry_table(warehouse.spark, registered)
+    build(warehouse, source_dir, sources=[INCOME], registry=registry)
+    assert ("disagrees" in caplog.text) == warns
 
 
 def test_nothing_is_written_if_a_slice_folder_has_no_files(warehouse, tmp_path):
