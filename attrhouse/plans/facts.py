@@ -49,12 +49,12 @@ def clustered_facts(table: StoredTable, updates: Sequence[Feed]) -> DataFrame:
 
 
 def set_aside_rejected(
-    warehouse: Warehouse, feeds: Sequence[Feed], batch: str | None = None
+    warehouse: Warehouse, feeds: Sequence[Feed], batch: str | None = None, prefix: str = ""
 ) -> None:
-    """Quarantine the rows that cannot be keyed, under the names of their sources."""
+    """Quarantine the rows that cannot be keyed, under ``prefix`` and their source's name."""
 
     def set_aside(feed: Feed) -> None:
-        warehouse.set_aside(feed.source.name, rejected(feed), batch)
+        warehouse.set_aside(prefix + feed.source.name, rejected(feed), batch)
 
     run_together(warehouse.spark, *(partial(set_aside, feed) for feed in feeds))
 

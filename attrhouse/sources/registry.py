@@ -164,7 +164,7 @@ def sources_from_json(text: str) -> list[Source]:
                 source_id=entry["source_id"],
                 name=entry["source_name"],
                 cadence=entry["update_frequency"],
-                attributes=numbered(next_id, entry["business_columns"]),
+                attributes=numbered(next_id, entry["business_columns"] or ()),
                 description=entry.get("source_description"),
                 derived=entry.get("derived", {}),
             )

@@ -19,10 +19,13 @@ from attrhouse.sources.registry import DAILY, MONTHLY, Feed, SourceError
 from attrhouse.sources.warehouse import Warehouse
 from attrhouse.streaming.runner import start_job
 
+# Sets the streams' tables and quarantines apart, so that batch loads can run beside them.
+LIVE_PREFIX = "live_"
+
 
 def _live(facts: TableSpec) -> TableSpec:
     schema = facts.schema.replace("client_id BIGINT", "id STRING") + ", arrival_seq BIGINT NOT NULL"
-    return replace(facts, name=f"live_{facts.name}", schema=schema, key=("id", *facts.key[1:]))
+    return replace(facts, name=LIVE_PREFIX + facts.name, schema=schema, key=("id", *facts.key[1:]))
 
 
 LIVE_FACTS = {MONTHLY: _live(MONTHLY_FACTS), DAILY: _live(DAILY_FACTS)}
@@ -53,7 +56,7 @@ def maintain_facts(
         run_together(
             warehouse.spark,
             lambda: merge(feeds),
-            lambda: set_aside_rejected(warehouse, feeds, batch=f"stream-{batch_id}"),
+            lambda: set_aside_rejected(warehouse, feeds, str(batch_id), LIVE_PREFIX),
         )
 
     stream = union_all(packed, fill_missing=True)

@@ -54,7 +54,7 @@ def test_facts(spark, warehouse, odd_dir, run_with_restarts):
     facts = warehouse.table(LIVE_FACTS["daily"]).read()
     assert_matches_sql(facts, odd_dir, expected_sql(streams.stream_daily_scd2), ["arrival_seq"])
     refused = rejected(read_feed(spark, odd_dir, CLIENT_CARDS))
-    assert rows_of(warehouse.quarantine(CLIENT_CARDS.name).read()) == rows_of(refused)
+    assert rows_of(warehouse.quarantine(f"live_{CLIENT_CARDS.name}").read()) == rows_of(refused)
 
 
 def test_versions(warehouse, odd_dir, run_with_restarts):
