@@ -193,6 +193,7 @@ def _spread(rows: DataFrame) -> Column:
     """A pseudo-random number from a row's content and its input partition.
 
     It parts exact copies at least as widely as the input does, and unlike a random number it comes
-    out the same when a lost task runs again.
+    out the same when a lost task runs again. Maps are left out, since Spark does not hash them.
     """
-    return F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    hashable = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -40,9 +40,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file. Fails if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
         stream = self._files.create(self._child(name), False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
