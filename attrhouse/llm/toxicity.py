@@ -9,6 +9,7 @@ the training sample, finds the telling features and reduces the texts to them; o
 rows are collected for the fit.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -31,7 +32,9 @@ MAX_FEATURES = 4096
 MIN_ASSOCIATION = 8.0
 STEM_BYTES = 6
 L1_PENALTY = 0.3
-L2_PENALTY = 0.03
+L2_PENALTY = 0.1
+# By how many standard errors the share of toxic texts among those with a feature is doubted.
+DOUBT = 3.0
 PAIRING_PENALTY = 1.0
 THRESHOLD = 0.5
 
@@ -102,10 +105,12 @@ def train_toxicity(
         for group in identity_groups
         for term in group
     }
-    vocabulary = sorted(_telling_features(sample) | _features(b" ".join(swaps)))
+    telling = _telling_features(sample)
+    vocabulary = sorted(telling.keys() | _features(b" ".join(swaps)))
+    priors = [telling.get(feature, 0.0) for feature in vocabulary]
     rows = _training_rows(sample, vocabulary, swaps)
     class_weights = np.maximum(_class_sizes(usable) / rows_per_class, 1)
-    *weights, bias = _fit(rows, len(vocabulary), class_weights / class_weights.min(), pairing_penalty)
+    *weights, bias = _fit(rows, priors, class_weights / class_weights.min(), pairing_penalty)
     return ToxicityModel({name: w for name, w in zip(vocabulary, weights) if w}, bias)
 
 
@@ -129,8 +134,8 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
 
 
-def _telling_features(sample: DataFrame) -> set[bytes]:
-    """The features that are most clearly more common in toxic texts, by a likelihood-ratio test."""
+def _telling_features(sample: DataFrame) -> dict[bytes, float]:
+    """The features that are most clearly more common in toxic texts, with their prior weights."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -153,9 +158,22 @@ def _telling_features(sample: DataFrame) -> set[bytes]:
     ]
     association = F.when(toxic > (toxic + clean) * rate, 2 * sum(surprise)).alias("association")
     counted = map_batches(sample, count, "feature BINARY, toxic BIGINT, clean BIGINT")
-    tested = counted.groupBy("feature").agg(association).where(F.col("association") >= MIN_ASSOCIATION)
-    strongest = tested.orderBy(F.desc("association"), "feature").take(MAX_FEATURES)
-    return {bytes(row.feature) for row in strongest}
+    tested = counted.groupBy("feature").agg(association, toxic.alias("toxic"), clean.alias("clean"))
+    related = tested.where(F.col("association") >= MIN_ASSOCIATION)
+    strongest = related.orderBy(F.desc("association"), "feature").take(MAX_FEATURES)
+    return {bytes(row.feature): _prior_weight(row.toxic, row.clean, rate) for row in strongest}
+
+
+def _prior_weight(toxic: int, clean: int, rate: float) -> float:
+    """What a feature should weigh alone, from the Wilson lower bound of its share of toxic texts.
+
+    Insults come together, so a fit that shrinks towards zero needs only some of them and then
+    misses short texts with the others. The gain in log-odds is doubled because a text without any
+    telling feature starts far below the overall ``rate``.
+    """
+    margin = DOUBT * math.sqrt(toxic * clean / (toxic + clean) + DOUBT**2 / 4)
+    odds = (toxic + DOUBT**2 / 2 - margin) / (clean + DOUBT**2 / 2 + margin)
+    return 2 * max(math.log(odds * (1 - rate) / rate), 0)
 
 
 def _training_rows(
@@ -195,11 +213,15 @@ def _training_rows(
     return rows.groupBy(*rows.columns).count().orderBy(*rows.columns).toArrow().combine_chunks()
 
 
-def _fit(rows: pa.Table, size: int, class_weights: np.ndarray, pairing_penalty: float) -> list[float]:
-    """The weights of ``size`` features and then the bias, by coordinate-wise Newton steps.
+def _fit(
+    rows: pa.Table, priors: Sequence[float], class_weights: np.ndarray, pairing_penalty: float
+) -> list[float]:
+    """The weights of the features and then the bias, by coordinate-wise Newton steps.
 
     Labelled rows have the logistic loss, and pairs the squared difference of their log-odds.
+    Weights are drawn towards their priors and are never negative.
     """
+    size, centres = len(priors), [*priors, 0.0]
     is_pair = np.array(rows["toxic"].is_null(), bool)
     labels = rows["toxic"].fill_null(0).to_numpy()
     masses = rows["count"].to_numpy() * np.where(is_pair, pairing_penalty, class_weights[labels])
@@ -221,10 +243,12 @@ def _fit(rows: pa.Table, size: int, class_weights: np.ndarray, pairing_penalty:
         for place, (members, signs) in reversed(columns.items()):
             paired, chances = is_pair[members], _sigmoid(logits[members])
             errors = np.where(paired, logits[members], chances - labels[members])
-            slope = masses[members] @ (errors * signs) + L2_PENALTY * weights[place]
+            slope = masses[members] @ (errors * signs)
+            slope += L2_PENALTY * (weights[place] - centres[place])
             curvature = masses[members] @ np.where(paired, 1, chances * (1 - chances)) + L2_PENALTY
-            pull, penalty = curvature * weights[place] - slope, L1_PENALTY * (place < size)
-            best = np.sign(pull) * max(abs(pull) - penalty, 0) / curvature
+            best = weights[place] - slope / curvature
+            if place < size:
+                best = max(best - L1_PENALTY / curvature, 0)
             # The quadratic approximation holds only nearby.
             step = min(max(best - weights[place], -1), 1)
             weights[place] += step
