@@ -63,8 +63,8 @@ class Lexicon:
 
         It depends on nothing but the set of terms in the whole text, so equal texts have equal
         fingerprints. A subset with none of the terms has the signature 0, and so have all subsets
-        for a null or empty text. A text with fewer than ``MIN_TERMS`` lexicon terms is signed by all
-        its terms, lest unrelated short texts look alike.
+        for a null or empty text. A text with fewer than ``MIN_TERMS`` lexicon terms is signed by
+        all its terms, lest unrelated short texts look alike.
         """
         shared = self._shared
 
@@ -75,15 +75,16 @@ class Lexicon:
             return _fingerprints(texts, np.unique(known.flatten().to_numpy()), shares)
 
         if shared is not None:
-            return rows.withColumn(output, arrow_column(by_broadcast, "STRING", text_of(quoted(text))))
+            prints = arrow_column(by_broadcast, "STRING", text_of(quoted(text)))
+            return rows.withColumn(output, prints)
         joined = beside(rows, _digest(quoted(text)), self._known_terms(rows, quoted(text)))
         prints = arrow_column(by_join, "STRING", text_of(f"row.{quoted(text)}"), F.col("known"))
         return unpacked(joined, **{output: prints})
 
     def _known_terms(self, rows: DataFrame, text: str) -> DataFrame:
         """``digest`` of each distinct text and its ``known`` terms."""
-        terms = arrow_column(_term_hashes, "ARRAY<BIGINT>", text_of(text))
-        used = materialize(rows.select(_digest(text).alias("digest"), F.explode(terms).alias("term")))
+        term = F.explode(arrow_column(_term_hashes, "ARRAY<BIGINT>", text_of(text)))
+        used = materialize(rows.select(_digest(text).alias("digest"), term.alias("term")))
         known = salted_join(used, self.terms, ["term"], "left_semi")
         return materialize(known.groupBy("digest").agg(F.collect_set("term").alias("known")))
 
@@ -144,7 +145,7 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Sequence[float])
         draws = terms * np.uint64(xxh3_64_intdigest(b"subset", subset) | 1) >> 32
         chosen = draws < round(share * 2**32)
         members = terms[chosen].tobytes()
-        cuts = (np.searchsorted(owners[chosen], np.arange(len(texts) + 1)) * terms.itemsize).tolist()
+        cuts = (owners[chosen].searchsorted(np.arange(len(texts) + 1)) * terms.itemsize).tolist()
         parts = (members[start:end] for start, end in zip(cuts, cuts[1:]))
         columns.append([xxh3_64_hexdigest(part) if part else NO_TERMS for part in parts])
     return pa.array(["".join(each) for each in zip(*columns)], pa.string())

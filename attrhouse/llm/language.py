@@ -8,6 +8,7 @@ each host publishes. A host's prior is smoothed towards its domain's, that towar
 address suffix, and that towards the whole crawl's, tilted to the language of a country's suffix.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -113,21 +114,13 @@ def identify_languages(
     at last the crawl's most common language. Ties go to the first language in alphabetical order,
     and an untrained model answers ``und``. Every row counts and is returned, repeated or not.
     """
-    size = len(model.languages)
     evidence = materialize(_evidence(pages, model))
     crawl, declarations = _crawl_statistics(evidence, model.languages)
 
-    prior = _literal(crawl)
-    for index, language in enumerate(model.languages):
-        tilted = (1 - SUFFIX_TRUST) * crawl + SUFFIX_TRUST * np.eye(size)[index]
-        prior = F.when(F.col("suffix").isin(*suffixes.get(language, ())), _literal(tilted)).otherwise(prior)
-    rows = salted_join(evidence, _host_votes(evidence, size), ["host"]).withColumn("prior", prior)
+    rows = salted_join(evidence, _host_votes(evidence, len(model.languages)), ["host"])
+    rows = rows.withColumn("prior", _country_prior(crawl, model.languages, suffixes))
     for level in _LEVELS:
-        # A page's own vote is taken out, or its text would count again at every level.
-        others = F.zip_with(f"{level}_votes", "vote", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
-        smoothed = F.zip_with(others, "prior", lambda votes, above: votes + PRIOR_PAGES * above)
-        rows = rows.withColumn("prior", F.when(F.col("host") != "", smoothed).otherwise(F.col("prior")))
-        rows = rows.withColumn("prior", _normalized("prior"))
+        rows = rows.withColumn("prior", _smoothed(level)).withColumn("prior", _normalized("prior"))
 
     declared = _literal(declarations)[_declared_index(model.languages)]
     context = F.zip_with("prior", declared, lambda prior, likelihood: F.log(prior * likelihood))
@@ -187,13 +180,38 @@ def _host_votes(evidence: DataFrame, size: int) -> DataFrame:
     )
     votes = hosts
     for level in ("domain", "suffix"):
-        sums = materialize(hosts.groupBy(level).agg(_summed("host_votes", size).alias(f"{level}_votes")))
-        votes = salted_join(votes, sums, [level], hot=HotKeys(hosts, [level]))
+        sums = hosts.groupBy(level).agg(_summed("host_votes", size).alias(f"{level}_votes"))
+        votes = salted_join(votes, materialize(sums), [level], hot=HotKeys(hosts, [level]))
     return materialize(votes.drop("domain", "suffix"))
 
 
-def _crawl_statistics(evidence: DataFrame, languages: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """P(language), and P(declared | language) with a row per declared language after one for none."""
+def _country_prior(
+    crawl: np.ndarray, languages: Sequence[str], suffixes: Mapping[str, Sequence[str]]
+) -> Column:
+    """The crawl's distribution, tilted to the language of a page's suffix if it has one."""
+    places = (
+        F.when(F.col("suffix").isin(*suffixes.get(language, ())), place)
+        for place, language in enumerate(languages)
+    )
+    usual = F.coalesce(*places, F.lit(len(languages)))
+    tilted = (1 - SUFFIX_TRUST) * crawl + SUFFIX_TRUST * np.eye(len(languages))
+    return _literal(np.vstack([tilted, crawl]))[usual]
+
+
+def _smoothed(level: str) -> Column:
+    """The votes of a level's other pages, and the ``prior`` of the level above as further votes.
+
+    A page's own vote is taken out, or its text would count again at every level.
+    """
+    others = F.zip_with(f"{level}_votes", "vote", lambda votes, own: F.abs(votes - own))
+    pooled = F.zip_with(others, "prior", lambda votes, above: votes + PRIOR_PAGES * above)
+    return F.when(F.col("host") != "", pooled).otherwise(F.col("prior"))
+
+
+def _crawl_statistics(
+    evidence: DataFrame, languages: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """P(language), and P(declared | language) with a row for none and one for each language."""
     size = len(languages)
     votes = np.zeros((size + 1, size))
     by_declared = evidence.groupBy(_declared_index(languages)).agg(_summed("vote", size))
@@ -207,7 +225,7 @@ def _crawl_statistics(evidence: DataFrame, languages: Sequence[str]) -> tuple[np
 
 def _declared_index(languages: Sequence[str]) -> Column:
     """The declared language's place from 1, or 0 if there is none that the model knows."""
-    return F.coalesce(F.array_position(F.lit(list(languages)), F.col("declared_language")), F.lit(0))
+    return F.zeroifnull(F.array_position(F.lit(list(languages)), F.col("declared_language")))
 
 
 def _summed(arrays: str, size: int) -> Column:
@@ -225,7 +243,8 @@ def _normalized(values: str) -> Column:
 
 def _literal(values: np.ndarray) -> Column:
     """A vector or matrix as one constant of the plan."""
-    return F.from_json(F.lit(str(values.tolist())), "ARRAY<" * values.ndim + "DOUBLE" + ">" * values.ndim)
+    data_type = "ARRAY<" * values.ndim + "DOUBLE" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), data_type)
 
 
 def _trigram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:

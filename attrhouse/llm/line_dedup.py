@@ -33,8 +33,10 @@ from attrhouse.sources.files import Folder, literal_path
 MIN_KEY_LENGTH = 10
 
 _KEY = ["key_high", "key_low"]
+_REFERENCE = "key_high BIGINT, key_low BIGINT, doc_id BIGINT"
+_KEPT = "text STRING, n_dropped BIGINT"
 _TABLES = {
-    "references": "key_high BIGINT, key_low BIGINT, doc_id BIGINT, change INT",
+    "references": f"{_REFERENCE}, change INT",
     "counts": "key_high BIGINT, key_low BIGINT, n_docs BIGINT, first_id BIGINT, n_before BIGINT",
     "filters": "shard INT, slots BINARY",
 }
@@ -106,7 +108,7 @@ class LineIndex:
         rows = beside(docs, F.col("doc_id"), lost)
         # Only texts that lose a line are handed to Python.
         affected = F.when(F.col("lost").isNotNull(), text_of("row.text"))
-        kept = arrow_column(_without_lines, "text STRING, n_dropped BIGINT", affected, F.col("lost"))
+        kept = arrow_column(_without_lines, _KEPT, affected, F.col("lost"))
         return unpacked(
             rows.withColumn("kept", kept),
             text=F.coalesce("kept.text", "row.text"),
@@ -191,8 +193,9 @@ class LineIndex:
         probes = references.select(*_KEY, "doc_id", self._shard().alias("shard"))
         hot = HotKeys(probes, ["shard"])
         both = union_all([hot.scatter(probes), hot.replicate(self._filters())], fill_missing=True)
-        ordered = both.repartition(*hot.salted_keys).sortWithinPartitions("shard", F.isnull("slots"))
-        return map_batches(ordered, _probe_filters, "key_high BIGINT, key_low BIGINT, doc_id BIGINT")
+        gathered = both.repartition(*hot.salted_keys)
+        ordered = gathered.sortWithinPartitions("shard", F.isnull("slots"))
+        return map_batches(ordered, _probe_filters, _REFERENCE)
 
     def _references_in(self, docs: DataFrame) -> DataFrame:
         min_length = self._state["min_key_length"]
@@ -205,7 +208,7 @@ class LineIndex:
                 yield pa.record_batch([*halves.T, ids], [*_KEY, "doc_id"])
 
         texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).dropna()
-        return map_batches(texts, references, "key_high BIGINT, key_low BIGINT, doc_id BIGINT")
+        return map_batches(texts, references, _REFERENCE)
 
     def _held_by(self, docs: DataFrame) -> DataFrame:
         ids = materialize(docs.select("doc_id").distinct())
@@ -260,9 +263,8 @@ def _digest(key: bytes) -> bytes:
 def _distinct_keys(text: bytes, min_length: int) -> list[bytes]:
     keys = dict.fromkeys(map(bytes.strip, text.lower().split(b"\n")))
     # A code point has at most four bytes, so longer keys need not be decoded.
-    return [
-        _digest(key) for key in keys if len(key) >= 4 * min_length or len(key.decode()) >= min_length
-    ]
+    enough = 4 * min_length
+    return [_digest(key) for key in keys if len(key) >= enough or len(key.decode()) >= min_length]
 
 
 def _without_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:

@@ -73,7 +73,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.array(first_sequences[run] + (piece - first_pieces[run]) // per_sequence[run])
 
     numbered = number_rows(lengths, ["length", "piece_id"], "number", after=-1)
-    placed = numbered.withColumn("sequence_id", arrow_column(sequence_ids, "BIGINT", F.col("number")))
+    sequence_id = arrow_column(sequence_ids, "BIGINT", F.col("number"))
+    placed = numbered.withColumn("sequence_id", sequence_id)
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
     places = placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
     packed = stored.join(places, "piece_id", "left")
@@ -91,9 +92,10 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = PA
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
     padding = F.when(F.bit_count("used") == 1, 0).otherwise(window - F.col("used")).cast("int")
     pad = F.unhex(F.repeat(F.lit(np.array(pad_id, TOKEN_ID).tobytes().hex()), padding))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return sequences.agg(in_order.alias("pieces"), F.sum("length").alias("used")).select(
         "sequence_id",
-        F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), pad).alias("ids"),
+        F.concat(joined, pad).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

@@ -103,7 +103,7 @@ def _least_squares(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _best_fit(counts: list[int], first_pieces: list[int], sequences: int) -> list[Run]:
-    """Best fit decreasing for whole groups of sequences, the new ones numbered from ``sequences``."""
+    """Best fit decreasing for whole groups of sequences, numbering new ones from ``sequences``."""
     window, runs = len(counts) - 1, []
     # Free space, first sequence and size of each group. The unused sequences are the last one.
     groups = [(window, sequences, sum(counts))]

@@ -45,7 +45,7 @@ def top_inner_products(
     Both inputs have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and
     ties go to the smaller id. With fewer than k vectors all are returned, and with none nothing.
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest
-    vector counts. Shorter vectors are filled with zeros, and scores beyond 64 bits stop at the limit.
+    vector counts. Shorter vectors are filled with zeros, and scores are clipped to 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -72,7 +72,8 @@ def top_inner_products(
         searched = searched.where(F.col("shard").between(wave[0], wave[-1]))
         searched = searched.withColumn("block", _each_of(range(blocks)))
         tiles = asking.groupBy("block", "shard").cogroup(searched.groupBy("block", "shard"))
-        best = materialize(_ranked(tiles.applyInArrow(search_tile, _HITS).union(best.drop("rank")), k))
+        hits = tiles.applyInArrow(search_tile, _HITS)
+        best = materialize(_ranked(hits.union(best.drop("rank")), k))
         wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, shards))
     return best
 
@@ -97,8 +98,8 @@ def _each_of(parts: range) -> Column:
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 

@@ -153,13 +153,9 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         counts, leaving, entering = state["counts"], move["leaving"], move["entering"]
         entered = counts[entering] + _one_if(entering != leaving)
         total = state["total"] + growth[entered] - growth[F.greatest(counts[leaving], F.lit(0))]
-        return _struct(
-            counts=F.transform(
-                counts, lambda n, symbol: n + _one_if(symbol == entering) - _one_if(symbol == leaving)
-            ),
-            total=total,
-            least=F.when(move["full"], F.least(state["least"], total)),
-        )
+        moved = F.transform(counts, lambda n, i: n + _one_if(i == entering) - _one_if(i == leaving))
+        least = F.when(move["full"], F.least(state["least"], total))
+        return _struct(counts=moved, total=total, least=least)
 
     def moves(symbols: Column) -> Column:
         return F.transform(
@@ -206,7 +202,7 @@ def _matches(
 
 
 def _replaced(text: Column, spans: Column, marker: str) -> Column:
-    """The text with markers for ordered spans of bytes, which unlike characters need no counting."""
+    """The text with markers for ordered spans of bytes, which can be cut without counting."""
 
     def kept_parts(content: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))
@@ -227,9 +223,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running sums or maxima of non-negative values, by doubling the reach in O(n log n)."""
 
     def widened(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
+        reach, zero = F.pow(2, step).cast("int"), F.lit(0)
         return F.transform(
-            partial, lambda value, i: combine(F.coalesce(F.get(partial, i - reach), F.lit(0)), value)
+            partial, lambda value, i: combine(F.coalesce(F.get(partial, i - reach), zero), value)
         )
 
     def running(first: Column) -> Column:

@@ -32,7 +32,7 @@ MAX_FEATURES = 4096
 MIN_ASSOCIATION = 8.0
 STEM_BYTES = 6
 L1_PENALTY = 0.3
-L2_PENALTY = 0.1
+L2_PENALTY = 0.3
 # By how many standard errors the share of toxic texts among those with a feature is doubted.
 DOUBT = 3.0
 PAIRING_PENALTY = 1.0
@@ -149,7 +149,7 @@ def _telling_features(sample: DataFrame) -> dict[bytes, float]:
 
     clean_rows, toxic_rows = _class_sizes(sample).tolist()
     if not clean_rows or not toxic_rows:
-        return set()
+        return {}
     rate = toxic_rows / (clean_rows + toxic_rows)
     toxic, clean = F.sum("toxic"), F.sum("clean")
     surprise = [

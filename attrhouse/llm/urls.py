@@ -114,9 +114,9 @@ def judge_urls(
 
     Of the rules that fit, the one with the longest host and path together decides; on a tie the
     longer host, then the later rule. Without one, ``rule`` is null and the vocabulary decides. It
-    searches the whole percent-decoded address in one pass, ignoring case, and its findings are added
-    as ``strict_hits``, ``soft_hits`` and ``soft_weight``. A null or empty address is allowed. Each
-    row is judged alone, repeated ones included.
+    searches the whole percent-decoded address in one pass, ignoring case, and adds its findings as
+    ``strict_hits``, ``soft_hits`` and ``soft_weight``. A null or empty address is allowed. Each row
+    is judged alone, repeated ones included.
     """
     if wrong := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK)]:
         raise ValueError(f"A rule must allow or block: {wrong[0]}")
@@ -140,6 +140,10 @@ def judge_urls(
 
     schema = "rule STRING, verdict STRING, strict_hits INT, soft_hits INT, soft_weight DOUBLE"
     parts = {"host": F.col("host"), "path": F.col("path")}
-    rows = pages.select(F.struct("*").alias("row"), url_host().alias("host"), url_path().alias("path"))
-    rows = rows.withColumn("found", arrow_column(judge, schema, text_of("row.url"), *parts.values()))
+    judgement = arrow_column(judge, schema, text_of("row.url"), *parts.values())
+    rows = (
+        pages.select(F.struct("*").alias("row"))
+        .withColumns({"host": url_host("row.url"), "path": url_path("row.url")})
+        .withColumn("found", judgement)
+    )
     return unpacked(rows, **parts, **{name: F.col("found")[name] for name in _JUDGEMENT.names})
