@@ -7,11 +7,11 @@ input tables. All but the last return documents with the columns that they were
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.functions.columns import quoted
 from attrhouse.llm.line_dedup import deduplicate_lines
 from attrhouse.llm.queries import packing_manifest, toxicity_model
 from attrhouse.llm.secret_scan import SecretScanner
 from attrhouse.llm.simhash import drop_near_duplicates
+from attrhouse.llm.texts import unpacked
 from attrhouse.llm.toxicity import drop_toxic
 from attrhouse.session import materialize
 from attrhouse.sources.inputs import read_table
@@ -24,7 +24,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that several documents share only in the first of them."""
-    return _measured(deduplicate_lines(docs), docs.columns)
+    kept = deduplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    return _measured(unpacked(kept, text=F.col("text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and keep the text around them."""
-    return _measured(docs.withColumn("text", SecretScanner().redact()), docs.columns)
+    return _measured(docs.withColumn("text", SecretScanner().redact()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns of documents whose texts have changed, with ``n_chars`` up to date."""
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*map(quoted, columns))
+def _measured(docs: DataFrame) -> DataFrame:
+    """Documents whose texts have changed, with ``n_chars`` up to date if they have it."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
