@@ -34,7 +34,7 @@ def value_changes(feed: Feed) -> DataFrame:
     ``change_kind`` is ``filled`` from null, ``cleared`` to null, or ``changed``.
     """
     snapshots, names = winners(feed), feed.source.columns
-    paired = snapshots.withColumn("new_value", F.array(*value_texts(snapshots, names))).withColumns(
+    paired = snapshots.withColumn("new_value", F.array(*value_texts(names))).withColumns(
         {
             "previous_dt": F.lag("report_dt").over(_by_month()),
             "old_value": F.lag("new_value").over(_by_month()),
@@ -65,7 +65,7 @@ def carry_forward(feed: Feed) -> DataFrame:
     by_month, value_dt = _by_month(), F.col("report_dt").alias("value_dt")
     last_known = [
         F.last(F.when(text.isNotNull(), F.struct(text.alias("attribute_value"), value_dt)), True)
-        for text in value_texts(snapshots, names)
+        for text in value_texts(names)
     ]
     filled = snapshots.select(
         "id",

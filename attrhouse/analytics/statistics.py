@@ -48,7 +48,7 @@ def profile(feed: Feed) -> DataFrame:
         return F.struct(*(value.alias(slot) for slot, value in cells.items()))
 
     def extreme(pick: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(as_text(pick(slot), each) for each, slot in slots.items()))
+        return F.coalesce(*(as_text(pick(slot)) for slot in slots.values()))
 
     slotted = F.array(*map(in_own_slot, names))
     values = fan_out(winners(feed), ["report_dt"], names, slotted, "value")

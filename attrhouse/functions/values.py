@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from attrhouse.functions.columns import ColumnOrName, as_column
 
@@ -14,16 +13,13 @@ _NUMBER_FORM = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _PLAIN_AMOUNT_FORM = r"\A[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 
 
-def as_text(value: ColumnOrName, data_type: DataType) -> Column:
+def as_text(value: ColumnOrName) -> Column:
     """A value as the text that the fact tables store. Null stays null.
 
-    Floating-point columns are taken as amounts: they get two decimals and no exponent, and become
-    null where no amount can hold them.
+    Nothing is lost: a floating-point number gets the digits that read back as exactly that number,
+    with an exponent if it is very large or small.
     """
-    value = as_column(value)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        value = value.try_cast(AMOUNT)
-    return value.cast("string")
+    return as_column(value).cast("string")
 
 
 def parse_int(text: ColumnOrName) -> Column:

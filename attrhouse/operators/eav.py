@@ -19,9 +19,9 @@ _PARSERS = {
 }
 
 
-def value_texts(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+def value_texts(columns: Sequence[str]) -> list[Column]:
     """Business columns as the text that facts store."""
-    return [as_text(quoted(name), rows.schema[name].dataType) for name in columns]
+    return [as_text(quoted(name)) for name in columns]
 
 
 def fan_out(
@@ -39,7 +39,7 @@ def fan_out(
 
 def unpivot(rows: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str]) -> DataFrame:
     """Turn columns of any types into ``attribute_name`` and a textual ``attribute_value``."""
-    return fan_out(rows, keep, columns, F.array(*value_texts(rows, columns)), "attribute_value")
+    return fan_out(rows, keep, columns, F.array(*value_texts(columns)), "attribute_value")
 
 
 def to_facts(rows: DataFrame, source: Source, keep: Sequence[str] = ("client_id",)) -> DataFrame:

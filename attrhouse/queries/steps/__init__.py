@@ -82,7 +82,7 @@ def classify_attribute_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def stringify_values(spark: SparkSession, data_dir: str, source: Source = DEBIT_CARDS) -> DataFrame:
     """Each delivered row's business values as the text that facts would store."""
     rows = read_feed(spark, data_dir, source).rows.select("arrival_seq", *source.columns)
-    return rows.withColumns(dict(zip(source.columns, eav.value_texts(rows, source.columns))))
+    return rows.withColumns(dict(zip(source.columns, eav.value_texts(source.columns))))
 
 
 def unpivot_wide(

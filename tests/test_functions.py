@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import DoubleType
 
 from attrhouse.functions.attributes import attribute_type
 from attrhouse.functions.dates import iso_day, month_label, parse_date, time_literal
@@ -55,9 +54,10 @@ def test_amounts_go_half_away_from_zero_and_survive_extreme_exponents(spark):
     assert applied(spark, parse_amount, expected) == expected
 
 
-def test_doubles_are_written_as_amounts_without_exponent(spark):
-    expected = {12345678.9: "12345678.90", 1.005: "1.01", -0.001: "0.00", 1e16: None}
-    assert applied(spark, lambda name: as_text(name, DoubleType()), expected, "DOUBLE") == expected
+def test_doubles_read_back_from_their_text_without_loss(spark):
+    numbers = [0.0049, 55.755826, 1e17, 12345678.9, -0.001, 5e-324, 1.7976931348623157e308, 1 / 3]
+    texts = applied(spark, as_text, numbers, "DOUBLE")
+    assert [float(texts[number]) for number in numbers] == numbers
 
 
 def test_run_time_is_cut_to_seconds_and_means_utc(spark, foreign_time_zone):
