@@ -13,7 +13,7 @@ from attrhouse.operators.frames import union_all
 from attrhouse.operators.numbering import number_rows
 from attrhouse.sources.registry import Feed
 
-# 2**14 registers or entries give distinct counts with a standard error of 0.8%.
+# 2**14 entries give distinct counts with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size places a quantile within 0.1% of its rank.
 QUANTILE_SKETCH_SIZE = 4096
@@ -22,10 +22,14 @@ TRACKED_IDS = 4096
 
 
 def attribute_cardinality(observations: DataFrame) -> DataFrame:
-    """Per attribute: its exact number of rows and its estimated distinct clients and values."""
+    """Per attribute: its exact number of rows and its estimated distinct clients and values.
+
+    A sketch keeps the smallest hashes, so neither repeats nor the order of merging can change it.
+    """
 
     def estimate(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(_fingerprint(column), DISTINCT_SKETCH_BITS))
+        sketch = F.theta_sketch_agg(_fingerprint(column), DISTINCT_SKETCH_BITS)
+        return F.theta_sketch_estimate(sketch)
 
     return (
         observations.dropna(subset=ATTRIBUTE)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from attrhouse.analytics.monthly import amounts
+from attrhouse.analytics.sketches import attribute_cardinality
 from attrhouse.operators.feeds import client_sample
 from attrhouse.queries import profiling, staging
 from attrhouse.sources.bank import BANK_SOURCES, CREDIT_CARDS, MONTHLY_SOURCES
@@ -36,6 +37,15 @@ def is_close(estimate, exact, scale):
     return abs(estimate - exact) <= max(0.05 * scale, 2 if scale else 0)
 
 
+def test_cardinalities_do_not_depend_on_repeats_or_partitions(spark):
+    observed = spark.range(60_000, numPartitions=1).selectExpr(
+        "1 AS source_id", "STRING(id < 2000) AS attribute_name", "STRING(id)", "id attribute_value"
+    )
+    shown = ["attribute_name", "approx_clients", "approx_values"]
+    doubled = attribute_cardinality(observed.union(observed).repartition(7))
+    assert rows_of(doubled, *shown) == rows_of(attribute_cardinality(observed), *shown)
+
+
 def test_cardinalities_are_within_five_percent(spark, data_dir):
     observed = pq.read_table(f"{data_dir}/attr_observations.parquet").to_pandas()
     groups = dict(list(observed.groupby(["source_id", "attribute_name"])))
