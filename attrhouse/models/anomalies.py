@@ -1,4 +1,4 @@
-"""Ranking client months by how unusual their amounts, and the changes in them, are.
+"""Ranking client months by how unusual their attributes, and the changes in them, are.
 
 The matrix arithmetic runs in NumPy on Arrow batches. The functions that do it are nested and use
 nothing of this package, so executors need not have it installed.
@@ -10,18 +10,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import quoted
 from attrhouse.functions.values import signed_log
+from attrhouse.models.features import numeric_columns
 from attrhouse.operators.numbering import number_rows
-from attrhouse.session import materialize
+from attrhouse.session import materialize, run_together
 
 # Added to the variance in every direction, so that exact dependencies do not magnify tiny errors.
 VARIANCE_FLOOR = 0.05
 # On the logarithmic scale: differences of a percent are never unusual.
 LEAST_DEVIATION = 0.01
+# How many states an attribute can have. Codes are hashed into them, so free text cannot add more.
+STATES = 256
+
+_NO_MONTH, _NULL, _ZERO, _FILLED = range(4)
 
 
 class UsualMonth(NamedTuple):
@@ -33,35 +38,71 @@ class UsualMonth(NamedTuple):
     precision: np.ndarray
 
 
-def rank_anomalies(mart: DataFrame, amounts: Sequence[str], flagged_share: float) -> DataFrame:
-    """Score each row of a monthly mart by its Mahalanobis distance from the usual client month.
+def rank_anomalies(mart: DataFrame, attributes: Sequence[str], flagged_share: float) -> DataFrame:
+    """Score each row of a monthly mart by its distance from the usual client month.
+
+    Each number or date gives two signals: its ``level``, for numbers on a signed logarithmic scale,
+    and its ``change`` since the client's previous month. Their Mahalanobis distance allows for
+    which signals move together, so a plausible income that does not fit the client's other figures
+    stands out as well as a huge or a negative one.
 
-    Each amount gives two signals: its ``level`` on a signed logarithmic scale, and its ``change``
-    since the client's previous month. Zero and null are everyday values and give no signal. The
-    model learns which signals move together, so a plausible income that does not fit the client's
-    other figures stands out as well as a huge or a negative one.
+    Every attribute also has a ``state`` (null, zero, filled, or its code) and makes a ``move`` from
+    the previous one. Each adds its surprisal as a further coordinate, so a zero counts for little
+    where zeros are common and for much where they are not.
 
     Returns:
         ``id``, ``report_dt``, ``anomaly_score``, the ``main_signal`` behind it, its ``place`` from
         1 for the most unusual, and ``needs_review`` for the top ``flagged_share`` of all rows.
     """
-    signals = materialize(_signals(mart, amounts))
-    model = _fit(signals.drop("id", "report_dt"))
-    scored = materialize(_score(signals, model))
+    signals = materialize(_signals(mart, attributes))
+    model, moves = run_together(
+        mart.sparkSession,
+        lambda: _fit(signals.drop("id", "report_dt", "moves")),
+        lambda: _count_moves(signals, len(attributes)),
+    )
+    scored = materialize(_score(signals, model, attributes, moves))
     ranked = number_rows(scored, [F.desc("anomaly_score"), "id", "report_dt"], "place")
     flagged = math.ceil(flagged_share * model.rows)
     return ranked.withColumn("needs_review", F.col("place") <= flagged)
 
 
-def _signals(mart: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    levels = {f"{name} level": signed_log(F.nullif(quoted(name), F.lit(0))) for name in amounts}
+def _signals(mart: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``id``, ``report_dt``, the ``moves`` of all attributes, and then the levels and changes."""
+    numbers, types = numeric_columns(mart, attributes), dict(mart.dtypes)
+    levels = {name: signed_log(F.nullif(quoted(name), F.lit(0))) for name in numbers}
+    levels |= {n: F.unix_date(quoted(n)) / 365.25 for n in attributes if types[n] == "date"}
+
+    def state(name: str) -> Column:
+        value = F.col(quoted(name))
+        known = F.when(value.isNull(), _NULL)
+        if name in levels:
+            return (known.when(value == 0, _ZERO) if name in numbers else known).otherwise(_FILLED)
+        code = F.hash(F.upper(F.trim(value.cast("string"))))
+        return known.otherwise(_FILLED + F.pmod(code, F.lit(STATES - _FILLED)))
+
     by_month = Window.partitionBy("id").orderBy("report_dt")
-    changes = {
-        f"{name} change": F.col(quoted(level)) - F.lag(quoted(level)).over(by_month)
-        for name, level in zip(amounts, levels)
-    }
-    narrow = mart.withColumns(levels).select("id", "report_dt", *map(quoted, levels))
-    return narrow.withColumns(changes)
+    narrow = mart.select(
+        "id",
+        "report_dt",
+        F.array(*map(state, attributes)).alias("states"),
+        *(level.alias(f"{name} level") for name, level in levels.items()),
+    ).withColumn("before", F.lag("states").over(by_month))
+    before, states = F.col("before"), F.col("states")
+    places = range(len(attributes))
+    moves = [F.coalesce(before[i], F.lit(_NO_MONTH)) * STATES + states[i] for i in places]
+    current = {name: F.col(quoted(f"{name} level")) for name in levels}
+    changes = [(x - F.lag(x).over(by_month)).alias(f"{name} change") for name, x in current.items()]
+    row = ["id", "report_dt", F.array(*moves).alias("moves")]
+    return narrow.select(*row, *current.values(), *changes)
+
+
+def _count_moves(signals: DataFrame, attributes: int) -> np.ndarray:
+    """How often each attribute goes from each state to each other one."""
+    counts = np.zeros((attributes, STATES * STATES), np.float32)
+    moves = signals.select(F.posexplode("moves").alias("attribute", "move"))
+    for attribute, move, count in moves.groupBy("attribute", "move").count().collect():
+        counts[attribute, move] = count
+    return counts.reshape(attributes, STATES, STATES)
 
 
 def _fit(signals: DataFrame) -> UsualMonth:
@@ -94,15 +135,26 @@ def _fit(signals: DataFrame) -> UsualMonth:
     return UsualMonth(rows, means, deviations, precision)
 
 
-def _score(signals: DataFrame, model: UsualMonth) -> DataFrame:
-    names = signals.columns[2:]
+def _score(
+    signals: DataFrame, model: UsualMonth, attributes: Sequence[str], moves: np.ndarray
+) -> DataFrame:
+    measured = signals.columns[3:]
+    names = [*measured, *(f"{name} {kind}" for kind in ("state", "move") for name in attributes)]
     _, means, deviations, precision = model
+    # Only the moves that occur travel to the executors.
+    seen, (attribute, before, state) = np.flatnonzero(moves), np.nonzero(moves)
+    state_surprisals = np.log(model.rows / moves.sum(axis=1)[attribute, state])
+    move_surprisals = np.log(moves.sum(axis=2)[attribute, before] / moves.flat[seen])
+    firsts = np.arange(len(attributes)) * STATES * STATES
 
     def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.select(names).to_tensor(null_to_nan=True).to_numpy()
+            values = batch.select(measured).to_tensor(null_to_nan=True).to_numpy()
             scores = np.nan_to_num((values - means) / deviations)
-            shares = scores * (scores @ precision)
+            own = batch["moves"].flatten().to_numpy().reshape(-1, len(firsts))
+            made = seen.searchsorted(firsts + own)
+            surprisals = np.hstack([state_surprisals[made], move_surprisals[made]])
+            shares = np.hstack([scores * (scores @ precision), surprisals**2])
             distance = np.sqrt(np.maximum(shares.sum(axis=1), 0)).round(6)
             main = pa.array(shares.argmax(axis=1), mask=distance == 0)
             yield (

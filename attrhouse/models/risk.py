@@ -32,12 +32,12 @@ def default_risk(requests: DataFrame, feeds: Sequence[Feed], score_from: Day) ->
         ``request_id`` and ``risk_score``, the probability of default.
     """
     is_scored = F.col("as_of_dt") >= date_literal(score_from)
-    # Requests about one client and day have the same features, so together they make one example.
+    # Requests about one client and day have the same features, so they make one weighted example.
     examples = (
         requests.where(~is_scored & F.col("defaulted").isin(0, 1))
         .distinct()
         .groupBy("id", "as_of_dt")
-        .agg(F.avg("defaulted").alias("label"))
+        .agg(F.avg("defaulted").alias("label"), F.count("*").alias("weight"))
     )
     questions = requests.where(is_scored).select("request_id", "id", "as_of_dt").distinct()
     known = attach_states(
@@ -47,14 +47,16 @@ def default_risk(requests: DataFrame, feeds: Sequence[Feed], score_from: Day) ->
         HotKeys(requests.where(is_scored), ["id"]),
     )
     featured = _with_features(known, [name for feed in feeds for name in feed.source.columns])
-    cases = materialize(featured.select("request_id", "label", "features"))
+    cases = materialize(featured.select("request_id", "label", "weight", "features"))
     training, scored = cases.where("label IS NOT NULL"), cases.where("label IS NULL")
 
-    size, defaults = training.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
+    size, defaults = training.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if not 0 < defaults < size:
         return scored.select("request_id", F.lit((defaults + 1) / (size + 2)).alias("risk_score"))
     # Newton's method needs a handful of passes over the data where gradient methods need dozens.
-    learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY_ROWS / size, tol=0.01)
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=PENALTY_ROWS / size, tol=0.01
+    )
     predicted = learner.fit(training).transform(scored)
     return predicted.select("request_id", F.col("prediction").alias("risk_score"))
 

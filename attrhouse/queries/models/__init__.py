@@ -43,5 +43,5 @@ def anomalous_client_months(
     """Rank all client months by how unusual they are, marking the top for a manual check."""
     daily, credit, debit = read_feeds(spark, data_dir)
     mart = monthly_mart({"has_credit": credit, "has_debit": debit}, daily)
-    amounts = [name for source in BANK_SOURCES for name in source.amount_columns]
-    return rank_anomalies(mart, amounts, flagged_share)
+    attributes = [name for source in BANK_SOURCES for name in source.columns]
+    return rank_anomalies(mart, attributes, flagged_share)

@@ -75,6 +75,18 @@ def test_risk_scores_are_calibrated_and_beat_the_loan_balance(spark, large_dir):
     assert area_under_curve(cases["risk_score"], outcome) >= baseline + 0.05
 
 
+def test_risk_scores_stay_calibrated_with_a_third_of_the_requests_on_one_id(spark, large_dir):
+    requests = read_table(spark, large_dir, "lookup_requests").selectExpr(
+        "request_id",
+        "if(hash(request_id) % 3 = 0, 'pooled', id) AS id",
+        "if(hash(request_id) % 3 = 0, trunc(as_of_dt, 'month'), as_of_dt) AS as_of_dt",
+        "if(hash(request_id) % 3 = 0, pmod(hash(request_id), 2), defaulted) AS defaulted",
+    )
+    scores = default_risk(requests, read_feeds(spark, large_dir), CUT)
+    cases = as_pandas(scores.join(requests.dropna(subset="defaulted").distinct(), "request_id"))
+    assert abs(cases["risk_score"].mean() - cases["defaulted"].mean()) <= 0.05
+
+
 def test_every_later_request_is_scored_without_regard_to_its_label_or_version_ends(spark, odd_dir):
     requests = read_table(spark, odd_dir, "lookup_requests")
     daily, *monthly = read_feeds(spark, odd_dir)
@@ -133,18 +145,27 @@ def test_planted_anomalies_come_first(spark):
         for month in range(1, 6):
             income, spending = level * rng.uniform(0.9, 1.1), level * rng.uniform(0.5, 0.7)
             reported = rng.choice([spending] * 30 + [0, None])
-            rows[str(client), f"2023-0{month}-28"] = [income, reported]
-    rows["unit error", "2023-01-28"] = [22_000, 13_000]
-    rows["unit error", "2023-02-28"] = [2_200_000, 13_000]
-    rows["negative", "2023-01-28"] = [22_000, -13_000]
-    rows["mismatch", "2023-01-28"] = [220_000, 1_300]
-    schema = "id STRING, report_dt STRING, income_amt DOUBLE, spending_amt DOUBLE"
+            rows[str(client), f"2023-0{month}-28"] = [income, reported, "AAAB"[client % 4]]
+    usual = [22_000, 13_000, "A"]
+    changed = {
+        "unit error": [2_200_000, 13_000, "A"],
+        "fall to zero": [0, 0, "A"],
+        "fall to null": [None, 13_000, "A"],
+        "rare move": [22_000, 13_000, "B"],
+    }
+    for client, values in changed.items():
+        rows |= {(client, "2023-01-28"): usual, (client, "2023-02-28"): values}
+    rows["negative", "2023-01-28"] = [22_000, -13_000, "A"]
+    rows["mismatch", "2023-01-28"] = [220_000, 1_300, "A"]
+    schema = "id STRING, report_dt STRING, income_amt DOUBLE, spending_amt DOUBLE, stoplist STRING"
     mart = inline_table(spark, [(*key, *values) for key, values in rows.items()], schema)
 
-    ranked = rank_anomalies(mart, ["income_amt", "spending_amt"], flagged_share=2.5 / len(rows))
+    ranked = rank_anomalies(mart, mart.columns[2:], flagged_share=5.5 / len(rows))
     assert rows_of(ranked, "place") == [(place + 1,) for place in range(len(rows))]
     flagged = dict(rows_of(ranked.where("needs_review"), "id", "main_signal"))
-    assert set(flagged) == {"unit error", "negative", "mismatch"}
+    assert set(flagged) == {*changed, "negative", "mismatch"}
+    assert flagged["fall to zero"] == flagged["fall to null"] == "income_amt state"
+    assert flagged["rare move"] == "stoplist move"
     assert flagged["unit error"] == "income_amt change"
     assert flagged["negative"] == "spending_amt level"
 
