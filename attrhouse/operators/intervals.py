@@ -91,7 +91,10 @@ def version_changes(versions: DataFrame, keys: Sequence[str], name: str) -> Data
     """
     version = F.struct(*(quoted(column) for column in versions.columns if column not in keys))
     marked = _forward(versions).select(
-        *keys, version.alias("version"), F.lead(START).over(_by_start(keys)).alias("next_start")
+        *keys,
+        version.alias("version"),
+        F.lead(START).over(_by_start(keys)).alias("next_start"),
+        F.lead(END).over(_by_start(keys)).alias("next_end"),
     )
 
     # The state can change only on a version's first day and on the day after its last.
@@ -101,19 +104,24 @@ def version_changes(versions: DataFrame, keys: Sequence[str], name: str) -> Data
     days = F.when(lapses, F.array(start, day_after)).otherwise(F.array(start))
     events = marked.withColumn(CHANGE_DAY, F.explode(days))
 
-    # Only interrupted versions can return. They are few, and never more than one per calendar day.
+    # Only a version that outlasts its successor can return, and only its bounds are carried along.
     so_far = Window.partitionBy(*keys).orderBy(CHANGE_DAY)
-    started = F.when(day == start, F.col("version"))
+    outlasting = F.when((day == start) & (F.col("next_end") < end), F.struct(start, end))
     seen = events.withColumns(
         {
-            "latest": F.last(started, ignorenulls=True).over(so_far),
-            "interrupted": F.collect_list(F.when(next_start < end, started)).over(so_far),
+            "latest": F.last(F.when(day == start, F.col("version")), ignorenulls=True).over(so_far),
+            "interrupted": F.collect_list(outlasting).over(so_far),
             "next_day": F.lead(CHANGE_DAY).over(so_far),
         }
     )
     resumed = F.try_element_at(F.filter("interrupted", lambda each: each[END] >= day), F.lit(-1))
-    in_force = F.when(F.col(f"latest.{END}") >= day, F.col("latest")).otherwise(resumed)
-    return seen.where(differs(day, "next_day")).select(*keys, CHANGE_DAY, in_force.alias(name))
+    latest = F.col("latest")
+    since = F.when(latest[END] >= day, latest[START]).otherwise(resumed[START]).alias("since")
+    chosen = seen.where(differs(day, "next_day")).select(*keys, CHANGE_DAY, "latest", since)
+
+    # A version is in force on its own first day, so that row has the values for its returns.
+    values = F.first("latest").over(Window.partitionBy(*keys, "since").orderBy(CHANGE_DAY))
+    return chosen.select(*keys, CHANGE_DAY, F.when(F.isnotnull("since"), values).alias(name))
 
 
 def stretches_in_force(
