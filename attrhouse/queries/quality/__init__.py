@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrhouse.analytics.reconciliation import compare_with_feeds
 from attrhouse.model import ATTRIBUTE_HISTORY, MONTHLY_FACTS, ForeignKey
 from attrhouse.operators import history
-from attrhouse.operators.catalog import attribute_catalog
+from attrhouse.operators.catalog import registered_attributes
 from attrhouse.operators.constraints import duplicate_keys, null_counts, orphans
 from attrhouse.operators.feeds import misleading_hashes, winners
 from attrhouse.operators.frames import union_all
@@ -47,7 +47,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources, attributes, clients and loads that rows point to but that do not exist."""
     parents = ("source_registry", "stored_client_keys", "load_attempts")
     tables = _by_name(spark, data_dir, *PRIMARY_KEYS, *parents)
-    tables["catalog"] = attribute_catalog(tables["source_registry"])
+    attributes = registered_attributes(tables["source_registry"]).count()
+    tables["catalog"] = spark.range(1, attributes + 1).toDF("attribute_id")
     return orphans(tables, FOREIGN_KEYS)
 
 
