@@ -7,16 +7,24 @@ A load is known by its ``loading_id`` and may be tried several times. Rows that
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrhouse.functions.dates import month_label, time_literal, utc_date
+from attrhouse.functions.columns import ColumnOrName
+from attrhouse.functions.dates import (
+    Day,
+    date_literal,
+    month_label,
+    parse_date,
+    time_literal,
+    utc_date,
+)
 from attrhouse.model import LOAD_LOG
 from attrhouse.operators.feeds import accepted
 from attrhouse.operators.frames import conform, highest_id, union_all
 from attrhouse.operators.numbering import number_rows
 from attrhouse.operators.skew import HotKeys, salted_join
-from attrhouse.sources.registry import Feed, Source
+from attrhouse.sources.registry import DAILY, MONTHLY, Feed, Source
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -162,7 +170,68 @@ def monthly_health(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _of_latest_attempt(column: str) -> Column:
+def latest_attempts(attempts: DataFrame) -> DataFrame:
+    """Per load: its number of ``attempts``, and the id, status and times of the latest."""
+    shown = ["attempt_id", "load_status", "load_start_dtime", "load_end_dtime"]
+    loads = attempts.select("loading_id", *shown).distinct().groupBy("loading_id")
+    latest = _of_latest_attempt(F.struct(*shown)).alias("latest")
+    summary = loads.agg(F.count("*").alias("attempts"), latest)
+    return summary.select("loading_id", "attempts", "latest.*")
+
+
+def missing_slices(
+    registry: DataFrame, attempts: DataFrame, first_day: Day, last_day: Day
+) -> DataFrame:
+    """Each run of slices that a source owes for a period but that no attempt has ever loaded.
+
+    A daily source owes every day and a monthly one every month's last day. The runs are the gaps
+    between the loaded slices, so the calendar is never spelt out for each source.
+    """
+    first, beyond = date_literal(first_day), F.date_add(date_literal(last_day), 1)
+    is_daily = F.col("update_frequency") == DAILY
+
+    def place_of(day: Column) -> Column:
+        months = F.months_between(F.trunc(day, "month"), F.trunc(first, "month")).cast("int")
+        return F.when(is_daily, F.datediff(day, first)).otherwise(months).alias("place")
+
+    def day_at(place: Column) -> Column:
+        month_end = F.last_day(F.add_months(first, place))
+        return F.when(is_daily, F.date_add(first, place)).otherwise(month_end)
+
+    source, day = ["source_id", "source_name", "update_frequency"], F.col("day")
+    sources = registry.where(F.col("update_frequency").isin(DAILY, MONTHLY)).select(*source)
+    tried = (
+        attempts.withColumn("day", parse_date("source_report_dt"))
+        .where((day >= first) & (day < beyond))
+        .groupBy("source_id", "day")
+        .agg(
+            F.count_distinct("attempt_id").alias("tries"),
+            (F.count_if(F.col("load_status") == SUCCESS) > 0).alias("loaded"),
+        )
+        .join(sources, "source_id")
+        .where(is_daily | (day == F.last_day(day)))
+        .select(*source, place_of(day), "tries", "loaded")
+    )
+    # A slice just beyond the period counts as loaded, so that it closes the last gap.
+    slices = tried.union(sources.select(*source, place_of(beyond), F.lit(0), F.lit(True)))
+    earlier = Window.partitionBy("source_id").orderBy("place")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max(F.when(F.col("loaded"), F.col("place") + 1)).over(earlier), F.lit(0))
+    gaps = (
+        slices.withColumn("start", start)
+        .groupBy(*source, "start")
+        .agg(F.max("place").alias("end"), F.expr("sum(if(loaded, 0, tries)) AS attempts"))
+    )
+    return gaps.where("start < end").select(
+        *source,
+        day_at(F.col("start")).alias("first_missing"),
+        day_at(F.col("end") - 1).alias("last_missing"),
+        (F.col("end") - F.col("start")).cast("bigint").alias("missing_slices"),
+        "attempts",
+    )
+
+
+def _of_latest_attempt(column: ColumnOrName) -> Column:
     return F.max_by(column, F.struct(*_ATTEMPT_ORDER))
 
 

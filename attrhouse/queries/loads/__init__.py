@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrhouse.functions.dates import utc_now
+from attrhouse.analytics.lineage import fact_lineage
+from attrhouse.functions.dates import Day, utc_now
 from attrhouse.model import LOAD_ATTEMPTS
 from attrhouse.operators import loads
 from attrhouse.plans import recovery
@@ -44,3 +45,17 @@ def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, retries, volume and duration of each source's loads, by month."""
     return loads.monthly_health(read_table(spark, data_dir, "load_attempts"))
+
+
+def find_missing_slices(
+    spark: SparkSession, data_dir: str, first_day: Day = "2023-01-01", last_day: Day = "2023-12-31"
+) -> DataFrame:
+    """The stretches of a period for which a source's slices were never loaded, for backfilling."""
+    registry, attempts = read_tables(spark, data_dir, "source_registry", "load_attempts")
+    return loads.missing_slices(registry, attempts, first_day, last_day)
+
+
+def trace_fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stored fact came from: its client, attribute, source and load."""
+    names = ("stored_monthly_attrs", "stored_client_keys", "source_registry", "load_attempts")
+    return fact_lineage(*read_tables(spark, data_dir, *names))
