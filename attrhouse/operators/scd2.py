@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import differs, quoted
-from attrhouse.functions.dates import Day, as_date, date_literal, end_before
+from attrhouse.functions.dates import as_date, end_before
 from attrhouse.operators.frames import keep_last, union_all
 from attrhouse.operators.intervals import END, START, with_text_bounds
 
@@ -79,22 +79,22 @@ def late_changes(open_versions: DataFrame, days: DataFrame, keys: Sequence[str])
     return paired.where(F.col(DAY) <= as_date(START)).drop(START)
 
 
-def rebuild_since(
-    versions: DataFrame, days: DataFrame, keys: Sequence[str], since: Day
-) -> DataFrame:
-    """Versions with everything from ``since`` on derived anew, for the keys that occur in ``days``.
+def unreflected(days: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that the versions do not already show for their day."""
+    seen, known = days.alias("seen"), versions.alias("known")
+    same = [F.col(f"seen.{name}").eqNullSafe(F.col(f"known.{name}")) for name in (*keys, VALUE)]
+    return seen.join(known, [*same, F.col(DAY).between(as_date(START), as_date(END))], "left_anti")
 
-    ``days`` must hold all values of those keys from ``since`` on. Of the time before, only the
-    version in force on its eve matters. The versions of other keys pass through.
+
+def rebuild_since(recent: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What takes the place of the ``recent`` versions: those that last until the eve of ``since``.
+
+    That column has each key's first day to derive anew, and ``days`` all its values from then on.
+    Of the time before, only the version in force on the eve matters.
     """
-    first_day = date_literal(since)
-    is_recent = as_date(END) >= F.date_sub(first_day, 1)
-    recent, touched = versions.where(is_recent), days.select(*keys).distinct()
-    on_the_eve = recent.withColumn(DAY, as_date(START)).where(F.col(DAY) < first_day)
-    series = [on_the_eve.join(touched, list(keys), "left_semi"), days]
-    rebuilt = build_versions(union_all(part.select(*keys, VALUE, DAY) for part in series), keys)
-    untouched = recent.join(touched, list(keys), "left_anti")
-    return union_all([versions.where(~is_recent), untouched, rebuilt])
+    on_the_eve = recent.withColumn(DAY, as_date(START)).where(F.col(DAY) < F.col("since"))
+    series = union_all(part.select(*keys, VALUE, DAY) for part in (on_the_eve, days))
+    return build_versions(series, keys)
 
 
 def wide_versions(observations: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.model import CLIENT_KEYS, DIM_ATTRIBUTES, DIM_SOURCES
@@ -40,27 +40,13 @@ def register_sources(
     A saved attribute keeps its id, even if a changed definition now gives it another. A new one
     gets its defined id if that lies beyond all saved ones, and otherwise the next free one.
     """
-    spark = warehouse.spark
+    spark, warehouse = warehouse.spark, warehouse.pinned()
     attributes, registered = warehouse.table(DIM_ATTRIBUTES), warehouse.table(DIM_SOURCES)
-    # These reads return no more rows than the sources have ever had columns.
-    of_sources = F.col("source_id").isin([source.source_id for source in sources])
-    last_id, entries, listed = run_together(
+    (bound, additions), listed = run_together(
         spark,
-        lambda: highest_id(attributes.read(), "attribute_id"),
-        attributes.read().where(of_sources).collect,
-        registered.read().where(of_sources).select("source_id").collect,
+        lambda: _bind(attributes.read(), sources, prefer_defined=True),
+        registered.read().where(_of(sources)).select("source_id").collect,
     )
-    saved = {(entry.source_id, entry.attribute_name): entry.attribute_id for entry in entries}
-
-    bound, additions = [], []
-    for source in sources:
-        ids = {name: saved.get((source.source_id, name)) for name in source.attributes}
-        unsaved = [name for name, attribute_id in ids.items() if attribute_id is None]
-        for name in unsaved:
-            ids[name] = last_id = max(source.attributes[name], last_id + 1)
-        bound.append(replace(source, attributes=ids))
-        additions += [bound[-1].narrowed(unsaved)] if unsaved else []
-
     if unlisted := [source for source in sources if (source.source_id,) not in listed]:
         registered.append(catalog.source_dimension(registry_table(spark, unlisted), run_time))
     if additions:
@@ -69,6 +55,34 @@ def register_sources(
     return bound
 
 
+def refresh_dimensions(
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    registry: DataFrame | None,
+    run_time: dt.datetime,
+) -> Sequence[Source]:
+    """Replace both dimensions, and return the sources with the attribute ids that facts must use.
+
+    Without a registry, the dimensions describe just the sources, under their defined ids. With one,
+    its attributes are numbered anew, and the sources' columns that it lacks are appended.
+    """
+    spark = warehouse.spark
+    if registry is None:
+        registry = registry_table(spark, sources)
+        entries = catalog.defined_attributes(spark, sources)
+    else:
+        entries = catalog.attribute_catalog(registry)
+        sources, additions = _bind(entries, sources, prefer_defined=False)
+        entries = entries.unionByName(catalog.defined_attributes(spark, additions))
+    attributes = warehouse.table(DIM_ATTRIBUTES)
+    run_together(
+        spark,
+        lambda: refresh_sources(warehouse, registry, run_time),
+        lambda: attributes.overwrite(catalog.attribute_dimension(entries, run_time)),
+    )
+    return sources
+
+
 def extend_attributes(
     warehouse: Warehouse, registry: DataFrame, observations: DataFrame, run_time: dt.datetime
 ) -> DataFrame:
@@ -97,6 +111,32 @@ def extend_client_keys(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     return _mark_new(saved, added)
 
 
+def _bind(
+    entries: DataFrame, sources: Sequence[Source], *, prefer_defined: bool
+) -> tuple[list[Source], list[Source]]:
+    """The sources under the ids of some catalog entries, and the parts of them that those lack."""
+    # This returns no more rows than the sources have ever had columns.
+    last_id, own = run_together(
+        entries.sparkSession,
+        lambda: highest_id(entries, "attribute_id"),
+        entries.where(_of(sources)).select("attribute_id", *catalog.ATTRIBUTE).collect,
+    )
+    saved = {(entry.source_id, entry.attribute_name): entry.attribute_id for entry in own}
+    bound, additions = {}, []
+    for source in sorted(sources, key=lambda source: source.source_id):
+        ids = {name: saved.get((source.source_id, name)) for name in source.attributes}
+        unsaved = [name for name, attribute_id in ids.items() if attribute_id is None]
+        for name in unsaved:
+            ids[name] = last_id = max(source.attributes[name] if prefer_defined else 0, last_id + 1)
+        bound[source.source_id] = replace(source, attributes=ids)
+        additions += [bound[source.source_id].narrowed(unsaved)] if unsaved else []
+    return [bound[source.source_id] for source in sources], additions
+
+
+def _of(sources: Sequence[Source]) -> Column:
+    return F.col("source_id").isin([source.source_id for source in sources])
+
+
 def _mark_new(saved: DataFrame, added: DataFrame) -> DataFrame:
     marked = saved.withColumn("is_new", F.lit(False))
     return marked.unionByName(added.withColumn("is_new", F.lit(True)))

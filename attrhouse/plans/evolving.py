@@ -36,7 +36,7 @@ def load_evolving_feed(
     """
     if source.cadence != MONTHLY:
         raise SourceError(f"The slices of {source.name} are not snapshots that could date a column")
-    spark = warehouse.spark
+    spark, warehouse = warehouse.spark, warehouse.pinned()
     folders = find_slices(spark, source_dir, source)
     if not folders:
         return
@@ -66,6 +66,7 @@ def load_evolving_feed(
 
 def attribute_usage(warehouse: Warehouse) -> DataFrame:
     """Each history row, with its attribute's monthly ``fact_rows`` and ``null_values``."""
+    warehouse = warehouse.pinned()
     counts = (
         warehouse.table(MONTHLY_FACTS)
         .read()
@@ -93,7 +94,8 @@ def _discover(
     scans, listed = [], []
     for schema, group in alike.items():
         columns = [name for name in schema.names if name not in source.standard_columns]
-        scans.append(read_slices(spark, replace(source, attributes=numbered(1, columns)), group))
+        found = replace(source, attributes=numbered(1, columns))
+        scans.append(read_slices(spark, found, group, allow_file_order=True))
         listed += [(0, source.source_id, folder.value, columns) for folder in group]
     fields = "listing_id BIGINT, source_id BIGINT, listed_dt STRING, attribute_names ARRAY<STRING>"
     listings = inline_table(spark, listed, fields)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import month_label
 from attrhouse.operators.eav import to_facts
-from attrhouse.operators.feeds import accepted, rejected, winners
+from attrhouse.operators.feeds import rejected, winners
 from attrhouse.operators.frames import conform, union_all
 from attrhouse.operators.keys import attach_keys
 from attrhouse.operators.scd1 import OWNER, collisions, owning_source
 from attrhouse.operators.skew import HotKeys, fits_broadcast, salted_join
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
-from attrhouse.sources.tables import StoredTable
+from attrhouse.sources.tables import Partitions, StoredTable, labels_of
 from attrhouse.sources.warehouse import Warehouse
 
 
@@ -70,64 +70,65 @@ def replace_facts(warehouse: Warehouse, feeds: Sequence[Feed], keys: DataFrame)
     return table
 
 
-def find_collisions(
-    table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, tie_break: Sequence[str] = ()
-) -> DataFrame | None:
-    """The ``collisions`` of the feeds' winners with a table; None if it lacks their months."""
-    if not table.folders():
-        return None
-    periods = (accepted(feed).select(feed.source.period, feed.source.tag()) for feed in feeds)
-    months = {"month": table.partitions_of(union_all(periods))["month"]}
-    if not table.folders(months):
-        return None
-    updates = keyed_winners(feeds, keys)
-    return materialize(collisions(table.read(months), updates, _client_column(table), tie_break))
-
-
 def merge_facts(
-    table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, contested: DataFrame | None
+    table: StoredTable, feeds: Sequence[Feed], keys: DataFrame | None, tie_break: Sequence[str] = ()
 ) -> StoredTable:
-    """Merge the feeds' winners into a table, given what ``find_collisions`` found for them.
+    """Merge the feeds' winners into a table, unless ``collisions`` finds that they lose.
 
-    Only partitions that lose facts are rewritten; the others just gain files. Merging the same rows
+    The winners are computed once. Only files that lose facts are rewritten. Merging the same rows
     again changes nothing.
     """
-    updates = keyed_winners(feeds, keys)
-    if contested is None:
+    updates, client = keyed_winners(feeds, keys), _client_column(table)
+    if not table.paths():
         return table.append(clustered_facts(table, updates), clustered=True)
+    stored = run_together(table.spark, *(partial(materialize, feed.rows) for feed in updates))
+    updates = [Feed(feed.source, rows) for feed, rows in zip(feeds, stored)]
+    period = feeds[0].source.period
+    months = months_of(union_all(rows.select(period) for rows in stored), period)
+    if not table.paths(months):
+        return table.append(clustered_facts(table, updates), clustered=True)
+    facts = table.read(months, located=True)
+    contested = materialize(collisions(facts, updates, client, tie_break))
 
     def unbeaten(feed: Feed) -> Feed:
         lost = contested.where(~F.col("overrules") & (F.col(OWNER) == feed.source.source_id))
-        key = [_client_column(table), feed.source.period]
-        return Feed(feed.source, feed.rows.join(lost, key, "left_anti"))
+        return Feed(feed.source, feed.rows.join(lost, [client, period], "left_anti"))
 
-    return exchange_facts(table, contested.where("overrules"), list(map(unbeaten, updates)))
+    # Without slices or columns to rank rows of one key by, every update wins.
+    if tie_break or feeds[0].source.slice_column != period:
+        updates = list(map(unbeaten, updates))
+    return exchange_facts(table, contested.where("overrules"), updates)
 
 
 def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Feed]) -> StoredTable:
     """In one step, remove the facts of some wide rows and add those of others.
 
-    ``outdated`` has client, period and ``OWNER`` of each row, and its stored ``source_id``.
+    ``outdated`` has client, period and ``OWNER`` of each row, and the ``FILE`` of its facts.
     """
     sources = [feed.source for feed in updates]
     period, owner = sources[0].period, owning_source(sources)
     key = [_client_column(table), period, OWNER]
-    partitions, removed = table.partitions_of(outdated), outdated.select(*key)
-    stored = table.read(partitions).select("*", owner)
+    files, removed = table.files_of(outdated), outdated.select(*key)
+    stored = table.read_paths(files).select("*", owner)
     hot = HotKeys(stored, key)
 
     def kept_of(month: str) -> DataFrame:
-        facts = table.read(partitions | {"month": [month]}).select("*", owner)
+        facts = table.read_paths([path for path in files if labels_of(path)["month"] == month])
         of_month = removed.where(month_label(period) == month)
-        return salted_join(facts, of_month, key, "left_anti", hot=hot)
+        return salted_join(facts.select("*", owner), of_month, key, "left_anti", hot=hot)
 
     # Either way the kept facts stay clustered: they do not move, or each month is shuffled alone.
     if fits_broadcast(removed):
         kept = [salted_join(stored, removed, key, "left_anti")]
     else:
-        kept = [kept_of(month) for month in partitions["month"]]
+        kept = [kept_of(month) for month in {labels_of(path)["month"] for path in files}]
     facts = union_all([clustered_facts(table, updates), *(rows.drop(OWNER) for rows in kept)])
-    return table.overwrite(facts, partitions, clustered=True)
+    return table.replace_files(files, facts)
+
+
+def months_of(rows: DataFrame, period: str) -> Partitions:
+    """The partitions of a fact table that can hold facts with the periods of some rows."""
+    return {"month": [month for (month,) in rows.select(month_label(period)).distinct().collect()]}
 
 
 def _client_column(table: StoredTable) -> str:

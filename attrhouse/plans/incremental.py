@@ -9,24 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import CLIENT_KEYS, LOAD_LOG
+from attrhouse.model import LOAD_LOG
 from attrhouse.operators.feeds import slice_row_counts
 from attrhouse.operators.frames import highest_id
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import extend_client_keys, register_sources
-from attrhouse.plans.facts import by_fact_table, find_collisions, merge_facts, set_aside_rejected
+from attrhouse.plans.facts import by_fact_table, merge_facts, set_aside_rejected
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Properties of the load log: the last loaded ``arrival_seq`` by source id, the number of finished
-# runs, and whether a full refresh has begun to renumber the clients but not finished.
+# Properties of the load log: the last loaded ``arrival_seq`` by source id, and the number of runs.
 LOADED_UP_TO = "loaded_up_to"
 FINISHED_RUNS = "finished_runs"
-REFRESHING = "refreshing"
 
 
 def load_new_deliveries(
@@ -44,10 +42,9 @@ def load_new_deliveries(
     Returns:
         Whether there was anything to load.
     """
+    warehouse = warehouse.pinned()
     log = warehouse.table(LOAD_LOG)
     progress = log.properties()
-    if progress.get(REFRESHING):
-        raise RuntimeError(f"A full refresh of {warehouse.root} is unfinished; run it again first")
     loaded, run = progress.get(LOADED_UP_TO, {}), progress.get(FINISHED_RUNS, 0) + 1
     unloaded = [_rows_after(feed, loaded.get(str(feed.source.source_id))) for feed in feeds]
     if all(rows.isEmpty() for rows in unloaded):
@@ -83,16 +80,9 @@ def _rows_after(feed: Feed, last_seq: int | None) -> DataFrame:
 
 
 def _merge(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    targets = [(warehouse.table(group[0].source.target), group) for group in by_fact_table(feeds)]
-    # Loaded facts belong to clients with saved keys, so the search need not wait for new keys.
-    saved_keys = warehouse.table(CLIENT_KEYS).read()
-    keys, *collisions = run_together(
-        warehouse.spark,
-        lambda: extend_client_keys(warehouse, distinct_clients(feed.rows for feed in feeds)),
-        *(partial(find_collisions, table, group, saved_keys) for table, group in targets),
-    )
+    keys = extend_client_keys(warehouse, distinct_clients(feed.rows for feed in feeds))
     merges = [
-        partial(merge_facts, table, group, keys, contested)
-        for (table, group), contested in zip(targets, collisions)
+        partial(merge_facts, warehouse.table(group[0].source.target), group, keys)
+        for group in by_fact_table(feeds)
     ]
     run_together(warehouse.spark, *merges)

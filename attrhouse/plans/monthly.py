@@ -1,6 +1,6 @@
 """Corrections to a stored monthly fact table.
 
-These jobs rewrite only the partitions that they change. They also serve tables taken over from a
+These jobs rewrite only the files that they change. They also serve tables taken over from a
 loader without checks: rows that they do not replace stay as they are, repeats and nulls included.
 """
 
@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import Day, iso_day
-from attrhouse.model import CLIENT_KEYS, MONTHLY_FACTS
+from attrhouse.model import CLIENT_KEYS, DAILY_FACTS, MONTHLY_FACTS
 from attrhouse.operators.feeds import accepted
 from attrhouse.operators.frames import union_all
 from attrhouse.operators.keys import attach_keys, distinct_clients, rekey
 from attrhouse.operators.loads import withdrawn_winners
-from attrhouse.operators.scd1 import OWNER
+from attrhouse.operators.scd1 import OWNER, stored_rows
 from attrhouse.plans.dimensions import extend_client_keys
 from attrhouse.plans.facts import (
     clustered_facts,
     exchange_facts,
-    find_collisions,
     keyed_winners,
     merge_facts,
+    months_of,
 )
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
@@ -31,12 +31,20 @@ from attrhouse.sources.warehouse import Warehouse
 
 
 def adopt_facts(warehouse: Warehouse, facts: DataFrame, keys: DataFrame) -> None:
-    """Take over monthly facts and their key map unchanged, in place of the warehouse's own."""
+    """In one step, put monthly facts and their key map, unchanged, in place of the warehouse's own.
+
+    Fails if the warehouse has daily facts, which the new keys would give to other clients.
+    """
+    daily = warehouse.table(DAILY_FACTS)
+    if daily.exists() and not daily.read().isEmpty():
+        raise ValueError(f"The daily facts in {warehouse.root} need the key map that it has")
+    build = warehouse.new_build()
     run_together(
         warehouse.spark,
-        lambda: _fact_table(warehouse).overwrite(facts),
-        lambda: warehouse.table(CLIENT_KEYS).overwrite(keys),
+        lambda: _fact_table(build).overwrite(facts),
+        lambda: build.table(CLIENT_KEYS).overwrite(keys),
     )
+    warehouse.publish(build)
 
 
 def upsert_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> StoredTable:
@@ -44,13 +52,13 @@ def upsert_feeds(warehouse: Warehouse, feeds: Sequence[Feed]) -> StoredTable:
 
     A delivered value replaces all stored ones under its key, even if it is null or stamped earlier.
     """
-    # Keys come first, as an adopted table may hold orphans under a key that is only now given out.
-    table, keys = _fact_table(warehouse), _extended_keys(warehouse, feeds)
-    return merge_facts(table, feeds, keys, find_collisions(table, feeds, keys))
+    warehouse = warehouse.pinned()
+    return merge_facts(_fact_table(warehouse), feeds, _extended_keys(warehouse, feeds))
 
 
 def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTable:
     """Reload one source's facts of one reporting date. Facts that the feed no longer has vanish."""
+    warehouse = warehouse.pinned()
     table, day = _fact_table(warehouse), iso_day(report_dt)
     in_slice = F.col("report_dt") == day
     partition = {"month": [day[:7]], "source": [str(feed.source.source_id)]}
@@ -67,6 +75,7 @@ def roll_back_failed_loads(
 
     Returns one row for each withdrawn delivery, as ``withdrawn_winners`` describes.
     """
+    warehouse = warehouse.pinned()
     table, keys = _fact_table(warehouse), warehouse.table(CLIENT_KEYS).read()
     withdrawn = materialize(union_all(withdrawn_winners(feed, attempts) for feed in feeds))
 
@@ -75,7 +84,12 @@ def roll_back_failed_loads(
         rows = feed.rows.join(own.selectExpr("restored_seq AS arrival_seq"), "arrival_seq", "semi")
         return Feed(feed.source, attach_keys(rows, keys, strict=True))
 
-    outdated = attach_keys(withdrawn, keys).withColumn(OWNER, F.col("source_id"))
+    facts = table.read(months_of(withdrawn, "report_dt"), located=True)
+    outdated = stored_rows(facts, [feed.source for feed in feeds], "client_id").join(
+        attach_keys(withdrawn, keys).withColumn(OWNER, F.col("source_id")),
+        ["client_id", "report_dt", OWNER],
+        "left_semi",
+    )
     exchange_facts(table, materialize(outdated), list(map(restored, feeds)))
     return withdrawn
 

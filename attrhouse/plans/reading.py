@@ -23,13 +23,27 @@ from attrhouse.sources.warehouse import Warehouse
 
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """``table_name`` and ``row_count`` of the five tables."""
+    warehouse = warehouse.pinned()
     return count_rows({spec.name: warehouse.table(spec).read() for spec in CORE_TABLES})
 
 
+def published_paths(warehouse: Warehouse) -> dict[str, str]:
+    """One path for each of the five tables and the key map, which any Parquet reader can open.
+
+    They all belong to the published build. Fails if a later load has changed a table in parts.
+    """
+    warehouse = warehouse.pinned()
+    return {spec.name: warehouse.table(spec).path() for spec in (*CORE_TABLES, CLIENT_KEYS)}
+
+
 def create_views(warehouse: Warehouse) -> None:
-    """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+    """Make the tables, as they are now, available to ``spark.sql`` under their names.
+
+    The facts have the further columns ``month`` and ``source``, by which filters skip folders.
+    """
+    warehouse = warehouse.pinned()
     for spec in (*CORE_TABLES, CLIENT_KEYS, ATTRIBUTE_HISTORY):
-        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+        warehouse.table(spec).read_labelled().createOrReplaceTempView(spec.name)
 
 
 def integrity_report(warehouse: Warehouse) -> DataFrame:
@@ -38,7 +52,7 @@ def integrity_report(warehouse: Warehouse) -> DataFrame:
     The ``problem`` is ``duplicate_key``, ``null`` or ``orphan``. Facts carry the sources' own
     loading ids, so those are orphans unless the sources number their loads as the log does.
     """
-    specs = (*CORE_TABLES, CLIENT_KEYS)
+    specs, warehouse = (*CORE_TABLES, CLIENT_KEYS), warehouse.pinned()
     tables = {spec.name: warehouse.table(spec).read() for spec in specs}
     repeated = duplicate_keys(tables, {spec.name: spec.key for spec in specs})
     nulls = null_counts(tables, {spec.name: required_columns(spec.schema) for spec in specs})
@@ -61,7 +75,7 @@ def facts_on(warehouse: Warehouse, day: Day) -> DataFrame:
     versions overlap, the one starting latest. ``since`` is the reporting date or the start of the
     version. Only the partitions that can hold such facts are read.
     """
-    text = iso_day(day)
+    text, warehouse = iso_day(day), warehouse.pinned()
     monthly, daily = warehouse.table(MONTHLY_FACTS), warehouse.table(DAILY_FACTS)
     started = [month for month in daily.labels("month") if month <= text[:7]]
     value = ["client_id", "attribute_id", "attribute_value"]
@@ -78,3 +92,16 @@ def facts_on(warehouse: Warehouse, day: Day) -> DataFrame:
         .join(warehouse.table(CLIENT_KEYS).read(), "client_id", "left")
         .selectExpr("raw_client_id AS id", *ATTRIBUTE, "attribute_value", "since")
     )
+
+
+def named_facts(warehouse: Warehouse) -> DataFrame:
+    """The rows of both fact tables with their ``attribute_name``, dated by ``period_dt``.
+
+    That is the reporting date or the start of the version; monthly facts have no end.
+    """
+    warehouse, key = warehouse.pinned(), ["attribute_id"]
+    monthly = warehouse.table(MONTHLY_FACTS).read().withColumnRenamed("report_dt", "period_dt")
+    daily = warehouse.table(DAILY_FACTS).read().withColumnRenamed(START, "period_dt")
+    facts = union_all([monthly, daily], fill_missing=True)
+    names = warehouse.table(DIM_ATTRIBUTES).read().select(*key, "attribute_name")
+    return salted_join(facts, rows_in_use(names, facts, key), key)

@@ -1,31 +1,27 @@
 """The full refresh: from slice folders to the five tables of the warehouse."""
 
 import datetime as dt
-import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import CLIENT_KEYS, DIM_ATTRIBUTES, LOAD_LOG
-from attrhouse.operators.catalog import ATTRIBUTE, attribute_dimension, defined_attributes
+from attrhouse.model import CLIENT_KEYS, LOAD_LOG
 from attrhouse.operators.feeds import slice_row_counts
 from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.loads import log_entries
-from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
+from attrhouse.plans.dimensions import refresh_dimensions
 from attrhouse.plans.facts import by_fact_table, replace_facts
-from attrhouse.plans.incremental import LOADED_UP_TO, REFRESHING, last_arrivals
+from attrhouse.plans.incremental import LOADED_UP_TO, last_arrivals
 from attrhouse.plans.reading import warehouse_summary
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.bank import BANK_SOURCES
-from attrhouse.sources.registry import FACT_TABLES, Feed, Source, SourceError, registry_table
+from attrhouse.sources.registry import FACT_TABLES, Feed, Source, SourceError
 from attrhouse.sources.slices import SliceFolder, find_slices, read_slices
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def build_warehouse(
     spark: SparkSession,
@@ -37,10 +33,10 @@ def build_warehouse(
     registry: DataFrame | None = None,
     slices: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Replace both dimensions, the load log, both fact tables and the key map.
+    """Replace both dimensions, the load log, both fact tables and the key map, all in one step.
 
-    Nothing is written if a slice folder holds no Parquet file. Rows that cannot be keyed go to the
-    quarantine. A run depends on no earlier state, so a stopped one is simply started again.
+    Nothing is written if a slice has no Parquet file or lacks a required column. Rows that cannot
+    be keyed go to the quarantine. A stopped run has no effect and is simply started again.
 
     Args:
         spark: The session.
@@ -49,7 +45,7 @@ def build_warehouse(
         run_time: The time to stamp on dimensions and log; now by default.
         sources: The feeds to load.
         registry: The registry table behind the dimensions, which may list more sources than are
-            loaded. By default they describe just ``sources``.
+            loaded, and then decides the attribute ids. By default they describe just ``sources``.
         slices: The slices to load, by source name. By default all slices of all sources.
 
     Returns:
@@ -72,13 +68,21 @@ def build_warehouse(
     ]
     warehouse = Warehouse(spark, warehouse_dir)
     feeds = [feed for feed, _ in deliveries]
-    refresh_tables(
+    build = write_build(
         warehouse, feeds, run_time, registry=registry, announced=announced, complete=slices is None
     )
-    return warehouse_summary(warehouse)
+    warehouse.publish(build)
+    return warehouse_summary(build)
 
 
 def refresh_tables(
+    warehouse: Warehouse, feeds: Sequence[Feed], run_time: dt.datetime | None = None
+) -> None:
+    """``build_warehouse`` for feeds that are already open, wherever they come from."""
+    warehouse.publish(write_build(warehouse, feeds, run_time))
+
+
+def write_build(
     warehouse: Warehouse,
     feeds: Sequence[Feed],
     run_time: dt.datetime | None = None,
@@ -86,39 +90,41 @@ def refresh_tables(
     registry: DataFrame | None = None,
     announced: Sequence[tuple[int, str]] = (),
     complete: bool = True,
-) -> None:
-    """``build_warehouse`` for feeds that are already open, wherever they come from.
+) -> Warehouse:
+    """Write all tables of a full refresh as a new build, which can be checked and then published.
 
     The ``announced`` pairs of source id and slice are logged even if they are empty. If the feeds
     are ``complete``, incremental loads will carry on after their last arrivals.
     """
     spark, sources = warehouse.spark, [feed.source for feed in feeds]
-    run_time = run_time or utc_now()
-    log = warehouse.table(LOAD_LOG).set_properties({REFRESHING: True})
+    build, run_time = warehouse.new_build(), run_time or utc_now()
 
-    def prepare_log() -> tuple[DataFrame, dict[str, int]]:
+    def write_log() -> None:
         counts = materialize(slice_row_counts(feeds, announced))
-        return log_entries(counts, sources, run_time), last_arrivals(counts) if complete else {}
-
-    (entries, loaded_up_to), *_ = run_together(
-        spark,
-        prepare_log,
-        lambda: refresh_facts(warehouse, feeds),
-        lambda: _empty_unfed_tables(warehouse, sources),
-        lambda: _refresh_dimensions(warehouse, sources, registry, run_time),
-    )
-    # The log comes last, as it vouches for everything else.
-    log.overwrite(entries, properties={LOADED_UP_TO: loaded_up_to, REFRESHING: False})
+        progress = {LOADED_UP_TO: last_arrivals(counts) if complete else {}}
+        build.table(LOAD_LOG).overwrite(log_entries(counts, sources, run_time), properties=progress)
+
+    def write_facts() -> None:
+        bound, keys = run_together(
+            spark,
+            lambda: refresh_dimensions(build, sources, registry, run_time),
+            lambda: _fresh_keys(feeds),
+        )
+        _write_facts(build, [Feed(source, feed.rows) for source, feed in zip(bound, feeds)], keys)
+
+    run_together(spark, write_facts, write_log, lambda: _write_unfed_tables(build, sources))
+    return build
 
 
 def refresh_facts(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
-    """Number the feeds' clients anew, and replace the key map and the feeds' fact tables."""
-    keys = assign_keys(distinct_clients(feed.rows for feed in feeds))
+    """Number the feeds' clients anew, and replace the key map and both fact tables in one step."""
+    build = warehouse.new_build()
     run_together(
         warehouse.spark,
-        *(partial(replace_facts, warehouse, group, keys) for group in by_fact_table(feeds)),
-        lambda: warehouse.table(CLIENT_KEYS).overwrite(keys),
+        lambda: _write_facts(build, feeds, _fresh_keys(feeds)),
+        lambda: _write_unfed_tables(build, [feed.source for feed in feeds]),
     )
+    warehouse.publish(build)
 
 
 def refresh_log(warehouse: Warehouse, feeds: Sequence[Feed], run_time: dt.datetime) -> StoredTable:
@@ -127,28 +133,21 @@ def refresh_log(warehouse: Warehouse, feeds: Sequence[Feed], run_time: dt.dateti
     return warehouse.table(LOAD_LOG).overwrite(entries)
 
 
-def _empty_unfed_tables(warehouse: Warehouse, sources: Sequence[Source]) -> None:
+def _fresh_keys(feeds: Sequence[Feed]) -> DataFrame:
+    return assign_keys(distinct_clients(feed.rows for feed in feeds))
+
+
+def _write_facts(build: Warehouse, feeds: Sequence[Feed], keys: DataFrame) -> None:
+    run_together(
+        build.spark,
+        *(partial(replace_facts, build, group, keys) for group in by_fact_table(feeds)),
+        lambda: build.table(CLIENT_KEYS).overwrite(keys),
+    )
+
+
+def _write_unfed_tables(build: Warehouse, sources: Sequence[Source]) -> None:
     """Empty a fact table that no source feeds, as its rows would keep outdated client keys."""
     for cadence, spec in FACT_TABLES.items():
         if all(source.cadence != cadence for source in sources):
-            table = warehouse.table(spec)
-            table.overwrite(table.read().limit(0))
-
-
-def _refresh_dimensions(
-    warehouse: Warehouse,
-    sources: Sequence[Source],
-    registry: DataFrame | None,
-    run_time: dt.datetime,
-) -> None:
-    """Replace both dimensions. Warns if a registry numbers attributes unlike the facts."""
-    defined = defined_attributes(warehouse.spark, sources)
-    if registry is None:
-        refresh_sources(warehouse, registry_table(warehouse.spark, sources), run_time)
-        warehouse.table(DIM_ATTRIBUTES).overwrite(attribute_dimension(defined, run_time))
-        return
-    refresh_sources(warehouse, registry, run_time)
-    dimension = refresh_attributes(warehouse, registry, run_time).read()
-    of_sources = dimension.where(dimension.source_id.isin([each.source_id for each in sources]))
-    if conflict := defined.join(of_sources, ["attribute_id", *ATTRIBUTE], "left_anti").first():
-        logger.warning("The registry disagrees with the source definitions, first on %s", conflict)
+            table = build.table(spec)
+            table.overwrite(table.read())

@@ -36,13 +36,14 @@ def start_value_history(warehouse: Warehouse, feed: Feed) -> StoredTable:
 def apply_observations(warehouse: Warehouse, observations: DataFrame) -> StoredTable:
     """Continue the value history with one source's observations, setting late ones aside.
 
-    Only the open versions are read and replaced; those that are closed now join the closed ones.
+    Only the open versions are replaced; those that are closed now join the closed ones. Applying
+    the same observations again changes neither the history nor the quarantine.
     """
     table = warehouse.table(VALUE_HISTORY)
     open_versions = table.read(_OPEN_PARTITION)
     days = scd2.daily_values(observations, _SERIES)
     updated = scd2.apply_changes(open_versions, days, _SERIES)
-    late = scd2.late_changes(open_versions, days, _SERIES)
+    late = scd2.unreflected(scd2.late_changes(open_versions, days, _SERIES), table.read(), _SERIES)
     run_together(
         warehouse.spark,
         lambda: table.overwrite(updated, _OPEN_PARTITION, clustered=True),

@@ -15,7 +15,7 @@ from attrhouse.plans import refresh
 from attrhouse.plans.dimensions import refresh_attributes, refresh_sources
 from attrhouse.plans.facts import replace_facts
 from attrhouse.plans.incremental import load_new_deliveries
-from attrhouse.plans.reading import facts_on, integrity_report
+from attrhouse.plans.reading import facts_on, integrity_report, published_paths
 from attrhouse.session import run_together, scratch_folder
 from attrhouse.sources.bank import CLIENT_CARDS, CREDIT_CARDS, DEBIT_CARDS
 from attrhouse.sources.inputs import read_feed, read_feeds, read_table
@@ -44,6 +44,7 @@ ORDERS = Source(
         "row_update_dtime": "o_orderdate",
         "loading_id": "NULL",
         "row_hash_val": "NULL",
+        "o_totalprice": "try_cast(o_totalprice AS DECIMAL(18, 2))",
     },
 )
 
@@ -75,6 +76,38 @@ def build_selected_slices(
     return slice_contributions(*tables)
 
 
+def publish_plain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a build of the spring slices by a full one, as seen by an ordinary Parquet reader.
+
+    Each client's facts are counted ``before`` the written full build is published, and ``after``.
+    """
+    feeds, warehouse = read_feeds(spark, data_dir), Warehouse.scratch(spark)
+    write_build = partial(
+        refresh.write_build, warehouse, registry=read_table(spark, data_dir, "source_registry")
+    )
+    spring = [
+        feed.where(feed.source.slice_value().isin(*SPRING_SLICES[feed.source.name]))
+        for feed in feeds
+    ]
+
+    def seen(stage: str) -> DataFrame:
+        paths = published_paths(warehouse)
+        clients = spark.read.parquet(paths[CLIENT_KEYS.name])
+        for name, spec in (("monthly_rows", MONTHLY_FACTS), ("daily_rows", DAILY_FACTS)):
+            counts = spark.read.parquet(paths[spec.name]).groupBy("client_id").count()
+            clients = clients.join(counts.toDF("client_id", name), "client_id", "left").fillna(0)
+        shown = ["raw_client_id", "client_id", "monthly_rows", "daily_rows"]
+        return clients.select(F.lit(stage).alias("stage"), *shown)
+
+    first, second = run_together(
+        spark, lambda: write_build(spring, complete=False), lambda: write_build(feeds)
+    )
+    warehouse.publish(first)
+    before = seen("before")
+    warehouse.publish(second)
+    return before.union(seen("after"))
+
+
 def monthly_attrs_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly facts: the last delivered value for each client, attribute and month."""
     daily, *monthly = read_feeds(spark, data_dir)

@@ -38,13 +38,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file. Fails if it exists."""
-        self.write_bytes(name, text.encode())
+    def write_text(self, name: str, text: str, *, overwrite: bool = False) -> None:
+        """``write_bytes`` for a text, as UTF-8."""
+        self.write_bytes(name, text.encode(), overwrite=overwrite)
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file. Fails if it exists."""
-        stream = self._files.create(self._child(name), False)
+    def write_bytes(self, name: str, content: bytes, *, overwrite: bool = False) -> None:
+        """Create a small file. Unless told to ``overwrite``, fails if it exists."""
+        stream = self._files.create(self._child(name), overwrite)
         try:
             stream.write(bytearray(content))
         finally:
@@ -57,5 +57,9 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 
+    def remove_file(self, name: str) -> None:
+        """Delete one file."""
+        self._files.delete(self._child(name), False)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -5,14 +5,32 @@ Neither direction depends on the time zone of the session.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DecimalType, StructField, StructType, TimestampNTZType, TimestampType
 
 from attrhouse.functions.columns import quoted
+from attrhouse.sources.files import literal_path
+
+DATA_FILES = "*.parquet"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# For each type, a value that lies beyond those of nearly every file.
+_OUTLANDISH = {
+    "tinyint": "-128Y",
+    "smallint": "-32768S",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "float": "-3E38F",
+    "double": "-1E308D",
+    "string": "'\U0010ffff'",
+    "date": "DATE '+99999-01-01'",
+    "timestamp": "TIMESTAMP '+99999-01-01 00:00:00Z'",
+}
 
 
 def with_utc_times(schema: StructType) -> StructType:
@@ -33,6 +51,34 @@ def read_parquet(spark: SparkSession, *paths: str, **options: str | bool) -> Dat
     return rows if schema == rows.schema else reader.schema(schema).parquet(*paths)
 
 
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``uri`` and ``length`` of the Parquet files at some paths. None is opened."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", DATA_FILES)
+    files = reader.load(list(map(literal_path, paths)))
+    return files.select("path", F.col("_metadata.file_path").alias("uri"), "length")
+
+
+def file_lacking(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, columns: Sequence[str]
+) -> tuple[str, list[str]] | None:
+    """A file with rows that lacks some of the columns, and which; ``schema`` is that of all files.
+
+    A missing column is given an outlandish default, and the files are searched for those values.
+    Their statistics rule them out, so the executors read little more than footers.
+    """
+    if missing := [name for name in columns if name not in schema.names]:
+        return paths[0], missing
+    fields, tests = zip(*(_with_default(schema[name]) for name in columns)) if columns else ((), ())
+    reader = spark.read.schema(StructType(list(fields))).option("pathGlobFilter", DATA_FILES)
+    rows = reader.parquet(*map(literal_path, paths))
+    odd = rows.where(reduce(or_, tests, F.lit(False))).where("_metadata.row_index = 0")
+    for (uri,) in sorted(odd.select("_metadata.file_path").collect()):
+        present = spark.read.parquet(literal_path(unquote(uri))).columns
+        if missing := [name for name in columns if name not in present]:
+            return unquote(uri), missing
+    return None
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder. Fails if it exists."""
     # Spark would store instants as INT96, which is deprecated, slow to write and has no statistics.
@@ -42,3 +88,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         if data_type == "timestamp"
     }
     rows.withColumns(zoneless).write.partitionBy(*partition_by).parquet(path)
+
+
+def _with_default(field: StructField) -> tuple[StructField, Column]:
+    """A field with a value for files that lack it, and the test for that value."""
+    data_type, column = field.dataType, F.col(quoted(field.name))
+    default = _OUTLANDISH.get(data_type.simpleString())
+    if isinstance(data_type, DecimalType):
+        default = f"-{'9' * (data_type.precision - data_type.scale)}.{'9' * data_type.scale}BD"
+    if default is None:
+        return field, column.isNull()
+    with_default = StructField(field.name, data_type, metadata={"EXISTS_DEFAULT": default})
+    return with_default, column == F.expr(default)

@@ -1,6 +1,7 @@
 """Source definitions, the one place that tells the loaders what a feed looks like."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -47,7 +48,8 @@ class Source:
             ``row_actual_from`` and ``row_actual_to``.
         attributes: Its business columns, in order, each with its attribute id.
         description: Free text for the source dimension.
-        derived: SQL expressions for columns that the data has in another form or not at all.
+        derived: SQL expressions for columns that the data has in another form or not at all, or
+            that are to be rounded before they are stored.
     """
 
     source_id: int
@@ -99,6 +101,16 @@ class Source:
         """The fact table that the source is loaded into."""
         return FACT_TABLES[self.cadence]
 
+    def delivered_columns(self, available: Iterable[str]) -> list[str]:
+        """Those of some columns that the source needs: as they are, or to derive others from."""
+        plain = {*self.standard_columns, *self.columns} - self.derived.keys()
+        formulas = " ".join(self.derived.values())
+        return [
+            name
+            for name in dict.fromkeys(available)
+            if name in plain or re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", formulas)
+        ]
+
     def slice_value(self) -> Column:
         """The slice that a row belongs to."""
         name = self.slice_column

@@ -7,46 +7,62 @@ partition discovery would misread the value. Period columns are always taken fro
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import quote_plus, unquote, unquote_plus
+from dataclasses import dataclass, replace
+from functools import partial
+from hashlib import sha256
+from urllib.parse import quote_plus, unquote_plus
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from attrhouse.operators.frames import inline_table
+from attrhouse.functions.columns import quoted
+from attrhouse.functions.values import as_text
+from attrhouse.operators.frames import union_all
+from attrhouse.operators.numbering import number_rows
+from attrhouse.operators.skew import salted_join
+from attrhouse.session import run_together
 from attrhouse.sources.files import Folder, literal_path
-from attrhouse.sources.parquet import with_utc_times, write_parquet
-from attrhouse.sources.registry import Feed, Source
-
-DATA_FILES = "*.parquet"
+from attrhouse.sources.parquet import (
+    DATA_FILES,
+    data_files,
+    file_lacking,
+    with_utc_times,
+    write_parquet,
+)
+from attrhouse.sources.registry import Feed, Source, SourceError
 
 _NULL_LABEL = "NULL"
-_MAX_LABEL_LENGTH = 64
+# Encoded, a longer value might not fit into the 255 bytes that file systems allow for a name.
+_MAX_SPELT_BYTES = 76
 _ROWS_PER_FILE_BITS = 36
 
 
 @dataclass(frozen=True)
 class SliceFolder:
-    """One delivered slice.
-
-    Its ``label`` is the quoted value, ``NULL`` for rows without a period, or a digest of a text
-    that is too long to name a folder.
-    """
+    """One delivered slice. Its ``value`` is None if it is null, or unnamed and known by digest."""
 
     path: str
-    label: str
+    value: str | None
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[1]
 
-    @property
-    def value(self) -> str | None:
-        """The text between the quotes, if the label has any."""
-        quoted = re.fullmatch("'(.*)'", self.label, re.DOTALL)
-        return unquote_plus(quoted[1]) if quoted else None
+
+def slice_label(value: str | None) -> str:
+    """What stands for a value in a folder name, whatever a malformed period holds.
+
+    That is the encoded value in quotes, ``NULL``, or the digest of a value that no name can hold.
+    """
+    if value is None:
+        return _NULL_LABEL
+    if len(value.encode()) > _MAX_SPELT_BYTES:
+        return sha256(value.encode()).hexdigest()
+    return f"'{quote_plus(value)}'"
 
 
 def find_slices(
@@ -56,8 +72,14 @@ def find_slices(
     root = Folder(spark, f"{source_dir}/{source.name}")
     if not root.exists():
         raise FileNotFoundError(f"Source {source.name} has no folder in {source_dir}")
+    named = {slice_label(value): value for value in values or ()}
+
+    def value_of(label: str) -> str | None:
+        spelt = re.fullmatch("'(.*)'", label, re.DOTALL)
+        return unquote_plus(spelt[1]) if spelt else named.get(label)
+
     folders = [
-        SliceFolder(f"{root.path}/{name}", name.split("=", 1)[1])
+        SliceFolder(f"{root.path}/{name}", value_of(name.split("=", 1)[1]))
         for name in root.find(f"{source.slice_column}=*")
     ]
     if values is None:
@@ -71,8 +93,7 @@ def slice_schema(spark: SparkSession, folder: SliceFolder) -> StructType:
     """The columns that the files of one slice have."""
     if not Folder(spark, folder.path).find(DATA_FILES):
         raise FileNotFoundError(f"Slice folders without Parquet files: {[folder.path]}")
-    reader = spark.read.options(pathGlobFilter=DATA_FILES, mergeSchema=True)
-    return with_utc_times(reader.parquet(literal_path(folder.path)).schema)
+    return _scans(spark, [folder])[0][0]
 
 
 def read_slices(
@@ -82,7 +103,9 @@ def read_slices(
     *,
     allow_file_order: bool = False,
 ) -> Feed:
-    """Read slices of one schema in one scan. Fails if a folder holds no Parquet file.
+    """Read slices with all the columns that any of them has, as text where their types differ.
+
+    Fails if a folder holds no Parquet file, or if any file with rows lacks a required column.
 
     With ``allow_file_order``, files that carry no ``arrival_seq`` get one from the order of their
     paths and rows. It shifts when files are added, so it cannot serve incremental loads.
@@ -91,15 +114,26 @@ def read_slices(
         columns = {**dict.fromkeys(source.columns, "string"), **source.standard_columns}
         nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
         return Feed(source, spark.range(0).select(*nulls))
-    reader = spark.read.schema(slice_schema(spark, folders[0])).option("pathGlobFilter", DATA_FILES)
-    rows = reader.parquet(*(literal_path(folder.path) for folder in folders))
-    files = ["/".join(uri.split("/")[-2:]) for uri in rows.inputFiles()]
-    filled = {unquote(name.split("/")[0]) for name in files}
-    if empty := [folder.path for folder in folders if folder.name not in filled]:
-        raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
-    if allow_file_order and "arrival_seq" not in [*rows.columns, *source.derived]:
-        rows = _in_file_order(rows, files)
-    return Feed.of(source, rows)
+    files, scans = run_together(
+        spark, lambda: _files(spark, folders), lambda: _scans(spark, folders)
+    )
+    required = source.delivered_columns(name for schema, _ in scans for name in schema.names)
+    in_file_order = allow_file_order and "arrival_seq" not in [*required, *source.derived]
+    places = number_rows(files, ["path"], "_place").drop("path") if in_file_order else None
+
+    def scan(schema: StructType, paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(schema).option("pathGlobFilter", DATA_FILES)
+        fault, rows = run_together(
+            spark,
+            lambda: file_lacking(spark, paths, schema, required),
+            lambda: reader.parquet(*map(literal_path, paths)),
+        )
+        if fault:
+            path, missing = fault
+            raise SourceError(f"Source {source.name} lacks required columns: {missing} in {path}")
+        return Feed.of(source, _in_file_order(rows, places) if in_file_order else rows).rows
+
+    return Feed(source, _stacked([scan(*each) for each in scans]))
 
 
 def write_slices(feed: Feed, source_dir: str, values: Sequence[str] | None = None) -> None:
@@ -108,46 +142,92 @@ def write_slices(feed: Feed, source_dir: str, values: Sequence[str] | None = Non
     With ``values``, exactly those slices are written, an empty one as a file without rows.
     """
     source = feed.source
-    root = Folder(feed.rows.sparkSession, f"{source_dir}/{source.name}")
     rows = feed.rows if values is None else feed.rows.where(source.slice_value().isin(*values))
-    labelled = rows.withColumn("_slice", _label(source.slice_value())).hint("rebalance", "_slice")
+    gathered = rows.withColumn("_slice", source.slice_value()).hint("rebalance", "_slice")
+    written = write_slice_files(source, gathered.drop("_slice"), source_dir)
+    for label in set(map(slice_label, values or ())) - written:
+        write_parquet(rows.limit(0), f"{source_dir}/{source.name}/{source.slice_column}={label}")
+
+
+def write_slice_files(
+    source: Source, rows: DataFrame, source_dir: str, order: str | None = None
+) -> set[str]:
+    """Write one file for each partition of the rows and slice in it. Returns the slices' labels.
+
+    If a column is named as the ``order`` of the rows in a file, it is left out of the files.
+    """
+    root = Folder(rows.sparkSession, f"{source_dir}/{source.name}")
     staging = f"_staging-{uuid.uuid4().hex}"
-    write_parquet(labelled, f"{root.path}/{staging}", ["_slice"])
+    marked = rows.withColumn("_slice", _staged_label(source.slice_value()))
+    if order:
+        marked = marked.sortWithinPartitions("_slice", order).drop(order)
+    write_parquet(marked, f"{root.path}/{staging}", ["_slice"])
+
     # Spark escapes quotes in folder names, so the folders get their real names afterwards.
-    for name in root.find(f"{staging}/_slice=*"):
-        root.rename(name, f"{source.slice_column}={unquote(name.split('=', 1)[1])}")
-    for value in values or ():
-        name = f"{source.slice_column}='{quote_plus(value)}'"
-        if not root.exists(name):
-            write_parquet(rows.limit(0), f"{root.path}/{name}")
+    def rename(name: str) -> str:
+        label = name.split("=", 1)[1]
+        if label.startswith("x"):
+            label = slice_label(bytes.fromhex(label[1:]).decode())
+        root.rename(name, f"{source.slice_column}={label}")
+        return label
 
+    renames = (partial(rename, name) for name in root.find(f"{staging}/_slice=*"))
+    return set(run_together(rows.sparkSession, *renames))
 
-def _label(value: Column) -> Column:
-    """A label that is safe in a folder name, whatever a malformed period holds."""
-    encoded = F.url_encode(value)
+
+def _staged_label(value: Column) -> Column:
+    """``slice_label``, but with ``x`` and hex digits in place of a quoted value."""
     return (
         F.when(value.isNull(), _NULL_LABEL)
-        .when(F.length(encoded) > _MAX_LABEL_LENGTH, F.sha2(value, 256))
-        .otherwise(F.concat(F.lit("'"), encoded, F.lit("'")))
+        .when(F.octet_length(value) > _MAX_SPELT_BYTES, F.sha2(value, 256))
+        .otherwise(F.concat(F.lit("x"), F.hex(value)))
     )
 
 
-def _in_file_order(rows: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Add an ``arrival_seq`` that grows with the slice, the file's name and the row in the file."""
-    ordered = enumerate(sorted(files, key=unquote))
-    first_seqs = inline_table(
-        rows.sparkSession,
-        [(name, place << _ROWS_PER_FILE_BITS) for place, name in ordered],
-        "_file STRING, _first_seq BIGINT",
-    )
-    placed = rows.withColumns(
-        {
-            "_file": F.substring_index("_metadata.file_path", "/", -2),
-            "_row": F.col("_metadata.row_index"),
-        }
-    )
-    return (
-        placed.join(first_seqs, "_file", "left")
-        .withColumn("arrival_seq", F.col("_first_seq") + F.col("_row"))
-        .drop("_file", "_first_seq", "_row")
+def _files(spark: SparkSession, folders: Sequence[SliceFolder]) -> DataFrame:
+    """The ``path`` and ``_file`` key of every data file. Fails if a folder has none."""
+    files = data_files(spark, [folder.path for folder in folders])
+    parents = files.select(F.element_at(F.split("path", "/"), -2)).distinct()
+    filled = {name for (name,) in parents.collect()}
+    if empty := [folder.path for folder in folders if folder.name not in filled]:
+        raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
+    return files.select("path", _file_key("uri"))
+
+
+def _file_key(uri: str) -> Column:
+    return F.substring_index(uri, "/", -2).alias("_file")
+
+
+def _scans(
+    spark: SparkSession, folders: Sequence[SliceFolder]
+) -> list[tuple[StructType, list[str]]]:
+    """Runs of slices whose files agree on the columns' types, each with its merged schema."""
+    paths = [folder.path for folder in folders]
+    reader = spark.read.options(pathGlobFilter=DATA_FILES, mergeSchema=True)
+    try:
+        return [(with_utc_times(reader.parquet(*map(literal_path, paths)).schema), paths)]
+    except (AnalysisException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        if len(folders) == 1:
+            raise SourceError(f"The files in {paths[0]} disagree on a column's type") from error
+    half = len(folders) // 2
+    return _scans(spark, folders[:half]) + _scans(spark, folders[half:])
+
+
+def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
+    types = {name: data_type for rows in scans for name, data_type in rows.dtypes}
+    mixed = {name for rows in scans for name, data_type in rows.dtypes if types[name] != data_type}
+    aligned = (
+        rows.withColumns({name: as_text(quoted(name)) for name in rows.columns if name in mixed})
+        for rows in scans
     )
+    return union_all(aligned, fill_missing=True)
+
+
+def _in_file_order(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add an ``arrival_seq`` that grows with the slice, the file's name and the row in the file."""
+    row = F.col("_metadata.row_index").alias("_row")
+    placed = salted_join(rows.select("*", _file_key("_metadata.file_path"), row), places, ["_file"])
+    sequence = F.shiftleft("_place", _ROWS_PER_FILE_BITS) + F.col("_row")
+    return placed.withColumn("arrival_seq", sequence).drop("_file", "_place", "_row")

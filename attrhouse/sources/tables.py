@@ -1,8 +1,9 @@
 """Parquet tables that can be changed safely.
 
 Overwriting a Parquet folder in place destroys it if the job stops, or if the job also reads it.
-Every write here goes to a new folder, and a small manifest then names the folders that make up the
-table. Readers see the old state or the new one, and nothing is ever deleted::
+Every write here goes to a new folder, and a small manifest then names the paths that make up the
+table: whole partition folders, or the remaining files of those that have lost some. Readers see the
+old state or the new one::
 
     <table>/data-<token>/month=2023-02/source=2/part-....parquet
     <table>/_manifest-0000000003.json
@@ -10,28 +11,34 @@ table. Readers see the old state or the new one, and nothing is ever deleted::
 A table has one writer at a time.
 """
 
-import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from attrhouse.model import TableSpec
-from attrhouse.operators.frames import conform, empty_table, storage_schema
+from attrhouse.operators.frames import conform, empty_table, storage_schema, union_all
 from attrhouse.sources.files import Folder, literal_path
-from attrhouse.sources.parquet import read_parquet, write_parquet
+from attrhouse.sources.manifests import ManifestLog
+from attrhouse.sources.parquet import DATA_FILES, write_parquet
 
 logger = logging.getLogger(__name__)
 
 # Chooses partitions by their labels, as in ``{"month": ["2023-02"]}``. None chooses all of them.
 Partitions = Mapping[str, Collection[str]] | None
 
-_MANIFESTS = "_manifest-*.json"
+# The column that tells in which file a stored row lies.
+FILE = "_file"
+
+# The folders that this process has created, the only ones from which it ever removes anything.
+_OWN_WRITES: set[str] = set()
 
 
 @dataclass
@@ -40,15 +47,16 @@ class _Manifest:
     schema: dict[str, Any] | None = None
     folders: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
+    whole: str | None = None
 
 
 class StoredTable:
-    """One table in a folder of its own."""
+    """One table in the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.spec = spec
-        self._root = Folder(spark, path)
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+        self.spark, self.root, self.spec = spark, root, spec
+        self._root = Folder(spark, root)
+        self._log = ManifestLog(self._root, "manifest")
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
@@ -58,61 +66,94 @@ class StoredTable:
         """The bookkeeping that writers saved together with their rows."""
         return self._manifest().properties
 
-    def set_properties(self, properties: Mapping[str, Any]) -> "StoredTable":
-        """Save bookkeeping without changing any row."""
-        manifest = self._manifest()
-        manifest.version += 1
-        manifest.properties.update(properties)
-        return self._publish(manifest)
+    def path(self) -> str:
+        """The one folder from which any Parquet reader gets a table that was last written whole.
+
+        Such readers see the partition labels as further columns. Fails once the table has been
+        changed in parts; ``paths`` works always.
+        """
+        if (whole := self._manifest().whole) is None:
+            raise FileNotFoundError(f"Table {self.spec.name} does not lie in a single folder")
+        return f"{self._root.path}/{whole}"
 
-    def folders(self, partitions: Partitions = None) -> list[str]:
-        """The folders of plain Parquet files that hold the table, for other tools to read."""
+    def paths(self, partitions: Partitions = None) -> list[str]:
+        """The folders and single files of plain Parquet that hold the table."""
         chosen = [name for name in self._manifest().folders if _is_chosen(name, partitions)]
         return [f"{self._root.path}/{name}" for name in chosen]
 
     def labels(self, name: str) -> list[str]:
         """The values that one part of the partitioning has in the table."""
-        return sorted({_labels_of(folder)[name] for folder in self._manifest().folders})
+        return sorted({labels_of(path)[name] for path in self.paths()})
 
     def obsolete_paths(self) -> list[str]:
         """What replaced and unfinished writes left, for a retention job to remove between runs."""
         current = set(self._manifest().folders)
-        writes = self._root.find("data-*")
-        in_use = {name.split("/")[0] for name in current}
-        unused_writes = [name for name in writes if name not in in_use]
-        unused_partitions = [
-            name
-            for prefix in ("data-*", "data-*/batch=*")
-            for name in (self._find_partitions(prefix) if self.spec.partitioning else [])
-            if name.split("/")[0] in in_use and name not in current
-        ]
-        obsolete = unused_writes + unused_partitions + self._root.find(_MANIFESTS)[:-1]
+        parents = {name[:end] for name in current for end, mark in enumerate(name) if mark == "/"}
+
+        def unused(pattern: str) -> Iterable[str]:
+            for name in self._root.find(pattern):
+                if name in parents:
+                    yield from unused(f"{literal_path(name)}/[!_.]*")
+                elif name not in current:
+                    yield name
+
+        obsolete = [*unused("data-*"), *self._log.files()[:-1]]
         return [f"{self._root.path}/{name}" for name in obsolete]
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The rows as they are now; later writes do not change the DataFrame.
+    def read(self, partitions: Partitions = None, *, located: bool = False) -> DataFrame:
+        """The rows as they are now, if ``located`` with their ``FILE``.
 
-        A table with a declared schema is empty before its first write.
+        Later writes do not change the DataFrame. A table with a declared schema is empty before its
+        first write.
         """
+        return self.read_paths(self.paths(partitions), located=located)
+
+    def read_paths(self, paths: Collection[str], *, located: bool = False) -> DataFrame:
+        """``read`` for some of the table's folders or files."""
         schema = self._schema()
-        paths = [literal_path(path) for path in self.folders(partitions)]
         if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return empty_table(self.spark, _with_texts(schema, [FILE] if located else []))
+        rows = self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        return rows.withColumn(FILE, F.col("_metadata.file_path")) if located else rows
+
+    def read_labelled(self) -> DataFrame:
+        """``read`` with the partition labels as columns, so that filters on them skip folders."""
+        schema = _with_texts(self._schema(), self.spec.partitioning)
+
+        def base_of(path: str) -> str:
+            return path.rsplit("/", len(self.spec.partitioning) + path.endswith(".parquet"))[0]
+
+        writes = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*map(literal_path, own))
+            for base, own in groupby(sorted(self.paths()), base_of)
+        ]
+        return union_all(writes or [empty_table(self.spark, schema)])
 
     def partitions_of(self, rows: DataFrame) -> dict[str, list[str]]:
-        """The partitions that some rows belong to. Only their labels are collected."""
+        """Partitions that include those of some rows. Only their labels are collected."""
         labels = self._label_columns()
         found = rows.select(*labels.values()).distinct().collect()
         return {name: sorted({row[place] for row in found}) for place, name in enumerate(labels)}
 
+    def files_of(self, located: DataFrame) -> list[str]:
+        """The paths of the files that hold some located rows. Only those are collected."""
+        return sorted(self.file_at(uri) for (uri,) in located.select(FILE).distinct().collect())
+
+    def file_at(self, uri: str) -> str:
+        """The path of one of the table's files, from the URI that Spark reports for it."""
+        return f"{self._root.path}/{_relative(unquote(uri))}"
+
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, so that a write makes few, large files.
+        """Gather each partition's rows in the order of the first key column, for few, large files.
 
         A large partition is split over many tasks. The rows need only the partitioning's columns.
         """
         labels = {f"_{name}": label for name, label in self._label_columns().items()}
-        return rows.withColumns(labels).hint("rebalance", *labels).drop(*labels) if labels else rows
+        if not labels:
+            return rows
+        order = [*labels, *(name for name in self.spec.key[:1] if name in rows.columns)]
+        gathered = rows.withColumns(labels).hint("rebalance", *labels)
+        return gathered.sortWithinPartitions(*order).drop(*labels)
 
     def overwrite(
         self,
@@ -127,7 +168,7 @@ class StoredTable:
         Rows of other partitions are added to them. ``clustered`` says that the rows need not be
         passed through ``cluster``, because each task already holds rows of few partitions.
         """
-        return self._write(rows, "", partitions, clustered, properties)
+        return self._write(rows, "", _outside(partitions), clustered, properties)
 
     def append(
         self,
@@ -139,42 +180,58 @@ class StoredTable:
     ) -> "StoredTable":
         """Add rows in one step. A named ``batch`` replaces what an earlier try at it added."""
         batch = batch or uuid.uuid4().hex
-        return self._write(rows, f"/batch={batch}", {"batch": [batch]}, clustered, properties)
+        others = _outside({"batch": [batch]})
+        return self._write(rows, f"/batch={batch}", others, clustered, properties)
 
-    def compact(self, partitions: Partitions = None) -> "StoredTable":
-        """Rewrite the small files of many small loads, keeping all their rows and columns."""
-        if paths := [literal_path(path) for path in self.folders(partitions)]:
-            as_found = StoredTable(self.spark, self._root.path, replace(self.spec, schema=None))
-            as_found.overwrite(read_parquet(self.spark, *paths, mergeSchema=True), partitions)
-        return self
+    def replace_files(self, files: Iterable[str], clustered_rows: DataFrame) -> "StoredTable":
+        """In one step, take some files out of the table and add rows. All other files stay."""
+        gone = set(map(_relative, files))
+        thinned = {name.rsplit("/", 1)[0] for name in gone}
+
+        def remains_of(name: str) -> list[str]:
+            pattern = f"{literal_path(name)}/{DATA_FILES}"
+            parts = self._root.find(pattern) if name in thinned else [name]
+            return [part for part in parts if part not in gone]
+
+        return self._write(clustered_rows, "", remains_of, True, None)
+
+    def remove_own_files(self, files: Iterable[str]) -> None:
+        """Delete those of some replaced files that this process has written itself."""
+        current = set(self._manifest().folders)
+        for name in map(_relative, files):
+            is_own = f"{self._root.path}/{name.split('/')[0]}" in _OWN_WRITES
+            if is_own and not current & {name, name.rsplit("/", 1)[0]}:
+                self._root.remove_file(name)
 
     def _write(
         self,
         rows: DataFrame,
         subfolder: str,
-        replaced: Partitions,
+        remains_of: Callable[[str], list[str]],
         clustered: bool,
         properties: Mapping[str, Any] | None,
     ) -> "StoredTable":
         before = self._manifest()
         if self.spec.schema:
             rows = conform(rows, self.spec.schema, enforce_limits=self.spec.checked)
-        folder = f"data-{uuid.uuid4().hex}{subfolder}"
+        token = f"data-{uuid.uuid4().hex}"
+        _OWN_WRITES.add(f"{self._root.path}/{token}")
+        folder = token + subfolder
         written = self._write_files(rows if clustered else self.cluster(rows), folder)
+        kept = [part for name in before.folders for part in remains_of(name)]
+        if not kept and not written and not subfolder:
+            # Other readers need one file to learn the columns of an empty table.
+            written = [folder + "".join(f"/{name}=none" for name in self.spec.partitioning)]
+            write_parquet(empty_table(self.spark, rows.schema), f"{self._root.path}/{written[0]}")
         after = _Manifest(
             version=before.version + 1,
             schema=rows.schema.jsonValue(),
-            folders=[name for name in before.folders if not _is_chosen(name, replaced)] + written,
+            folders=kept + written,
             properties={**before.properties, **(properties or {})},
+            whole=folder if written and not kept else None,
         )
-        return self._publish(after)
-
-    def _publish(self, manifest: _Manifest) -> "StoredTable":
-        """Switch to a new state. The rename fails if another writer finished in the meantime."""
-        draft = f"_draft-{uuid.uuid4().hex}.json"
-        self._root.write_text(draft, json.dumps(asdict(manifest)))
-        self._root.rename(draft, f"_manifest-{manifest.version:010}.json")
-        logger.info("%s is at version %d", self._root.path, manifest.version)
+        self._log.commit(after.version, asdict(after))
+        logger.info("%s is at version %d", self._root.path, after.version)
         return self
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
@@ -182,10 +239,7 @@ class StoredTable:
         if taken := sorted(labels.keys() & rows.columns):
             raise ValueError(f"Table {self.spec.name} uses the names {taken} for its partitions")
         write_parquet(rows.withColumns(labels), f"{self._root.path}/{folder}", list(labels))
-        return self._find_partitions(folder)
-
-    def _find_partitions(self, folder: str) -> list[str]:
-        return self._root.find(folder + "".join(f"/{name}=*" for name in self.spec.partitioning))
+        return self._root.find(folder + "".join(f"/{name}=*" for name in labels))
 
     def _label_columns(self) -> dict[str, Column]:
         return {
@@ -201,14 +255,26 @@ class StoredTable:
         raise FileNotFoundError(f"No table has been written to {self._root.path}")
 
     def _manifest(self) -> _Manifest:
-        names = self._root.find(_MANIFESTS)
-        return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
+        return _Manifest(**self._log.latest()[1])
+
+
+def labels_of(path: str) -> dict[str, str]:
+    """The partition labels of one of a table's folders or files."""
+    return dict(level.split("=", 1) for level in _relative(path).split("/") if "=" in level)
+
+
+def _relative(path: str) -> str:
+    return path[path.rfind("/data-") + 1 :]
+
+
+def _is_chosen(name: str, partitions: Partitions) -> bool:
+    labels = labels_of(name)
+    return all(labels.get(part) in wanted for part, wanted in (partitions or {}).items())
 
 
-def _labels_of(folder: str) -> dict[str, str]:
-    return dict(level.split("=", 1) for level in folder.split("/")[1:])
+def _outside(partitions: Partitions) -> Callable[[str], list[str]]:
+    return lambda name: [] if _is_chosen(name, partitions) else [name]
 
 
-def _is_chosen(folder: str, partitions: Partitions) -> bool:
-    labels = _labels_of(folder)
-    return all(labels.get(name) in wanted for name, wanted in (partitions or {}).items())
+def _with_texts(schema: StructType, names: Iterable[str]) -> StructType:
+    return StructType([*schema, *(StructField(name, StringType()) for name in names)])

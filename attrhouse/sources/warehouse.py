@@ -1,21 +1,39 @@
-"""A warehouse: a folder of stored tables, and a quarantine for the rows that they refused."""
+"""A warehouse: a folder of stored tables, and a quarantine for the rows that they refused.
 
-from dataclasses import dataclass
+Tables that only make sense together, like facts and the keys that they use, are rebuilt in a folder
+of their own and then published by one manifest::
+
+    <root>/build-<token>/<table>/...
+    <root>/_published-0000000002.json
+
+Tables that no build has published lie directly below the root.
+"""
+
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.model import TableSpec
 from attrhouse.session import scratch_folder
 from attrhouse.sources.files import Folder
+from attrhouse.sources.manifests import ManifestLog
 from attrhouse.sources.tables import StoredTable
 
+_QUARANTINE = "quarantine"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below ``root``, on any file system that the session can reach."""
+    """The tables below ``root``, on any file system that the session can reach.
+
+    ``builds`` fixes from which build each table is taken. Without it, it is the published one.
+    """
 
     spark: SparkSession
     root: str
+    builds: Mapping[str, str] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -26,14 +44,39 @@ class Warehouse:
         """Whether the warehouse's folder exists."""
         return Folder(self.spark, self.root).exists()
 
+    def pinned(self) -> "Warehouse":
+        """The warehouse as it is published now, for a job that needs several tables to agree."""
+        if self.builds is not None:
+            return self
+        return replace(self, builds=self._publications().latest()[1])
+
+    def new_build(self) -> "Warehouse":
+        """An empty warehouse within this one, whose tables no one sees until ``publish``."""
+        return Warehouse(self.spark, f"{self.root}/build-{uuid.uuid4().hex}", {})
+
+    def publish(self, build: "Warehouse") -> None:
+        """In one step, put all tables of a ``new_build`` in place of their namesakes."""
+        folder = Folder(self.spark, build.root)
+        names = {*folder.find("*"), *folder.find(f"{_QUARANTINE}/*")} - {_QUARANTINE}
+        version, builds = self._publications().latest()
+        fresh = dict.fromkeys(sorted(names), build.root.rsplit("/", 1)[1])
+        self._publications().commit(version + 1, builds | fresh)
+
+    def obsolete_builds(self) -> list[str]:
+        """The replaced and unfinished builds, for a retention job to remove between runs."""
+        in_use, found = self.pinned().builds.values(), Folder(self.spark, self.root).find("build-*")
+        return [f"{self.root}/{name}" for name in found if name not in in_use]
+
     def table(self, spec: TableSpec | str) -> StoredTable:
         """A declared table, or by name one that keeps the schema of the rows written to it."""
         spec = TableSpec(spec) if isinstance(spec, str) else spec
-        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec)
+        build = self.pinned().builds.get(spec.name)
+        parent = f"{self.root}/{build}" if build else self.root
+        return StoredTable(self.spark, f"{parent}/{spec.name}", spec)
 
     def quarantine(self, name: str) -> StoredTable:
         """The rows of the named input that were set aside."""
-        return self.table(f"quarantine/{name}")
+        return self.table(f"{_QUARANTINE}/{name}")
 
     def set_aside(self, name: str, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Keep refused rows for inspection: all there are, or one ``batch`` of a series."""
@@ -46,3 +89,6 @@ class Warehouse:
         """Keep refused rows next to those of earlier runs, each distinct row once."""
         table, distinct = self.quarantine(name), rows.distinct()
         return table.append(distinct.subtract(table.read()) if table.exists() else distinct)
+
+    def _publications(self) -> ManifestLog:
+        return ManifestLog(Folder(self.spark, self.root), "published")

@@ -8,20 +8,31 @@ from attrhouse.model import TableSpec
 from attrhouse.operators.catalog import ATTRIBUTE
 from attrhouse.operators.history import usable_listings
 from attrhouse.operators.skew import HotKeys, salted_join
-from attrhouse.session import run_together
+from attrhouse.plans.rewrites import replace_rows
+from attrhouse.session import materialize, run_together
+from attrhouse.sources.tables import FILE
 from attrhouse.sources.warehouse import Warehouse
 from attrhouse.streaming.runner import start_job
 
 _LISTING = "listing STRUCT<listed_dt: DATE, listing_id: BIGINT>"
 
+SOURCE_BUCKETS = 16
+_BY_SOURCE_BUCKET = {"bucket": lambda: F.pmod("source_id", F.lit(SOURCE_BUCKETS))}
+
 # ``listing`` is the newest listing that names the attribute.
 LIVE_CATALOG = TableSpec(
     "live_attribute_catalog",
     f"""source_id BIGINT NOT NULL, attribute_name STRING NOT NULL, first_listed_dt DATE,
     last_listed_dt DATE, is_current INT, is_deleted INT, {_LISTING}""",
     key=tuple(ATTRIBUTE),
+    partitioning=_BY_SOURCE_BUCKET,
+)
+_NEWEST_LISTINGS = TableSpec(
+    "newest_listings",
+    f"source_id BIGINT, {_LISTING}",
+    key=("source_id",),
+    partitioning=_BY_SOURCE_BUCKET,
 )
-_NEWEST_LISTINGS = TableSpec("newest_listings", f"source_id BIGINT, {_LISTING}", key=("source_id",))
 
 
 def maintain_catalog(
@@ -30,22 +41,29 @@ def maintain_catalog(
     """Keep every attribute ever listed, soft-deleting those that the newest listing lacks.
 
     An attribute is current if the newest listing that names it is its source's newest. Both are
-    maxima, which no order of arrival and no replay can change.
+    maxima, which no order of arrival and no replay can change. A batch regroups only its own
+    sources, and rewrites only the files in which their rows change.
     """
     catalog, newest_listings = warehouse.table(LIVE_CATALOG), warehouse.table(_NEWEST_LISTINGS)
     usable = usable_listings(listings).withColumn("listing", F.struct("listed_dt", "listing_id"))
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        sources = materialize(batch.select("source_id").distinct())
+        buckets = catalog.partitions_of(sources)
+        stored, known = (
+            salted_join(table.read(buckets, located=True), sources, ["source_id"], "left_semi")
+            for table in (catalog, newest_listings)
+        )
         newest = (
-            newest_listings.read()
+            known.drop(FILE)
             .union(batch.select("source_id", "listing"))
             .groupBy("source_id")
             .agg(F.max("listing").alias("listing"))
         )
         run_together(
             warehouse.spark,
-            lambda: catalog.overwrite(_updated_catalog(catalog.read(), batch, newest)),
-            lambda: newest_listings.overwrite(newest),
+            lambda: replace_rows(catalog, stored, _updated_catalog(stored, batch, newest)),
+            lambda: replace_rows(newest_listings, known, newest),
         )
 
     return start_job(warehouse, LIVE_CATALOG.name, usable, load_batch, every)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attrhouse.model import DAILY_FACTS, MONTHLY_FACTS, TableSpec
 from attrhouse.operators.frames import union_all
-from attrhouse.plans.facts import find_collisions, merge_facts, set_aside_rejected
+from attrhouse.plans.facts import merge_facts, set_aside_rejected
 from attrhouse.session import run_together
 from attrhouse.sources.registry import DAILY, MONTHLY, Feed, SourceError
 from attrhouse.sources.warehouse import Warehouse
@@ -44,10 +44,6 @@ def maintain_facts(
     slots = [f"source_{source.source_id}" for source in sources]
     packed = (stream.rows.select(F.struct("*").alias(slot)) for stream, slot in zip(streams, slots))
 
-    def merge(feeds: Sequence[Feed]) -> None:
-        contested = find_collisions(table, feeds, keys=None, tie_break=["arrival_seq"])
-        merge_facts(table, feeds, keys=None, contested=contested)
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         feeds = [
             Feed(source, batch.where(F.isnotnull(slot)).select(f"{slot}.*"))
@@ -55,7 +51,7 @@ def maintain_facts(
         ]
         run_together(
             warehouse.spark,
-            lambda: merge(feeds),
+            lambda: merge_facts(table, feeds, keys=None, tie_break=["arrival_seq"]),
             lambda: set_aside_rejected(warehouse, feeds, str(batch_id), LIVE_PREFIX),
         )
 

@@ -9,12 +9,14 @@ from attrhouse.functions.columns import quoted
 from attrhouse.functions.dates import month_label
 from attrhouse.model import TableSpec
 from attrhouse.operators.skew import HotKeys
-from attrhouse.session import run_together
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
 from attrhouse.sources.tables import StoredTable
 from attrhouse.sources.warehouse import Warehouse
 from attrhouse.streaming.runner import start_job
 
+CLIENT_BUCKETS = 32
+
 
 def answers_table(warehouse: Warehouse, feed: Feed) -> StoredTable:
     """The table of answers from a feed: the request, the date of the row used, and its values."""
@@ -29,24 +31,41 @@ def answers_table(warehouse: Warehouse, feed: Feed) -> StoredTable:
     return warehouse.table(spec)
 
 
+def timeline(warehouse: Warehouse, feed: Feed) -> StoredTable:
+    """A feed's changes, in buckets of clients and sorted by them, rebuilt only if the feed differs.
+
+    Delivered rows never change, so their sequence numbers tell the state of the feed.
+    """
+    source = feed.source
+    bucket = {"bucket": lambda: F.pmod(F.xxhash64("id"), F.lit(CLIENT_BUCKETS))}
+    table = warehouse.table(TableSpec(f"timelines/{source.name}", None, ("id",), bucket))
+    arrivals = feed.rows.agg(F.count("*"), F.bit_xor(F.xxhash64("arrival_seq"))).first()
+    state = {"arrivals": list(arrivals), "columns": answers_table(warehouse, feed).spec.schema}
+    if table.properties() != state:
+        table.overwrite(state_changes(feed, source.period), properties=state)
+    return table
+
+
 def answer_requests(
     warehouse: Warehouse, requests: DataFrame, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
     """Append for each request the version of its client that was in force on its ``as_of_dt``.
 
-    The feed is prepared once, when the job starts. A request that is delivered again, or replayed
-    after a stop, is recognised among the stored answers of its month and not answered twice.
+    A batch reads only its clients' buckets of the ``timeline``. A request that is delivered again,
+    or replayed after a stop, is recognised among the answers of its month and not answered twice.
     """
-    answers = answers_table(warehouse, feed)
-    timeline = warehouse.table(f"timelines/{feed.source.name}")
-    changes = timeline.overwrite(state_changes(feed, feed.source.period)).read()
+    answers, changes = answers_table(warehouse, feed), timeline(warehouse, feed)
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        months, hot = run_together(
-            warehouse.spark, lambda: answers.partitions_of(batch), lambda: HotKeys(batch, ["id"])
+        months, buckets, clients = run_together(
+            warehouse.spark,
+            lambda: answers.partitions_of(batch),
+            lambda: changes.partitions_of(batch),
+            lambda: materialize(batch.select("id").distinct()),
         )
         unanswered = batch.distinct().join(answers.read(months), "request_id", "left_anti")
-        relevant = changes.join(batch.select("id").distinct(), "id", "left_semi")
+        relevant = changes.read(buckets).join(clients, "id", "left_semi")
+        hot = HotKeys(batch, ["id"])
         answers.append(attach_states(unanswered, F.col("as_of_dt"), [relevant], hot))
 
     questions = requests.select("request_id", "id", "as_of_dt")

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 from attrhouse.operators.skew import quantile_cuts, range_index
 from attrhouse.session import scratch_folder
 from attrhouse.sources.files import Folder
-from attrhouse.sources.parquet import write_parquet
-from attrhouse.sources.slices import DATA_FILES
+from attrhouse.sources.parquet import DATA_FILES, write_parquet
 from attrhouse.sources.warehouse import Warehouse
 
 

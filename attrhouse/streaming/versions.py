@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from attrhouse.functions.dates import date_literal, month_label
+from attrhouse.functions.dates import as_date, month_label
 from attrhouse.model import TableSpec
 from attrhouse.operators.intervals import END, START
 from attrhouse.operators.observations import SUBJECT
 from attrhouse.operators.scd2 import DAY, VALUE, daily_values, rebuild_since
+from attrhouse.plans.rewrites import replace_rows
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.tables import Partitions, StoredTable
 from attrhouse.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ LIVE_VERSIONS = TableSpec(
     key=(*SUBJECT, START),
     partitioning={"month": lambda: month_label(END)},
 )
-_OBSERVED_DAYS = TableSpec(
+OBSERVED_DAYS = TableSpec(
     "observed_days",
     f"{_VALUE_OF_SUBJECT}, observed_dt DATE NOT NULL, observation_id BIGINT NOT NULL",
     partitioning={"month": lambda: month_label(DAY)},
@@ -36,30 +37,31 @@ def maintain_versions(
     """Keep dated versions of all observed values, correcting them when observations arrive late.
 
     A late observation can split, merge or move versions, and versions alone do not tell how. So the
-    observations are kept too, and whatever was observed since a batch's earliest day is derived
-    anew. Earlier months of both tables are neither read nor rewritten.
+    observations are kept too, and each subject of a batch is derived anew from its own earliest day
+    in that batch. Only files with a version that comes out differently are rewritten.
     """
-    history, observed = warehouse.table(LIVE_VERSIONS), warehouse.table(_OBSERVED_DAYS)
+    history, observed = warehouse.table(LIVE_VERSIONS), warehouse.table(OBSERVED_DAYS)
 
-    def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        earliest = F.min(DAY)
-        since, month = batch.agg(earliest, month_label(F.date_sub(earliest, 1))).first()
-        if since is None:
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        starts = materialize(batch.groupBy(*SUBJECT).agg(F.min(DAY).alias("since")))
+        eve = F.date_sub("since", 1)
+        (month,) = starts.agg(F.min(month_label(eve))).first()
+        if month is None:
             return
-        partitions = _months_from(history, month)
-        known = observed.read(_months_from(observed, month))
-        recent = known.where(F.col(DAY) >= date_literal(since)).unionByName(batch)
-
-        def update_history() -> None:
-            days = materialize(daily_values(recent, SUBJECT))
-            versions = rebuild_since(history.read(partitions), days, SUBJECT, since)
-            history.overwrite(versions, partitions)
-
-        run_together(warehouse.spark, update_history, lambda: observed.append(batch))
+        known = observed.read(_months_from(observed, month)).join(starts, SUBJECT)
+        readings = known.where(F.col(DAY) >= F.col("since")).drop("since").unionByName(batch)
+        stored = history.read(_months_from(history, month), located=True).join(starts, SUBJECT)
+        recent = stored.where(as_date(END) >= eve)
+        rebuilt = rebuild_since(recent, daily_values(readings, SUBJECT), SUBJECT)
+        run_together(
+            warehouse.spark,
+            lambda: replace_rows(history, recent.drop("since"), rebuilt),
+            lambda: observed.append(daily_values(batch, SUBJECT), batch=str(batch_id)),
+        )
 
     complete = observations.dropna(subset=[*SUBJECT, DAY])
-    readings = complete.select(*SUBJECT, VALUE, DAY, "observation_id")
-    return start_job(warehouse, LIVE_VERSIONS.name, readings, load_batch, every)
+    arriving = complete.select(*SUBJECT, VALUE, DAY, "observation_id")
+    return start_job(warehouse, LIVE_VERSIONS.name, arriving, load_batch, every)
 
 
 def _months_from(table: StoredTable, first: str) -> Partitions:

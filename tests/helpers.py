@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrhouse import Feed, Source
 from attrhouse.operators import skew
 from attrhouse.operators.frames import inline_table
-from attrhouse.sources.tables import StoredTable
+from attrhouse.sources.tables import Partitions, StoredTable
 
 RUN_TIME = dt.datetime(2024, 5, 1, 12, 30, 45, 678_000)
 
@@ -45,6 +45,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def files_of(table: StoredTable, partitions: Partitions = None) -> set[Path]:
+    """The data files that make up a table, or some partitions of it."""
+    return {Path(table.file_at(uri)) for uri in table.read(partitions).inputFiles()}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

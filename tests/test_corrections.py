@@ -10,7 +10,16 @@ from attrhouse.plans.refresh import refresh_facts, refresh_log
 from attrhouse.plans.staging import validate_feeds
 from attrhouse.sources.inputs import read_feeds
 from attrhouse.sources.registry import registry_table
-from tests.helpers import INCOME, RUN_TIME, income_feed, rows_of, status_feed, stopped_before_commit
+from tests.helpers import (
+    INCOME,
+    RUN_TIME,
+    files_of,
+    income_feed,
+    rows_of,
+    settings,
+    status_feed,
+    stopped_before_commit,
+)
 
 JANUARY, FEBRUARY = "2023-01-31", "2023-02-28"
 
@@ -67,13 +76,38 @@ def test_an_upsert_survives_a_stop_and_a_repeat(adopted, delivery):
         assert rows_of(adopted.table(CLIENT_KEYS).read()) == [("a", 6), ("m", 5)]
 
 
+def test_a_correction_replaces_only_the_file_with_its_client(spark, warehouse):
+    rows = [(n, f"c{n % 40:02}", [JANUARY, FEBRUARY][n // 40], n, "Omsk") for n in range(80)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        refresh_facts(warehouse, [income_feed(spark, rows)])
+    table = warehouse.table(MONTHLY_FACTS)
+    before, facts = files_of(table), set(stored_facts(warehouse))
+    monthly.upsert_feeds(warehouse, [income_feed(spark, [(99, "c17", JANUARY, 17, "Tver")])])
+    (replaced,) = before - files_of(table)
+    clients = rows_of(spark.read.parquet(str(replaced)).select("client_id").distinct())
+    assert len(before) == 16 and clients == [(n,) for n in range(16, 21)]
+    changed = {(18, 3, JANUARY, city, 2) for city in ("Omsk", "Tver")}
+    assert facts ^ set(stored_facts(warehouse)) == changed and table.read().count() == len(facts)
+
+
+def test_adopting_switches_facts_and_keys_together_or_not_at_all(spark, adopted):
+    facts = adopted.table(MONTHLY_FACTS).read()
+    other_keys = inline_table(spark, [("x", 5)], CLIENT_KEYS.schema)
+    with stopped_before_commit(MONTHLY_FACTS.name):
+        monthly.adopt_facts(adopted, facts, other_keys)
+    assert rows_of(adopted.table(CLIENT_KEYS).read()) == [("m", 5)]
+    refresh_facts(adopted, [status_feed(spark, [(1, "m", JANUARY, None, "open")])])
+    with pytest.raises(ValueError, match="daily facts"):
+        monthly.adopt_facts(adopted, facts, other_keys)
+
+
 def test_replacing_a_month_leaves_the_files_of_other_sources_and_months(adopted, delivery):
-    before = set(adopted.table(MONTHLY_FACTS).folders())
+    before = set(adopted.table(MONTHLY_FACTS).paths())
     for _ in range(2):
         table = monthly.replace_month(adopted, delivery, FEBRUARY)
         untouched = ["malformed", "no source", "other month", "other source"]
         assert stored_values(adopted) == ["1.00", "2.00", "Omsk", "Tver", *untouched]
-    (rewritten,) = before - set(table.folders())
+    (rewritten,) = before - set(table.paths())
     assert rewritten.endswith("month=2023-02/source=2")
 
 
@@ -115,10 +149,10 @@ def test_one_month_of_the_mart_is_replaced_alone(spark, warehouse):
         feed = income_feed(spark, [(1, "a", JANUARY, 1, city), (2, "a", FEBRUARY, 1, city)])
         return marts.publish_mart(warehouse, {"has_income": feed}, status_feed(spark, []), month)
 
-    january = publish("Omsk").folders({"month": ["2023-01"]})
+    january = publish("Omsk").paths({"month": ["2023-01"]})
     mart = publish("Tver", "2023-02")
     assert rows_of(mart.read(), "report_dt", "city") == [(JANUARY, "Omsk"), (FEBRUARY, "Tver")]
-    assert mart.folders({"month": ["2023-01"]}) == january
+    assert mart.paths({"month": ["2023-01"]}) == january
 
 
 def test_the_current_state_takes_newer_months_and_ignores_late_older_ones(spark, warehouse):

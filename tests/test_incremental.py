@@ -56,11 +56,11 @@ def assert_fully_loaded(warehouse):
 def test_a_run_rewrites_only_what_it_replaces_and_a_repeat_does_nothing(spark, warehouse):
     facts = warehouse.table(MONTHLY_FACTS)
     assert load_new_deliveries(warehouse, arrived(spark, 9), RUN_TIME)
-    january, february = facts.folders()
+    january, february = facts.paths()
     assert load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
     assert not load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
     assert_fully_loaded(warehouse)
-    assert january in facts.folders() and february not in facts.folders()
+    assert january in facts.paths() and february not in facts.paths()
 
 
 @pytest.mark.parametrize("spec", [CLIENT_KEYS, MONTHLY_FACTS, LOAD_LOG], ids=lambda spec: spec.name)
@@ -72,12 +72,10 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, warehouse, spec):
     assert_fully_loaded(warehouse)
 
 
-def test_incremental_loads_carry_on_only_after_a_finished_refresh(spark, warehouse):
-    with stopped_before_commit(MONTHLY_FACTS.name):
-        refresh_tables(warehouse, arrived(spark, 9), RUN_TIME)
-    with pytest.raises(RuntimeError, match="unfinished"):
-        load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
+def test_incremental_loads_carry_on_after_the_last_finished_refresh(spark, warehouse):
     refresh_tables(warehouse, arrived(spark, 9), RUN_TIME)
+    with stopped_before_commit(MONTHLY_FACTS.name):
+        refresh_tables(warehouse, arrived(spark, 99), RUN_TIME)
     load_new_deliveries(warehouse, arrived(spark, 99), RUN_TIME)
     assert_fully_loaded(warehouse)
 

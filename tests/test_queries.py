@@ -1,8 +1,10 @@
 """Every query that SQL can state returns what its independent DuckDB statement does."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from attrhouse.queries import all_queries, expected_sql
 from tests.helpers import (
@@ -31,10 +33,27 @@ UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 CONCURRENT_CHECKS = 6
 
 
+def assert_scalable(frame):
+    plan = plan_of(frame)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of every frame that a query writes, not only of the one that it returns."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments):
+        assert_scalable(writer._df)
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     if name in STATED:
         unstated = UNSTATED_COLUMNS.get(name, [])
         assert_matches_sql(result, data_dir, expected_sql(QUERIES[name]), unstated)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,9 +10,18 @@ import pytest
 
 from attrhouse import Warehouse, build_warehouse, cli, model
 from attrhouse.operators.frames import storage_schema
-from attrhouse.plans.reading import facts_on, integrity_report
+from attrhouse.plans.reading import create_views, facts_on, integrity_report, published_paths
+from attrhouse.sources.parquet import read_parquet
 from attrhouse.sources.registry import registry_table
-from tests.helpers import INCOME, RUN_TIME, STATUS, rows_of, stopped_before_commit
+from tests.helpers import (
+    INCOME,
+    RUN_TIME,
+    STATUS,
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+    stopped_before_commit,
+)
 
 SOURCES = [STATUS, INCOME]
 STAMP = RUN_TIME.replace(microsecond=0)
@@ -76,7 +86,7 @@ def built(spark, source_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("spec", model.CORE_TABLES, ids=lambda spec: spec.name)
 def test_files_have_the_declared_columns(built, spec):
-    stored = pq.read_table(built.table(spec).folders()[0])
+    stored = pq.read_table(built.table(spec).paths()[0])
     assert stored.column_names == storage_schema(spec.schema).names
 
 
@@ -155,11 +165,42 @@ def test_a_fact_table_that_loses_its_sources_is_emptied(warehouse, source_dir):
     assert dict(rows_of(dimension, "attribute_name", "attribute_id")) == INCOME.attributes
 
 
-@pytest.mark.parametrize(("registered", "warns"), [(SOURCES, False), ([INCOME], True)])
-def test_a_registry_with_other_ids_is_pointed_out(warehouse, source_dir, caplog, registered, warns):
-    registry = registry_table(warehouse.spark, registered)
-    build(warehouse, source_dir, sources=[INCOME], registry=registry)
-    assert ("disagrees" in caplog.text) == warns
+def test_facts_use_the_registrys_ids_and_unregistered_columns_are_appended(warehouse, source_dir):
+    registry = registry_table(warehouse.spark, [INCOME.narrowed(["city"])])
+    build(warehouse, source_dir, sources=SOURCES[::-1], registry=registry)
+    dimension = warehouse.table(model.DIM_ATTRIBUTES).read()
+    numbered = [(1, "city"), (2, "status"), (3, "income_amt")]
+    assert rows_of(dimension, "attribute_id", "attribute_name") == numbered
+    facts = facts_on(warehouse, "2023-03-31").where("id = '10'")
+    values = rows_of(facts, "attribute_name", "attribute_value")
+    assert values == [("city", "Tver"), ("income_amt", "5")]
+
+
+def test_a_refresh_stopped_at_any_table_leaves_the_old_state_whole(warehouse, source_dir):
+    build(warehouse, source_dir, slices={"income": ["2023-03-31"]})
+    before = contents(warehouse), rows_of(facts_on(warehouse, "2023-03-31"))
+    for name in before[0]:
+        with stopped_before_commit(name):
+            build(warehouse, source_dir)
+        assert (contents(warehouse), rows_of(facts_on(warehouse, "2023-03-31"))) == before
+    assert len(warehouse.obsolete_builds()) == len(before[0])
+
+
+def test_any_reader_gets_each_table_of_the_last_build_from_one_path(spark, warehouse, source_dir):
+    for slices in (None, {"income": ["2023-03-31"]}):
+        build(warehouse, source_dir, slices=slices)
+        for spec in (*model.CORE_TABLES, model.CLIENT_KEYS):
+            path, stored = published_paths(warehouse)[spec.name], warehouse.table(spec).read()
+            assert rows_of(read_parquet(spark, path), *stored.columns) == rows_of(stored)
+            statement = f"SELECT {', '.join(stored.columns)} FROM '{path}/**/*.parquet'"
+            assert_matches_sql(stored, source_dir, statement)
+
+
+def test_a_month_filter_on_a_view_skips_the_other_folders(spark, built):
+    create_views(built)
+    march = spark.sql(f"SELECT * FROM {model.MONTHLY_FACTS.name} WHERE month = '2023-03'")
+    assert re.search(r"PartitionFilters: \[[^]]*2023-03", plan_of(march))
+    assert rows_of(march, "attribute_value") == [("5",), ("Tver",)]
 
 
 def test_nothing_is_written_if_a_slice_folder_has_no_files(warehouse, tmp_path):

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from attrhouse import Feed, Source, SourceError
 from attrhouse.sources.registry import sources_from_json
@@ -71,6 +72,49 @@ def test_any_period_text_survives_the_folder_layout(spark, tmp_path):
     assert rows_of(read_back(spark, tmp_path).rows) == rows_of(feed.rows)
 
 
+def test_any_slice_reads_back_by_its_name(spark, tmp_path):
+    # The corrupted periods are made up for the test.
+    periods = ["двадцатьвосьмоефевраля", "я" * 38, "я" * 39, "март" * 200, "a*b~c +", ""]
+    feed = income_feed(spark, [(n, "a", period, n, None) for n, period in enumerate(periods)])
+    write_slices(feed, str(tmp_path), [*periods, "пусто" * 50])
+    assert len(find_slices(spark, str(tmp_path), INCOME)) == len(periods) + 1
+    for chosen in (periods[::2], [*periods[1::2], "пусто" * 50]):
+        found = rows_of(read_back(spark, tmp_path, chosen).rows, "report_dt")
+        assert found == [(period,) for period in sorted(chosen) if period in periods]
+
+
+def two_slices(spark, folder, change_february):
+    """Deliver January as usual, and February with changed columns."""
+    write_slices(income_feed(spark, [(1, "a", "2023-01-31", 1, "Tver")]), str(folder))
+    february = income_feed(spark, [(2, "a", "2023-02-28", 2, None)]).rows
+    write_slices(Feed(INCOME, change_february(february)), str(folder))
+    return find_slices(spark, str(folder), INCOME)
+
+
+@pytest.mark.parametrize("column", ["income_amt", "city", "arrival_seq", "row_update_dtime"])
+def test_a_later_slice_without_a_required_column_is_named(spark, tmp_path, column):
+    folders = two_slices(spark, tmp_path, lambda rows: rows.withColumnRenamed(column, "renamed"))
+    with pytest.raises(SourceError, match=f"{column}.*2023-02-28"):
+        read_slices(spark, INCOME, folders, allow_file_order=True)
+
+
+def test_so_is_one_file_among_sound_ones_but_not_one_with_outlandish_values(spark, tmp_path):
+    rows = income_feed(spark, [(1, "a", "2023-01-31", None, "\U0010ffff")]).rows
+    folder = str(tmp_path / "income" / "report_dt='2023-01-31'")
+    rows.write.parquet(folder)
+    assert read_back(spark, tmp_path).rows.count() == 1
+    rows.drop("income_amt").write.mode("append").parquet(folder)
+    with pytest.raises(SourceError, match="income_amt.*part-"):
+        read_back(spark, tmp_path)
+
+
+def test_a_later_slice_may_have_more_columns_and_other_types(spark, tmp_path):
+    changes = {"note": F.lit("new"), "income_amt": F.lit(0.0049), "id": F.lit(7)}
+    folders = two_slices(spark, tmp_path, lambda rows: rows.withColumns(changes))
+    found = rows_of(read_slices(spark, INCOME, folders).rows, "id", "income_amt", "note")
+    assert found == [("7", "0.0049", "new"), ("a", "1.00", None)]
+
+
 def test_periods_come_from_the_files_and_other_files_are_ignored(spark, tmp_path):
     folder = tmp_path / "income" / "report_dt='2023-02-28'"
     income_feed(spark, [(1, "a", "2023-01-31", 1, None)]).rows.write.parquet(str(folder))

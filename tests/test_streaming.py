@@ -16,10 +16,17 @@ from attrhouse.streaming.arrivals import ARRIVAL_COUNTS, maintain_arrival_counts
 from attrhouse.streaming.catalog import LIVE_CATALOG, maintain_catalog
 from attrhouse.streaming.facts import LIVE_FACTS, maintain_facts
 from attrhouse.streaming.keys import maintain_client_keys
-from attrhouse.streaming.lookups import answer_requests, answers_table
+from attrhouse.streaming.lookups import answer_requests, answers_table, timeline
 from attrhouse.streaming.runner import arriving_files
-from attrhouse.streaming.versions import LIVE_VERSIONS, maintain_versions
-from tests.helpers import assert_matches_sql, rows_of, stopped_after_commit
+from attrhouse.streaming.versions import LIVE_VERSIONS, OBSERVED_DAYS, maintain_versions
+from tests.helpers import (
+    assert_matches_sql,
+    files_of,
+    rows_of,
+    settings,
+    status_feed,
+    stopped_after_commit,
+)
 
 
 @pytest.fixture
@@ -63,6 +70,7 @@ def test_versions(warehouse, odd_dir, run_with_restarts):
     )
     versions = warehouse.table(LIVE_VERSIONS).read()
     assert_matches_sql(versions, odd_dir, expected_sql(streams.stream_scd2_changes))
+    assert warehouse.table(OBSERVED_DAYS).labels("batch") == ["0", "1", "2"]
 
 
 def test_late_values_split_and_merge_versions_but_spare_older_months(spark, warehouse, tmp_path):
@@ -77,11 +85,49 @@ def test_late_values_split_and_merge_versions_but_spare_older_months(spark, ware
         return rows_of(history.read(), "row_actual_to", "attribute_value")
 
     observe(1, {"01-01": "A", "01-20": "B", "03-10": "B"})
-    january = history.folders({"month": ["2024-01"]})
+    january = history.paths({"month": ["2024-01"]})
     first, last = ("2024-01-19", "A"), ("9999-12-31", "B")
     assert observe(2, {"03-01": "C"}) == [first, ("2024-02-29", "B"), ("2024-03-09", "C"), last]
     assert observe(3, {"03-01": "B"}) == [first, last]
-    assert history.folders({"month": ["2024-01"]}) == january
+    assert history.paths({"month": ["2024-01"]}) == january
+
+
+def test_a_backdated_value_leaves_the_files_of_other_subjects(spark, warehouse, tmp_path):
+    schema = """observation_id BIGINT, id STRING, source_id BIGINT, attribute_name STRING,
+        observed_dt DATE, attribute_value STRING"""
+    inbox, history = str(tmp_path / "inbox"), warehouse.table(LIVE_VERSIONS)
+
+    def observe(rows):
+        inline_table(spark, rows, schema).write.mode("append").parquet(inbox)
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            maintain_versions(warehouse, arriving_files(spark, inbox, schema)).awaitTermination()
+        return files_of(history)
+
+    months = ["2024-01-10", "2024-02-10", "2024-03-10"]
+    before = observe([(1, client, 1, "status", day, day) for client in "abc" for day in months])
+    after = observe([(2, "b", 1, "status", "2024-01-15", "late")])
+    assert (len(before), len(before - after), len(after - before)) == (9, 1, 2)
+
+
+def test_a_listing_leaves_the_files_of_other_sources(spark, warehouse, tmp_path):
+    schema = "listing_id BIGINT, source_id BIGINT, listed_dt DATE, attribute_names ARRAY<STRING>"
+    inbox, catalog = str(tmp_path / "inbox"), warehouse.table(LIVE_CATALOG)
+
+    def deliver(rows):
+        inline_table(spark, rows, schema).write.mode("append").parquet(inbox)
+        maintain_catalog(warehouse, arriving_files(spark, inbox, schema)).awaitTermination()
+        return files_of(catalog)
+
+    before = deliver([(source, source, "2024-01-01", ["x", "y"]) for source in (1, 2, 3)])
+    (replaced,) = before - deliver([(4, 2, "2024-02-01", ["x"])])
+    assert rows_of(spark.read.parquet(str(replaced)), "source_id") == [(2,), (2,)]
+
+
+def test_the_timeline_is_rebuilt_only_when_its_feed_has_changed(spark, warehouse):
+    rows = [(1, "a", "2023-01-01", None, "old"), (2, "a", "2023-02-01", None, "new")]
+    first = timeline(warehouse, status_feed(spark, rows[:1])).paths()
+    assert timeline(warehouse, status_feed(spark, rows[:1])).paths() == first
+    assert timeline(warehouse, status_feed(spark, rows)).read().count() == 2
 
 
 def test_arrival_counts(warehouse, odd_dir, run_with_restarts):

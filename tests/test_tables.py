@@ -14,9 +14,12 @@ from attrhouse import Warehouse
 from attrhouse.functions.dates import time_literal
 from attrhouse.model import TableSpec
 from attrhouse.operators.frames import inline_table
+from attrhouse.plans.rewrites import compact_table
 from attrhouse.session import run_together, shared_folder
+from attrhouse.sources import tables
+from attrhouse.sources.files import Folder
 from attrhouse.sources.tables import StoredTable
-from tests.helpers import rows_of, stopped_before_commit
+from tests.helpers import files_of, rows_of, settings, stopped_before_commit
 
 NOTES = TableSpec(
     "notes", "shelf STRING, n INT NOT NULL", partitioning={"part": lambda: F.col("shelf")}
@@ -47,10 +50,10 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(table):
 
 
 def test_a_replaced_partition_may_become_empty_and_others_keep_their_files(spark, table):
-    untouched = table.folders({"part": ["b"]})
+    untouched = table.paths({"part": ["b"]})
     table.overwrite(notes(spark, ("c", 4)), {"part": ["a", "c"]})
     assert rows_of(table.read()) == [(None, 3), ("b", 2), ("c", 4)]
-    assert table.folders({"part": ["b"]}) == untouched
+    assert table.paths({"part": ["b"]}) == untouched
     assert table.labels("part") == ["b", "c", "none"]
 
 
@@ -64,11 +67,53 @@ def test_a_repeated_batch_replaces_itself(spark, table):
 def test_compaction_leaves_one_folder_per_partition_and_all_columns(spark, warehouse, table):
     wider = warehouse.table(replace(NOTES, schema=f"{NOTES.schema}, mark INT"))
     wider.append(notes(spark, ("a", 4)).withColumn("mark", F.lit(7)))
-    table.compact({"part": ["a"]})
-    assert len(table.folders()) == 3
+    compact_table(table, partitions={"part": ["a"]})
+    assert len(table.paths()) == 3
     assert rows_of(wider.read(), "n", "mark") == [(1, None), (2, None), (3, None), (4, 7)]
 
 
+def test_compaction_aims_at_the_target_size_and_survives_a_stop_and_a_repeat(spark, table):
+    for n in range(5):
+        table.append(notes(spark, ("a", n)))
+    before, compact = rows_of(table.read()), files_of(table, {"part": ["b", "none"]})
+    with stopped_before_commit("notes"):
+        compact_table(table)
+    largest = max(path.stat().st_size for path in files_of(table))
+    assert len(files_of(compact_table(table, 2 * largest)) - compact) == 3
+    merged = files_of(compact_table(table))
+    assert len(merged) == 3 and compact < merged
+    assert files_of(compact_table(table)) == merged and rows_of(table.read()) == before
+
+
+def test_compaction_removes_only_files_that_this_process_wrote(spark, table):
+    (earlier,) = files_of(table, {"part": ["a"]})
+    with mock.patch.object(tables, "_OWN_WRITES", set()):
+        (own,) = files_of(table.append(notes(spark, ("a", 4))), {"part": ["a"]}) - {earlier}
+        compact_table(table, remove_own=True)
+    assert earlier.exists() and not own.exists()
+    assert str(earlier.parent) in table.obsolete_paths()
+
+
+def test_one_file_can_leave_a_folder(spark, table):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.overwrite(notes(spark, ("a", 1), ("a", 2)))
+    (replaced,) = table.files_of(table.read(located=True).where("n = 1"))
+    table.replace_files([replaced], notes(spark, ("b", 3)))
+    assert rows_of(table.read_labelled()) == [("a", 2, "a"), ("b", 3, "b")]
+    assert replaced in table.obsolete_paths()
+    with pytest.raises(FileNotFoundError, match="single folder"):
+        table.path()
+
+
+def test_the_last_version_is_found_without_a_listing_and_despite_a_bad_hint(spark, table):
+    expected = table.append(notes(spark, ("a", 4))).append(notes(spark, ("a", 5))).paths()
+    with mock.patch.object(Folder, "find", side_effect=AssertionError):
+        assert table.paths() == expected
+    for hint in ("1", "", "77"):
+        Folder(spark, table.root).write_text("_manifest.latest", hint, overwrite=True)
+        assert table.paths() == expected
+
+
 def test_stopped_and_failed_writes_change_nothing(spark, table):
     before = rows_of(table.read())
     with stopped_before_commit("notes"):
@@ -83,11 +128,11 @@ def test_obsolete_paths_still_exist_and_exclude_those_in_use(spark, table):
     table.overwrite(notes(spark, ("a", 9))).append(notes(spark, ("a", 10)))
     obsolete = table.obsolete_paths()
     assert len(obsolete) == 3 and all(Path(path).exists() for path in obsolete)
-    assert not any(folder.startswith(tuple(obsolete)) for folder in table.folders())
+    assert not any(folder.startswith(tuple(obsolete)) for folder in table.paths())
 
 
 def test_a_replaced_partition_is_obsolete_although_its_neighbours_are_not(spark, table):
-    (replaced,) = table.folders({"part": ["a"]})
+    (replaced,) = table.paths({"part": ["a"]})
     table.overwrite(notes(spark, ("a", 9)), {"part": ["a"]})
     assert [path for path in table.obsolete_paths() if "/data-" in path] == [replaced]
 
@@ -116,7 +161,7 @@ def test_times_are_stored_as_plain_utc(spark, warehouse, foreign_time_zone):
     end = dt.datetime(9999, 12, 31)
     table = warehouse.table("times").overwrite(spark.range(1).select(time_literal(end).alias("t")))
     assert rows_of(table.read()) == [(end,)]
-    assert pq.read_table(table.folders()[0]).to_pylist() == [{"t": end}]
+    assert pq.read_table(table.paths()[0]).to_pylist() == [{"t": end}]
 
 
 def unconfigured_session(master):

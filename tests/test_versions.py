@@ -38,9 +38,10 @@ def test_a_change_closes_the_old_version_on_its_eve(spark, warehouse):
     assert rows_of(versions.apply_observations(warehouse, changes).read(), *SHOWN) == expected
     late = warehouse.quarantine(versions.LATE_CHANGES).read()
     assert rows_of(late, "attribute_value") == [("too late",)]
-    closed = table.folders({"open": ["false"]})
+    closed = table.paths({"open": ["false"]})
     assert rows_of(versions.apply_observations(warehouse, changes).read(), *SHOWN) == expected
-    assert table.folders({"open": ["false"]}) == closed
+    assert table.paths({"open": ["false"]}) == closed
+    assert rows_of(warehouse.quarantine(versions.LATE_CHANGES).read()) == rows_of(late)
 
 
 def test_applying_day_by_day_equals_a_rebuild_and_null_is_a_value(spark, warehouse):
