@@ -47,8 +47,8 @@ def rank_anomalies(mart: DataFrame, attributes: Sequence[str], flagged_share: fl
     stands out as well as a huge or a negative one.
 
     Every attribute also has a ``state`` (null, zero, filled, or its code) and makes a ``move`` from
-    the previous one. Each adds its surprisal as a further coordinate, so a zero counts for little
-    where zeros are common and for much where they are not.
+    the previous one. The rarer of the two adds its surprisal as a further coordinate, so a zero
+    counts for little where zeros are common and for much where they are not.
 
     Returns:
         ``id``, ``report_dt``, ``anomaly_score``, the ``main_signal`` behind it, its ``place`` from
@@ -143,8 +143,9 @@ def _score(
     _, means, deviations, precision = model
     # Only the moves that occur travel to the executors.
     seen, (attribute, before, state) = np.flatnonzero(moves), np.nonzero(moves)
-    state_surprisals = np.log(model.rows / moves.sum(axis=1)[attribute, state])
-    move_surprisals = np.log(moves.sum(axis=2)[attribute, before] / moves.flat[seen])
+    of_state = np.log(model.rows / moves.sum(axis=1)[attribute, state])
+    of_move = np.log(moves.sum(axis=2)[attribute, before] / moves.flat[seen])
+    surprisals = np.array([of_state * (of_state >= of_move), of_move * (of_move > of_state)])
     firsts = np.arange(len(attributes)) * STATES * STATES
 
     def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +154,7 @@ def _score(
             scores = np.nan_to_num((values - means) / deviations)
             own = batch["moves"].flatten().to_numpy().reshape(-1, len(firsts))
             made = seen.searchsorted(firsts + own)
-            surprisals = np.hstack([state_surprisals[made], move_surprisals[made]])
-            shares = np.hstack([scores * (scores @ precision), surprisals**2])
+            shares = np.hstack([scores * (scores @ precision), *surprisals[:, made] ** 2])
             distance = np.sqrt(np.maximum(shares.sum(axis=1), 0)).round(6)
             main = pa.array(shares.argmax(axis=1), mask=distance == 0)
             yield (
