@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -9,9 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from attrhouse.model import CLIENT_KEYS, CORE_TABLES
 from attrhouse.plans.incremental import load_new_deliveries
-from attrhouse.plans.reading import integrity_report, warehouse_summary
+from attrhouse.plans.reading import integrity_report, published_paths, warehouse_summary
 from attrhouse.plans.refresh import build_warehouse
+from attrhouse.plans.rewrites import TARGET_FILE_BYTES, compact_table
 from attrhouse.queries import all_queries
 from attrhouse.session import start_session
 from attrhouse.sources.bank import BANK_SOURCES
@@ -61,11 +64,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = integrity_report(_existing_warehouse(spark, options))
+    report.orderBy(*report.columns).show(100, truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _existing_warehouse(spark, options)
+    for spec in (*CORE_TABLES, CLIENT_KEYS):
+        compact_table(warehouse.table(spec), options.target_mb * 2**20)
+
+
+def _paths(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(json.dumps(published_paths(_existing_warehouse(spark, options)), indent=2))
+
+
+def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse_dir)
     if not warehouse.exists():
         raise FileNotFoundError(f"There is no warehouse in {warehouse.root}")
-    report = integrity_report(warehouse)
-    report.orderBy(*report.columns).show(100, truncate=False)
+    return warehouse
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,6 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("warehouse_dir")
     check.set_defaults(run=_check)
 
+    compact = commands.add_parser("compact", help="merge small files")
+    compact.add_argument("warehouse_dir")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20)
+    compact.set_defaults(run=_compact)
+
+    paths = commands.add_parser("paths", help="print where other readers find the tables")
+    paths.add_argument("warehouse_dir")
+    paths.set_defaults(run=_paths)
+
     queries = all_queries()
     query = commands.add_parser(
         "query",

@@ -229,6 +229,9 @@ def test_the_command_line_builds_from_a_json_registry(warehouse, source_dir, tmp
     arguments = [source_dir, warehouse.root, "--sources", str(config)]
     cli.main(["build", *arguments, "--slice", "status", "9999-12-31"])
     assert "client_daily_attrs_scd2  |2" in capsys.readouterr().out
+    cli.main(["compact", warehouse.root])
+    cli.main(["paths", warehouse.root])
+    assert json.loads(capsys.readouterr().out) == published_paths(warehouse)
     with pytest.raises(SystemExit, match="lacks required columns.*arrival_seq"):
         cli.main(["load", *arguments])
 
