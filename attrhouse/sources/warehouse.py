@@ -68,7 +68,10 @@ class Warehouse:
         return [f"{self.root}/{name}" for name in found if name not in in_use]
 
     def table(self, spec: TableSpec | str) -> StoredTable:
-        """A declared table, or by name one that keeps the schema of the rows written to it."""
+        """A declared table, or by name one that keeps the schema of the rows written to it.
+
+        It stays the table of the build that is published now, also once another takes its place.
+        """
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         build = self.pinned().builds.get(spec.name)
         parent = f"{self.root}/{build}" if build else self.root
