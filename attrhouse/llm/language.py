@@ -13,13 +13,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrhouse.llm.texts import folded, text_of
+from attrhouse.llm.texts import folded, text_of, unpacked
 from attrhouse.llm.urls import url_host
 from attrhouse.llm.workers import Batches, arrow_column, map_batches
 from attrhouse.operators.skew import HotKeys, salted_join
@@ -64,7 +65,7 @@ _DECLARATIONS = (
 )
 # Second-level labels under which countries register domains, as in example.co.uk.
 _REGISTRY = r"\.(ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}$"
-_LEVELS = ("suffix", "domain", "host")
+_VOTES = ("suffix_votes", "domain_votes", "host_votes", "vote")
 
 
 @dataclass(frozen=True)
@@ -101,26 +102,50 @@ class LanguageModel:
         return np.reshape(sums, (-1, len(self.languages))) / 3
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``url`` and ``html`` by the visible ``text``, ``host`` and ``declared_language``.
+
+    Broken markup is read as far as it goes. Text and host are empty, and the declaration is null,
+    where a page has none.
+    """
+
+    def unescaped(texts: pa.Array) -> pa.Array:
+        return pa.array([unescape(text) for text in texts.to_pylist()], pa.string())
+
+    html = text_of("html")
+    # No character has a number of over eight digits, and Python refuses to parse very long ones.
+    visible = F.regexp_replace(html, f"{_MARKUP}|&#[0-9]{{9,}}", " ")
+    declared = (F.get(F.regexp_extract_all(html, F.lit(each)), 0) for each in _DECLARATIONS)
+    bare_host = F.substring_index(F.substring_index(url_host(), "@", -1), ":", 1)
+    parts = {
+        "text": arrow_column(unescaped, "STRING", visible),
+        "host": F.rtrim(bare_host, F.lit(".")),
+        "declared_language": F.lower(F.coalesce(*declared)),
+    }
+    return pages.withColumns(parts).drop("url", "html")
+
+
 def identify_languages(
     pages: DataFrame,
     model: LanguageModel,
     suffixes: Mapping[str, Sequence[str]] = SUFFIXES_BY_LANGUAGE,
 ) -> DataFrame:
-    """The most probable ``language`` of each row of ``page_id``, ``url`` and ``html``.
+    """Replace the ``text`` of rows with a ``host`` and a ``declared_language`` by its ``language``.
 
-    Also returns its probability ``confidence``, the ``text_language`` by the text alone, the
-    ``declared_language`` and the ``host``. Evidence that a page lacks is left out: without visible
-    text (``text_language`` is then null), a known declaration or an address, the rest decides, and
-    at last the crawl's most common language. Ties go to the first language in alphabetical order,
-    and an untrained model answers ``und``. Every row counts and is returned, repeated or not.
+    Also adds that language's probability as ``confidence``, and the ``text_language`` by the whole
+    text alone. Evidence that a row lacks is left out: with a null or empty text (``text_language``
+    is then null), host or declaration, the rest decides, and at last the most common language of
+    all rows. Ties go to the first language in alphabetical order, and an untrained model answers
+    ``und``. Every row counts and is returned, repeated or not.
     """
     evidence = materialize(_evidence(pages, model))
     crawl, declarations = _crawl_statistics(evidence, model.languages)
 
     rows = salted_join(evidence, _host_votes(evidence, len(model.languages)), ["host"])
     rows = rows.withColumn("prior", _country_prior(crawl, model.languages, suffixes))
-    for level in _LEVELS:
-        rows = rows.withColumn("prior", _smoothed(level)).withColumn("prior", _normalized("prior"))
+    for level, below in pairwise(_VOTES):
+        rows = rows.withColumn("prior", _smoothed(level, below))
+        rows = rows.withColumn("prior", _normalized("prior"))
 
     declared = _literal(declarations)[_declared_index(model.languages)]
     context = F.zip_with("prior", declared, lambda prior, likelihood: F.log(prior * likelihood))
@@ -132,13 +157,11 @@ def identify_languages(
         place = F.array_position(scores, F.array_max(scores))
         return F.lit(list(model.languages))[place - 1]
 
-    return rows.select(
-        "page_id",
-        likeliest("joint").alias("language"),
-        (1 / odds).alias("confidence"),
-        F.when(F.array_max("vote") > 0, likeliest("vote")).alias("text_language"),
-        "declared_language",
-        "host",
+    return unpacked(
+        rows,
+        language=likeliest("joint"),
+        confidence=1 / odds,
+        text_language=F.when(F.array_max("vote") > 0, likeliest("vote")),
     )
 
 
@@ -147,27 +170,21 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def weigh(texts: pa.Array) -> pa.Array:
-        plain = pa.array([unescape(text) for text in texts.to_pylist()], pa.string())
-        scores = shared.value.log_likelihoods(plain)
+        scores = shared.value.log_likelihoods(texts)
         votes = np.exp(scores - scores.max(axis=1, keepdims=True))
         votes *= scores.any(axis=1, keepdims=True) / votes.sum(axis=1, keepdims=True)
         offsets = np.arange(len(scores) + 1) * scores.shape[1]
         columns = [pa.ListArray.from_arrays(offsets, each.ravel()) for each in (scores, votes)]
         return pa.StructArray.from_arrays(columns, ["log_likelihood", "vote"])
 
-    html = text_of("html")
-    # No character has a number of over eight digits, and Python refuses to parse very long ones.
-    visible = F.regexp_replace(html, f"{_MARKUP}|&#[0-9]{{9,}}", " ")
-    weighed = arrow_column(weigh, "log_likelihood ARRAY<DOUBLE>, vote ARRAY<DOUBLE>", visible)
-    declared = (F.get(F.regexp_extract_all(html, F.lit(each)), 0) for each in _DECLARATIONS)
-    host = F.rtrim(F.substring_index(F.substring_index(url_host(), "@", -1), ":", 1), F.lit("."))
+    weighed = arrow_column(weigh, "log_likelihood ARRAY<DOUBLE>, vote ARRAY<DOUBLE>", text_of())
     return pages.select(
-        "page_id",
-        host.alias("host"),
-        F.substring_index(host, ".", -1).alias("suffix"),
-        F.lower(F.coalesce(*declared)).alias("declared_language"),
+        F.struct("*").dropFields("text").alias("row"),
+        text_of("host").alias("host"),
+        F.substring_index(text_of("host"), ".", -1).alias("suffix"),
+        "declared_language",
         weighed.alias("weighed"),
-    ).select("page_id", "host", "suffix", "declared_language", "weighed.*")
+    ).select("row", "host", "suffix", "declared_language", "weighed.*")
 
 
 def _host_votes(evidence: DataFrame, size: int) -> DataFrame:
@@ -198,12 +215,12 @@ def _country_prior(
     return _literal(np.vstack([tilted, crawl]))[usual]
 
 
-def _smoothed(level: str) -> Column:
-    """The votes of a level's other pages, and the ``prior`` of the level above as further votes.
+def _smoothed(level: str, below: str) -> Column:
+    """The votes of a level, and the ``prior`` of the level above as further votes.
 
-    A page's own vote is taken out, or its text would count again at every level.
+    Those of the page's own group ``below`` are taken out, or they would count again at every level.
     """
-    others = F.zip_with(f"{level}_votes", "vote", lambda votes, own: F.abs(votes - own))
+    others = F.zip_with(level, below, lambda votes, own: F.abs(votes - own))
     pooled = F.zip_with(others, "prior", lambda votes, above: votes + PRIOR_PAGES * above)
     return F.when(F.col("host") != "", pooled).otherwise(F.col("prior"))
 

@@ -2,10 +2,9 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from attrhouse.llm import queries
-from attrhouse.llm.language import LanguageModel, identify_languages
+from attrhouse.llm.language import LanguageModel, identify_languages, parse_pages
 from attrhouse.sources.inputs import read_table
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, table, with_clashing_columns
@@ -27,21 +26,24 @@ def model(spark):
 def identified(spark, model, pages):
     rows = [(place, *page) for place, page in enumerate(pages)]
     crawl = table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
-    return sorted(identify_languages(with_clashing_columns(crawl), model).collect())
+    found = identify_languages(parse_pages(with_clashing_columns(crawl)), model).collect()
+    assert all(row.vote == row.prior == "theirs" for row in found)
+    return sorted(found, key=lambda row: row.page_id)
 
 
 def test_held_out_texts_are_identified_by_their_text_alone(spark, large_dir):
     docs = read_table(spark, large_dir, "documents")
     model = LanguageModel.train(docs.where("doc_id % 2 = 0"))
-    held_out = docs.where("doc_id % 2 = 1")
-    pages = held_out.selectExpr("doc_id AS page_id", "STRING(NULL) AS url", "text AS html")
-    found = identify_languages(pages, model).join(held_out, F.col("page_id") == F.col("doc_id"))
+    bare = ["lang", "text", "STRING(NULL) AS host", "STRING(NULL) AS declared_language"]
+    found = identify_languages(docs.where("doc_id % 2 = 1").selectExpr(*bare), model)
     assert found.selectExpr("avg(INT(language = lang))").first()[0] > 0.98
 
 
-def test_the_query_agrees_with_the_language_in_the_path(spark, large_dir):
-    found = queries.page_languages(spark, large_dir)
+def test_the_query_agrees_with_the_labels_and_with_the_languages_in_the_paths(spark, large_dir):
+    found = queries.corpus_languages(spark, large_dir)
+    docs = read_table(spark, large_dir, "documents").join(found, "doc_id", "left")
     pages = read_table(spark, large_dir, "pages").join(found, "page_id", "left")
+    assert docs.selectExpr("avg(INT(language <=> lang))").first()[0] > 0.98
     assert pages.selectExpr("avg(INT(language <=> split_part(url, '/', 4)))").first()[0] > 0.98
 
 
@@ -80,7 +82,7 @@ def test_odd_pages_get_a_language_and_a_probability(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language_and_an_untrained_model_knows_none(spark, model):
-    assert identified(spark, model, [(None, None)])[0][1:3] == ("de", pytest.approx(1 / 3))
+    (blank,) = identified(spark, model, [(None, None)])
+    assert (blank.language, blank.confidence) == ("de", pytest.approx(1 / 3))
     untrained = LanguageModel.train(table(spark, [], lang=pa.string(), text=pa.string()))
-    pages = spark.sql("SELECT 1 AS page_id, 'http://a.de/' AS url, 'text' AS html")
-    assert rows_of(identify_languages(pages, untrained), "language") == [("und",)]
+    assert identified(spark, untrained, [("http://a.de/", "text")])[0].language == "und"

@@ -9,7 +9,7 @@ from tests.helpers import assert_matches_sql
 
 QUERIES = [
     queries.simhash_components,
-    queries.page_languages,
+    queries.corpus_languages,
     queries.deduplicated_lines,
     queries.url_verdicts,
     queries.secret_spans,
