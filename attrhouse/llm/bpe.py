@@ -43,9 +43,7 @@ class BpeTokenizer:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.Array:
-            packed = [vocabulary.value.encode(each) for each in utf8_values(texts)]
-            offsets = np.cumsum([0, *map(len, packed)]) // TOKEN_ID.itemsize
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+            return vocabulary.value.encode_all(texts)
 
         return arrow_column(encode, "ARRAY<INT>", text_of(text))
 
@@ -61,6 +59,20 @@ class BpeTokenizer:
 
         return arrow_column(decode, "STRING", F.coalesce(as_column(ids), F.array()))
 
+    def round_trip(self, text: ColumnOrName = "text") -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to.
+
+        Using ``encode`` and ``decode`` side by side would take twice the workers and caches.
+        """
+        vocabulary = self._vocabulary
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode_all(texts)
+            decoded = vocabulary.value.decode(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return arrow_column(round_trip, "ids ARRAY<INT>, decoded STRING", text_of(text))
+
 
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost among equals, until no pair has a rank.
@@ -115,6 +127,12 @@ class Vocabulary(TextEncoder):
         symbols = [symbol for symbol in map(self._ids.get, characters) if symbol is not None]
         return merge_symbols(symbols, self._merges)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        packed = list(map(self.encode, utf8_values(texts)))
+        offsets = np.cumsum([0, *map(len, packed)]) // TOKEN_ID.itemsize
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The vocabulary strings of each row's ids: spaced, or joined as bytes by a decoder."""
         flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._strings) - 1

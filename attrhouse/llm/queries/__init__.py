@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrhouse.llm.bpe import BpeTokenizer
-from attrhouse.llm.language import LanguageModel, identify_languages
+from attrhouse.llm.language import LanguageModel, identify_languages, parse_pages
 from attrhouse.llm.line_dedup import deduplicate_lines
 from attrhouse.llm.packing import cut_pieces, pack_pieces
 from attrhouse.llm.search import quantized, top_inner_products
@@ -39,10 +39,18 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of each web page, with a text model learnt from the documents."""
-    model = LanguageModel.train(read_table(spark, sf_dir, "documents"))
-    return identify_languages(read_table(spark, sf_dir, "pages"), model)
+def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has the id of the one that it is.
+
+    The text model is learnt from four fifths of the documents. A document declares no language, and
+    its source is its host.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    model = LanguageModel.train(docs.where(~_held_out()))
+    pages = parse_pages(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    both = docs.selectExpr("doc_id", "text", "source AS host").unionByName(pages, True)
+    found = ["language", "confidence", "text_language", "declared_language", "host"]
+    return identify_languages(both, model).select("doc_id", "page_id", *found)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,11 +97,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     tokenizer = BpeTokenizer(spark, tokenizer_path(tokenizer_dir))
     docs = read_table(spark, sf_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode().alias("ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip().alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(tokenizer.decode("ids")).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        _sha256(F.array_join(F.col("tokens.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(F.col("tokens.decoded")).alias("decoded_sha256"),
     )
 
 

@@ -6,6 +6,7 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import chain
+from weakref import WeakMethod
 
 import numpy as np
 import regex
@@ -101,14 +102,15 @@ class TextEncoder:
 
 class _WordCache(dict):
     def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+        # A strong reference would form a cycle that keeps the cache long after its job has ended.
+        self._encode = WeakMethod(encode)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             for _ in range(MAX_CACHED_WORDS // 2):
                 self.popitem()
-        ids = self._encode(word)
+        ids = self._encode()(word)
         if len(word) <= MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
