@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents with the columns that they were given.
+input tables. All but the last return documents with the columns that they were given, extra ones
+unchanged whatever their names. Texts of any length are taken whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,41 @@ from attrhouse.sources.inputs import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from the folder's labels rejects."""
+    """Drop the documents that a classifier learnt from the folder's labels rejects.
+
+    Each row is judged by its text alone, a null one as empty. A score of exactly 0.5 rejects.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that several documents share only in the first of them."""
+    """Keep a line that several documents share only in the one with the smallest id.
+
+    Every row stays, even if its text becomes empty. Rows with one id are one document. Null texts
+    and rows without an id are left as they are.
+    """
     kept = deduplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     return _measured(unpacked(kept, text=F.col("text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    Null and empty texts form one group. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and keep the text around them."""
+    """Replace credentials by a marker. Every row stays, and null and empty texts as they are."""
     return _measured(docs.withColumn("text", SecretScanner().redact()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and say where each piece lies in sequences of 2048 tokens."""
+    """Tokenize the documents and say where each piece lies in sequences of 2048 tokens.
+
+    Every row is packed, whatever its id. A null or empty text is the end token alone.
+    """
     return packing_manifest(docs)
 
 
