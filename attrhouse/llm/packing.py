@@ -53,7 +53,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Sequences are numbered from 0, and their pieces follow each other from offset 0 without gaps.
     Pieces of equal length are interchangeable, repeated rows included. A row of any other or no
-    length gets nulls. No rows give no rows.
+    length gets nulls. No rows give no rows. No piece is cut again, so one that is longer than half
+    a window leaves padding unless there are shorter ones to go with it.
 
     Only the histogram is collected. The pieces are numbered by a distributed sort on their length,
     which splits even a length that most of them have, and look their number up in the plan.
