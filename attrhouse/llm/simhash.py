@@ -34,7 +34,7 @@ HASH_SEED = 42
 SHARD_ROWS = 500_000
 MIN_SHARD_ROWS = 1_000
 SAMPLES_PER_SHARD = 16
-# Bounds the sample and the broadcast top of the index. Beyond it shards grow instead.
+# Bounds the sample, and with it the broadcast top of the index. Beyond it shards grow instead.
 MAX_SHARDS = 2**17
 
 _VOTES_AT_ONCE = 2**15
@@ -85,7 +85,7 @@ def fingerprint_components(
         raise ValueError("max_distance must be from 0 to 63")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = _links(distinct.select("fingerprint").dropna(), max_distance, shard_rows)
-    linked = connected_components(links).selectExpr("node AS fingerprint", "component")
+    linked = connected_components(materialize(links)).selectExpr("node AS fingerprint", "component")
     members = materialize(
         distinct.join(linked, "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")
@@ -189,9 +189,20 @@ def _shard_starts(
     stride = max(rows // SAMPLES_PER_SHARD, 1)
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
     values = sample.toArrow()["fingerprint"].to_numpy()
-    ranks = [np.sort(gray_rank(rotation.codes(values))) for rotation in rotations]
-    zero = np.zeros(1, np.uint64)
-    return [np.union1d(zero, each[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]) for each in ranks]
+    return [_halved_ranges(gray_rank(rotation.codes(values))) for rotation in rotations]
+
+
+def _halved_ranges(sampled_ranks: np.ndarray) -> np.ndarray:
+    """The first ranks of ranges that are halved until each holds few of the samples.
+
+    Each is then exactly one prefix. A range across the boundary of a short prefix would share few
+    bits, and a large part of all fingerprints would have to visit it.
+    """
+    starts = [np.zeros(1, np.uint64)]
+    for bit in reversed(range(64)):
+        prefixes, counts = np.unique(sampled_ranks >> bit >> 1, return_counts=True)
+        starts.append((prefixes[counts > SAMPLES_PER_SHARD] << 1 | 1) << bit)
+    return np.sort(np.concatenate(starts))
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
