@@ -64,15 +64,21 @@ def file_lacking(
     """A file with rows that lacks some of the columns, and which; ``schema`` is that of all files.
 
     A missing column is given an outlandish default, and the files are searched for those values.
-    Their statistics rule them out, so the executors read little more than footers.
+    Their statistics rule them out, so the executors read only the footers. Timestamps are the
+    exception, and are searched apart so that no other column is read with them.
     """
     if missing := [name for name in columns if name not in schema.names]:
         return paths[0], missing
-    fields, tests = zip(*(_with_default(schema[name]) for name in columns)) if columns else ((), ())
-    reader = spark.read.schema(StructType(list(fields))).option("pathGlobFilter", DATA_FILES)
-    rows = reader.parquet(*map(literal_path, paths))
-    odd = rows.where(reduce(or_, tests, F.lit(False))).where("_metadata.row_index = 0")
-    for (uri,) in sorted(odd.select("_metadata.file_path").collect()):
+    probes = [_with_default(schema[name]) for name in columns]
+    reader = spark.read.schema(StructType([field for field, _ in probes]))
+    rows = reader.option("pathGlobFilter", DATA_FILES).parquet(*map(literal_path, paths))
+
+    def suspects(times: bool) -> DataFrame:
+        tests = (test for field, test in probes if (field.dataType == TimestampType()) == times)
+        odd = rows.where(reduce(or_, tests, F.lit(False))).where("_metadata.row_index = 0")
+        return odd.select("_metadata.file_path")
+
+    for (uri,) in sorted(suspects(times=False).union(suspects(times=True)).collect()):
         present = spark.read.parquet(literal_path(unquote(uri))).columns
         if missing := [name for name in columns if name not in present]:
             return unquote(uri), missing

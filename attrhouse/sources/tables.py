@@ -149,11 +149,7 @@ class StoredTable:
         A large partition is split over many tasks. The rows need only the partitioning's columns.
         """
         labels = {f"_{name}": label for name, label in self._label_columns().items()}
-        if not labels:
-            return rows
-        order = [*labels, *(name for name in self.spec.key[:1] if name in rows.columns)]
-        gathered = rows.withColumns(labels).hint("rebalance", *labels)
-        return gathered.sortWithinPartitions(*order).drop(*labels)
+        return self._gathered(rows, labels).drop(*labels)
 
     def overwrite(
         self,
@@ -217,7 +213,7 @@ class StoredTable:
         token = f"data-{uuid.uuid4().hex}"
         _OWN_WRITES.add(f"{self._root.path}/{token}")
         folder = token + subfolder
-        written = self._write_files(rows if clustered else self.cluster(rows), folder)
+        written = self._write_files(rows, folder, clustered)
         kept = [part for name in before.folders for part in remains_of(name)]
         if not kept and not written and not subfolder:
             # Other readers need one file to learn the columns of an empty table.
@@ -234,13 +230,20 @@ class StoredTable:
         logger.info("%s is at version %d", self._root.path, after.version)
         return self
 
-    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write_files(self, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
         labels = self._label_columns()
         if taken := sorted(labels.keys() & rows.columns):
             raise ValueError(f"Table {self.spec.name} uses the names {taken} for its partitions")
-        write_parquet(rows.withColumns(labels), f"{self._root.path}/{folder}", list(labels))
+        labelled = rows.withColumns(labels) if clustered else self._gathered(rows, labels)
+        write_parquet(labelled, f"{self._root.path}/{folder}", list(labels))
         return self._root.find(folder + "".join(f"/{name}=*" for name in labels))
 
+    def _gathered(self, rows: DataFrame, labels: dict[str, Column]) -> DataFrame:
+        if not labels:
+            return rows
+        order = [*labels, *(name for name in self.spec.key[:1] if name in rows.columns)]
+        return rows.withColumns(labels).hint("rebalance", *labels).sortWithinPartitions(*order)
+
     def _label_columns(self) -> dict[str, Column]:
         return {
             name: F.coalesce(expression().cast("string"), F.lit("none"))
