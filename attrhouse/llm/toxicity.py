@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from attrhouse.functions.columns import ColumnOrName
 from attrhouse.llm.texts import folded, text_of
 from attrhouse.llm.workers import Batches, arrow_column, map_batches
-from attrhouse.operators.frames import union_all
+from attrhouse.operators.frames import keep_last, union_all
 from attrhouse.session import materialize
 
 ROWS_PER_CLASS = 20_000
@@ -54,6 +55,9 @@ IDENTITY_GROUPS = (
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _MAX_SWEEPS = 100
+_SHINGLE_TERMS = 5
+# Odd numbers, each of which puts hashes into another random order.
+_MULTIPLIERS = np.array([xxh3_64_intdigest(b"order", seed) | 1 for seed in range(4)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -105,7 +109,7 @@ def train_toxicity(
         for group in identity_groups
         for term in group
     }
-    telling = _telling_features(sample)
+    telling = _telling_features(_without_copies(sample))
     vocabulary = sorted(telling.keys() | _features(b" ".join(swaps)))
     priors = [telling.get(feature, 0.0) for feature in vocabulary]
     rows = _training_rows(sample, vocabulary, swaps)
@@ -134,6 +138,27 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """About one of each group of near copies, whose every word would else look like an insult.
+
+    Near copies mostly have the same smallest hash of a shingle, so each hash function thins them.
+    """
+
+    def smallest_hashes(texts: pa.Array) -> pa.Array:
+        def of_terms(terms: list[bytes]) -> np.ndarray:
+            shifted = (terms[shift:] for shift in range(min(_SHINGLE_TERMS, len(terms))))
+            hashes = np.fromiter(map(xxh3_64_intdigest, map(b" ".join, zip(*shifted))), np.uint64)
+            return np.outer(_MULTIPLIERS, hashes).view(np.int64).min(axis=1, initial=2**63 - 1)
+
+        return pa.array([of_terms(text.split()) for text in folded(texts)], pa.list_(pa.int64()))
+
+    rows = sample.withColumn("hashes", arrow_column(smallest_hashes, "ARRAY<BIGINT>", text_of()))
+    for place in range(len(_MULTIPLIERS)):
+        hashed = rows.withColumn("hash", F.col("hashes")[place])
+        rows = keep_last(hashed, ["toxic", "hash"], ["text"])
+    return materialize(rows.select("toxic", "text"))
+
+
 def _telling_features(sample: DataFrame) -> dict[bytes, float]:
     """The features that are most clearly more common in toxic texts, with their prior weights."""
 
@@ -161,7 +186,13 @@ def _telling_features(sample: DataFrame) -> dict[bytes, float]:
     tested = counted.groupBy("feature").agg(association, toxic.alias("toxic"), clean.alias("clean"))
     related = tested.where(F.col("association") >= MIN_ASSOCIATION)
     strongest = related.orderBy(F.desc("association"), "feature").take(MAX_FEATURES)
-    return {bytes(row.feature): _prior_weight(row.toxic, row.clean, rate) for row in strongest}
+    counts = {bytes(row.feature): (row.toxic, row.clean) for row in strongest}
+    # A term that says no more than its beginning would only take weight from its other forms.
+    return {
+        feature: _prior_weight(*own, rate)
+        for feature, own in counts.items()
+        if len(feature) <= STEM_BYTES or counts.get(feature[:STEM_BYTES]) != own
+    }
 
 
 def _prior_weight(toxic: int, clean: int, rate: float) -> float:

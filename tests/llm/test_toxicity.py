@@ -70,6 +70,12 @@ def test_pairing_clears_neutral_mentions_and_still_flags_insults(spark):
     assert min(paired[2:]) > 0.5
 
 
+def test_many_near_copies_of_one_insult_do_not_taint_its_other_words(spark):
+    story = " ".join(f"rare{n}" for n in range(200))
+    copies = [(f"dolt {story} copy {n}", 1) for n in range(100)]
+    assert scores(spark, trained(spark, slanted_examples() + copies), [story])[0] < 0.1
+
+
 def test_a_bounded_sample_keeps_the_share_of_each_class(spark):
     examples = [("the same text", int(n < 100)) for n in range(1000)]
     model = trained(spark, examples, rows_per_class=50)
