@@ -1,11 +1,13 @@
 """Packing tokenized documents into training sequences of a fixed length."""
 
+from collections.abc import Container
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrhouse.llm.packing_plan import plan_packing
+from attrhouse.llm.packing_plan import Plan, cut_lengths, plan_packing, plan_with_cuts
 from attrhouse.llm.texts import text_of, unpacked, utf8_values
 from attrhouse.llm.tokens import TOKEN_ID, TextEncoder, read_tokenizer
 from attrhouse.llm.workers import Batches, arrow_column, map_batches
@@ -21,10 +23,36 @@ _PIECES = pa.schema(
 )
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = WINDOW,
+    end_id: int = END_ID,
+    ids: Column | None = None,
+) -> DataFrame:
+    """``cut_pieces`` and ``pack_pieces``, with little padding whatever the documents' lengths.
+
+    If some lengths cannot be packed well, a second pass over the texts cuts those pieces further.
+    ``ids`` is an expression to keep in place of that column, such as a checksum of it.
+    """
+
+    def stored(awkward: Container[int]) -> DataFrame:
+        pieces = cut_pieces(docs, tokenizer_path, window, end_id, awkward)
+        return _stored(pieces if ids is None else pieces.withColumn("ids", ids))
+
+    whole = stored(())
+    awkward, plan = plan_with_cuts(_histogram(whole, window))
+    return _placed(stored(awkward) if awkward else whole, plan, window)
+
+
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = WINDOW,
+    end_id: int = END_ID,
+    awkward: Container[int] = (),
 ) -> DataFrame:
-    """Tokenize each whole text, append ``end_id``, and cut after every ``window`` ids.
+    """Tokenize each whole text, append ``end_id``, and cut the ids as ``cut_lengths`` says.
 
     A piece has ``doc_id``, ``start`` (the ids before it), ``length``, ``doc_tokens`` and ``ids``,
     packed as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every
@@ -37,10 +65,11 @@ def cut_pieces(
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_values(batch["text"])):
-                ids = encoder.value.encode(text) + end
-                for start in range(0, len(ids) // width, window):
-                    piece = ids[start * width : (start + window) * width]
-                    pieces.append((doc_id, start, len(piece) // width, len(ids) // width, piece))
+                ids, start = encoder.value.encode(text) + end, 0
+                for length in cut_lengths(len(ids) // width, window, awkward):
+                    piece = ids[start * width : (start + length) * width]
+                    pieces.append((doc_id, start, length, len(ids) // width, piece))
+                    start += length
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
@@ -59,27 +88,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Only the histogram is collected. The pieces are numbered by a distributed sort on their length,
     which splits even a length that most of them have, and look their number up in the plan.
     """
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_id"))
-    )
-    lengths = stored.select("piece_id", "row.length").where(F.col("length").between(1, window))
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in lengths.groupBy("length").count().collect():
-        histogram[length] = count
-    first_pieces, first_sequences, per_sequence = np.reshape(plan_packing(histogram), (-1, 3)).T
-
-    def sequence_ids(numbers: pa.Array) -> pa.Array:
-        piece = numbers.to_numpy()
-        run = np.searchsorted(first_pieces, piece, "right") - 1
-        return pa.array(first_sequences[run] + (piece - first_pieces[run]) // per_sequence[run])
-
-    numbered = number_rows(lengths, ["length", "piece_id"], "number", after=-1)
-    sequence_id = arrow_column(sequence_ids, "BIGINT", F.col("number"))
-    placed = numbered.withColumn("sequence_id", sequence_id)
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
-    places = placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
-    packed = stored.join(places, "piece_id", "left")
-    return unpacked(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    stored = _stored(pieces)
+    return _placed(stored, plan_packing(_histogram(stored, window)), window)
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = PAD_ID) -> DataFrame:
@@ -100,3 +110,38 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = PA
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )
+
+
+def _stored(pieces: DataFrame) -> DataFrame:
+    return materialize(
+        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_id"))
+    )
+
+
+def _lengths(stored: DataFrame, window: int) -> DataFrame:
+    return stored.select("piece_id", "row.length").where(F.col("length").between(1, window))
+
+
+def _histogram(stored: DataFrame, window: int) -> np.ndarray:
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in _lengths(stored, window).groupBy("length").count().collect():
+        histogram[length] = count
+    return histogram
+
+
+def _placed(stored: DataFrame, plan: Plan, window: int) -> DataFrame:
+    lengths = _lengths(stored, window)
+    first_pieces, first_sequences, per_sequence = np.reshape(plan.runs, (-1, 3)).T
+
+    def sequence_ids(numbers: pa.Array) -> pa.Array:
+        piece = numbers.to_numpy()
+        run = np.searchsorted(first_pieces, piece, "right") - 1
+        return pa.array(first_sequences[run] + (piece - first_pieces[run]) // per_sequence[run])
+
+    numbered = number_rows(lengths, ["length", "piece_id"], "number", after=-1)
+    sequence_id = arrow_column(sequence_ids, "BIGINT", F.col("number"))
+    placed = numbered.withColumn("sequence_id", sequence_id)
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
+    places = placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
+    packed = stored.join(places, "piece_id", "left")
+    return unpacked(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))

@@ -9,6 +9,7 @@ The work and the size of the plan depend on the window, not on the number of pie
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ import numpy as np
 # Lengths are rounded up to this many classes for the least squares, which has a row for each and
 # about a twelfth of their square in columns. The best fit uses exact lengths.
 LENGTH_CLASSES = 256
+# How much padding the best fit may leave, relative to the tokens, before pieces are cut again.
+MAX_PADDING = 0.01
 
 
 class Run(NamedTuple):
@@ -26,7 +29,47 @@ class Run(NamedTuple):
     per_sequence: int
 
 
-def plan_packing(histogram: np.ndarray) -> list[Run]:
+class Plan(NamedTuple):
+    """The ``runs``, and the best fit's ``padding`` by the longest piece of its sequences."""
+
+    runs: list[Run]
+    padding: Counter[int]
+
+
+def plan_with_cuts(histogram: np.ndarray) -> tuple[set[int], Plan]:
+    """The lengths to cut by ``cut_lengths`` for little padding, and the plan for the pieces then.
+
+    As a rule there are none. They arise where many pieces have no partners to fill a window with,
+    such as copies of a text that is just over half of one.
+    """
+    window, awkward = len(histogram) - 1, set()
+    allowed = window + MAX_PADDING * (histogram @ np.arange(window + 1))
+    while True:
+        counts = np.zeros_like(histogram)
+        for length in np.flatnonzero(histogram).tolist():
+            np.add.at(counts, list(cut_lengths(length, window, awkward)), histogram[length])
+        plan, known = plan_packing(counts), len(awkward)
+        excess = plan.padding.total() - allowed
+        for length, padding in plan.padding.most_common() if excess > 0 else ():
+            awkward.add(length)
+            # The parts will leave some padding too, so this aims well below the limit.
+            if (excess := excess - padding) < -allowed / 2:
+                break
+        if len(awkward) == known:
+            return awkward, plan
+
+
+def cut_lengths(tokens: int, window: int, awkward: Container[int] = ()) -> Iterator[int]:
+    """Whole windows and a rest; an ``awkward`` rest loses a half, a quarter or so of a window."""
+    while tokens:
+        length = min(tokens, window)
+        if length in awkward:
+            length = next(window >> step for step in range(window) if window >> step <= tokens)
+        yield length
+        tokens -= length
+
+
+def plan_packing(histogram: np.ndarray) -> Plan:
     """Runs that place every piece, given the number of pieces of each length up to the window.
 
     Pieces are numbered from 0 in the order of their lengths, and a run ends where the next begins.
@@ -58,7 +101,8 @@ def plan_packing(histogram: np.ndarray) -> list[Run]:
         sequences += int(count)
 
     residual = np.clip((class_starts + left)[class_of] - length_starts, 0, histogram)
-    return sorted(runs + _best_fit(residual.tolist(), length_starts.tolist(), sequences))
+    rest = _best_fit(residual.tolist(), length_starts.tolist(), sequences)
+    return Plan(sorted(runs + rest.runs), rest.padding)
 
 
 def filling_combinations(capacity: int) -> np.ndarray:
@@ -102,20 +146,23 @@ def _least_squares(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(columns.T @ columns + ridge, target @ columns)
 
 
-def _best_fit(counts: list[int], first_pieces: list[int], sequences: int) -> list[Run]:
+def _best_fit(counts: list[int], first_pieces: list[int], sequences: int) -> Plan:
     """Best fit decreasing for whole groups of sequences, numbering new ones from ``sequences``."""
-    window, runs = len(counts) - 1, []
-    # Free space, first sequence and size of each group. The unused sequences are the last one.
-    groups = [(window, sequences, sum(counts))]
+    window, plan = len(counts) - 1, Plan([], Counter())
+    # Free space, first sequence, size and longest piece of each group. The unused ones come last.
+    groups = [(window, sequences, sum(counts), 0)]
     for length in range(window, 0, -1):
         piece, left = first_pieces[length], counts[length]
         while left:
-            space, first, size = groups.pop(bisect_left(groups, (length,)))
+            space, first, size, longest = groups.pop(bisect_left(groups, (length,)))
             per_sequence = min(space // length, left)
             filled = min(size, left // per_sequence)
-            runs.append(Run(piece, first, per_sequence))
-            insort(groups, (space - per_sequence * length, first, filled))
+            plan.runs.append(Run(piece, first, per_sequence))
+            insort(groups, (space - per_sequence * length, first, filled, longest or length))
             if filled < size:
-                insort(groups, (space, first + filled, size - filled))
+                insort(groups, (space, first + filled, size - filled, longest))
             piece, left = piece + filled * per_sequence, left - filled * per_sequence
-    return runs
+    for space, _, size, longest in groups:
+        if space and longest:
+            plan.padding[longest] += space * size
+    return plan

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from attrhouse.llm.bpe import BpeTokenizer
 from attrhouse.llm.language import LanguageModel, identify_languages, parse_pages
 from attrhouse.llm.line_dedup import deduplicate_lines
-from attrhouse.llm.packing import cut_pieces, pack_pieces
+from attrhouse.llm.packing import pack_documents
 from attrhouse.llm.search import quantized, top_inner_products
 from attrhouse.llm.secret_scan import ENTROPY_KIND, PATTERNS, SecretScanner
 from attrhouse.llm.simhash import near_duplicate_components
@@ -126,9 +126,9 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, tokenizer_path(tokenizer_dir))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    packed = pack_documents(docs, tokenizer_path(tokenizer_dir), ids=F.crc32("ids"))
+    piece = ["doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens"]
+    return packed.selectExpr(*piece, "sequence_id", "offset")
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:

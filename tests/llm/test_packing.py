@@ -9,8 +9,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from attrhouse.llm import queries
-from attrhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from attrhouse.llm.packing_plan import non_negative_least_squares, plan_packing
+from attrhouse.llm.packing import assemble_sequences, pack_documents, pack_pieces
+from attrhouse.llm.packing_plan import (
+    cut_lengths,
+    non_negative_least_squares,
+    plan_packing,
+    plan_with_cuts,
+)
 from attrhouse.session import materialize
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, table, texts_in, with_clashing_columns
@@ -19,7 +24,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, table, texts_in, with_clashi
 def planned_fills(lengths, window):
     """How many tokens the plan puts into each sequence."""
     ordered = np.sort(lengths)
-    runs = plan_packing(np.bincount(ordered, minlength=window + 1))
+    runs = plan_packing(np.bincount(ordered, minlength=window + 1)).runs
     ends = [run.first_piece for run in runs[1:]] + [len(ordered)]
     sequences = [
         run.first_sequence + np.arange(end - run.first_piece) // run.per_sequence
@@ -62,13 +67,23 @@ def test_pieces_of_one_length_take_the_fewest_sequences(length, sequences):
 
 def test_the_plan_does_not_grow_with_the_number_of_pieces():
     histogram = np.append(0, np.random.default_rng(2).integers(0, 10**9, 512))
-    assert len(plan_packing(histogram)) < 5000
+    assert len(plan_packing(histogram).runs) < 5000
+
+
+def test_pieces_are_cut_again_only_if_they_lack_partners():
+    natural = np.random.default_rng(3).lognormal(6.3, 1, 20_000).astype(int) % 2048 + 1
+    assert plan_with_cuts(np.bincount(natural, minlength=2049))[0] == set()
+    for lengths in ([*natural, *[1100] * 10_000], [1724] * 3000, [*range(1025, 2048)] * 5):
+        awkward, _ = plan_with_cuts(np.bincount(lengths, minlength=2049))
+        parts = [part for length in lengths for part in cut_lengths(length, 2048, awkward)]
+        assert sum(parts) == sum(lengths) and planned_fills(parts, 2048).mean() > 0.98 * 2048
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):
-    texts = list(enumerate([*ODD_TEXTS, "a " * 62, "a " * 63, "a " * 64]))
+    texts = list(enumerate([*ODD_TEXTS, "a " * 62, "a " * 63, "a " * 64, *["a b " * 17] * 500]))
     docs = with_clashing_columns(documents(spark, texts))
-    packed = materialize(pack_pieces(cut_pieces(docs, queries.tokenizer_path(), 64), 64))
+    packed = materialize(pack_documents(docs, queries.tokenizer_path(), 64))
+    assert packed.selectExpr("sum(length) / count(DISTINCT sequence_id)").first()[0] > 63
     sequences = {}
     for sequence_id, ids, _, lengths in assemble_sequences(packed, 64, pad_id=7).collect():
         used, sequences[sequence_id] = sum(lengths), np.frombuffer(ids, "<u4").tolist()
