@@ -6,7 +6,6 @@ import pytest
 from attrhouse.llm import queries
 from attrhouse.llm.language import LanguageModel, identify_languages, parse_pages
 from attrhouse.sources.inputs import read_table
-from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, table, with_clashing_columns
 
 # The samples and all pages are made up.
