@@ -4,6 +4,9 @@ Very common and very rare terms say little about which document a text is, so th
 band of inverse document frequencies. A signature is the hash of a text's sorted, distinct lexicon
 terms. One changed term changes it, so a fingerprint also has signatures over random subsets of the
 lexicon: the more two texts have in common, the more subsets miss all their differences.
+
+A subset of a fixed size forgives a fixed number of edits, which is next to nothing in a long text.
+Most subsets are therefore halved as often as the length of the text allows.
 """
 
 import math
@@ -24,8 +27,10 @@ from attrhouse.session import materialize
 
 # IDF as a share of the largest possible: 0 for a term in all documents, 1 for one in a single one.
 IDF_BAND = (0.2, 0.8)
-# The whole lexicon, then subsets from two thirds, which forgive a few edits, to about a 200th.
-SUBSET_SHARES = (1.0, *(2 / 3 * 0.8**step for step in range(23)))
+# In place of a share: the lexicon is halved at random for as long as the text has a term in it.
+THINNEST = None
+# The whole lexicon, subsets from two thirds down to about a thirtieth, and twenty thinnest ones.
+SUBSET_SHARES = (1.0, *(2 / 3 * 0.6**step for step in range(7)), *[THINNEST] * 20)
 MIN_TERMS = 5
 # Eight bytes each. A larger lexicon is joined to the terms instead.
 MAX_BROADCAST_TERMS = 8_000_000
@@ -33,6 +38,8 @@ MAX_BROADCAST_TERMS = 8_000_000
 SIGNATURE_DIGITS = 16
 NO_TERMS = "0" * SIGNATURE_DIGITS
 
+Shares = Sequence[float | None]
+
 
 class Lexicon:
     """The 64-bit hashes, in a column ``term``, of the terms that count for fingerprints."""
@@ -57,7 +64,7 @@ class Lexicon:
         rows: DataFrame,
         text: str = "text",
         output: str = "fingerprint",
-        shares: Sequence[float] = SUBSET_SHARES,
+        shares: Shares = SUBSET_SHARES,
     ) -> DataFrame:
         """Add ``output``: one signature of 16 hex digits for each of the ``shares`` of the lexicon.
 
@@ -90,7 +97,10 @@ class Lexicon:
 
 
 def signatures(fingerprint: ColumnOrName) -> Column:
-    """The signatures of a fingerprint as an array, to group or join documents by any of them."""
+    """The signatures of a fingerprint as an array, in the order of their shares.
+
+    Documents can be grouped by those of large shares. A thinnest one alone says little.
+    """
     return F.regexp_extract_all(fingerprint, F.lit(f".{{{SIGNATURE_DIGITS}}}"), 0)
 
 
@@ -129,7 +139,7 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"term": terms, "n_docs": counts.astype(np.int32)})
 
 
-def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Sequence[float]) -> pa.Array:
+def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Shares) -> pa.Array:
     hashes = _term_hashes(texts)
     ascending = map(np.sort, np.split(hashes.values.to_numpy(), hashes.offsets.to_numpy()[1:]))
     terms, owners = np.concatenate(list(ascending)), hashes.value_parent_indices().to_numpy()
@@ -143,9 +153,17 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Sequence[float])
     for subset, share in enumerate(shares):
         # Multiplying by a random odd number draws each subset independently of the others.
         draws = terms * np.uint64(xxh3_64_intdigest(b"subset", subset) | 1) >> 32
-        chosen = draws < round(share * 2**32)
+        chosen = _thinnest(draws, owners) if share is THINNEST else draws < round(share * 2**32)
         members = terms[chosen].tobytes()
         cuts = (owners[chosen].searchsorted(np.arange(len(texts) + 1)) * terms.itemsize).tolist()
         parts = (members[start:end] for start, end in zip(cuts, cuts[1:]))
         columns.append([xxh3_64_hexdigest(part) if part else NO_TERMS for part in parts])
     return pa.array(["".join(each) for each in zip(*columns)], pa.string())
+
+
+def _thinnest(draws: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which draws lie below the smallest power of two that any draw of their text lies below."""
+    _, powers = np.frexp(draws)
+    smallest = np.full(owners.max(initial=0) + 1, powers.max(initial=0))
+    np.minimum.at(smallest, owners, powers)
+    return powers == smallest[owners]

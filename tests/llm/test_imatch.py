@@ -48,6 +48,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert slight > 0.6 > half > 5 * whole
 
 
+@pytest.mark.parametrize("words", [40, 20_000])
+def test_the_same_edit_leaves_about_the_same_likeness_at_any_length(spark, words):
+    def text(*spans):
+        return " ".join(f"w{n}" for first, size in spans for n in range(first, first + size))
+
+    firsts, half = range(0, 40 * words, 2 * words), words // 2
+    own = [text((first, words)) for first in firsts]
+    edited = [text((first, half), (first + words, half)) for first in firsts]
+    lexicon = Lexicon.of(documents(spark, enumerate(own + edited)), idf_band=(0, 1))
+    found = likenesses(spark, lexicon, own * 2, edited + own[::-1])
+    assert min(found[:20]) > 0 == max(found[20:]) and 0.15 < sum(found[:20]) / 20 < 0.3
+
+
 def test_blank_texts_are_alike_and_short_ones_only_if_their_terms_are(spark, lexicon):
     lefts, rights = [None, "", "red fox", "red fox"], ["?!", "word", "Fox, red", "blue owl"]
     assert likenesses(spark, lexicon, lefts, rights) == [1, 0, 1, 0]
