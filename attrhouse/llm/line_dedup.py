@@ -13,6 +13,7 @@ what it would have given had the deleted ones never been inserted.
 """
 
 import json
+import math
 import uuid
 from hashlib import sha256
 from itertools import pairwise
@@ -31,6 +32,8 @@ from attrhouse.session import materialize, scratch_folder
 from attrhouse.sources.files import Folder, literal_path
 
 MIN_KEY_LENGTH = 10
+# A task holds a shard's changed keys and its filter, which takes about 8 bytes per key.
+SHARD_KEYS = 2**20
 
 _KEY = ["key_high", "key_low"]
 _REFERENCE = "key_high BIGINT, key_low BIGINT, doc_id BIGINT"
@@ -52,8 +55,9 @@ def deduplicate_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) ->
 class LineIndex:
     """The line keys of a changing corpus, stored in the folder ``path``.
 
-    Keys shorter than ``min_key_length`` code points are ignored. That length and the number of
-    ``shards`` are fixed by the first change; a shard needs about 8 bytes per repeated key.
+    Keys shorter than ``min_key_length`` code points are ignored, as the first change settles.
+    The index starts with ``shards`` filters. Whenever they would average over ``shard_keys`` keys,
+    they are rebuilt from the exact counts as so many that each is half as full.
 
     A change writes only the references, counts and filters that it alters, and takes effect when a
     small state file names them. One that is stopped has no effect. There is one writer at a time.
@@ -65,14 +69,25 @@ class LineIndex:
         path: str,
         shards: int | None = None,
         min_key_length: int = MIN_KEY_LENGTH,
+        shard_keys: int = SHARD_KEYS,
     ) -> None:
         prepare_workers(spark)
-        self._spark, self._folder = spark, Folder(spark, path)
+        self._spark, self._folder, self._shard_keys = spark, Folder(spark, path), shard_keys
+        self._state = {
+            "version": 0,
+            "steps": [],
+            "min_key_length": min_key_length,
+            "repeated_keys": 0,
+            "shards": shards or 4 * shuffle_tasks(spark),
+            "sharded_in_version": 0,
+        }
         if saved := self._folder.find("state-*.json"):
-            self._state = json.loads(self._folder.read_text(saved[-1]))
-        else:
-            shards = shards or 4 * shuffle_tasks(spark)
-            self._state = dict(version=0, steps=[], shards=shards, min_key_length=min_key_length)
+            self._state |= json.loads(self._folder.read_text(saved[-1]))
+
+    @property
+    def shards(self) -> int:
+        """Over how many filters the repeated keys are spread at present."""
+        return self._state["shards"]
 
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add documents and return their new references.
@@ -135,8 +150,16 @@ class LineIndex:
         step = uuid.uuid4().hex
         changes = self._write(step, "references", changes)
         counts = self._write(step, "counts", self._recounted(changes))
-        self._write(step, "filters", self._refiltered(counts))
-        self._commit([*self._state["steps"], step])
+        gain = counts.selectExpr("count_if(n_docs >= 2) - count_if(n_before >= 2)").first()[0]
+        repeated = self._state["repeated_keys"] + gain
+        if repeated <= self.shards * self._shard_keys:
+            filters, layout = self._refiltered(counts), {}
+        else:
+            shards = math.ceil(2 * repeated / self._shard_keys)
+            filters = self._rebuilt(union_all([self._read("counts"), counts]), shards)
+            layout = {"shards": shards, "sharded_in_version": self._state["version"] + 1}
+        self._write(step, "filters", filters)
+        self._commit([*self._state["steps"], step], repeated_keys=repeated, **layout)
         return changes.select(*_KEY, "doc_id")
 
     def _recounted(self, changes: DataFrame) -> DataFrame:
@@ -167,22 +190,21 @@ class LineIndex:
     def _refiltered(self, counts: DataFrame) -> DataFrame:
         """The new filters of the shards in which keys begin or cease to be repeated."""
         crossing = counts.where("(n_docs >= 2) != (n_before >= 2)")
-        filters = self._updated(self._filters(), crossing)
+        filters = _updated(self._filters(), crossing, self.shards)
         if not self._state["steps"]:
             return filters
         filters = materialize(filters)
         overflowed = filters.where("slots IS NULL")
         if overflowed.isEmpty():
             return filters
-        history = union_all([self._read("counts"), counts]).withColumn("shard", self._shard())
-        exact = keep_last(history.join(overflowed, "shard", "left_semi"), _KEY, ["version"])
-        rebuilt = self._updated(self._read("filters", []), exact.where("n_docs >= 2"))
+        history = union_all([self._read("counts"), counts]).select("*", _shard(self.shards))
+        rebuilt = self._rebuilt(history.join(overflowed, "shard", "left_semi"), self.shards)
         return union_all([filters.where("slots IS NOT NULL"), rebuilt])
 
-    def _updated(self, filters: DataFrame, counts: DataFrame) -> DataFrame:
-        keys = counts.select(self._shard().alias("shard"), "key_low", "n_docs")
-        shards = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
-        return shards.applyInArrow(_update_filter, _TABLES["filters"])
+    def _rebuilt(self, history: DataFrame, shards: int) -> DataFrame:
+        """New filters from all the counts that some keys have had, this change's included."""
+        exact = keep_last(history, _KEY, ["version"]) if self._state["steps"] else history
+        return _updated(self._read("filters", []), exact.where("n_docs >= 2"), shards)
 
     def _in_filters(self, references: DataFrame) -> DataFrame:
         """The references whose key may be repeated.
@@ -190,7 +212,7 @@ class LineIndex:
         Each filter is sorted in front of the references of its shard, which stream past it. A shard
         with a very common line is split, and each part gets a copy of the filter.
         """
-        probes = references.select(*_KEY, "doc_id", self._shard().alias("shard"))
+        probes = references.select(*_KEY, "doc_id", _shard(self.shards))
         hot = HotKeys(probes, ["shard"])
         both = union_all([hot.scatter(probes), hot.replicate(self._filters())], fill_missing=True)
         gathered = both.repartition(*hot.salted_keys)
@@ -214,11 +236,9 @@ class LineIndex:
         ids = materialize(docs.select("doc_id").distinct())
         return _live(salted_join(self._read("references"), ids, ["doc_id"], "left_semi"))
 
-    def _shard(self) -> Column:
-        return F.pmod("key_high", F.lit(self._state["shards"])).cast("int")
-
     def _filters(self) -> DataFrame:
-        return self._latest(self._read("filters"), ["shard"]).select("shard", "slots")
+        filters = self._read("filters").where(F.col("version") >= self._state["sharded_in_version"])
+        return self._latest(filters, ["shard"]).select("shard", "slots")
 
     def _latest(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         return keep_last(rows, keys, ["version"]) if len(self._state["steps"]) > 1 else rows
@@ -237,14 +257,24 @@ class LineIndex:
         stamped.write.parquet(f"{self._folder.path}/{step}/{table}")
         return self._read(table, [step])
 
-    def _commit(self, steps: list[str]) -> None:
-        state = {**self._state, "version": self._state["version"] + 1, "steps": steps}
+    def _commit(self, steps: list[str], **changed: int) -> None:
+        state = {**self._state, **changed, "version": self._state["version"] + 1, "steps": steps}
         draft = f"{steps[-1]}/state.json"
         self._folder.write_text(draft, json.dumps(state))
         self._folder.rename(draft, f"state-{state['version']:010}.json")
         self._state = state
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod("key_high", F.lit(shards)).cast("int").alias("shard")
+
+
+def _updated(filters: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    keys = counts.select(_shard(shards), "key_low", "n_docs")
+    both = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
+    return both.applyInArrow(_update_filter, _TABLES["filters"])
+
+
 def _live(references: DataFrame) -> DataFrame:
     """The references that were inserted more often than deleted."""
     totals = references.groupBy(*_KEY, "doc_id").agg(F.sum("change").alias("change"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from attrhouse.llm.cuckoo import CuckooFilter, FilterFull
-from attrhouse.llm.line_dedup import LineIndex, deduplicate_lines
+from attrhouse.llm.line_dedup import SHARD_KEYS, LineIndex, deduplicate_lines
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
@@ -83,7 +83,8 @@ def test_rows_with_one_id_are_one_document_and_those_without_any_lose_nothing(sp
     assert rows_of(kept, "doc_id", "text") == [*rows[:3], *[(2, "end")] * 30]
 
 
-def test_any_series_of_changes_gives_what_the_remaining_documents_would(spark, tmp_path):
+@pytest.mark.parametrize("shard_keys", [16, SHARD_KEYS])
+def test_any_changes_give_what_the_remaining_documents_would(spark, tmp_path, shard_keys):
     rng = random.Random(6)
     texts = {
         doc_id: "\n".join(f"shared line {rng.randrange(400)}" for _ in range(12))
@@ -92,7 +93,7 @@ def test_any_series_of_changes_gives_what_the_remaining_documents_would(spark, t
     present = set()
 
     def change(method, doc_ids):
-        index = LineIndex(spark, str(tmp_path), shards=2)
+        index = LineIndex(spark, str(tmp_path), shards=2, shard_keys=shard_keys)
         getattr(index, method)(documents(spark, [(each, texts.get(each)) for each in doc_ids]))
         (present.update if method == "insert" else present.difference_update)(doc_ids)
         return index
@@ -101,6 +102,7 @@ def test_any_series_of_changes_gives_what_the_remaining_documents_would(spark, t
         remaining = {doc_id: texts[doc_id] for doc_id in present}
         kept = index.deduplicate(documents(spark, remaining.items()))
         assert rows_of(kept, *SHOWN) == list(plain_dedup(remaining))
+        assert index.counts().where("n_docs >= 2").count() <= index.shards * shard_keys
 
     change("insert", range(40, 48))
     # This overlaps the first batch, and has far more repeated lines than its filters can hold.
