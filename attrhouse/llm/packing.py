@@ -12,6 +12,7 @@ from attrhouse.llm.texts import text_of, unpacked, utf8_values
 from attrhouse.llm.tokens import TOKEN_ID, TextEncoder, read_tokenizer
 from attrhouse.llm.workers import Batches, arrow_column, map_batches
 from attrhouse.operators.numbering import number_rows
+from attrhouse.operators.skew import salted_join
 from attrhouse.session import materialize
 
 WINDOW = 2048
@@ -32,17 +33,26 @@ def pack_documents(
 ) -> DataFrame:
     """``cut_pieces`` and ``pack_pieces``, with little padding whatever the documents' lengths.
 
-    If some lengths cannot be packed well, a second pass over the texts cuts those pieces further.
+    If some lengths cannot be packed well, the documents with such pieces are cut once more, finer.
     ``ids`` is an expression to keep in place of that column, such as a checksum of it.
     """
 
-    def stored(awkward: Container[int]) -> DataFrame:
-        pieces = cut_pieces(docs, tokenizer_path, window, end_id, awkward)
-        return _stored(pieces if ids is None else pieces.withColumn("ids", ids))
-
-    whole = stored(())
-    awkward, plan = plan_with_cuts(_histogram(whole, window))
-    return _placed(stored(awkward) if awkward else whole, plan, window)
+    def cut(rows: DataFrame, awkward: Container[int]) -> DataFrame:
+        pieces = cut_pieces(rows, tokenizer_path, window, end_id, awkward)
+        return pieces if ids is None else pieces.withColumn("ids", ids)
+
+    stored = _stored(cut(docs, ()))
+    awkward, plan = plan_with_cuts(_histogram(stored, window))
+    if awkward:
+        # Unlike the id, its hash also joins the rows that have none.
+        owner = F.xxhash64(F.col("doc_id").cast("bigint")).alias("owner")
+        pieces = stored.select("row.*").select("*", owner)
+        texts = docs.select("doc_id", "text", owner)
+        owners = materialize(pieces.where(F.col("length").isin(awkward)).select("owner").distinct())
+        settled = salted_join(pieces, owners, ["owner"], "left_anti").drop("owner")
+        finer = cut(salted_join(texts, owners, ["owner"], "left_semi"), awkward)
+        stored = _stored(settled.unionByName(finer))
+    return _placed(stored, plan, window)
 
 
 def cut_pieces(

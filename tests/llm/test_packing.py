@@ -1,6 +1,7 @@
 """Packing places every token exactly once and wastes little."""
 
 from collections import defaultdict
+from unittest import mock
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from attrhouse.llm import queries
+from attrhouse.llm import packing, queries
 from attrhouse.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from attrhouse.llm.packing_plan import (
     cut_lengths,
@@ -96,6 +97,16 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     assert restored == {doc_id: ids.tolist() for doc_id, ids in library_ids(texts).items()}
 
 
+def test_only_documents_with_awkward_pieces_are_tokenized_again(spark, as_if_large):
+    awkward = [(doc_id, "a " * 34) for doc_id in [*[None] * 50, *[7] * 50, *range(100, 200)]]
+    fitting = [(doc_id, "b " * 63) for doc_id in range(200, 300)]
+    with mock.patch.object(packing, "cut_pieces", wraps=packing.cut_pieces) as cut:
+        packed = pack_documents(documents(spark, awkward + fitting), queries.tokenizer_path(), 64)
+    assert [call.args[0].count() for call in cut.call_args_list] == [300, 200]
+    tokens, sequences = packed.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens == 200 * 35 + 100 * 64 > 63 * sequences
+
+
 def test_repeated_pieces_get_places_of_their_own_and_unfit_ones_none(spark, as_if_large):
     pieces = table(spark, [(None,), (0,), (9,), *[(4,)] * 200], length=pa.int64())
     packed = pack_pieces(with_clashing_columns(pieces), window=8)
