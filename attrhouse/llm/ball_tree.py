@@ -86,19 +86,22 @@ class BallTree:
             active = active[bounds >= top.floors(active)]
             if not len(active):
                 continue
+            asking, lengths = points[active], norms[active]
             for child in ball.children:
-                bounds = points[active] @ child.centre + norms[active] * child.radius
-                bounds = np.maximum(bounds, LOWEST_SCORE)
-                promise = (bounds / np.maximum(norms[active], 1)).max()
+                bounds = np.maximum(asking @ child.centre + lengths * child.radius, LOWEST_SCORE)
+                promise = (bounds / np.maximum(lengths, 1)).max()
                 heappush(waiting, (-promise, next(arrival), child, active, bounds))
             if not ball.children:
                 ids, vectors = self._ids[ball.rows], self._vectors[ball.rows]
                 if highest < 2**53:
-                    scores = points[active] @ vectors.T.astype(np.float64)
+                    scores = vectors.astype(np.float64) @ asking.T
                 else:
-                    scores = (queries[active].astype(object) @ vectors.T).clip(-NO_ID, NO_ID)
-                top.offer(active, ids, scores.astype(np.int64), query_ids[active, None] != ids)
+                    scores = (vectors.astype(object) @ queries[active].T).clip(-NO_ID, NO_ID)
                 computed += scores.size
+                # Once the floors have risen, few queries gain anything from a leaf.
+                gaining = scores.max(axis=0).astype(np.int64) >= top.floors(active)
+                active, scores = active[gaining], scores.T[gaining].astype(np.int64)
+                top.offer(active, ids, scores, query_ids[active, None] != ids)
         return computed
 
     def _ball(self, rows: np.ndarray) -> _Ball:
