@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from attrhouse.model import CLIENT_KEYS, CORE_TABLES
-from attrhouse.plans.incremental import load_new_deliveries
+from attrhouse.plans.incremental import load_new_files
 from attrhouse.plans.reading import integrity_report, published_paths, warehouse_summary
 from attrhouse.plans.refresh import build_warehouse
 from attrhouse.plans.rewrites import TARGET_FILE_BYTES, compact_table
@@ -20,7 +20,6 @@ from attrhouse.session import start_session
 from attrhouse.sources.bank import BANK_SOURCES
 from attrhouse.sources.parquet import read_parquet, write_parquet
 from attrhouse.sources.registry import Source, SourceError, sources_from_json
-from attrhouse.sources.slices import find_slices, read_slices
 from attrhouse.sources.warehouse import Warehouse
 
 
@@ -53,11 +52,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse_dir)
-    feeds = [
-        read_slices(spark, source, find_slices(spark, options.source_dir, source))
-        for source in _sources(options)
-    ]
-    if load_new_deliveries(warehouse, feeds, options.run_time):
+    if load_new_files(warehouse, options.source_dir, _sources(options), options.run_time):
         warehouse_summary(warehouse).show(truncate=False)
     else:
         print("Nothing new has been delivered.")

@@ -99,6 +99,13 @@ CLIENT_KEYS = TableSpec(
     key=("raw_client_id",),
 )
 
+# For sources that deliver no ``arrival_seq``: the one that the first row of each file was given.
+NUMBERED_FILES = TableSpec(
+    "numbered_files",
+    "source_id BIGINT NOT NULL, file STRING NOT NULL, first_seq BIGINT NOT NULL",
+    key=("source_id", "file"),
+)
+
 FOREIGN_KEYS = (
     ForeignKey(DIM_ATTRIBUTES.name, "source_id", DIM_SOURCES.name, "source_id"),
     ForeignKey(LOAD_LOG.name, "source_id", DIM_SOURCES.name, "source_id"),

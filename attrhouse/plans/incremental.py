@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import LOAD_LOG
+from attrhouse.model import LOAD_LOG, NUMBERED_FILES
 from attrhouse.operators.feeds import slice_row_counts
-from attrhouse.operators.frames import highest_id
+from attrhouse.operators.frames import highest_id, union_all
 from attrhouse.operators.keys import distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import extend_client_keys, register_sources
 from attrhouse.plans.facts import by_fact_table, merge_facts, set_aside_rejected
 from attrhouse.session import materialize, run_together
-from attrhouse.sources.registry import Feed
+from attrhouse.sources.registry import Feed, Source
+from attrhouse.sources.slices import find_slices, read_slices, slices_with_other_files
 from attrhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,38 @@ LOADED_UP_TO = "loaded_up_to"
 FINISHED_RUNS = "finished_runs"
 
 
+def load_new_files(
+    warehouse: Warehouse,
+    source_dir: str,
+    sources: Sequence[Source],
+    run_time: dt.datetime | None = None,
+) -> bool:
+    """``load_new_deliveries`` from slice folders, whose files need not carry an ``arrival_seq``.
+
+    Without one, a new file counts as later than all that earlier runs have seen, whatever its name,
+    and slices without new files are not opened. Such files must not change once delivered. Their
+    order is saved before any row is loaded, so a restarted run finds the same.
+    """
+    spark, warehouse = warehouse.spark, warehouse.pinned()
+    table = warehouse.table(NUMBERED_FILES)
+    loaded = warehouse.table(LOAD_LOG).properties().get(LOADED_UP_TO, {})
+
+    def open_source(source: Source) -> Feed:
+        folders = find_slices(spark, source_dir, source)
+        saved = table.read().where(F.col("source_id") == source.source_id)
+        last_seq = loaded.get(str(source.source_id))
+        if saved.isEmpty():
+            return read_slices(spark, source, folders, allow_file_order=last_seq is None)
+        finished = saved.where(F.col("first_seq") <= (last_seq or 0))
+        folders = slices_with_other_files(spark, folders, finished)
+        return read_slices(spark, source, folders, allow_file_order=True, saved_files=saved)
+
+    feeds = run_together(spark, *(partial(open_source, source) for source in sources))
+    if numbered := [feed.new_files for feed in feeds if feed.new_files is not None]:
+        table.append(union_all(numbered))
+    return load_new_deliveries(warehouse, feeds, run_time)
+
+
 def load_new_deliveries(
     warehouse: Warehouse, feeds: Sequence[Feed], run_time: dt.datetime | None = None
 ) -> bool:

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from attrhouse.functions.dates import utc_now
-from attrhouse.model import CLIENT_KEYS, LOAD_LOG
+from attrhouse.model import CLIENT_KEYS, LOAD_LOG, NUMBERED_FILES
 from attrhouse.operators.feeds import slice_row_counts
+from attrhouse.operators.frames import union_all
 from attrhouse.operators.keys import assign_keys, distinct_clients
 from attrhouse.operators.loads import log_entries
 from attrhouse.plans.dimensions import refresh_dimensions
@@ -112,7 +113,14 @@ def write_build(
         )
         _write_facts(build, [Feed(source, feed.rows) for source, feed in zip(bound, feeds)], keys)
 
-    run_together(spark, write_facts, write_log, lambda: _write_unfed_tables(build, sources))
+    def write_file_numbers() -> None:
+        numbered = [feed.new_files for feed in feeds if feed.new_files is not None]
+        if numbered or warehouse.table(NUMBERED_FILES).exists():
+            table = build.table(NUMBERED_FILES)
+            table.overwrite(union_all(numbered or [table.read()]))
+
+    write_unfed = partial(_write_unfed_tables, build, sources)
+    run_together(spark, write_facts, write_log, write_file_numbers, write_unfed)
     return build
 
 

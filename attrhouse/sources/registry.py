@@ -127,10 +127,14 @@ class Source:
 
 @dataclass(frozen=True)
 class Feed:
-    """Wide rows in the standard layout, together with the source that they came from."""
+    """Wide rows in the standard layout, together with the source that they came from.
+
+    If ``arrival_seq`` comes from the order of files, ``new_files`` has the numbers to be saved.
+    """
 
     source: Source
     rows: DataFrame
+    new_files: DataFrame | None = None
 
     @classmethod
     def of(cls, source: Source, delivered: DataFrame) -> "Feed":

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from attrhouse.functions.columns import quoted
 from attrhouse.functions.values import as_text
-from attrhouse.operators.frames import union_all
+from attrhouse.operators.frames import highest_id, union_all
 from attrhouse.operators.numbering import number_rows
 from attrhouse.operators.skew import salted_join
 from attrhouse.session import run_together
@@ -102,13 +102,14 @@ def read_slices(
     folders: Sequence[SliceFolder],
     *,
     allow_file_order: bool = False,
+    saved_files: DataFrame | None = None,
 ) -> Feed:
     """Read slices with all the columns that any of them has, as text where their types differ.
 
     Fails if a folder holds no Parquet file, or if any file with rows lacks a required column.
 
     With ``allow_file_order``, files that carry no ``arrival_seq`` get one from the order of their
-    paths and rows. It shifts when files are added, so it cannot serve incremental loads.
+    paths and rows. The source's ``saved_files`` keep their numbers, and all others follow them.
     """
     if not folders:
         columns = {**dict.fromkeys(source.columns, "string"), **source.standard_columns}
@@ -119,7 +120,10 @@ def read_slices(
     )
     required = source.delivered_columns(name for schema, _ in scans for name in schema.names)
     in_file_order = allow_file_order and "arrival_seq" not in [*required, *source.derived]
-    places = number_rows(files, ["path"], "_place").drop("path") if in_file_order else None
+    if saved_files is not None and not in_file_order:
+        raise SourceError(f"Source {source.name} was loaded without arrival_seq; build it anew")
+    new_files = _numbered(source, files, saved_files) if in_file_order else None
+    numbers = new_files if saved_files is None else union_all([saved_files, new_files])
 
     def scan(schema: StructType, paths: list[str]) -> DataFrame:
         reader = spark.read.schema(schema).option("pathGlobFilter", DATA_FILES)
@@ -131,9 +135,17 @@ def read_slices(
         if fault:
             path, missing = fault
             raise SourceError(f"Source {source.name} lacks required columns: {missing} in {path}")
-        return Feed.of(source, _in_file_order(rows, places) if in_file_order else rows).rows
+        return Feed.of(source, _in_file_order(rows, numbers) if in_file_order else rows).rows
 
-    return Feed(source, _stacked([scan(*each) for each in scans]))
+    return Feed(source, _stacked([scan(*each) for each in scans]), new_files)
+
+
+def slices_with_other_files(
+    spark: SparkSession, folders: Sequence[SliceFolder], saved_files: DataFrame
+) -> list[SliceFolder]:
+    """The folders that hold more than some saved files. No file is opened."""
+    others = _parents(_files(spark, folders).join(saved_files, "file", "left_anti"))
+    return [folder for folder in folders if folder.name in others]
 
 
 def write_slices(feed: Feed, source_dir: str, values: Sequence[str] | None = None) -> None:
@@ -185,17 +197,21 @@ def _staged_label(value: Column) -> Column:
 
 
 def _files(spark: SparkSession, folders: Sequence[SliceFolder]) -> DataFrame:
-    """The ``path`` and ``_file`` key of every data file. Fails if a folder has none."""
+    """The ``path`` and ``file`` key of every data file. Fails if a folder has none."""
     files = data_files(spark, [folder.path for folder in folders])
-    parents = files.select(F.element_at(F.split("path", "/"), -2)).distinct()
-    filled = {name for (name,) in parents.collect()}
+    filled = _parents(files)
     if empty := [folder.path for folder in folders if folder.name not in filled]:
         raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
-    return files.select("path", _file_key("uri"))
+    return files.select("path", _file_key("uri").alias("file"))
+
+
+def _parents(files: DataFrame) -> set[str]:
+    parents = files.select(F.element_at(F.split("path", "/"), -2)).distinct()
+    return {name for (name,) in parents.collect()}
 
 
 def _file_key(uri: str) -> Column:
-    return F.substring_index(uri, "/", -2).alias("_file")
+    return F.substring_index(uri, "/", -2)
 
 
 def _scans(
@@ -225,9 +241,20 @@ def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
     return union_all(aligned, fill_missing=True)
 
 
-def _in_file_order(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Add an ``arrival_seq`` that grows with the slice, the file's name and the row in the file."""
-    row = F.col("_metadata.row_index").alias("_row")
-    placed = salted_join(rows.select("*", _file_key("_metadata.file_path"), row), places, ["_file"])
-    sequence = F.shiftleft("_place", _ROWS_PER_FILE_BITS) + F.col("_row")
-    return placed.withColumn("arrival_seq", sequence).drop("_file", "_place", "_row")
+def _numbered(source: Source, files: DataFrame, saved_files: DataFrame | None) -> DataFrame:
+    """The files that are not saved, each with a ``first_seq`` that grows with slice and name."""
+    last_place = 0
+    if saved_files is not None:
+        files = files.join(saved_files, "file", "left_anti")
+        last_place = highest_id(saved_files, "first_seq") >> _ROWS_PER_FILE_BITS
+    placed = number_rows(files, ["path"], "place", after=last_place)
+    first_seq = F.shiftleft("place", _ROWS_PER_FILE_BITS).alias("first_seq")
+    return placed.select(source.tag(), "file", first_seq)
+
+
+def _in_file_order(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add an ``arrival_seq`` that counts the rows of each file from its ``first_seq``."""
+    origin = {"_file": _file_key("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    firsts = numbers.selectExpr("file AS _file", "first_seq AS _first")
+    placed = salted_join(rows.withColumns(origin), firsts, ["_file"])
+    return placed.withColumn("arrival_seq", F.expr("_first + _row")).drop("_first", *origin)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import re
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,14 +11,17 @@ import pytest
 
 from attrhouse import Warehouse, build_warehouse, cli, model
 from attrhouse.operators.frames import storage_schema
+from attrhouse.plans.incremental import load_new_files
 from attrhouse.plans.reading import create_views, facts_on, integrity_report, published_paths
 from attrhouse.sources.parquet import read_parquet
-from attrhouse.sources.registry import registry_table
+from attrhouse.sources.registry import SourceError, registry_table
+from attrhouse.sources.slices import write_slices
 from tests.helpers import (
     INCOME,
     RUN_TIME,
     STATUS,
     assert_matches_sql,
+    income_feed,
     plan_of,
     rows_of,
     stopped_before_commit,
@@ -232,8 +236,36 @@ def test_the_command_line_builds_from_a_json_registry(warehouse, source_dir, tmp
     cli.main(["compact", warehouse.root])
     cli.main(["paths", warehouse.root])
     assert json.loads(capsys.readouterr().out) == published_paths(warehouse)
-    with pytest.raises(SystemExit, match="lacks required columns.*arrival_seq"):
-        cli.main(["load", *arguments])
+    cli.main(["load", *arguments])
+    cli.main(["load", *arguments])
+    assert capsys.readouterr().out.endswith("Nothing new has been delivered.\n")
+
+
+def test_later_files_without_sequence_numbers_are_loaded_once(warehouse, source_dir, tmp_path):
+    root = shutil.copytree(source_dir, tmp_path / "deliveries")
+    build(warehouse, str(root), sources=[INCOME])
+
+    def load():
+        return load_new_files(warehouse, str(root), [INCOME], RUN_TIME)
+
+    deliver(root / "income/report_dt='2023-02-28'/part 0.parquet", [(10, "2023-02-28", "7", "Ufa")])
+    deliver(root / "income/report_dt='2023-01-31'/a.parquet", [(1, "2023-01-31", "8", "Omsk")])
+    # Made-up damage, which shows that a slice without new files is not opened.
+    (root / "income/report_dt='2023-03-31'/a.parquet").write_text("not Parquet")
+    with stopped_before_commit(model.LOAD_LOG.name):
+        load()
+    assert load() and not load()
+    facts = warehouse.table(model.MONTHLY_FACTS).read().where("attribute_id = 2")
+    assert rows_of(facts, "client_id", "report_dt", "attribute_value") == [
+        (1, "2023-02-28", "7"),
+        (1, "2023-03-31", "5"),
+        (2, "2023-01-31", "8"),
+    ]
+    assert warehouse.table(model.LOAD_LOG).read().selectExpr("sum(rows_loaded)").first() == (11,)
+
+    write_slices(income_feed(warehouse.spark, [(1, "10", "2023-05-31", 9, None)]), str(root))
+    with pytest.raises(SourceError, match="was loaded without arrival_seq"):
+        load()
 
 
 def test_the_command_line_stores_a_query_result(spark, sample_dir, tmp_path):
