@@ -11,10 +11,10 @@ Most subsets are therefore halved as often as the length of the text allows.
 
 import math
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
@@ -127,10 +127,23 @@ def _digest(text: str) -> Column:
 
 
 def _term_hashes(texts: pa.Array) -> pa.Array:
-    """The hashes of the distinct terms of each text."""
-    hashes = [list(map(xxh3_64_intdigest, set(text.split()))) for text in folded(texts)]
-    flat = np.fromiter(chain.from_iterable(hashes), np.uint64).view(np.int64)
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, hashes)]), flat)
+    """The hashes of the distinct terms of each text, ascending.
+
+    Arrow splits the texts and numbers their terms, so Python hashes a term only once per batch.
+    """
+    words = pc.ascii_split_whitespace(pa.array(folded(texts), pa.large_string()))
+    numbered = words.values.cast(pa.large_binary()).dictionary_encode()
+    spelt = numbered.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spelt), np.uint64).view(np.int64)
+    ascending, ranks = np.unique(hashes, return_inverse=True)
+
+    # One integer per pair of text and term, so that a single sort orders the terms of all texts.
+    pairs = words.value_parent_indices().to_numpy() << 32 | ranks[numbered.indices.to_numpy()]
+    # A space at either end of a text leaves an empty word.
+    pairs = np.sort(pairs[pc.binary_length(words.values).to_numpy() > 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    offsets = pairs.searchsorted(np.arange(len(texts) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets, ascending[pairs & 0xFFFFFFFF])
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -141,8 +154,7 @@ def _count_terms(batches: Batches) -> Batches:
 
 def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Shares) -> pa.Array:
     hashes = _term_hashes(texts)
-    ascending = map(np.sort, np.split(hashes.values.to_numpy(), hashes.offsets.to_numpy()[1:]))
-    terms, owners = np.concatenate(list(ascending)), hashes.value_parent_indices().to_numpy()
+    terms, owners = hashes.values.to_numpy(), hashes.value_parent_indices().to_numpy()
     known = np.zeros(len(terms), bool)
     if len(lexicon):
         known = lexicon.take(np.searchsorted(lexicon, terms), mode="clip") == terms
@@ -163,7 +175,7 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, shares: Shares) -> pa.Ar
 
 def _thinnest(draws: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which draws lie below the smallest power of two that any draw of their text lies below."""
-    _, powers = np.frexp(draws)
-    smallest = np.full(owners.max(initial=0) + 1, powers.max(initial=0))
-    np.minimum.at(smallest, owners, powers)
-    return powers == smallest[owners]
+    smallest = np.full(owners.max(initial=0) + 1, 2**32, np.uint64)
+    np.minimum.at(smallest, owners, draws)
+    _, powers = np.frexp(smallest)
+    return draws < (1 << powers.astype(np.uint64))[owners]

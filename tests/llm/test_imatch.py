@@ -1,13 +1,14 @@
 """I-Match lexicons, fingerprints and their likeness."""
 
 import random
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_hexdigest, xxh3_64_intdigest
 
-from attrhouse.llm.imatch import NO_TERMS, SUBSET_SHARES, Lexicon, likeness
+from attrhouse.llm.imatch import NO_TERMS, SUBSET_SHARES, Lexicon, likeness, signatures
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -32,6 +33,18 @@ def test_the_lexicon_holds_exactly_the_terms_of_the_band(lexicon):
     assert {term % 2**64 for (term,) in rows_of(lexicon.terms)} == expected
 
 
+def test_the_first_signature_hashes_the_sorted_distinct_terms_of_the_band(spark, lexicon):
+    def plain_signature(text):
+        digests = (xxh3_64_digest(term.encode()) for term in IN_BAND.intersection(text.split()))
+        hashes = sorted(int.from_bytes(digest, "big", signed=True) for digest in digests)
+        return xxh3_64_hexdigest(struct.pack(f"<{len(hashes)}q", *hashes)) if hashes else NO_TERMS
+
+    texts = [padded for text in TEXTS for padded in (text, "", f" {text}\n\n{text} ", "  ")]
+    prints = lexicon.fingerprint(documents(spark, enumerate(texts)))
+    found = rows_of(prints.select("doc_id", signatures("fingerprint")[0].alias("first")))
+    assert found == list(enumerate(map(plain_signature, texts)))
+
+
 def test_order_case_punctuation_and_terms_outside_the_band_do_not_matter(spark, lexicon):
     words = TEXTS[0].split()
     variants = [" ".join(reversed(words * 2)), "—".join(words).upper(), TEXTS[0] + ", w1 unheard!"]
