@@ -27,8 +27,14 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern, which may span several levels."""
         levels = pattern.count("/") + 1
-        found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")) or []
-        return sorted("/".join(each.getPath().toString().split("/")[-levels:]) for each in found)
+        found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # The paths come over as one text; fetching them singly takes four calls to the JVM each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-levels:]) for path in joined.split("\0"))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

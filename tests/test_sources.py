@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrhouse import Feed, Source, SourceError
+from attrhouse.sources.files import Folder
 from attrhouse.sources.registry import sources_from_json
 from attrhouse.sources.slices import find_slices, read_slices, write_slices
 from tests.helpers import INCOME, income_feed, rows_of
@@ -133,6 +134,16 @@ def test_a_slice_without_parquet_files_fails_only_if_it_is_read(spark, tmp_path)
         read_back(spark, tmp_path, ["2023-03-31"])
 
 
+def test_a_folder_lists_names_with_any_characters(spark, tmp_path):
+    names = sorted(["plain", "a, b", "two\nlines", "'quoted' 100%", "[срез]"])
+    for name in names:
+        (tmp_path / "feed" / name).mkdir(parents=True)
+    folder = Folder(spark, str(tmp_path))
+    assert folder.find("feed/*") == [f"feed/{name}" for name in names]
+    assert folder.find("feed") == ["feed"]
+    assert folder.find("other") == folder.find("other*") == []
+
+
 def test_a_delivered_slice_is_never_overwritten(spark, tmp_path):
     feed = income_feed(spark, [(1, "a", "2023-01-31", 1, None)])
     write_slices(feed, str(tmp_path))
