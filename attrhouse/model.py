@@ -99,10 +99,11 @@ CLIENT_KEYS = TableSpec(
     key=("raw_client_id",),
 )
 
-# For sources that deliver no ``arrival_seq``: the one that the first row of each file was given.
+# For sources that deliver no ``arrival_seq``: the one that the first row of each file was given,
+# and the file's length in bytes at the time.
 NUMBERED_FILES = TableSpec(
     "numbered_files",
-    "source_id BIGINT NOT NULL, file STRING NOT NULL, first_seq BIGINT NOT NULL",
+    "source_id BIGINT NOT NULL, file STRING NOT NULL, first_seq BIGINT NOT NULL, length BIGINT",
     key=("source_id", "file"),
 )
 

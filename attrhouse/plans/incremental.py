@@ -37,8 +37,9 @@ def load_new_files(
     """``load_new_deliveries`` from slice folders, whose files need not carry an ``arrival_seq``.
 
     Without one, a new file counts as later than all that earlier runs have seen, whatever its name,
-    and slices without new files are not opened. Such files must not change once delivered. Their
-    order is saved before any row is loaded, so a restarted run finds the same.
+    and slices without new files are not opened. Such files must not change once delivered; the load
+    fails on one whose length has. Their order is saved before any row is loaded, so a restarted run
+    finds the same.
     """
     spark, warehouse = warehouse.spark, warehouse.pinned()
     table = warehouse.table(NUMBERED_FILES)

@@ -143,8 +143,15 @@ def read_slices(
 def slices_with_other_files(
     spark: SparkSession, folders: Sequence[SliceFolder], saved_files: DataFrame
 ) -> list[SliceFolder]:
-    """The folders that hold more than some saved files. No file is opened."""
-    others = _parents(_files(spark, folders).join(saved_files, "file", "left_anti"))
+    """The folders that hold more than some saved files. No file is opened.
+
+    Fails if a saved file has another length by now, since its new rows would never be loaded.
+    """
+    saved = saved_files.selectExpr("file", "first_seq", "length AS saved_length")
+    files = _files(spark, folders).join(saved, "file", "left")
+    if changed := files.where("length != saved_length").agg(F.min("path")).first()[0]:
+        raise SourceError(f"{changed} has changed since it was loaded; build its source anew")
+    others = _parents(files.where("first_seq IS NULL"))
     return [folder for folder in folders if folder.name in others]
 
 
@@ -197,12 +204,12 @@ def _staged_label(value: Column) -> Column:
 
 
 def _files(spark: SparkSession, folders: Sequence[SliceFolder]) -> DataFrame:
-    """The ``path`` and ``file`` key of every data file. Fails if a folder has none."""
+    """The ``path``, ``file`` key and ``length`` of every data file. Fails if a folder has none."""
     files = data_files(spark, [folder.path for folder in folders])
     filled = _parents(files)
     if empty := [folder.path for folder in folders if folder.name not in filled]:
         raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
-    return files.select("path", _file_key("uri").alias("file"))
+    return files.select("path", _file_key("uri").alias("file"), "length")
 
 
 def _parents(files: DataFrame) -> set[str]:
@@ -249,7 +256,7 @@ def _numbered(source: Source, files: DataFrame, saved_files: DataFrame | None) -
         last_place = highest_id(saved_files, "first_seq") >> _ROWS_PER_FILE_BITS
     placed = number_rows(files, ["path"], "place", after=last_place)
     first_seq = F.shiftleft("place", _ROWS_PER_FILE_BITS).alias("first_seq")
-    return placed.select(source.tag(), "file", first_seq)
+    return placed.select(source.tag(), "file", first_seq, "length")
 
 
 def _in_file_order(rows: DataFrame, numbers: DataFrame) -> DataFrame:

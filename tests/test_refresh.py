@@ -251,7 +251,8 @@ def test_later_files_without_sequence_numbers_are_loaded_once(warehouse, source_
     deliver(root / "income/report_dt='2023-02-28'/part 0.parquet", [(10, "2023-02-28", "7", "Ufa")])
     deliver(root / "income/report_dt='2023-01-31'/a.parquet", [(1, "2023-01-31", "8", "Omsk")])
     # Made-up damage, which shows that a slice without new files is not opened.
-    (root / "income/report_dt='2023-03-31'/a.parquet").write_text("not Parquet")
+    damaged = root / "income/report_dt='2023-03-31'/a.parquet"
+    damaged.write_bytes(bytes(damaged.stat().st_size))
     with stopped_before_commit(model.LOAD_LOG.name):
         load()
     assert load() and not load()
@@ -268,6 +269,22 @@ def test_later_files_without_sequence_numbers_are_loaded_once(warehouse, source_
         load()
 
 
+def test_a_file_replaced_under_its_name_stops_loads_until_a_full_refresh(warehouse, tmp_path):
+    root = tmp_path / "deliveries"
+    file, first = root / "income/report_dt='2023-01-31'/a.parquet", (1, "2023-01-31", "8", "Omsk")
+    deliver(file, [first])
+    assert load_new_files(warehouse, str(root), [INCOME], RUN_TIME)
+
+    deliver(file, [first, (2, "2023-01-31", "9", "Ufa")])
+    with pytest.raises(SourceError, match=r"a\.parquet has changed since it was loaded"):
+        load_new_files(warehouse, str(root), [INCOME], RUN_TIME)
+    assert warehouse.table(model.MONTHLY_FACTS).read().count() == 2
+
+    build(warehouse, str(root), sources=[INCOME])
+    assert not load_new_files(warehouse, str(root), [INCOME], RUN_TIME)
+    assert warehouse.table(model.MONTHLY_FACTS).read().count() == 4
+
+
 def test_the_command_line_stores_a_query_result(spark, sample_dir, tmp_path):
     cli.main(["query", "check_not_null", sample_dir, "--output", str(tmp_path / "result")])
     assert pq.read_table(tmp_path / "result").num_rows == 12
