@@ -3,8 +3,12 @@
 Windows run over wide rows, once for all attributes, and the rows fan out only afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,14 +20,21 @@ from attrhouse.operators.feeds import accepted, winners
 from attrhouse.operators.frames import union_all
 from attrhouse.sources.registry import Feed
 
+# How many Arrow batches a task compares at a time when it looks for the highest amounts.
+BATCHES_PER_HEAT = 16
 
-def amounts(feeds: Sequence[Feed]) -> DataFrame:
-    """``id``, ``report_dt``, ``attribute_name`` and ``amount`` of all amounts, nulls kept."""
+
+def amounts(feeds: Sequence[Feed], places: int | None = None) -> DataFrame:
+    """``id``, ``report_dt``, ``attribute_name`` and ``amount`` of all amounts, nulls kept.
+
+    With ``places``, rows that are not among that many highest of any amount may be left out.
+    """
 
     def of_feed(feed: Feed) -> DataFrame:
         names = feed.source.amount_columns
         values = F.array(*map(quoted, names)).cast(f"array<{AMOUNT}>")
-        return fan_out(winners(feed), ["id", "report_dt"], names, values, "amount")
+        rows = winners(feed) if places is None else _contenders(winners(feed), names, places)
+        return fan_out(rows, ["id", "report_dt"], names, values, "amount")
 
     return union_all(of_feed(feed) for feed in feeds)
 
@@ -118,10 +129,35 @@ def top_clients(feeds: Sequence[Feed], places: int) -> DataFrame:
     """
     ranking = Window.partitionBy("attribute_name", "report_dt").orderBy(F.desc("amount"), "id")
     place = F.row_number().over(ranking).alias("place")
-    known = amounts(feeds).where("amount IS NOT NULL")
+    known = amounts(feeds, places).where("amount IS NOT NULL")
     ranked = known.select("attribute_name", "report_dt", place, "id", "amount")
     return ranked.where(F.col("place") <= places)
 
 
+def _contenders(rows: DataFrame, names: Sequence[str], places: int) -> DataFrame:
+    """The wide rows that take one of the first places for some amount and date within their heat.
+
+    A heat is a few batches of one task. Who is beaten that often there is also beaten among all
+    rows, and need not be fanned out and sorted. The kernel is nested so that it travels by value.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_PER_HEAT)):
+            heat = pa.Table.from_batches(held).sort_by("id").combine_chunks()
+            dates = pc.index_in(heat["report_dt"], pc.unique(heat["report_dt"])).to_numpy()
+            by_date = np.sort(dates)
+            leading = np.arange(len(heat)) - by_date.searchsorted(by_date) < places
+            chosen = np.zeros(len(heat), bool)
+            for name in names:
+                # Both sorts are stable, so equal amounts stay in the order of their ids.
+                falling = pc.array_sort_indices(heat[name], order="descending").to_numpy()
+                chosen[falling[dates[falling].argsort(kind="stable")][leading]] = True
+            yield from heat.filter(chosen).to_batches()
+
+    rounded = [F.col(quoted(name)).cast(AMOUNT).alias(name) for name in names]
+    wide = rows.select("id", "report_dt", *rounded)
+    return wide.mapInArrow(best, wide.schema)
+
+
 def _by_month() -> WindowSpec:
     return Window.partitionBy("id").orderBy("report_dt")
