@@ -27,7 +27,7 @@ from attrhouse.model import TableSpec
 from attrhouse.operators.frames import conform, empty_table, storage_schema, union_all
 from attrhouse.sources.files import Folder, literal_path
 from attrhouse.sources.manifests import ManifestLog
-from attrhouse.sources.parquet import DATA_FILES, write_parquet
+from attrhouse.sources.parquet import DATA_FILES, write_clustered, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -235,7 +235,8 @@ class StoredTable:
         if taken := sorted(labels.keys() & rows.columns):
             raise ValueError(f"Table {self.spec.name} uses the names {taken} for its partitions")
         labelled = rows.withColumns(labels) if clustered else self._gathered(rows, labels)
-        write_parquet(labelled, f"{self._root.path}/{folder}", list(labels))
+        write = write_clustered if clustered else write_parquet
+        write(labelled, f"{self._root.path}/{folder}", list(labels))
         return self._root.find(folder + "".join(f"/{name}=*" for name in labels))
 
     def _gathered(self, rows: DataFrame, labels: dict[str, Column]) -> DataFrame:
