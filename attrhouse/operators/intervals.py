@@ -21,6 +21,7 @@ from attrhouse.functions.dates import (
     open_if_null,
 )
 from attrhouse.operators.asof import CHANGE_DAY
+from attrhouse.operators.sizing import spread_by
 
 START = "row_actual_from"
 END = "row_actual_to"
@@ -90,7 +91,7 @@ def version_changes(versions: DataFrame, keys: Sequence[str], name: str) -> Data
     force when the short one ends.
     """
     version = F.struct(*(quoted(column) for column in versions.columns if column not in keys))
-    marked = _forward(versions).select(
+    marked = spread_by(_forward(versions), keys).select(
         *keys,
         version.alias("version"),
         F.lead(START).over(_by_start(keys)).alias("next_start"),
