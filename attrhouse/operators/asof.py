@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions.columns import quoted
 from attrhouse.operators.frames import union_all
+from attrhouse.operators.sizing import spread_by
 from attrhouse.operators.skew import HotKeys
 
 # The date column of a change table.
@@ -55,7 +56,8 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = {state: F.last(state, ignorenulls=True).over(so_far)[state] for state in states}
-    answered = union_all([asked, known], fill_missing=True).withColumns(carried).where("_asked")
+    timeline = spread_by(union_all([asked, known], fill_missing=True), keys)
+    answered = timeline.withColumns(carried).where("_asked")
     return answered.select(*map(quoted, rows.columns), *states)
 
 

@@ -7,9 +7,12 @@ import pytest
 from attrhouse.operators import sizing
 from attrhouse.operators.feeds import winners
 from attrhouse.operators.intervals import version_changes
+from attrhouse.queries import all_queries, expected_sql
 from attrhouse.sources.bank import CLIENT_CARDS
 from attrhouse.sources.inputs import read_feed
-from tests.helpers import plan_of
+from tests.helpers import assert_matches_sql, plan_of
+
+QUERIES = all_queries()
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +31,23 @@ def test_more_versions_get_more_tasks(spark, odd_dir):
     (few,) = sized_shuffles(version_changes(versions, ["id"], "version"))
     (many,) = sized_shuffles(version_changes(versions.union(versions), ["id"], "version"))
     assert many >= 2 * few - 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_client_mart",
+    ],
+)
+def test_windows_by_client_are_sized_by_their_input(spark, odd_dir, monkeypatch, name):
+    frame, counts = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def watched(rows, first, *others):
+        counts.append(first)
+        return repartition(rows, first, *others)
+
+    monkeypatch.setattr(frame, "repartition", watched)
+    result = QUERIES[name](spark, odd_dir)
+    assert [type(count) for count in counts] == [int, int]
+    assert_matches_sql(result, odd_dir, expected_sql(QUERIES[name]))
