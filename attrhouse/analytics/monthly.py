@@ -18,6 +18,7 @@ from attrhouse.functions.values import AMOUNT
 from attrhouse.operators.eav import fan_out, value_texts
 from attrhouse.operators.feeds import accepted, winners
 from attrhouse.operators.frames import union_all
+from attrhouse.operators.sizing import spread_by
 from attrhouse.sources.registry import Feed
 
 # How many Arrow batches a task compares at a time when it looks for the highest amounts.
@@ -104,10 +105,9 @@ def rolling_amounts(feed: Feed, months: int) -> DataFrame:
     """
     names = feed.source.amount_columns
     month = F.trunc(as_date("report_dt"), "month")
+    snapshots = winners(feed).select("id", "report_dt", *map(quoted, names))
     copies = (
-        winners(feed)
-        .select("id", "report_dt", *map(quoted, names))
-        .repartition("id")
+        spread_by(snapshots, ["id"], copies=months)
         .withColumn("_months_on", F.explode(F.lit(list(range(months)))))
         .withColumn("_span", F.add_months(month, F.col("_months_on")))
     )

@@ -38,6 +38,7 @@ def test_more_versions_get_more_tasks(spark, odd_dir):
     [
         "monthly_client_mart",
         "point_in_time_profile",
+        "rolling_client_amounts",
     ],
 )
 def test_windows_by_client_are_sized_by_their_input(spark, odd_dir, monkeypatch, name):
