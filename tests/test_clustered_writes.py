@@ -42,3 +42,8 @@ def test_all_rows_are_written_under_the_callers_settings(
 
 def test_daily_facts_are_not_sorted_after_they_fan_out(spark, odd_dir):
     assert streamed_fact_writes(QUERIES["daily_attrs_scd2"], spark, odd_dir) == [True]
+
+
+def test_facts_that_a_rollback_keeps_are_not_sorted(spark, odd_dir):
+    query = QUERIES["rollback_failed_loads"]
+    assert streamed_fact_writes(query, spark, odd_dir) == [True] * 3
