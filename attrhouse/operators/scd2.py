@@ -75,13 +75,13 @@ def late_changes(open_versions: DataFrame, days: DataFrame, keys: Sequence[str])
 
     A history forgets repeated values, so only a rebuild from all observations can place these.
     """
-    paired = days.join(open_versions.select(*keys, START), list(keys))
+    paired = days.join(_merged(open_versions.select(*keys, START)), list(keys))
     return paired.where(F.col(DAY) <= as_date(START)).drop(START)
 
 
 def unreflected(days: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values that the versions do not already show for their day."""
-    seen, known = days.alias("seen"), versions.alias("known")
+    seen, known = days.alias("seen"), _merged(versions).alias("known")
     same = [F.col(f"seen.{name}").eqNullSafe(F.col(f"known.{name}")) for name in (*keys, VALUE)]
     return seen.join(known, [*same, F.col(DAY).between(as_date(START), as_date(END))], "left_anti")
 
@@ -112,6 +112,14 @@ def wide_versions(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     return build_versions(states, ["id"], "state").select("id", START, END, "state.*")
 
 
+def _merged(versions: DataFrame) -> DataFrame:
+    """Versions for a sort-merge join.
+
+    Their files compress so well that Spark would broadcast a history of millions of rows.
+    """
+    return versions.hint("merge")
+
+
 def _by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(DAY)
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from attrhouse.operators import scd2
 from attrhouse.queries import all_queries
+from attrhouse.sources.inputs import read_table
 from tests.helpers import plan_of, settings
 
 QUERIES = all_queries()
@@ -58,3 +60,10 @@ def test_scans_skip_unused_columns(plan):
     (schema,) = re.findall("ReadSchema: (.*)", plan("daily_overdue_totals"))
     assert "lne_tot_debt_ovrd_rub_amt" in schema
     assert "cc_stoplist" not in schema and "row_hash_val" not in schema
+
+
+def test_a_history_is_not_broadcast_to_find_late_changes(spark, odd_dir):
+    keys, history = ["id", "attribute_name"], QUERIES["scd2_apply_changes"](spark, odd_dir)
+    days = scd2.daily_values(read_table(spark, odd_dir, "attr_observations"), keys)
+    late = scd2.unreflected(scd2.late_changes(history, days, keys), history, keys)
+    assert re.findall(r"\w+Join", plan_of(late)) == ["SortMergeJoin"] * 2
