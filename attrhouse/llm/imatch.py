@@ -65,6 +65,8 @@ class Lexicon:
         text: str = "text",
         output: str = "fingerprint",
         shares: Shares = SUBSET_SHARES,
+        *,
+        clean: bool = False,
     ) -> DataFrame:
         """Add ``output``: one signature of 16 hex digits for each of the ``shares`` of the lexicon.
 
@@ -72,6 +74,9 @@ class Lexicon:
         fingerprints. A subset with none of the terms has the signature 0, and so have all subsets
         for a null or empty text. A text with fewer than ``MIN_TERMS`` lexicon terms is signed by
         all its terms, lest unrelated short texts look alike.
+
+        ``clean`` says that the texts are valid UTF-8 and never null. Texts that another Arrow
+        function computes are then signed in the same Python worker, instead of a second one.
         """
         shared = self._shared
 
@@ -82,8 +87,8 @@ class Lexicon:
             return _fingerprints(texts, np.unique(known.flatten().to_numpy()), shares)
 
         if shared is not None:
-            prints = arrow_column(by_broadcast, "STRING", text_of(quoted(text)))
-            return rows.withColumn(output, prints)
+            texts = F.col(quoted(text)) if clean else text_of(quoted(text))
+            return rows.withColumn(output, arrow_column(by_broadcast, "STRING", texts))
         joined = beside(rows, _digest(quoted(text)), self._known_terms(rows, quoted(text)))
         prints = arrow_column(by_join, "STRING", text_of(f"row.{quoted(text)}"), F.col("known"))
         return unpacked(joined, **{output: prints})
