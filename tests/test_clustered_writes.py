@@ -47,3 +47,8 @@ def test_daily_facts_are_not_sorted_after_they_fan_out(spark, odd_dir):
 def test_facts_that_a_rollback_keeps_are_not_sorted(spark, odd_dir):
     query = QUERIES["rollback_failed_loads"]
     assert streamed_fact_writes(query, spark, odd_dir) == [True] * 3
+
+
+def test_no_run_of_an_incremental_load_sorts_its_facts(spark, odd_dir):
+    query = QUERIES["incremental_warehouse_load"]
+    assert streamed_fact_writes(query, spark, odd_dir) == [True] * 6
