@@ -52,3 +52,8 @@ def test_facts_that_a_rollback_keeps_are_not_sorted(spark, odd_dir):
 def test_no_run_of_an_incremental_load_sorts_its_facts(spark, odd_dir):
     query = QUERIES["incremental_warehouse_load"]
     assert streamed_fact_writes(query, spark, odd_dir) == [True] * 6
+
+
+def test_facts_of_selected_slices_are_not_sorted(spark, odd_dir):
+    query = QUERIES["build_selected_slices"]
+    assert streamed_fact_writes(query, spark, odd_dir) == [True] * 2
