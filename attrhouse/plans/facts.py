@@ -19,7 +19,7 @@ from attrhouse.operators.scd1 import OWNER, collisions, owning_source
 from attrhouse.operators.skew import HotKeys, fits_broadcast, salted_join
 from attrhouse.session import materialize, run_together
 from attrhouse.sources.registry import Feed
-from attrhouse.sources.tables import Partitions, StoredTable, labels_of
+from attrhouse.sources.tables import Partitions, StoredTable, labels_of, prepared_columns
 from attrhouse.sources.warehouse import Warehouse
 
 
@@ -38,12 +38,13 @@ def keyed_winners(feeds: Sequence[Feed], keys: DataFrame | None) -> list[Feed]:
 
 
 def clustered_facts(table: StoredTable, updates: Sequence[Feed]) -> DataFrame:
-    """Wide rows as rows of a fact table, clustered for writing."""
+    """Wide rows as rows of a fact table, clustered and prepared for writing."""
 
     def facts_of(feed: Feed) -> DataFrame:
-        wide = table.cluster(feed.rows.withColumn("source_id", feed.source.tag()))
-        facts = to_facts(wide, feed.source, [_client_column(table), "arrival_seq"])
-        return conform(facts, table.spec.schema, enforce_limits=False)
+        wide = table.prepare(table.cluster(feed.rows.withColumn("source_id", feed.source.tag())))
+        prepared = prepared_columns(wide)
+        facts = to_facts(wide, feed.source, [_client_column(table), "arrival_seq", *prepared])
+        return conform(facts, table.spec.schema, enforce_limits=False, keep=prepared)
 
     return union_all(map(facts_of, updates))
 
@@ -97,18 +98,21 @@ def merge_facts(
     # Without slices or columns to rank rows of one key by, every update wins.
     if tie_break or feeds[0].source.slice_column != period:
         updates = list(map(unbeaten, updates))
-    return exchange_facts(table, contested.where("overrules"), updates)
+    return exchange_facts(table, months, contested.where("overrules"), updates)
 
 
-def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Feed]) -> StoredTable:
+def exchange_facts(
+    table: StoredTable, months: Partitions, outdated: DataFrame, updates: Sequence[Feed]
+) -> StoredTable:
     """In one step, remove the facts of some wide rows and add those of others.
 
-    ``outdated`` has client, period and ``OWNER`` of each row, and the ``FILE`` of its facts.
+    ``outdated`` has client, period and ``OWNER`` of each row, and the ``FILE_HASH`` of its facts,
+    which lie in the given ``months``. A file that merely shares a hash is rewritten unchanged.
     """
     sources = [feed.source for feed in updates]
     period, owner = sources[0].period, owning_source(sources)
     key = [_client_column(table), period, OWNER]
-    files, removed = table.files_of(outdated), outdated.select(*key)
+    files, removed = table.files_by_hash(outdated, months), outdated.select(*key)
     stored = table.read_paths(files).select("*", owner)
     hot = HotKeys(stored, key)
 
@@ -122,8 +126,8 @@ def exchange_facts(table: StoredTable, outdated: DataFrame, updates: Sequence[Fe
         kept = [salted_join(stored, removed, key, "left_anti")]
     else:
         kept = [kept_of(month) for month in {labels_of(path)["month"] for path in files}]
-    facts = union_all([clustered_facts(table, updates), *(rows.drop(OWNER) for rows in kept)])
-    return table.replace_files(files, facts)
+    unchanged = [table.prepare(rows.drop(OWNER)) for rows in kept]
+    return table.replace_files(files, union_all([clustered_facts(table, updates), *unchanged]))
 
 
 def months_of(rows: DataFrame, period: str) -> Partitions:

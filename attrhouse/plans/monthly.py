@@ -15,7 +15,7 @@ from attrhouse.operators.feeds import accepted
 from attrhouse.operators.frames import union_all
 from attrhouse.operators.keys import attach_keys, distinct_clients, rekey
 from attrhouse.operators.loads import withdrawn_winners
-from attrhouse.operators.scd1 import OWNER, stored_rows
+from attrhouse.operators.scd1 import OWNER, narrowed_to, stored_rows
 from attrhouse.plans.dimensions import extend_client_keys
 from attrhouse.plans.facts import (
     clustered_facts,
@@ -64,7 +64,7 @@ def replace_month(warehouse: Warehouse, feed: Feed, report_dt: Day) -> StoredTab
     partition = {"month": [day[:7]], "source": [str(feed.source.source_id)]}
     delivery = [feed.where(in_slice)]
     reloaded = clustered_facts(table, keyed_winners(delivery, _extended_keys(warehouse, delivery)))
-    facts = table.read(partition).where(~in_slice).unionByName(reloaded)
+    facts = table.prepare(table.read(partition).where(~in_slice)).unionByName(reloaded)
     return table.overwrite(facts, partition, clustered=True)
 
 
@@ -84,13 +84,12 @@ def roll_back_failed_loads(
         rows = feed.rows.join(own.selectExpr("restored_seq AS arrival_seq"), "arrival_seq", "semi")
         return Feed(feed.source, attach_keys(rows, keys, strict=True))
 
-    facts = table.read(months_of(withdrawn, "report_dt"), located=True)
-    outdated = stored_rows(facts, [feed.source for feed in feeds], "client_id").join(
-        attach_keys(withdrawn, keys).withColumn(OWNER, F.col("source_id")),
-        ["client_id", "report_dt", OWNER],
-        "left_semi",
-    )
-    exchange_facts(table, materialize(outdated), list(map(restored, feeds)))
+    key, sources = ["client_id", "report_dt"], [feed.source for feed in feeds]
+    lost = materialize(attach_keys(withdrawn, keys).select(*key, F.col("source_id").alias(OWNER)))
+    months = months_of(lost, "report_dt")
+    facts = narrowed_to(table.read(months, located=True), lost.select(*key))
+    outdated = stored_rows(facts, sources, "client_id").join(lost, lost.columns, "left_semi")
+    exchange_facts(table, months, materialize(outdated), list(map(restored, feeds)))
     return withdrawn
 
 

@@ -23,11 +23,12 @@ from attrhouse.functions.values import as_text
 from attrhouse.operators.frames import highest_id, union_all
 from attrhouse.operators.numbering import number_rows
 from attrhouse.operators.skew import salted_join
-from attrhouse.session import run_together
+from attrhouse.session import materialize, run_together
 from attrhouse.sources.files import Folder, literal_path
 from attrhouse.sources.parquet import (
     DATA_FILES,
     data_files,
+    file_hash,
     file_lacking,
     with_utc_times,
     write_parquet,
@@ -124,6 +125,7 @@ def read_slices(
         raise SourceError(f"Source {source.name} was loaded without arrival_seq; build it anew")
     new_files = _numbered(source, files, saved_files) if in_file_order else None
     numbers = new_files if saved_files is None else union_all([saved_files, new_files])
+    firsts = _first_arrivals(files, numbers) if in_file_order else None
 
     def scan(schema: StructType, paths: list[str]) -> DataFrame:
         reader = spark.read.schema(schema).option("pathGlobFilter", DATA_FILES)
@@ -135,7 +137,7 @@ def read_slices(
         if fault:
             path, missing = fault
             raise SourceError(f"Source {source.name} lacks required columns: {missing} in {path}")
-        return Feed.of(source, _in_file_order(rows, numbers) if in_file_order else rows).rows
+        return Feed.of(source, _in_file_order(rows, firsts) if in_file_order else rows).rows
 
     return Feed(source, _stacked([scan(*each) for each in scans]), new_files)
 
@@ -204,12 +206,12 @@ def _staged_label(value: Column) -> Column:
 
 
 def _files(spark: SparkSession, folders: Sequence[SliceFolder]) -> DataFrame:
-    """The ``path``, ``file`` key and ``length`` of every data file. Fails if a folder has none."""
+    """Each data file's ``path``, ``uri``, ``file`` key and ``length``. Fails on an empty folder."""
     files = data_files(spark, [folder.path for folder in folders])
     filled = _parents(files)
     if empty := [folder.path for folder in folders if folder.name not in filled]:
         raise FileNotFoundError(f"Slice folders without Parquet files: {empty}")
-    return files.select("path", _file_key("uri").alias("file"), "length")
+    return files.select("path", "uri", _file_key("uri").alias("file"), "length")
 
 
 def _parents(files: DataFrame) -> set[str]:
@@ -259,9 +261,19 @@ def _numbered(source: Source, files: DataFrame, saved_files: DataFrame | None) -
     return placed.select(source.tag(), "file", first_seq, "length")
 
 
-def _in_file_order(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+def _first_arrivals(files: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The files' ``first_seq`` by the hash of their URI, which is cheap to look up for each row."""
+    firsts = files.join(numbers, "file").select(file_hash("uri"), "uri", "first_seq")
+    return materialize(firsts.toDF("_file", "_listed_uri", "_first").hint("rebalance"))
+
+
+def _in_file_order(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add an ``arrival_seq`` that counts the rows of each file from its ``first_seq``."""
-    origin = {"_file": _file_key("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    firsts = numbers.selectExpr("file AS _file", "first_seq AS _first")
-    placed = salted_join(rows.withColumns(origin), firsts, ["_file"])
-    return placed.withColumn("arrival_seq", F.expr("_first + _row")).drop("_first", *origin)
+    uri = "_metadata.file_path"
+    origin = {"_file": file_hash(uri), "_uri": F.col(uri), "_row": F.col("_metadata.row_index")}
+    return (
+        salted_join(rows.withColumns(origin), firsts, ["_file"])
+        .where("_listed_uri IS NULL OR _listed_uri = _uri")
+        .withColumn("arrival_seq", F.expr("_first + _row"))
+        .drop(*firsts.columns, *origin)
+    )

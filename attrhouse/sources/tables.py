@@ -21,13 +21,20 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from attrhouse.model import TableSpec
 from attrhouse.operators.frames import conform, empty_table, storage_schema, union_all
 from attrhouse.sources.files import Folder, literal_path
 from attrhouse.sources.manifests import ManifestLog
-from attrhouse.sources.parquet import DATA_FILES, write_clustered, write_parquet
+from attrhouse.sources.parquet import (
+    DATA_FILES,
+    data_files,
+    file_hash,
+    write_clustered,
+    write_parquet,
+    zoneless,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +44,13 @@ Partitions = Mapping[str, Collection[str]] | None
 # The column that tells in which file a stored row lies.
 FILE = "_file"
 
+# The ``file_hash`` of ``FILE``, for rows that are shuffled. Paths compress so well that Spark would
+# give a task far more of them than it can hold.
+FILE_HASH = "_file_hash"
+
+# Starts the names of the columns that ``StoredTable.prepare`` adds.
+_PREPARED = "_prepared_"
+
 # The folders that this process has created, the only ones from which it ever removes anything.
 _OWN_WRITES: set[str] = set()
 
@@ -139,6 +153,14 @@ class StoredTable:
         """The paths of the files that hold some located rows. Only those are collected."""
         return sorted(self.file_at(uri) for (uri,) in located.select(FILE).distinct().collect())
 
+    def files_by_hash(self, rows: DataFrame, partitions: Partitions = None) -> list[str]:
+        """The paths of the partitions' files that have the ``FILE_HASH`` of some rows."""
+        if not (paths := self.paths(partitions)):
+            return []
+        files = data_files(self.spark, paths).select(F.col("uri").alias(FILE))
+        hashes = rows.select(FILE_HASH).distinct()
+        return self.files_of(files.join(hashes, file_hash(FILE) == F.col(FILE_HASH), "left_semi"))
+
     def file_at(self, uri: str) -> str:
         """The path of one of the table's files, from the URI that Spark reports for it."""
         return f"{self._root.path}/{_relative(unquote(uri))}"
@@ -151,6 +173,16 @@ class StoredTable:
         labels = {f"_{name}": label for name, label in self._label_columns().items()}
         return self._gathered(rows, labels).drop(*labels)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the partition labels and the table's times in the form in which they are written.
+
+        Clustered rows that fan out keep these ``prepared_columns``, so that the write does not
+        parse and convert the same values for every copy.
+        """
+        times = [each.name for each in self._schema() if each.dataType == TimestampType()]
+        forms = self._label_columns() | {name: zoneless(name) for name in times}
+        return rows.withColumns({_PREPARED + name: form for name, form in forms.items()})
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -207,9 +239,10 @@ class StoredTable:
         clustered: bool,
         properties: Mapping[str, Any] | None,
     ) -> "StoredTable":
-        before = self._manifest()
+        before, prepared = self._manifest(), prepared_columns(rows)
         if self.spec.schema:
-            rows = conform(rows, self.spec.schema, enforce_limits=self.spec.checked)
+            rows = conform(rows, self.spec.schema, enforce_limits=self.spec.checked, keep=prepared)
+        schema = StructType([each for each in rows.schema if each.name not in prepared])
         token = f"data-{uuid.uuid4().hex}"
         _OWN_WRITES.add(f"{self._root.path}/{token}")
         folder = token + subfolder
@@ -218,10 +251,10 @@ class StoredTable:
         if not kept and not written and not subfolder:
             # Other readers need one file to learn the columns of an empty table.
             written = [folder + "".join(f"/{name}=none" for name in self.spec.partitioning)]
-            write_parquet(empty_table(self.spark, rows.schema), f"{self._root.path}/{written[0]}")
+            write_parquet(empty_table(self.spark, schema), f"{self._root.path}/{written[0]}")
         after = _Manifest(
             version=before.version + 1,
-            schema=rows.schema.jsonValue(),
+            schema=schema.jsonValue(),
             folders=kept + written,
             properties={**before.properties, **(properties or {})},
             whole=folder if written and not kept else None,
@@ -235,6 +268,9 @@ class StoredTable:
         if taken := sorted(labels.keys() & rows.columns):
             raise ValueError(f"Table {self.spec.name} uses the names {taken} for its partitions")
         labelled = rows.withColumns(labels) if clustered else self._gathered(rows, labels)
+        if prepared := prepared_columns(rows):
+            forms = {name.removeprefix(_PREPARED): F.col(name) for name in prepared}
+            labelled = labelled.withColumns(forms).drop(*prepared)
         write = write_clustered if clustered else write_parquet
         write(labelled, f"{self._root.path}/{folder}", list(labels))
         return self._root.find(folder + "".join(f"/{name}=*" for name in labels))
@@ -262,6 +298,11 @@ class StoredTable:
         return _Manifest(**self._log.latest()[1])
 
 
+def prepared_columns(rows: DataFrame) -> list[str]:
+    """The columns that ``StoredTable.prepare`` has added to some rows."""
+    return [name for name in rows.columns if name.startswith(_PREPARED)]
+
+
 def labels_of(path: str) -> dict[str, str]:
     """The partition labels of one of a table's folders or files."""
     return dict(level.split("=", 1) for level in _relative(path).split("/") if "=" in level)
