@@ -27,7 +27,13 @@ from attrhouse.model import TableSpec
 from attrhouse.operators.frames import conform, empty_table, storage_schema, union_all
 from attrhouse.sources.files import Folder, literal_path
 from attrhouse.sources.manifests import ManifestLog
-from attrhouse.sources.parquet import DATA_FILES, write_clustered, write_parquet
+from attrhouse.sources.parquet import (
+    DATA_FILES,
+    data_files,
+    file_hash,
+    write_clustered,
+    write_parquet,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +43,10 @@ Partitions = Mapping[str, Collection[str]] | None
 # The column that tells in which file a stored row lies.
 FILE = "_file"
 
+# The ``file_hash`` of ``FILE``, for rows that are shuffled. Paths compress so well that Spark would
+# give a task far more of them than it can hold.
+FILE_HASH = "_file_hash"
+
 # The folders that this process has created, the only ones from which it ever removes anything.
 _OWN_WRITES: set[str] = set()
 
@@ -139,6 +149,14 @@ class StoredTable:
         """The paths of the files that hold some located rows. Only those are collected."""
         return sorted(self.file_at(uri) for (uri,) in located.select(FILE).distinct().collect())
 
+    def files_by_hash(self, rows: DataFrame, partitions: Partitions = None) -> list[str]:
+        """The paths of the partitions' files that have the ``FILE_HASH`` of some rows."""
+        if not (paths := self.paths(partitions)):
+            return []
+        files = data_files(self.spark, paths).select(F.col("uri").alias(FILE))
+        hashes = rows.select(FILE_HASH).distinct()
+        return self.files_of(files.join(hashes, file_hash(FILE) == F.col(FILE_HASH), "left_semi"))
+
     def file_at(self, uri: str) -> str:
         """The path of one of the table's files, from the URI that Spark reports for it."""
         return f"{self._root.path}/{_relative(unquote(uri))}"
